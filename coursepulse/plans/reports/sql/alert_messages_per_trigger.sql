@@ -1,0 +1,21 @@
+WITH records AS (
+    SELECT if(topic = 'learning', 'Learning', 'Payment') AS source, event_s,
+           (floor(epoch(received_at) / 10)::BIGINT + 1) * 10 AS sent_s
+    FROM (${topic_documents}) WHERE topic IN ('learning', 'payments') AND event_s IS NOT NULL
+),
+marked AS (
+    SELECT *, max(event_s) OVER (
+        PARTITION BY source ORDER BY sent_s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS mark
+    FROM records
+),
+windows AS (SELECT *, (floor(event_s / 60)::BIGINT - unnest(range(5))) * 60 AS start_s FROM marked),
+counts AS (
+    SELECT DISTINCT source, sent_s, start_s,
+           count(*) OVER (PARTITION BY source, start_s ORDER BY sent_s) AS event_count
+    FROM windows WHERE mark IS NULL OR start_s + 300 > mark - 120
+)
+SELECT source, make_timestamp(sent_s * 1000000) AS sent_at, count(*) AS alerts,
+       '[Sliding ' || source || ' Alert]' || chr(10)
+       || string_agg(${alert_line}, chr(10) ORDER BY start_s) AS message
+FROM counts WHERE event_count > 1 GROUP BY source, sent_s
