@@ -7,7 +7,13 @@ COURSE_VIEW = r"\core\event\course_viewed"
 DISCUSSION_VIEW = r"\mod_forum\event\discussion_viewed"
 CHARGE_SUCCEEDED = "charge.succeeded"
 
-# Webhooks write to the source topic; the router spreads it over the other three.
+# The two webhooks.
+LEARNING_SENDER = "learning"
+PAYMENTS_SENDER = "payments"
+
+# The gate sends a post to one of the first two topics; the router spreads the source topic over
+# the other three.
+REFUSED_TOPIC = "refused"
 SOURCE_TOPIC = "source"
 LEARNING_TOPIC = "learning"
 PAYMENTS_TOPIC = "payments"

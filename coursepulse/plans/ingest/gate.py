@@ -3,45 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.domain import SOURCE_TOPIC
+from coursepulse.domain import LEARNING_SENDER, REFUSED_TOPIC, SOURCE_TOPIC
 from coursepulse.functions.payloads import as_string, field, is_object, with_document
-from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.folders import scratch_folder
 from coursepulse.sources.tables import Tables
 from coursepulse.sources.topics import spread_for_parsing
 
-LEARNING_SENDER = "learning"
-REFUSED_TOPIC = "refused"
-
 # The token of the demonstration site. A real deployment passes its own.
 DEMO_TOKEN = "demo-hook-token"
 
 
-def with_verdict(posts: DataFrame, token: str) -> DataFrame:
-    """Call each post 'malformed' (no JSON object), 'accepted' (right token) or 'rejected'."""
+def gate(messages: DataFrame, token: str) -> DataFrame:
+    """Call each learning post 'malformed' (no JSON object), 'accepted' or 'rejected'.
+
+    The posts become topic records: accepted ones of the source topic, all others of the refused
+    one, where they can be inspected.
+    """
+    posts = messages.where(F.col("sender") == LEARNING_SENDER).drop("sender")
     verdict = (
         F.when(~is_object(), "malformed")
         .when(as_string(field("token")) == token, "accepted")
         .otherwise("rejected")
     )
-    return with_document(posts).select(
+    judged = with_document(posts).select(
         *posts.columns, verdict.alias("verdict"), as_string(field("eventname")).alias("eventname")
     )
-
-
-def admit_posts(tables: Tables, token: str, output: Folder) -> DataFrame:
-    """Write the accepted learning posts to the source topic, and all others to the refused one.
-
-    `output` becomes a table of topic records. Returns what it holds.
-    """
-    posts = tables.read("inbound_messages").where(F.col("sender") == LEARNING_SENDER).drop("sender")
-    judged = with_verdict(spread_for_parsing(posts, tables.location("inbound_messages")), token)
     topic = F.when(F.col("verdict") == "accepted", SOURCE_TOPIC).otherwise(REFUSED_TOPIC)
-    records = judged.withColumn("topic", topic)
-    records.write.partitionBy("topic").parquet(output.path)
-    return tables.spark.read.schema(records.schema).parquet(output.literal)
+    return judged.withColumn("topic", topic)
 
 
 def webhook_token_gate(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:
-    """Run the gate over all learning webhook posts and return its verdict on each."""
-    written = admit_posts(Tables(spark, data_dir), token, scratch_folder(spark, "gate"))
+    """Write the learning posts that carry the token to the source topic; return all verdicts."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "gate")
+    messages = spread_for_parsing(
+        tables.read("inbound_messages"), tables.location("inbound_messages")
+    )
+    records = gate(messages, token)
+    records.write.partitionBy("topic").parquet(output.path)
+    written = spark.read.schema(records.schema).parquet(output.literal)
     return written.select("partition_id", "record_offset", "verdict", "eventname")

@@ -89,12 +89,13 @@ class RawLoader:
         entries = F.from_json(
             F.lit(json.dumps(listing)), "array<struct<source_file string, waiting boolean>>"
         )
-        facts = self._spark.range(1, numPartitions=1).select(F.inline(entries))
-        for rows in (
-            self.read().groupBy("source_file").agg(F.count("*").alias("rows")).dropna(),
-            self._failures().distinct().withColumn("failed", F.lit(True)),
-        ):
-            facts = facts.unionByName(rows, allowMissingColumns=True)
+        loaded = self.read().groupBy("source_file").agg(F.count("*").alias("rows")).dropna()
+        failed = self._failures().distinct().join(loaded, "source_file", "anti")
+        facts = (
+            self._spark.tvf.inline(entries)
+            .unionByName(loaded, allowMissingColumns=True)
+            .unionByName(failed.withColumn("failed", F.lit(True)), allowMissingColumns=True)
+        )
         status = F.when(F.bool_or("waiting"), "waiting").when(F.bool_or("failed"), "partial")
         return facts.groupBy(_landing_date().alias("landing_date")).agg(
             status.otherwise("loaded").alias("status"),

@@ -29,14 +29,17 @@ def usage_per_user(events: DataFrame) -> DataFrame:
 
 
 def learner_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Cluster learners by k-means on the logarithms of their usage; segment 0 is the least active."""
+    """Cluster learners by k-means on their log usage; segment 0 is the least active.
+
+    Many learners have the same four counts, so the model is fitted to weighted distinct points.
+    """
     usage = checkpointed(usage_per_user(Tables(spark, data_dir).read("learning_events")))
-    if usage.isEmpty():
-        return usage.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*[F.log1p(measure) for measure in MEASURES]))
-    points = usage.withColumn("features", point)
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.005).fit(points)
+    points = checkpointed(usage.groupBy(*MEASURES).count().withColumn("features", point))
+    if points.limit(2).count() < 2:
+        return usage.withColumn("segment", F.lit(0))
+    model = KMeans(k=segments, weightCol="count", seed=1, maxIter=50, tol=0.005).fit(points)
     activity = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = [sorted(activity).index(cluster) for cluster in activity]
     segment = F.get(F.lit(numbers), "prediction").alias("segment")
-    return model.transform(points).select(*usage.columns, segment)
+    return model.transform(usage.withColumn("features", point)).select(*usage.columns, segment)

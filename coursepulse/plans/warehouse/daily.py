@@ -1,6 +1,5 @@
 """The daily load: from unread topic records and the platform database to the star schema."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from coursepulse.plans.warehouse.payment_fact import PaymentFact
 from coursepulse.plans.warehouse.staging import Staging
 from coursepulse.session import in_parallel
 from coursepulse.sources.database import Database, ParquetDatabase
-from coursepulse.sources.folders import Folder
+from coursepulse.sources.lake import Lake
 from coursepulse.sources.tables import Tables
 
 
@@ -37,27 +36,34 @@ def run_daily_load(landing: Landing, database: Database, history: Tables | None
     loads = [loader.load for loader in loaders.values()]
     in_parallel(spark, [*loads, partial(take_all_snapshots, database, lake.raw)])
 
-    staging = Staging(lake.raw, lake.staging).rebuild_all()
+    rebuild_staging(lake)
+    return update_marts(lake)
 
-    run = sum(loader.last_load() for loader in loaders.values())
-    return fact_totals(*update_marts(staging, lake.marts, run))
 
+def rebuild_staging(lake: Lake) -> None:
+    Staging(lake.raw, lake.staging).rebuild_all()
 
-def update_marts(
-    staging: Mapping[str, DataFrame], marts: Folder, run: int
-) -> tuple[DataFrame, DataFrame]:
-    """Rebuild the dimensions and bring both facts up to date, late rows included."""
+
+def update_marts(lake: Lake) -> DataFrame:
+    """Rebuild the dimensions, bring both facts up to date with staging, and return their totals.
+
+    Late rows are included, and dates without changes are left alone.
+    """
+    staging = Staging(lake.raw, lake.staging)
+    courses = staging.read("courses")
     learning = LearningFact(
-        marts / "fact_learning_events", staging["courses"], staging["course_categories"]
+        lake.marts / "fact_learning_events", courses, staging.read("course_categories")
     )
-    payments = PaymentFact(marts / "fact_payments", staging["enrol_methods"], staging["courses"])
+    payments = PaymentFact(lake.marts / "fact_payments", staging.read("enrol_methods"), courses)
+    # Runs are numbered by the raw loads that they have seen.
+    run = sum(RawLoader(lake, topic).last_load() for topic in RAW_TABLES)
     jobs = [
-        partial(learning.add_missing, staging["learning_events"], run),
-        partial(payments.upsert, staging["charge_events"], run),
-        partial(rebuild_dimensions, staging, marts),
+        lambda: learning.add_missing(staging.read("learning_events"), run),
+        lambda: payments.upsert(staging.read("charge_events"), run),
+        lambda: rebuild_dimensions(staging, lake.marts),
     ]
-    in_parallel(marts.spark, jobs)
-    return learning.table.read(), payments.table.read()
+    in_parallel(lake.spark, jobs)
+    return fact_totals(learning.table.read(), payments.table.read())
 
 
 def fact_totals(learning: DataFrame, payments: DataFrame) -> DataFrame:

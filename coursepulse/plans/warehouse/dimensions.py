@@ -1,6 +1,5 @@
 """The dimensions of the star schema, rebuilt in full from staging."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.labels import month_label
 from coursepulse.functions.times import utc_date
 from coursepulse.plans.lookups import listed, not_deleted
-from coursepulse.plans.warehouse.staging import staged
+from coursepulse.plans.warehouse.staging import Staging, staged
 from coursepulse.session import in_parallel
 from coursepulse.sources.dated import DATE_KEY
 from coursepulse.sources.folders import Folder, scratch_folder
@@ -69,13 +68,13 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
     )
 
 
-def rebuild_dimensions(staging: Mapping[str, DataFrame], marts: Folder) -> None:
+def rebuild_dimensions(staging: Staging, marts: Folder) -> None:
     """Overwrite the four dimensions and the calendar."""
     dimensions = {
-        "dim_user": user_dimension(staging["platform_users"]),
-        "dim_course": course_dimension(staging["courses"]),
-        "dim_course_categories": category_dimension(staging["course_categories"]),
-        "dim_discussions": discussion_dimension(staging["forum_discussions"]),
+        "dim_user": user_dimension(staging.read("platform_users")),
+        "dim_course": course_dimension(staging.read("courses")),
+        "dim_course_categories": category_dimension(staging.read("course_categories")),
+        "dim_discussions": discussion_dimension(staging.read("forum_discussions")),
         "dim_date": calendar(marts.spark),
     }
     jobs = [partial(overwrite, rows, marts / name) for name, rows in dimensions.items()]

@@ -48,22 +48,25 @@ class Staging:
     raw: Tables
     folder: Folder
 
-    def rebuild(self, name: str) -> DataFrame:
-        """Overwrite one staging table and return what it now holds."""
+    def rebuild(self, name: str) -> None:
         rows = staged(self.raw, name)
-        if DATE_KEY not in rows.columns:
-            return overwrite(rows, self.folder / name)
-        table = DatedTable(self.folder / name, rows.schema.toDDL())
-        table.overwrite(rows)
-        return table.read()
+        if DATE_KEY in rows.columns:
+            DatedTable(self.folder / name, rows.schema.toDDL()).overwrite(rows)
+        else:
+            overwrite(rows, self.folder / name)
 
-    def rebuild_all(self) -> dict[str, DataFrame]:
-        jobs = [partial(self.rebuild, name) for name in STAGED_TABLES]
-        return dict(zip(STAGED_TABLES, in_parallel(self.raw.spark, jobs)))
+    def rebuild_all(self) -> None:
+        in_parallel(self.raw.spark, [partial(self.rebuild, name) for name in STAGED_TABLES])
+
+    def read(self, name: str) -> DataFrame:
+        reader = self.raw.spark.read.schema(staged(self.raw, name).schema)
+        return reader.parquet((self.folder / name).literal)
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Staging(Tables(spark, data_dir), scratch_folder(spark, "staging")).rebuild(name)
+    staging = Staging(Tables(spark, data_dir), scratch_folder(spark, "staging"))
+    staging.rebuild(name)
+    return staging.read(name)
 
 
 def stg_learning_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,11 +100,11 @@ class OwnFolders:
             self._created.add(name)
         return self._parent / name
 
-    def discard_before(self, name: str) -> None:
-        """Delete this run's subfolders whose names sort before the given one."""
-        for outdated in [created for created in self._created if created < name]:
+    def keep_only(self, names: set[str]) -> None:
+        """Delete this run's other subfolders."""
+        for outdated in self._created - names:
             self._parent._fs.delete(self._parent._at(outdated), True)
-            self._created.remove(outdated)
+        self._created &= names
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 # Delivers one message, to a chat channel or a pager, say.
 Notifier = Callable[[str], None]
 
-TRIGGER_INTERVAL = "10 seconds"
+ALERT_INTERVAL = "10 seconds"
 
 _MESSAGE_SCHEMA = "batch_id bigint, message string, delivered boolean"
 
@@ -55,11 +55,11 @@ class SlidingAlert:
             _current,
         )
         self._sent = folder / "messages"
-        self._checkpoint = folder / "checkpoint"
+        self._folder = folder
         self._rule = rule
         self._notify = notify
 
-    def start(self, source: Topics, start: Offsets, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
+    def start(self, source: Topics, start: Offsets, interval: str = ALERT_INTERVAL) -> StreamingQuery:
         counts = (
             with_document(source.stream(self.topic, start))
             .select(event_time(self.topic))
@@ -67,7 +67,7 @@ class SlidingAlert:
             .groupBy(self._rule.window("event_time"))
             .agg(F.count("*").alias("event_count"))
         )
-        return start_batches(counts, self._process, self._checkpoint, interval)
+        return start_batches(counts, self._process, self._folder, interval)
 
     def messages(self) -> DataFrame:
         """The log of notifications: one per trigger that had alerts."""

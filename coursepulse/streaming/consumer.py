@@ -13,11 +13,9 @@ from coursepulse.plans.ingest.parsing import event_time
 from coursepulse.session import in_parallel
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.topics import Offsets, Topics
-from coursepulse.streaming.running import start_batches
+from coursepulse.streaming.running import TRIGGER_INTERVAL, start_batches
 from coursepulse.streaming.tables import BatchTable
 
-TRIGGER_INTERVAL = "5 seconds"
-
 
 def _event_fields(topic: str) -> dict[str, Column]:
     """The few fields that live jobs need of a topic's documents."""
@@ -78,13 +76,13 @@ class Consumer:
         self.quarantine = BatchTable(
             folder / "quarantine", "partition_id bigint, record_offset bigint, payload string"
         )
-        self._checkpoint = folder / "checkpoint"
+        self._folder = folder
         self._handle = handle
 
     def start(self, source: Topics, start: Offsets, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
         """Begin at `start` the first time, and where the last run stopped from then on."""
         records = _parsed(source.stream(self.topic, start), self.topic)
-        return start_batches(records, self._process, self._checkpoint, interval)
+        return start_batches(records, self._process, self._folder, interval)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()

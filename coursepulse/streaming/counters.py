@@ -13,9 +13,9 @@ from coursepulse.plans.activity import course_views, named, timed_user_events
 from coursepulse.plans.lookups import course_names
 from coursepulse.plans.reports.rankings import rankable
 from coursepulse.plans.reports.sketches import SKETCH_BITS
-from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable
 
 
@@ -23,25 +23,26 @@ def _summed_by_hour(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour", "course_id").agg(F.sum("views").alias("views"))
 
 
-class ViewTrend:
+class ViewTrend(TableStream):
     """Views per course and hour.
 
     Each batch adds its own counts, so there is no streaming state and no event is ever too late.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, tables: Tables, folder: Folder):
+        super().__init__(tables, folder)
         self._counts = BatchTable(
             folder / "counts", "hour timestamp, course_id bigint, views bigint", _summed_by_hour
         )
-        self._checkpoint = folder / "checkpoint"
 
-    def start(self, events: DataFrame, interval: str = "5 seconds") -> StreamingQuery:
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        events = self._tables.stream("learning_events")
         views = events.where(named(COURSE_VIEW)).select(
             period_start("timecreated", HOUR).alias("hour"),
             F.col("courseid").alias("course_id"),
             F.lit(1).alias("views"),
         )
-        return start_batches(views.dropna(), self._counts.add, self._checkpoint, interval)
+        return [start_batches(views.dropna(), self._counts.add, self._folder, interval)]
 
     def read(self) -> DataFrame:
         return self._counts.read().select(hour_label("hour").alias("hour_key"), "course_id", "views")
@@ -63,7 +64,7 @@ def _span_of_views() -> list[Column]:
     ]
 
 
-class RenewedViewCounters:
+class RenewedViewCounters(TableStream):
     """View counters that every view renews, and that start over after 24 idle hours.
 
     Spark's state remembers which views were counted, and the counts are kept per course and day.
@@ -71,17 +72,17 @@ class RenewedViewCounters:
     two of them. `lateness` bounds the state, at the price of ignoring views that come later.
     """
 
-    def __init__(self, lookups: Tables, folder: Folder, lateness: str | None = None):
+    def __init__(self, tables: Tables, folder: Folder, lateness: str | None = None):
+        super().__init__(tables, folder)
         self._days = BatchTable(
             folder / "days",
             "course_id bigint, first_view timestamp, last_view timestamp, views bigint",
             _summed_by_day,
         )
-        self._lookups = lookups
-        self._checkpoint = folder / "checkpoint"
         self._lateness = lateness
 
-    def start(self, events: DataFrame, interval: str = "5 seconds") -> StreamingQuery:
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        events = self._tables.stream("learning_events")
         views = course_views(events).withColumn("second", period_start("viewed_at", 1))
         if self._lateness:
             views = views.withWatermark("second", self._lateness)
@@ -96,12 +97,12 @@ class RenewedViewCounters:
             .union(sightings)
             .selectExpr("course_id", "viewed_at as first_view", "viewed_at as last_view", "views")
         )
-        return start_batches(rows, self._days.add, self._checkpoint, interval)
+        return [start_batches(rows, self._days.add, self._folder, interval)]
 
     def read(self) -> DataFrame:
         """The counters that have not expired, with the bounds of their current run of views."""
         days = self._days.read()
-        courses = rankable(course_names(self._lookups))
+        courses = rankable(course_names(self._tables))
         history = Window.partitionBy("course_id").orderBy("first_view")
         after_gap = F.col("first_view") >= shifted(F.lag("last_view").over(history), DAY)
         return (
@@ -119,21 +120,22 @@ def _fullest_per_hour(hours: DataFrame) -> DataFrame:
     return first_per_group(hours, ["hour"], [F.desc("events")])
 
 
-class ActiveUsers:
+class ActiveUsers(TableStream):
     """Estimated distinct users of every sliding 24-hour window.
 
     The state is one fixed-size sketch per hour. An event updates that one sketch and not those
     of 24 windows; a window is the union of its hours.
     """
 
-    def __init__(self, folder: Folder, lateness: str = "7 days"):
+    def __init__(self, tables: Tables, folder: Folder, lateness: str = "7 days"):
+        super().__init__(tables, folder)
         self._hours = BatchTable(
             folder / "hours", "hour timestamp, events bigint, sketch binary", _fullest_per_hour
         )
-        self._checkpoint = folder / "checkpoint"
         self._lateness = lateness
 
-    def start(self, events: DataFrame, interval: str = "5 seconds") -> StreamingQuery:
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        events = self._tables.stream("learning_events")
         hours = (
             timed_user_events(events.select("userid", "timecreated"))
             .withWatermark("timecreated", self._lateness)
@@ -141,7 +143,7 @@ class ActiveUsers:
             .agg(F.count("*").alias("events"), F.hll_sketch_agg("userid", SKETCH_BITS).alias("sketch"))
             .selectExpr("window.start as hour", "events", "sketch")
         )
-        return start_batches(hours, self._hours.add, self._checkpoint, interval)
+        return [start_batches(hours, self._hours.add, self._folder, interval)]
 
     def read(self) -> DataFrame:
         users = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
@@ -155,21 +157,14 @@ class ActiveUsers:
 
 def course_view_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the learning events into hourly view counts per course, for trend charts."""
-    trend = ViewTrend(scratch_folder(spark, "view_trend"))
-    wait_for(trend.start(Tables(spark, data_dir).stream("learning_events"), CATCH_UP))
-    return trend.read()
+    return ViewTrend.run_once(spark, data_dir)
 
 
 def course_views_refreshed_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the learning events into view counters that reset only after 24 idle hours."""
-    tables = Tables(spark, data_dir)
-    counters = RenewedViewCounters(tables, scratch_folder(spark, "view_counters"))
-    wait_for(counters.start(tables.stream("learning_events"), CATCH_UP))
-    return counters.read()
+    return RenewedViewCounters.run_once(spark, data_dir)
 
 
 def approx_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the learning events into exact event and estimated user counts per 24-hour window."""
-    active = ActiveUsers(scratch_folder(spark, "active_users"))
-    wait_for(active.start(Tables(spark, data_dir).stream("learning_events"), CATCH_UP))
-    return active.read()
+    return ActiveUsers.run_once(spark, data_dir)

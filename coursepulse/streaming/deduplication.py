@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse import schemas
 from coursepulse.plans.payments import flat_charges
-from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable
 
 
@@ -36,31 +36,32 @@ def first_deliveries(charges: DataFrame) -> DataFrame:
     )
 
 
-class ChargeDeduplication:
-    """Appends first deliveries to `output`, and whole charges without an id to `quarantine`.
+class UniqueCharges(TableStream):
+    """Appends first deliveries to the output, and whole charges without an id to `quarantine`.
 
     Ids stay in the state store for good, since a redelivery can come weeks later.
     """
 
-    def __init__(self, folder: Folder):
-        self.output = BatchTable(
+    def __init__(self, tables: Tables, folder: Folder):
+        super().__init__(tables, folder)
+        self._output = BatchTable(
             folder / "output",
             "id string, arrived_at timestamp, created timestamp, amount bigint, paid boolean",
         )
-        self.quarantine = BatchTable(folder / "quarantine", schemas.TABLES["charge_events"])
-        self._checkpoints = folder / "checkpoints"
+        self.quarantine = BatchTable(folder / "quarantine/output", schemas.TABLES["charge_events"])
 
-    def start(self, charge_events: DataFrame, interval: str = "5 seconds") -> list[StreamingQuery]:
-        firsts = first_deliveries(flat_charges(charge_events))
-        without_id = charge_events.where("id is null")
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        charges = self._tables.stream("charge_events")
+        firsts, without_id = first_deliveries(flat_charges(charges)), charges.where("id is null")
         return [
-            start_batches(firsts, self.output.add, self._checkpoints / "output", interval),
-            start_batches(without_id, self.quarantine.add, self._checkpoints / "quarantine", interval),
+            start_batches(firsts, self._output.add, self._folder, interval),
+            start_batches(without_id, self.quarantine.add, self._folder / "quarantine", interval),
         ]
 
+    def read(self) -> DataFrame:
+        return self._output.read()
+
 
 def charges_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the charge events and return the first delivery of each id."""
-    job = ChargeDeduplication(scratch_folder(spark, "unique_charges"))
-    wait_for(*job.start(Tables(spark, data_dir).stream("charge_events"), CATCH_UP))
-    return job.output.read()
+    return UniqueCharges.run_once(spark, data_dir)

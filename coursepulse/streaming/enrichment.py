@@ -1,6 +1,6 @@
 """Streams of events with the names that their ids stand for."""
 
-from collections.abc import Callable
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,83 +10,82 @@ from coursepulse.domain import DISCUSSION_TABLE
 from coursepulse.functions.numbers import whole_number
 from coursepulse.plans.lookups import course_names, discussion_titles, item_courses, user_names
 from coursepulse.plans.payments import flat_charges
-from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable
 
 
-def with_names(events: DataFrame, lookups: Tables) -> DataFrame:
-    """Add user name, course name and, for events about a discussion, its title."""
-    discussion = F.when(F.col("objecttable") == DISCUSSION_TABLE, F.col("objectid"))
-    return (
-        events.join(user_names(lookups), F.col("userid") == F.col("user_id"), "left")
-        .join(course_names(lookups), F.col("courseid") == F.col("course_id"), "left")
-        .join(discussion_titles(lookups), discussion == F.col("discussion_id"), "left")
-        .drop("objecttable", "user_id", "course_id", "discussion_id")
-    )
+class Enrichment(TableStream):
+    """Enriches each batch of a stream and appends it to the output, once.
 
+    A stream-to-table join would keep the table's first file listing for good. Joining inside the
+    batch reads the lookups anew, so a new snapshot shows from the next batch on.
+    """
 
-def with_course_bought(purchases: DataFrame, lookups: Tables) -> DataFrame:
-    """Add the course that `itemid` gives access to; an unreadable or unknown item gives nulls."""
-    is_item = whole_number("itemid") == F.col("enrol_id")
-    return purchases.join(item_courses(lookups), is_item, "left").drop("enrol_id")
+    def __init__(self, tables: Tables, folder: Folder):
+        super().__init__(tables, folder)
+        self._input = self._stream()
+        self._output = BatchTable(folder / "output", self._enriched(self._input).schema.toDDL())
 
+    @abstractmethod
+    def _stream(self) -> DataFrame:
+        """The input, already cut down to the columns needed: a batch cannot prune its scan."""
 
-class Enrichment:
-    """Applies `enrich` to each batch of a stream and appends the result to `output`, once.
+    @abstractmethod
+    def _enriched(self, rows: DataFrame) -> DataFrame:
+        """The rows with their names. A missed lookup gives nulls and never drops a row."""
 
-    A stream-to-table join would keep the table's first file listing for good. Joining inside the
-    batch reads the lookups anew, so a new snapshot shows from the next batch on.
-    """
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        return [start_batches(self._input, self._process, self._folder, interval)]
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        enrich: Callable[[DataFrame, Tables], DataFrame],
-        lookups: Tables,
-        folder: Folder,
-    ):
-        self.output = BatchTable(folder / "output", enrich(stream, lookups).schema.toDDL())
-        self._stream = stream
-        self._enrich = enrich
-        self._lookups = lookups
-        self._checkpoint = folder / "checkpoint"
-
-    def start(self, interval: str = "5 seconds") -> StreamingQuery:
-        return start_batches(self._stream, self._process, self._checkpoint, interval)
+    def read(self) -> DataFrame:
+        return self._output.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.add(self._enrich(batch, self._lookups), batch_id)
+        self._output.add(self._enriched(batch), batch_id)
+
+
+class NamedEvents(Enrichment):
+    """Learning events with user name, course name and, if about a discussion, its title."""
+
+    def _stream(self) -> DataFrame:
+        return self._tables.stream("learning_events").select(
+            "eventname", "userid", "courseid", "objectid", "timecreated", "objecttable"
+        )
+
+    def _enriched(self, rows: DataFrame) -> DataFrame:
+        discussion = F.when(F.col("objecttable") == DISCUSSION_TABLE, F.col("objectid"))
+        return (
+            rows.join(user_names(self._tables), F.col("userid") == F.col("user_id"), "left")
+            .join(course_names(self._tables), F.col("courseid") == F.col("course_id"), "left")
+            .join(discussion_titles(self._tables), discussion == F.col("discussion_id"), "left")
+            .drop("objecttable", "user_id", "course_id", "discussion_id")
+        )
 
 
-def learning_enrichment(tables: Tables, folder: Folder) -> Enrichment:
-    events = tables.stream("learning_events").select(
-        "eventname", "userid", "courseid", "objectid", "timecreated", "objecttable"
-    )
-    return Enrichment(events, with_names, tables, folder)
+class NamedPurchases(Enrichment):
+    """Charges as flat purchases, with the course bought and the amount in currency units."""
 
+    def _stream(self) -> DataFrame:
+        return flat_charges(self._tables.stream("charge_events")).selectExpr(
+            "id",
+            "created",
+            "amount / 100 as amount",
+            "metadata_userid as userid",
+            "metadata_itemid as itemid",
+        )
 
-def charge_enrichment(tables: Tables, folder: Folder) -> Enrichment:
-    purchases = flat_charges(tables.stream("charge_events")).selectExpr(
-        "id",
-        "created",
-        "amount / 100 as amount",
-        "metadata_userid as userid",
-        "metadata_itemid as itemid",
-    )
-    return Enrichment(purchases, with_course_bought, tables, folder)
+    def _enriched(self, rows: DataFrame) -> DataFrame:
+        is_item = whole_number("itemid") == F.col("enrol_id")
+        return rows.join(item_courses(self._tables), is_item, "left").drop("enrol_id")
 
 
 def enrich_learning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the learning events and add user names, course names and discussion titles."""
-    job = learning_enrichment(Tables(spark, data_dir), scratch_folder(spark, "named_events"))
-    wait_for(job.start(CATCH_UP))
-    return job.output.read()
+    return NamedEvents.run_once(spark, data_dir)
 
 
 def enrich_charges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the charges into flat purchases, with their course and amount in currency units."""
-    job = charge_enrichment(Tables(spark, data_dir), scratch_folder(spark, "purchases"))
-    wait_for(job.start(CATCH_UP))
-    return job.output.read()
+    return NamedPurchases.run_once(spark, data_dir)

@@ -13,11 +13,10 @@ from coursepulse.plans.alert_rule import AlertRule
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
 from coursepulse.sources.topics import Offsets, ParquetTopics, Topics
-from coursepulse.streaming import alerts, consumer
-from coursepulse.streaming.alerts import Notifier, SlidingAlert, log_message
+from coursepulse.streaming.alerts import ALERT_INTERVAL, Notifier, SlidingAlert, log_message
 from coursepulse.streaming.consumer import Consumer
 from coursepulse.streaming.dashboards import Dashboard, LearningDashboard, PaymentDashboard
-from coursepulse.streaming.running import CATCH_UP, wait_for
+from coursepulse.streaming.running import CATCH_UP, TRIGGER_INTERVAL, wait_for
 from coursepulse.streaming.tables import Clock
 
 DASHBOARDS = {kind.topic: kind for kind in (LearningDashboard, PaymentDashboard)}
@@ -32,11 +31,11 @@ def start_live(
     start: Offsets | None = None,
     rule: AlertRule = AlertRule(),
     notify: Notifier = log_message,
-    interval: str = consumer.TRIGGER_INTERVAL,
-    alert_interval: str = alerts.TRIGGER_INTERVAL,
+    interval: str = TRIGGER_INTERVAL,
+    alert_interval: str = ALERT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Start a topic's dashboard and alert. Each keeps a position of its own under `folder`."""
-    start = start or {}
+    start, folder = start or {}, folder / topic
     dashboard = DASHBOARDS[topic](lookups, folder / "dashboard")
     return [
         Consumer(topic, folder / "dashboard", dashboard.update).start(source, start, interval),

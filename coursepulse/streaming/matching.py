@@ -7,7 +7,7 @@ a purchase is reported in the batch that brings it, and corrected if one of its
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +17,9 @@ from coursepulse.operators.recency import before_newest
 from coursepulse.plans.activity import course_views
 from coursepulse.plans.payments import flat_charges, with_course
 from coursepulse.session import in_parallel
-from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable
 
 LEAD_S = 30 * MINUTE
@@ -38,13 +38,12 @@ def views_before_purchases(acts: DataFrame) -> DataFrame:
     slot, micros = period("time", LEAD_S), F.unix_micros("time")
     purchases = acts.where("payment_id is not null").distinct()
     purchases = purchases.withColumns({"slot": slot, "at": micros, "change": F.lit(0)})
-    steps = F.array(
-        F.struct(slot, micros, F.lit(1)).cast("struct<slot long, at long, change int>"),
-        F.struct(slot + 1, micros, F.lit(1)).cast("struct<slot long, at long, change int>"),
-        F.struct(slot + 1, micros + LEAD_S * MICROS, F.lit(-1)).cast(
-            "struct<slot long, at long, change int>"
-        ),
-    )
+
+    def step(in_slot: Column, at: Column, change: int) -> Column:
+        return F.struct(in_slot.alias("slot"), at.alias("at"), F.lit(change).alias("change"))
+
+    too_old = micros + LEAD_S * MICROS
+    steps = F.array(step(slot, micros, +1), step(slot + 1, micros, +1), step(slot + 1, too_old, -1))
     views = (
         acts.where("payment_id is null")
         .select("*", F.inline(steps))
@@ -70,11 +69,12 @@ def _best_known(matches: DataFrame) -> DataFrame:
     )
 
 
-class PurchaseMatching:
-    """Keeps `matches` current. Rows up to `lateness_s` behind the newest one match in full."""
+class PurchaseMatches(TableStream):
+    """One row per purchase. Rows up to `lateness_s` behind the newest one match in full."""
 
-    def __init__(self, lookups: Tables, folder: Folder, lateness_s: int = DAY):
-        self.matches = BatchTable(
+    def __init__(self, tables: Tables, folder: Folder, lateness_s: int = DAY):
+        super().__init__(tables, folder)
+        self._matches = BatchTable(
             folder / "matches",
             "payment_id string, paid_at timestamp, user_id bigint, course_id bigint, views bigint,"
             " last_view_at timestamp",
@@ -85,34 +85,33 @@ class PurchaseMatching:
             "user_id bigint, course_id bigint, time timestamp, payment_id string",
             self._still_needed,
         )
-        self._lookups = lookups
-        self._checkpoint = folder / "checkpoint"
         self._lateness_s = lateness_s
 
-    def start(
-        self, events: DataFrame, charge_events: DataFrame, interval: str = "5 seconds"
-    ) -> StreamingQuery:
-        views = course_views(events).withColumnRenamed("viewed_at", "time")
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        views = course_views(self._tables.stream("learning_events")).toDF(*_LEARNER, "time")
         charges = (
-            flat_charges(charge_events)
+            flat_charges(self._tables.stream("charge_events"))
             .where("paid")
             .select("id", "created", whole_number("metadata_userid"), whole_number("metadata_itemid"))
             .toDF("payment_id", "time", "user_id", "enrol_id")
             .dropna()
         )
         merged = views.unionByName(charges, allowMissingColumns=True)
-        return start_batches(merged, self._process, self._checkpoint, interval)
+        return [start_batches(merged, self._process, self._folder, interval)]
+
+    def read(self) -> DataFrame:
+        return self._matches.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             charges = batch.where("payment_id is not null").drop("course_id")
-            purchases = with_course(charges, self._lookups.read("enrol_methods")).dropna()
+            purchases = with_course(charges, self._tables.read("enrol_methods")).dropna()
             acts = batch.where("payment_id is null").unionByName(purchases).drop("enrol_id")
             earlier = self._recent.read(before=batch_id).join(acts.select(_LEARNER), _LEARNER, "semi")
             matches = views_before_purchases(earlier.unionByName(acts))
             jobs = [
-                partial(self.matches.add, matches, batch_id),
+                partial(self._matches.add, matches, batch_id),
                 partial(self._recent.add, acts, batch_id),
             ]
             in_parallel(batch.sparkSession, jobs)
@@ -125,9 +124,5 @@ class PurchaseMatching:
 
 
 def view_purchase_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream charges and learning events, and count the views in the half hour before each purchase."""
-    tables = Tables(spark, data_dir)
-    matching = PurchaseMatching(tables, scratch_folder(spark, "purchase_matches"))
-    streams = tables.stream("learning_events"), tables.stream("charge_events")
-    wait_for(matching.start(*streams, CATCH_UP))
-    return matching.matches.read()
+    """Stream charges and learning events, and count the views that led up to each purchase."""
+    return PurchaseMatches.run_once(spark, data_dir)

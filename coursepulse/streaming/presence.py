@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.plans.activity import presence_changes
 from coursepulse.plans.lookups import user_names
 from coursepulse.session import in_parallel
-from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable, Clock, ServedTable
 
 
@@ -60,10 +61,21 @@ class Presence:
         in_parallel(self._lookups.spark, jobs)
 
 
+class OnlineUsers(TableStream):
+    """Presence as a job of its own, fed from the raw learning table."""
+
+    def __init__(self, tables: Tables, folder: Folder):
+        super().__init__(tables, folder)
+        self.presence = Presence(tables, folder)
+
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        changes = presence_changes(self._tables.stream("learning_events"))
+        return [start_batches(changes, self.presence.update, self._folder, interval)]
+
+    def read(self) -> DataFrame:
+        return self.presence.served["online_flags"].read()
+
+
 def online_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logins and logouts, and return each user's final online flag and name."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "presence")
-    presence = Presence(tables, work)
-    changes = presence_changes(tables.stream("learning_events"))
-    wait_for(start_batches(changes, presence.update, work / "checkpoint", CATCH_UP))
-    return presence.served["online_flags"].read()
+    return OnlineUsers.run_once(spark, data_dir)

@@ -13,10 +13,11 @@ from coursepulse.functions.payloads import (
     is_object,
     with_document,
 )
+from coursepulse.plans.ingest.gate import gate
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
 from coursepulse.sources.topics import ParquetTopics, Topics, spread_for_parsing
-from coursepulse.streaming.running import CATCH_UP, start_query, wait_for
+from coursepulse.streaming.running import CATCH_UP, TRIGGER_INTERVAL, start_query, wait_for
 
 ROUTES = {
     domain.LOGIN: domain.LEARNING_TOPIC,
@@ -97,10 +98,22 @@ def _dead_letter() -> Column:
     return F.to_json(F.struct(error.alias("error"), original.alias("original_message")))
 
 
+def start_gate(
+    tables: Tables, token: str, target: Topics, folder: Folder, interval: str = TRIGGER_INTERVAL
+) -> StreamingQuery:
+    """Fill the source topic from the webhooks' posts. The payment provider sends no token."""
+    messages = tables.stream("inbound_messages")
+    payments = messages.where(F.col("sender") == domain.PAYMENTS_SENDER).drop("sender")
+    records = gate(messages, token).unionByName(
+        payments.withColumn("topic", F.lit(domain.SOURCE_TOPIC)), allowMissingColumns=True
+    )
+    return start_query(target.writer(records), folder, interval)
+
+
 def start_router(
-    messages: DataFrame, target: Topics, checkpoint: Folder, interval: str = "5 seconds"
+    messages: DataFrame, target: Topics, folder: Folder, interval: str = TRIGGER_INTERVAL
 ) -> StreamingQuery:
-    return start_query(target.writer(route(messages)), checkpoint, interval)
+    return start_query(target.writer(route(messages)), folder, interval)
 
 
 def route_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +123,6 @@ def route_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.stream("inbound_messages"), tables.location("inbound_messages")
     )
     routed, topics = route(messages), ParquetTopics(work / "topics")
-    wait_for(start_query(topics.writer(routed), work / "checkpoint", CATCH_UP))
+    wait_for(start_query(topics.writer(routed), work, CATCH_UP))
     sent = spark.read.schema(routed.schema).parquet(topics.location.literal).select(routed.columns)
     return sent.drop("received_at").withColumnRenamed("payload", "message")

@@ -1,11 +1,15 @@
 """Starting streaming queries and waiting for them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coursepulse.sources.folders import Folder
+from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.tables import Tables
+
+TRIGGER_INTERVAL = "5 seconds"
 
 # In place of a trigger interval: process all that has arrived, then stop.
 CATCH_UP = "catch up"
@@ -13,21 +17,22 @@ CATCH_UP = "catch up"
 _POLL_S = 1
 
 
-def start_query(writer: DataStreamWriter, checkpoint: Folder, interval: str) -> StreamingQuery:
-    """Start a query, or resume it from the position and state in its checkpoint folder."""
+def start_query(writer: DataStreamWriter, folder: Folder, interval: str) -> StreamingQuery:
+    """Start a query, or resume it from the position and state that it saved in the folder."""
     trigger = {"availableNow": True} if interval == CATCH_UP else {"processingTime": interval}
+    checkpoint = folder / "checkpoint"
     return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
 def start_batches(
-    rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: Folder, interval: str
+    rows: DataFrame, process: Callable[[DataFrame, int], None], folder: Folder, interval: str
 ) -> StreamingQuery:
     """Call `process` with the new or changed rows of each micro-batch, and the batch's number.
 
     After a crash the last batch comes again under the same number.
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(process)
-    return start_query(writer, checkpoint, interval)
+    return start_query(writer, folder, interval)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -39,3 +44,29 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+class TableStream(ABC):
+    """A job that follows the raw tables, with its position, state and output in one folder."""
+
+    def __init__(self, tables: Tables, folder: Folder):
+        self._tables = tables
+        self._folder = folder
+
+    @abstractmethod
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
+        """Start the job's queries, or resume them."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result so far."""
+
+    def catch_up(self) -> DataFrame:
+        """Process all that has arrived, stop, and return the result."""
+        wait_for(*self.start(CATCH_UP))
+        return self.read()
+
+    @classmethod
+    def run_once(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The result of a new job over all that the tables hold."""
+        return cls(Tables(spark, data_dir), scratch_folder(spark, cls.__name__)).catch_up()

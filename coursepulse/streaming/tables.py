@@ -7,6 +7,7 @@ and so counts nothing twice, and readers only ever see folders that are complete
 import time
 from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +19,33 @@ from coursepulse.sources.tables import read_parts
 # Returns the current time in epoch seconds.
 Clock = Callable[[], float]
 
-FOLD_AFTER_BATCHES = 20
-KEPT_VERSIONS = 5
 SERVED_FOR_S = DAY
 
-_WHOLE = "whole"
-_ADDED = "added"
+# So many parts of one size are folded into one of the next size.
+PARTS_PER_FOLD = 10
+
+# Superseded folders stay for so many batches, for the readers that are still at work on them.
+KEPT_VERSIONS = 12
+
+
+class _Part(NamedTuple):
+    """A folder that stands for the batches `first` to `last`, after `folds` foldings."""
+
+    last: int
+    first: int
+    folds: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:012d}-{self.first}-{self.folds}"
 
 
 class BatchTable:
-    """The newest whole version of a table, plus what later batches added.
+    """A table that batches add to or replace.
 
     `combine` reduces any mix of batches to the table's current rows, by summing or by keeping
-    the latest, say. With it, the additions are folded into a new version every so often.
+    the latest, say. With it, small parts are folded into ever larger ones, so that a reader opens
+    few folders while a row is rewritten only a few times in its life.
     """
 
     def __init__(
@@ -40,40 +55,47 @@ class BatchTable:
         self._schema = schema
         self._combine = combine
         self._own = OwnFolders(folder)
-        self._versions: deque[str] = deque(maxlen=KEPT_VERSIONS)
+        self._versions: deque[list[_Part]] = deque(maxlen=KEPT_VERSIONS)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
+        part = _Part(batch_id, batch_id, 0)
         if self._combine is None:
-            self._write(rows, batch_id, _ADDED)
-        elif len(earlier := self._current(before=batch_id)) < FOLD_AFTER_BATCHES:
-            self._write(self._combine(rows), batch_id, _ADDED)
-        else:
-            stored = read_parts(self._folder, earlier, self._schema)
-            self.replace(self._combine(stored.unionByName(rows)), batch_id)
+            rows.write.mode("overwrite").parquet((self._folder / part.name).path)
+            return
+        kept = self._parts(before=batch_id)
+        while len(alike := [p for p in kept if p.folds == part.folds]) >= PARTS_PER_FOLD - 1:
+            rows = self._rows_of(alike).unionByName(rows)
+            part = _Part(batch_id, alike[0].first, part.folds + 1)
+            kept = kept[: -len(alike)]
+        self._write(self._combine(rows), part, kept)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a whole version. The last few stay, for readers that are still at work."""
-        self._versions.append(self._write(rows, batch_id, _WHOLE))
-        if len(self._versions) == KEPT_VERSIONS:
-            self._own.discard_before(self._versions[0])
+        self._write(rows, _Part(batch_id, 0, 0), [])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given batch."""
-        names = self._current(before)
-        rows = read_parts(self._folder, names, self._schema)
-        return self._combine(rows) if self._combine and len(names) > 1 else rows
-
-    def _current(self, before: int | None) -> list[str]:
-        names = [name.partition("/")[0] for name in self._folder.find(f"*/{COMPLETE_MARKER}")]
-        if before is not None:
-            names = [name for name in names if int(name.partition("-")[0]) < before]
-        newest_whole = max((name for name in names if name.endswith(_WHOLE)), default="")
-        return [name for name in names if name >= newest_whole]
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
-        name = f"{batch_id:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(self._own.claim(name).path)
-        return name
+        parts = self._parts(before)
+        rows = self._rows_of(parts)
+        return self._combine(rows) if self._combine and len(parts) > 1 else rows
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        """The complete parts that no later one stands for, oldest first."""
+        parts: list[_Part] = []
+        for marker in self._folder.find(f"*/{COMPLETE_MARKER}"):
+            part = _Part(*map(int, marker.partition("/")[0].split("-")))
+            if before is None or part.last < before:
+                while parts and parts[-1].last >= part.first:
+                    parts.pop()
+                parts.append(part)
+        return parts
+
+    def _rows_of(self, parts: list[_Part]) -> DataFrame:
+        return read_parts(self._folder, [part.name for part in parts], self._schema)
+
+    def _write(self, rows: DataFrame, part: _Part, kept: list[_Part]) -> None:
+        rows.write.mode("overwrite").parquet(self._own.claim(part.name).path)
+        self._versions.append([*kept, part])
+        self._own.keep_only({part.name for version in self._versions for part in version})
 
 
 class ServedTable:
@@ -87,10 +109,10 @@ class ServedTable:
         self._clock = clock
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        expiry = F.timestamp_seconds(F.lit(self._clock() + SERVED_FOR_S))
+        expiry = F.timestamp_seconds(F.lit(int(self._clock()) + SERVED_FOR_S))
         self._table.replace(rows.withColumn("expires_at", expiry), batch_id)
 
     def read(self, now: float | None = None) -> DataFrame:
         """The rows that are being served now, or at the given epoch second."""
-        instant = F.timestamp_seconds(F.lit(self._clock() if now is None else now))
+        instant = F.timestamp_seconds(F.lit(int(self._clock() if now is None else now)))
         return self._table.read().where(F.col("expires_at") > instant).drop("expires_at")

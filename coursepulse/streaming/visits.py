@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.domain import COURSE_VIEW
 from coursepulse.plans.activity import VISIT_GAP, named, timed_user_events
-from coursepulse.sources.folders import Folder, scratch_folder
+from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables, no_rows
-from coursepulse.streaming.running import CATCH_UP, start_query, wait_for
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_query
 from coursepulse.streaming.tables import BatchTable
 
 _SCHEMA = """
@@ -16,47 +16,47 @@ _SCHEMA = """
 """
 
 
-class Visits:
+class Visits(TableStream):
     """Session windows per user. Open visits live in the state store, and so survive a restart.
 
     A visit is closed and written out once the newest event is `lateness` past its idle time.
     """
 
-    def __init__(self, folder: Folder, lateness: str = "1 day"):
+    def __init__(self, tables: Tables, folder: Folder, lateness: str = "1 day"):
+        super().__init__(tables, folder)
         self.closed = BatchTable(folder / "closed", _SCHEMA)
-        self._checkpoint = folder / "checkpoint"
         self._lateness = lateness
 
-    def start(self, events: DataFrame, interval: str = "5 seconds") -> StreamingQuery:
+    def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         visits = (
-            timed_user_events(events)
-            .select(F.col("userid").alias("user_id"), "timecreated", named(COURSE_VIEW).alias("view"))
-            .withWatermark("timecreated", self._lateness)
-            .groupBy("user_id", F.session_window("timecreated", f"{VISIT_GAP} seconds"))
+            timed_user_events(self._tables.stream("learning_events"))
+            .select("userid", "timecreated", F.when(named(COURSE_VIEW), 1).otherwise(0))
+            .toDF("user_id", "time", "course_views")
+            .withWatermark("time", self._lateness)
+            .groupBy("user_id", F.session_window("time", f"{VISIT_GAP} seconds"))
             .agg(
-                F.min("timecreated").alias("first_event"),
-                F.max("timecreated").alias("last_event"),
+                F.min("time").alias("first_event"),
+                F.max("time").alias("last_event"),
                 F.count("*").alias("events"),
-                F.sum(F.when(F.col("view"), 1).otherwise(0)).alias("course_views"),
+                F.sum("course_views").alias("course_views"),
             )
             .drop("session_window")
         )
         writer = visits.writeStream.outputMode("append").foreachBatch(self.closed.add)
-        return start_query(writer, self._checkpoint, interval)
-
-    def open(self) -> DataFrame:
-        """The visits that may still grow, read from the state of the last committed batch."""
-        empty = no_rows(self._checkpoint.spark, _SCHEMA)
-        if not self._checkpoint.find("commits/[0-9]*"):
-            return empty
-        state = self._checkpoint.spark.read.format("statestore").load(self._checkpoint.path)
+        return [start_query(writer, self._folder, interval)]
+
+    def read(self) -> DataFrame:
+        """The closed visits and the open ones, both as of the last committed batch."""
+        spark, checkpoint = self._folder.spark, self._folder / "checkpoint"
+        batches = [int(name) for name in (checkpoint / "commits").find("[0-9]*")]
+        if not batches:
+            return no_rows(spark, _SCHEMA)
+        state = spark.read.format("statestore").load(checkpoint.path, batchId=max(batches))
         # The state names its columns after the aggregate functions.
         running = state.select("key.user_id", "value.min", "value.max", "value.count", "value.sum")
-        return running.toDF(*empty.columns)
+        return self.closed.read(before=max(batches) + 1).union(running)
 
 
 def visit_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the learning events and return all visits, those still open at the end included."""
-    visits = Visits(scratch_folder(spark, "visits"))
-    wait_for(visits.start(Tables(spark, data_dir).stream("learning_events"), CATCH_UP))
-    return visits.closed.read().union(visits.open())
+    return Visits.run_once(spark, data_dir)
