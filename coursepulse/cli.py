@@ -15,7 +15,7 @@ from coursepulse.plans.alert_rule import AlertRule
 from coursepulse.plans.ingest.landing import LANDED_TOPICS, RECORDS_PER_FILE, Landing
 from coursepulse.plans.ingest.raw_load import RAW_TABLES, RawLoader
 from coursepulse.plans.ingest.snapshots import take_snapshot
-from coursepulse.plans.warehouse.daily import rebuild_staging, run_daily_load, update_marts
+from coursepulse.plans.warehouse.daily import run_daily_load, update_marts, update_staging
 from coursepulse.session import build_session
 from coursepulse.sources.database import Database, JdbcDatabase, ParquetDatabase
 from coursepulse.sources.folders import Folder
@@ -36,7 +36,9 @@ _OPTIONS = {
     "--to": {"required": True, "help": "Parquet table or Kafka .toml file to send records to"},
     "--database": {"required": True, "help": "folder of Parquet exports, or a JDBC .toml file"},
     "--token-file": {"required": True, "type": Path, "help": "file with the shared token"},
-    "--history": {"help": "folder of raw event tables that a new lake starts with"},
+    "--history": {"help": "folder of raw event tables that a new lake continues, in place"},
+    "--full": {"action": "store_true", "help": "rebuild from all raw rows, not just the new ones"},
+    "--totals": {"action": "store_true", "help": "show the facts' totals for the newest dates"},
     "--offsets": {"help": "Parquet table of the offsets to begin at, the first time"},
     "--output": {"help": "new folder to write the result to; without it, the result is shown"},
     "--records-per-file": {"type": int, "default": RECORDS_PER_FILE},
@@ -77,13 +79,13 @@ def _parser() -> ArgumentParser:
             sub.add_argument(option, **_OPTIONS[option])
         return sub
 
-    command(_daily, *_LANDING_OPTIONS, "--database", "--history")
+    command(_daily, *_LANDING_OPTIONS, "--database", "--history", "--full", "--totals")
     command(_land, *_LANDING_OPTIONS).add_argument("topic", nargs="+", choices=LANDED_TOPICS)
     command(_preview, "--lake", "--topics").add_argument("topic", choices=LANDED_TOPICS)
     command(_load, "--lake").add_argument("topic", choices=RAW_TABLES)
     command(_snapshot, "--lake", "--database").add_argument("table")
-    command(_staging, "--lake")
-    command(_marts, "--lake")
+    command(_staging, "--lake", "--full")
+    command(_marts, "--lake", "--full", "--totals")
     command(_gate, "--data", "--to", "--token-file", *_STREAM_OPTIONS)
     command(_route, "--topics", "--to", *_STREAM_OPTIONS)
     live = command(_live, "--data", *_STREAM_OPTIONS, *_ALERT_OPTIONS)
@@ -100,8 +102,10 @@ def _parser() -> ArgumentParser:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Run the whole daily load, from the topics to the star schema."""
     history = Tables(spark, args.history) if args.history else None
-    totals = run_daily_load(_landing(spark, args), _database_at(spark, args.database), history)
-    _show_newest(totals, "date_key")
+    database = _database_at(spark, args.database)
+    totals = run_daily_load(_landing(spark, args), database, history, args.full)
+    if args.totals:
+        _show_newest(totals, "date_key")
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -129,13 +133,15 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def _staging(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the staging tables from the raw layer."""
-    rebuild_staging(_lake(spark, args))
+    """Bring the staging tables up to date with the raw layer."""
+    update_staging(_lake(spark, args), args.full)
 
 
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Bring the star schema up to date with staging."""
-    _show_newest(update_marts(_lake(spark, args)), "date_key")
+    totals = update_marts(_lake(spark, args), args.full)
+    if args.totals:
+        _show_newest(totals, "date_key")
 
 
 def _gate(spark: SparkSession, args: Namespace) -> None:

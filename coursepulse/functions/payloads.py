@@ -20,15 +20,11 @@ def with_document(records: DataFrame) -> DataFrame:
     # finding the checksum in second place proves that nothing did.
     checksum = F.xxhash64("payload")
     wrapped = F.concat(F.lit("["), "payload", F.lit(","), checksum.cast("string"), F.lit("]"))
-    opens_object = F.col("payload").rlike(r"\A\s*\{")
-
-    def if_whole(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-        return F.when(opens_object & is_whole, parsed)
-
     # Filters are not pushed through a generator, so each payload is parsed exactly once.
-    document = F.explode(F.transform(F.array(F.try_parse_json(wrapped)), if_whole))
-    return records.withColumn(DOCUMENT, document)
+    parsed = records.withColumn(DOCUMENT, F.explode(F.array(F.try_parse_json(wrapped))))
+    is_whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == checksum
+    is_struct = F.try_variant_get(DOCUMENT, "$[0]", "struct<>").isNotNull()
+    return parsed.withColumn(DOCUMENT, F.when(is_whole & is_struct, F.col(DOCUMENT)))
 
 
 def is_object() -> Column:

@@ -1,9 +1,10 @@
 """Graph algorithms as repeated joins. Every step is checkpointed on shared storage."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coursepulse.operators.groups import group_totals
+from coursepulse.operators.joins import broadcast_if_few
 from coursepulse.sources.folders import checkpointed
 
 
@@ -87,11 +88,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     base = 1 / node_count
     inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    for _ in range(iterations):
-        sent = shares.join(inflows.withColumnRenamed("node", "source"), "source", "left")
-        inflow = F.sum(F.col("share") * _score(base)).alias("inflow")
-        inflows = checkpointed(sent.groupBy(F.col("target").alias("node")).agg(inflow))
-        base = (1 - (inflows.select(F.sum("inflow")).first()[0] or 0)) / node_count
+    for _ in range(0 if shares.isEmpty() else iterations):
+        senders = broadcast_if_few(inflows.withColumnRenamed("node", "source"), node_count)
+        inflow, flowed = F.sum(F.col("share") * _score(base)).alias("inflow"), Observation()
+        inflows = checkpointed(
+            shares.join(senders, "source", "left")
+            .groupBy(F.col("target").alias("node"))
+            .agg(inflow)
+            .observe(flowed, F.sum("inflow").alias("total"))
+        )
+        base = (1 - flowed.get["total"]) / node_count
     return nodes.join(inflows, "node", "left").select("node", _score(base).alias("score"))
 
 

@@ -16,7 +16,8 @@ def top_per_group(
     Spark applies the limit in every map task as well, so a group sends at most `count` rows per
     task through the shuffle.
     """
-    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    in_group = Window.partitionBy(*by).orderBy(*order)
+    numbered = rows.withColumn("place", F.row_number().over(in_group))
     return numbered.where(F.col("place") <= count).withColumn("place", F.col("place").cast("long"))
 
 
@@ -41,6 +42,11 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column)
     return rows.join(group_totals(rows, by, **aggregates), list(by), "left")
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`: a semi join in which both sides may have a hot key."""
+    return rows.join(group_totals(others, by), list(by), "semi")
+
+
 def with_shared_place(rows: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `place`: 1 plus the number of the group's rows with a greater count.
 

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.times import period
+from coursepulse.functions.times import period, shifted
 from coursepulse.sources.folders import checkpointed
 
 _SLICE = "_slice"
+_GAPS_PER_SLICE = 12
 
 
 def sliced_by_time(rows: DataFrame, time: Column | str, seconds: int) -> DataFrame:
@@ -35,17 +36,31 @@ def with_previous(sliced: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     preceding = F.lag(F.struct(*order))
     in_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
     marked = sliced.withColumns(
-        {"previous": preceding.over(in_slice), "_closes": F.lead(_SLICE).over(in_slice).isNull()}
+        {"previous": preceding.over(in_slice), "_followed": F.lead(_SLICE).over(in_slice)}
     )
-    opens = F.col("previous").isNull()
-    openers = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("_carried", preceding.over(Window.partitionBy(*by).orderBy(*order)))
-        .where(opens)
-        .withColumn("previous", F.col("_carried"))
-        .drop("_carried")
+    # In a second window, inner rows stay in their slice, while the first and last rows of all the
+    # group's slices meet under a null key.
+    inner_slice = F.when(F.col("previous").isNotNull(), F.col("_followed"))
+    carried = preceding.over(Window.partitionBy(*by, inner_slice).orderBy(*order))
+    return marked.withColumn("previous", F.coalesce("previous", carried)).drop(_SLICE, "_followed")
+
+
+def close_followers(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], within_s: int
+) -> DataFrame:
+    """The rows that follow their `previous` one within so many seconds; `order` starts with a time.
+
+    One window does it: the rows at the end of a slice are also lent to the next one.
+    """
+    time, length = order[0], within_s * _GAPS_PER_SLICE
+    own, reached = period(time, length), period(shifted(time, within_s), length)
+    in_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
+    return (
+        rows.withColumn(_SLICE, F.explode(F.sequence(own, reached)))
+        .withColumn("previous", F.lag(F.struct(*order)).over(in_slice))
+        .where((F.col(_SLICE) == own) & (F.col(time) <= shifted(f"previous.{time}", within_s)))
+        .drop(_SLICE)
     )
-    return marked.where(~opens).unionByName(openers).drop(_SLICE, "_closes")
 
 
 def with_running_sums(
@@ -64,15 +79,22 @@ def with_running_sums(
         carried[f"_{name}"] = F.sum(name).over(group.orderBy(_SLICE)) - F.col(name)
         carried[f"{name}_total"] = F.sum(name).over(group)
         running[name] = F.sum(term).over(so_far) + F.col(f"_{name}")
-    joined = sliced.join(slices.withColumns(carried).drop(*terms), keys)
+    joined = _with_slice_values(sliced, slices.withColumns(carried).drop(*terms), keys)
     return joined.withColumns(running).drop(_SLICE, *[f"_{name}" for name in terms])
 
 
-def with_earlier_max(sliced: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add the greatest `value` of all rows before this one, which must differ in `order`."""
+def with_earlier_max(sliced: DataFrame, time: str, value: str, name: str) -> DataFrame:
+    """Add the greatest `value` of all rows with a strictly earlier `time`."""
     before = (Window.unboundedPreceding, -1)
     slices = sliced.groupBy(_SLICE).agg(F.max(value).alias(value))
-    carried = F.max(value).over(Window.orderBy(_SLICE).rowsBetween(*before))
-    in_slice = F.max(value).over(Window.partitionBy(_SLICE).orderBy(order).rowsBetween(*before))
-    joined = sliced.join(slices.select(_SLICE, carried.alias("_carried")), _SLICE)
-    return joined.withColumn(name, F.greatest(in_slice, "_carried")).drop(_SLICE, "_carried")
+    carried = F.max(value).over(Window.orderBy(_SLICE).rowsBetween(*before)).alias("_carried")
+    earlier = Window.partitionBy(_SLICE).orderBy(F.unix_micros(time)).rangeBetween(*before)
+    joined = _with_slice_values(sliced, slices.select(_SLICE, carried), [_SLICE])
+    greatest = F.greatest(F.max(value).over(earlier), "_carried")
+    return joined.withColumn(name, greatest).drop(_SLICE, "_carried")
+
+
+def _with_slice_values(sliced: DataFrame, slices: DataFrame, keys: list[str]) -> DataFrame:
+    # An inner join would push a null check into one side only, and the two could no longer share
+    # the shuffles that lead up to them.
+    return sliced.join(slices, keys, "left")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.domain import COURSE_VIEW, DISCUSSION_VIEW, LOGIN, LOGOUT
-from coursepulse.functions.times import DAY, HOUR, MINUTE, seconds_between, shifted
-from coursepulse.operators.ordered import sliced_by_time, with_previous
+from coursepulse.functions.times import DAY, MINUTE, seconds_between
+from coursepulse.operators.ordered import close_followers, sliced_by_time, with_previous
 
 # A visit ends after this long without an event.
 VISIT_GAP = 30 * MINUTE
@@ -23,7 +23,9 @@ def timed_user_events(events: DataFrame) -> DataFrame:
 def course_views(events: DataFrame) -> DataFrame:
     """`user_id`, `course_id` and `viewed_at` of each course view that has all three."""
     views = timed_user_events(events).where(named(COURSE_VIEW)).where("courseid is not null")
-    return views.selectExpr("userid as user_id", "courseid as course_id", "timecreated as viewed_at")
+    return views.selectExpr(
+        "userid as user_id", "courseid as course_id", "timecreated as viewed_at"
+    )
 
 
 def discussion_views(events: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def presence_history(events: DataFrame) -> DataFrame:
 
 def course_moves(views: DataFrame) -> DataFrame:
     """`user_id`, `from_course` and `to_course` of each change of course within a visit."""
-    sliced = sliced_by_time(views.select("user_id", "viewed_at", "course_id").distinct(), "viewed_at", HOUR)
-    steps = with_previous(sliced, ["user_id"], ["viewed_at", "course_id"])
-    same_visit = F.col("viewed_at") <= shifted("previous.viewed_at", VISIT_GAP)
-    moves = steps.where(same_visit).where("course_id != previous.course_id")
-    return moves.selectExpr("user_id", "previous.course_id as from_course", "course_id as to_course")
+    distinct = views.select("user_id", "viewed_at", "course_id").distinct()
+    steps = close_followers(distinct, ["user_id"], ["viewed_at", "course_id"], VISIT_GAP)
+    return steps.where("course_id != previous.course_id").selectExpr(
+        "user_id", "previous.course_id as from_course", "course_id as to_course"
+    )

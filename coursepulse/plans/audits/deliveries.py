@@ -1,10 +1,10 @@
 """How well the messages arrive: backlog, lateness and changing shapes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.payloads import entries, json_type, with_document
-from coursepulse.functions.times import HOUR, utc_date
+from coursepulse.functions.times import MINUTE, utc_date
 from coursepulse.operators.ordered import sliced_by_time, with_earlier_max
 from coursepulse.plans.alert_rule import AlertRule
 from coursepulse.sources.tables import Tables
@@ -39,23 +39,27 @@ def late_event_audit(
     Events that are out of order can slip under a fact's high-water mark; those beyond the
     allowance can also be dropped by the live alerts.
     """
-    events = (
+    # However many rows arrive at one instant, they shrink to one per second of event time.
+    arrivals = (
         Tables(spark, data_dir)
         .read("learning_events")
         .where("timecreated is not null")
-        .select("arrived_at", F.unix_seconds("timecreated").alias("second"))
+        .groupBy("arrived_at", F.unix_seconds("timecreated").alias("second"))
+        .count()
     )
-    arrivals = events.groupBy("arrived_at").agg(F.max("second").alias("newest"))
-    sliced = sliced_by_time(arrivals, "arrived_at", HOUR)
-    marks = with_earlier_max(sliced, "arrived_at", "newest", "mark")
+    sliced = sliced_by_time(arrivals, "arrived_at", 10 * MINUTE)
     lag = F.greatest(F.col("mark") - F.col("second"), F.lit(0))
+
+    def later_than(seconds: int) -> Column:
+        return F.sum(F.when(lag > seconds, F.col("count")).otherwise(0))
+
     return (
-        events.join(marks, "arrived_at")
+        with_earlier_max(sliced, "arrived_at", "second", "mark")
         .groupBy(utc_date("arrived_at").alias("arrival_date"))
         .agg(
-            F.count("*").alias("events"),
-            F.count_if(lag > 0).alias("out_of_order"),
-            F.count_if(lag > allowance_s).alias("too_late"),
+            F.sum("count").alias("events"),
+            later_than(0).alias("out_of_order"),
+            later_than(allowance_s).alias("too_late"),
             F.max(lag).alias("max_lag_s"),
         )
     )

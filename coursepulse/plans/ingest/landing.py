@@ -17,7 +17,7 @@ from coursepulse.domain import ERRORS_TOPIC, LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.functions.payloads import DOCUMENT, is_object, with_document
 from coursepulse.functions.times import LOCAL_OFFSET_HOURS
 from coursepulse.plans.ingest import parsing
-from coursepulse.session import in_parallel
+from coursepulse.session import cached, in_parallel
 from coursepulse.sources.folders import COMPLETE_MARKER, Folder, scratch_folder
 from coursepulse.sources.lake import Lake
 from coursepulse.sources.offsets import Run, next_offsets, offsets_by_topic
@@ -119,12 +119,10 @@ class Landing:
             self._write_folder(_parsed(run.topic, documents), self.lake.landing, run)
             return
         # Both outputs come from one parse; only the quarantine still needs the text.
-        documents = documents.withColumn("payload", F.when(~is_object(), F.col("payload"))).persist()
-        try:
-            self._write_folder(documents.where(~is_object()).drop(DOCUMENT), self.lake.quarantine, run)
-            self._write_folder(_parsed(run.topic, documents), self.lake.landing, run)
-        finally:
-            documents.unpersist()
+        text = F.when(~is_object(), F.col("payload"))
+        with cached(documents.withColumn("payload", text)) as kept:
+            self._write_folder(kept.where(~is_object()).drop(DOCUMENT), self.lake.quarantine, run)
+            self._write_folder(_parsed(run.topic, kept), self.lake.landing, run)
 
     def _write_folder(self, rows: DataFrame, area: Folder, run: Run) -> None:
         writer = rows.write.mode("overwrite").option("maxRecordsPerFile", self.records_per_file)

@@ -10,6 +10,7 @@ import logging
 import uuid
 from collections.abc import Collection, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +22,7 @@ from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.session import in_parallel
 from coursepulse.sources.folders import COMPLETE_MARKER
 from coursepulse.sources.lake import Lake
-from coursepulse.sources.tables import no_rows, swap_partitions
+from coursepulse.sources.tables import LOAD_RUN, Tables, no_rows, swap_partitions
 
 log = logging.getLogger(__name__)
 
@@ -40,18 +41,19 @@ class RawLoader:
         self._landing = lake.landing / topic
         self._archive = lake.archive / topic
         self._log = lake.load_log / topic
-        self._table = lake.raw.location(RAW_TABLES[topic])
-        self._schema = schemas.TABLES[RAW_TABLES[topic]]
-
-    def create(self, history: DataFrame | None = None) -> None:
-        """Create the table unless it exists; events from before this lake become load 0."""
-        first_load = self._table / "load_run=0"
-        if first_load.is_complete():
+        self._raw, self._name = lake.raw, RAW_TABLES[topic]
+        self._table = lake.raw.location(self._name)
+        self._schema = schemas.TABLES[self._name]
+
+    def create(self, history: Tables | None = None) -> None:
+        """Create the table unless it exists, beginning with the events from before this lake."""
+        empty_load = self._table / f"{LOAD_RUN}=0"
+        if empty_load.is_complete():
             return
-        empty = no_rows(self._spark, self._schema)
-        rows = empty if history is None else history.to(empty.schema)
-        rows = rows.withColumn("source_file", F.lit(None).cast("string"))
-        rows.write.mode("overwrite").parquet(first_load.path)
+        if history:
+            self._raw.continue_from(history, self._name)
+        empty = no_rows(self._spark, f"{self._schema}, source_file string")
+        empty.write.mode("overwrite").parquet(empty_load.path)
 
     def load(self) -> list[str]:
         """Load every new Parquet file of a complete folder. Returns the unreadable ones."""
@@ -72,13 +74,10 @@ class RawLoader:
         self._move_to_archive(files - unreadable)
         return sorted(unreadable)
 
-    def last_load(self) -> int:
-        return max(int(name.partition("=")[2]) for name in self._table.find("load_run=*"))
-
     def read(self) -> DataFrame:
-        """The raw rows with their origin: `load_run`, `source_file` and its `landing_date`."""
-        reader = self._spark.read.schema(f"{self._schema}, source_file string, load_run int")
-        return reader.parquet(self._table.literal).withColumn("landing_date", _landing_date())
+        """The loaded rows with their origin: `load_run`, `source_file` and its `landing_date`."""
+        loaded = self._raw.read_by_load(self._name).where(F.col(LOAD_RUN) > 0)
+        return loaded.withColumn("landing_date", _landing_date())
 
     def status(self) -> DataFrame:
         """Per landing date: 'waiting', 'partial' or 'loaded', the rows loaded, the files failed."""
@@ -89,7 +88,10 @@ class RawLoader:
         entries = F.from_json(
             F.lit(json.dumps(listing)), "array<struct<source_file string, waiting boolean>>"
         )
-        loaded = self.read().groupBy("source_file").agg(F.count("*").alias("rows")).dropna()
+        # In a URI, unlike in a web form, a plus sign stands for itself.
+        decoded = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+        loaded = self.read().groupBy("source_file").agg(F.count("*").alias("rows"))
+        loaded = loaded.withColumn("source_file", decoded)
         failed = self._failures().distinct().join(loaded, "source_file", "anti")
         facts = (
             self._spark.tvf.inline(entries)
@@ -115,29 +117,28 @@ class RawLoader:
 
     def _not_yet_loaded(self, files: set[str]) -> set[str]:
         """Leave out files that the archive has, and archive what the last load left behind."""
-        last = self.last_load()
+        last = self._raw.last_load(self._name)
         if not files or last == 0:
             return files
         redelivered = {name for name in files if self._archive.exists(name)}
         for name in redelivered:
             log.warning("%s/%s was loaded before and stays where it is", self._landing.path, name)
-        loaded = self.read().where(F.col("load_run") == last).select("source_file").distinct()
-        left_behind = (files - redelivered) & {row.source_file for row in loaded.collect()}
+        loaded = self.read().where(F.col(LOAD_RUN) == last).select("source_file").distinct()
+        left_behind = (files - redelivered) & {unquote(name) for (name,) in loaded.collect()}
         self._move_to_archive(left_behind)
         return files - redelivered - left_behind
 
     def _rows(self, files: Collection[str], lenient: bool = False) -> DataFrame:
+        """The files' rows. `source_file` is their path in the landing area, in URI form."""
         paths = [(self._landing / name).literal for name in sorted(files)]
         reader = self._spark.read.schema(self._schema).option("ignoreCorruptFiles", lenient)
-        # The path arrives as a URI, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        name = F.concat(F.lit("date="), F.substring_index(path, "/date=", -1))
+        name = F.concat(F.lit("date="), F.substring_index("_metadata.file_path", "/date=", -1))
         return reader.parquet(*paths).withColumn("source_file", name)
 
     def _row_counts(self, files: Collection[str], *also: Column) -> dict[str, int]:
         """The rows that each file yields before any error; `also` makes Spark decode columns."""
         counts = self._rows(files, lenient=True).groupBy("source_file").agg(F.count("*"), *also)
-        return {row[0]: row[1] for row in counts.collect()}
+        return {unquote(row[0]): row[1] for row in counts.collect()}
 
     def _unopenable(self, files: set[str]) -> set[str]:
         """One job reads all footers; the files without rows are either empty or not Parquet."""
@@ -166,8 +167,8 @@ class RawLoader:
 
     def _append(self, files: set[str]) -> None:
         if files:
-            rows = self._rows(files).withColumn("load_run", F.lit(self.last_load() + 1))
-            swap_partitions(rows, self._table, "load_run")
+            number = F.lit(self._raw.last_load(self._name) + 1)
+            swap_partitions(self._rows(files).withColumn(LOAD_RUN, number), self._table, LOAD_RUN)
 
     def _move_to_archive(self, files: set[str]) -> None:
         moves = [partial(self._landing.move, name, self._archive / name) for name in files]

@@ -38,6 +38,11 @@ def discussion_titles(tables: Tables) -> DataFrame:
     return discussions.selectExpr("id as discussion_id", "name as discussion_title")
 
 
+def rankable(names: DataFrame) -> DataFrame:
+    """`item_id` and `name` of the entries of an id-to-name map that can be shown in a ranking."""
+    return names.toDF("item_id", "name").where("item_id != 0 and name != ''")
+
+
 def item_courses(tables: Tables) -> DataFrame:
     """`enrol_id` and `course_id` of everything that can be bought, with a listed `course_name`."""
     items = tables.read("enrol_methods").selectExpr("id as enrol_id", "courseid as course_id")
@@ -45,9 +50,10 @@ def item_courses(tables: Tables) -> DataFrame:
 
 
 def existing_categories(courses: DataFrame, categories: DataFrame) -> DataFrame:
-    """`course_id`, `category_id` and `category_name` of the courses whose category exists."""
+    """`course_id` and `category_id` of the courses whose category exists."""
+    # After a semi join Spark still knows the size, and can broadcast without shuffling the events.
     return courses.selectExpr("id as course_id", "category as category_id").join(
-        categories.selectExpr("id as category_id", "name as category_name"), "category_id"
+        categories.selectExpr("id as category_id"), "category_id", "semi"
     )
 
 

@@ -34,10 +34,10 @@ FLAT_FIELDS = {
 }
 
 
-def flat_charges(charge_events: DataFrame) -> DataFrame:
+def flat_charges(charge_events: DataFrame, *also: str) -> DataFrame:
     """One flat row per charge event. `arrived_at` stays on to tell redeliveries apart."""
     fields = [f"data.object.{path} as {name}" for name, path in FLAT_FIELDS.items()]
-    return charge_events.selectExpr("id", "created", *fields, "arrived_at")
+    return charge_events.selectExpr("id", "created", *fields, "arrived_at", *also)
 
 
 def payments_of(charges: DataFrame, *columns: str) -> DataFrame:
@@ -65,6 +65,13 @@ def with_course(payments: DataFrame, enrol_methods: DataFrame) -> DataFrame:
     return payments.join(items, "enrol_id", "left")
 
 
+def course_purchases(charges: DataFrame, enrol_methods: DataFrame) -> DataFrame:
+    """What the rankings count: flat charges, paid or not, that name a buyer, with `course_id`."""
+    with_buyer = charges.where("metadata_userid != ''")
+    items = with_buyer.withColumn("enrol_id", whole_number("metadata_itemid"))
+    return with_course(items, enrol_methods)
+
+
 def with_course_and_category(
     payments: DataFrame, enrol_methods: DataFrame, courses: DataFrame
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.times import DAY, MICROS, period, shifted
 from coursepulse.operators.baskets import shared_pairs
-from coursepulse.operators.groups import group_totals
+from coursepulse.operators.groups import group_totals, with_keys_of
 from coursepulse.operators.recency import before_newest
 from coursepulse.plans.activity import course_views
 from coursepulse.plans.payments import read_course_payments
@@ -57,7 +57,7 @@ def paid_but_inactive(spark: SparkSession, data_dir: str, days: int = 14) -> Dat
         events.where("timecreated is not null")
         .select("userid", "courseid", period("timecreated", DAY), "timecreated")
         .toDF(*_LEARNER, "day", "time")
-        .join(payments.select(*_LEARNER), _LEARNER, "semi")
+        .transform(with_keys_of, payments, _LEARNER)
     )
     later_days = (
         Window.partitionBy(*_LEARNER)
@@ -82,7 +82,7 @@ def paid_but_inactive(spark: SparkSession, data_dir: str, days: int = 14) -> Dat
 
 
 def courses_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of courses with at least two common buyers, and how much likelier that is than chance."""
+    """Pairs of courses with two or more common buyers, and how far that exceeds chance."""
     owned = checkpointed(read_course_payments(Tables(spark, data_dir)).select(*_LEARNER).distinct())
     pairs = shared_pairs(owned.toDF("owner", "item")).toDF("course_a", "course_b", "both_buyers")
     buyers = group_totals(owned, ["course_id"], buyers=F.count("*"))

@@ -1,7 +1,4 @@
-"""The last 24 hours' rankings and audience, computed from the raw tables.
-
-The live dashboards score their own windows with the same `scored` function.
-"""
+"""The last 24 hours' rankings and audience, computed from the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,16 +10,11 @@ from coursepulse.functions.times import DAY
 from coursepulse.operators.groups import with_shared_place
 from coursepulse.operators.recency import before_newest, last_24_hours
 from coursepulse.plans.activity import course_views, discussion_views, named
-from coursepulse.plans.lookups import course_names, discussion_titles
-from coursepulse.plans.payments import flat_charges, with_course
+from coursepulse.plans.lookups import course_names, discussion_titles, rankable
+from coursepulse.plans.payments import course_purchases, flat_charges
 from coursepulse.sources.tables import Tables
 
 
-def rankable(names: DataFrame) -> DataFrame:
-    """`item_id` and `name` of the entries of an id-to-name map that can be shown in a ranking."""
-    return names.toDF("item_id", "name").where("item_id != 0 and name != ''")
-
-
 def scored(acts: DataFrame, names: DataFrame, unit: str) -> DataFrame:
     """From (user, item, time) rows: `item_id`, `name`, `score` and `label` of each rankable item.
 
@@ -37,16 +29,6 @@ def scored(acts: DataFrame, names: DataFrame, unit: str) -> DataFrame:
     return ranked.withColumn("label", ranking_label("name", "score", unit))
 
 
-def scored_purchases(charges: DataFrame, tables: Tables) -> DataFrame:
-    """Score the listed courses by the flat charges, paid or not, that name a buyer."""
-    items = charges.where("metadata_userid != ''").withColumn(
-        "enrol_id", whole_number("metadata_itemid")
-    )
-    purchases = with_course(items, tables.read("enrol_methods"))
-    acts = purchases.select("metadata_userid", "course_id", "created")
-    return scored(acts, course_names(tables), "purchases")
-
-
 def _view_ranking(views: DataFrame, names: DataFrame) -> DataFrame:
     ranking = with_shared_place(scored(views, names, "views"), "score")
     return ranking.selectExpr(f"item_id as {names.columns[0]}", "score as views", "label", "place")
@@ -70,8 +52,10 @@ def top_purchased_courses_24h(spark: SparkSession, data_dir: str, count: int = 3
     """Name the courses bought most often in the last 24 hours; ties go by name, then by id."""
     tables = Tables(spark, data_dir)
     recent = last_24_hours(flat_charges(tables.read("charge_events")), "created")
+    purchases = course_purchases(recent, tables.read("enrol_methods"))
+    acts = purchases.select("metadata_userid", "course_id", "created")
     order = (F.desc("score"), "name", "item_id")
-    best = scored_purchases(recent, tables).orderBy(*order).limit(count)
+    best = scored(acts, course_names(tables), "purchases").orderBy(*order).limit(count)
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return best.select(place, "item_id", "score", "label").toDF(
         "place", "course_id", "purchases", "label"

@@ -14,58 +14,71 @@ from coursepulse.plans.warehouse.payment_fact import PaymentFact
 from coursepulse.plans.warehouse.staging import Staging
 from coursepulse.session import in_parallel
 from coursepulse.sources.database import Database, ParquetDatabase
+from coursepulse.sources.dated import DatedTable
 from coursepulse.sources.lake import Lake
-from coursepulse.sources.tables import Tables
+from coursepulse.sources.tables import LOAD_RUN, Tables
 
 
-def run_daily_load(landing: Landing, database: Database, history: Tables | None = None) -> DataFrame:
+def run_daily_load(
+    landing: Landing, database: Database, history: Tables | None = None, in_full: bool = False
+) -> DataFrame:
     """Run all layers in order and return the facts' daily totals.
 
     The jobs of a layer run side by side, and a failure stops the load before the next layer.
     Every layer can be repeated, so the cure for a stop is to run the load again. `history` holds
     the events that a new lake's raw tables start with.
+
+    The first run builds staging and the facts from all raw rows. Later ones reach the same rows
+    from the new events alone, unless `in_full` asks for a rebuild.
     """
     lake, spark = landing.lake, landing.lake.spark
-    loaders = {table: RawLoader(lake, topic) for topic, table in RAW_TABLES.items()}
-    creations = [
-        partial(loader.create, history.read(table) if history else None)
-        for table, loader in loaders.items()
-    ]
-    in_parallel(spark, [landing.land_all, *creations])
+    loaders = [RawLoader(lake, topic) for topic in RAW_TABLES]
+    in_parallel(spark, [landing.land_all, *[partial(job.create, history) for job in loaders]])
 
-    loads = [loader.load for loader in loaders.values()]
-    in_parallel(spark, [*loads, partial(take_all_snapshots, database, lake.raw)])
+    snapshots = partial(take_all_snapshots, database, lake.raw)
+    in_parallel(spark, [*[job.load for job in loaders], snapshots])
 
-    rebuild_staging(lake)
-    return update_marts(lake)
+    update_staging(lake, in_full)
+    return update_marts(lake, in_full)
 
 
-def rebuild_staging(lake: Lake) -> None:
-    Staging(lake.raw, lake.staging).rebuild_all()
+def update_staging(lake: Lake, in_full: bool = False) -> None:
+    Staging(lake.raw, lake.staging).refresh_all(in_full)
 
 
-def update_marts(lake: Lake) -> DataFrame:
+def update_marts(lake: Lake, in_full: bool = False) -> DataFrame:
     """Rebuild the dimensions, bring both facts up to date with staging, and return their totals.
 
-    Late rows are included, and dates without changes are left alone.
+    Late rows are included, and dates without changes are left alone. Stored rows keep the course
+    and category that they were loaded with, until the facts are rebuilt `in_full`.
     """
     staging = Staging(lake.raw, lake.staging)
+    events, charges = staging.events("learning_events"), staging.events("charge_events")
+    if events.last_load() is None or charges.last_load() is None:
+        raise ValueError(f"the staging tables under {lake.staging.path} are not complete")
     courses = staging.read("courses")
     learning = LearningFact(
         lake.marts / "fact_learning_events", courses, staging.read("course_categories")
     )
     payments = PaymentFact(lake.marts / "fact_payments", staging.read("enrol_methods"), courses)
-    # Runs are numbered by the raw loads that they have seen.
-    run = sum(RawLoader(lake, topic).last_load() for topic in RAW_TABLES)
     jobs = [
-        lambda: learning.add_missing(staging.read("learning_events"), run),
-        lambda: payments.upsert(staging.read("charge_events"), run),
-        lambda: rebuild_dimensions(staging, lake.marts),
+        partial(_update_fact, learning, events, in_full),
+        partial(_update_fact, payments, charges, in_full),
+        partial(rebuild_dimensions, staging, lake.marts),
     ]
     in_parallel(lake.spark, jobs)
     return fact_totals(learning.table.read(), payments.table.read())
 
 
+def _update_fact(fact: LearningFact | PaymentFact, staged: DatedTable, in_full: bool) -> None:
+    if in_full:
+        last = staged.last_load()
+        fact.rebuild(staged.read().where(F.col(LOAD_RUN) <= last), last)
+        fact.table.note_load(last)
+    else:
+        fact.catch_up(staged)
+
+
 def fact_totals(learning: DataFrame, payments: DataFrame) -> DataFrame:
     """Rows, users, categorised rows and cents per fact and date: the load's control totals."""
     keys = ("date_key", "user_id", "category_id")

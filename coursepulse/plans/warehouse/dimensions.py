@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.labels import month_label
 from coursepulse.functions.times import utc_date
 from coursepulse.plans.lookups import listed, not_deleted
-from coursepulse.plans.warehouse.staging import Staging, staged
+from coursepulse.plans.warehouse.staging import EVENT_TABLES, Staging, staged
 from coursepulse.session import in_parallel
 from coursepulse.sources.dated import DATE_KEY
 from coursepulse.sources.folders import Folder, scratch_folder
@@ -53,8 +53,22 @@ def discussion_dimension(discussions: DataFrame) -> DataFrame:
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per day, with the labels that reports group by."""
     numbers = spark.range((last - first).days + 1, numPartitions=1)
-    days = numbers.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(DATE_KEY))
-    return days.withColumns(
+    return _labelled(numbers.select(F.date_add(F.lit(first), F.col("id").cast("int"))))
+
+
+def calendar_covering(dates: DataFrame) -> DataFrame:
+    """The usual calendar plus every year in which one of the dates falls, so that none is missed.
+
+    Going by years, and not from the least date to the greatest, keeps a stray date cheap.
+    """
+    years = dates.toDF("day").select(F.trunc("day", "year").alias("first")).distinct()
+    days = years.select(F.explode(F.sequence("first", F.last_day(F.add_months("first", 11)))))
+    return _labelled(days.union(calendar(dates.sparkSession).select(DATE_KEY)).distinct())
+
+
+def _labelled(days: DataFrame) -> DataFrame:
+    is_weekday = F.weekday(DATE_KEY) < 5
+    return days.toDF(DATE_KEY).withColumns(
         {
             "full_date": F.col(DATE_KEY).cast("string"),
             "day_of_week": F.date_format(DATE_KEY, "EEEE"),
@@ -63,24 +77,33 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
             "month": F.date_format(DATE_KEY, "MMMM"),
             "year": F.date_format(DATE_KEY, "yyyy"),
             "year_number": F.year(DATE_KEY).cast("bigint"),
-            "is_weekday_or_weekend": F.when(F.weekday(DATE_KEY) < 5, "Weekday").otherwise("Weekend"),
+            "is_weekday_or_weekend": F.when(is_weekday, "Weekday").otherwise("Weekend"),
         }
     )
 
 
 def rebuild_dimensions(staging: Staging, marts: Folder) -> None:
     """Overwrite the four dimensions and the calendar."""
+    years = {date(day.year, 1, 1) for name in EVENT_TABLES for day in staging.events(name).dates()}
+    new_years_days = F.lit([str(day) for day in years]).cast("array<date>")
     dimensions = {
         "dim_user": user_dimension(staging.read("platform_users")),
         "dim_course": course_dimension(staging.read("courses")),
         "dim_course_categories": category_dimension(staging.read("course_categories")),
         "dim_discussions": discussion_dimension(staging.read("forum_discussions")),
-        "dim_date": calendar(marts.spark),
+        "dim_date": calendar_covering(marts.spark.tvf.explode(new_years_days)),
     }
     jobs = [partial(overwrite, rows, marts / name) for name, rows in dimensions.items()]
     in_parallel(marts.spark, jobs)
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the calendar dimension, wide enough for the dates of all events and charges."""
+    tables = Tables(spark, data_dir)
+    events, charges = (staged(tables, name).select(DATE_KEY) for name in EVENT_TABLES)
+    return overwrite(calendar_covering(events.union(charges)), scratch_folder(spark, "dim_date"))
+
+
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the user dimension: accounts that are not deleted, with their last login date."""
     users = staged(Tables(spark, data_dir), "platform_users")

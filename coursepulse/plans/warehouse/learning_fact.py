@@ -1,5 +1,7 @@
 """The learning fact: one row per learning event, keyed to its dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from coursepulse.plans.lookups import existing_categories
 from coursepulse.plans.warehouse.staging import staged
 from coursepulse.sources.dated import DATE_KEY, DatedTable, dates_of, later_than, on_dates
 from coursepulse.sources.folders import Folder, scratch_folder
-from coursepulse.sources.tables import Tables
+from coursepulse.sources.tables import LOAD_RUN, Tables
 
 SCHEMA = """
     event_id string, date_key date, user_id bigint, course_id bigint, discussion_id bigint,
@@ -25,7 +27,7 @@ class LearningFact:
 
     def __init__(self, folder: Folder, courses: DataFrame, categories: DataFrame):
         self.table = DatedTable(folder, SCHEMA, ("eventname", "user_id", "course_id"), "event_id")
-        self._categories = existing_categories(courses, categories).drop("category_name")
+        self._categories = existing_categories(courses, categories)
 
     def rebuild(self, events: DataFrame, run: int = 1) -> None:
         self.table.overwrite(self._fact_rows(_content(events), run))
@@ -55,8 +57,21 @@ class LearningFact:
             missing = repeated(lacking, "missing", "_copy").select(*_CONTENT)
             self.table.append(self._fact_rows(missing, run))
 
+    def catch_up(self, staging: DatedTable) -> None:
+        """Add the raw loads that staging has gained, late events included.
+
+        Normally only their rows are read. After an interrupted run, the two tables are compared.
+        """
+        done, last = self.table.last_load(), staging.last_load()
+        events = staging.read().where(F.col(LOAD_RUN) <= last)
+        if not self.table.ends_at_last_load():
+            self.add_missing(events, last)
+        elif done < last:
+            self.table.append(self._fact_rows(_content(events.where(F.col(LOAD_RUN) > done)), last))
+        self.table.note_load(last)
+
     def _fact_rows(self, content: DataFrame, run: int) -> DataFrame:
-        return content.join(self._categories, "course_id", "left").withColumn("load_run", F.lit(run))
+        return content.join(self._categories, "course_id", "left").withColumn(LOAD_RUN, F.lit(run))
 
 
 def _content(events: DataFrame) -> DataFrame:
@@ -65,7 +80,7 @@ def _content(events: DataFrame) -> DataFrame:
     return values.toDF(*_CONTENT)
 
 
-def _shortfall(wanted: DataFrame, stored: DataFrame, by: tuple[str, ...] | list[str]) -> DataFrame:
+def _shortfall(wanted: DataFrame, stored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The groups of which `stored` has fewer rows than `wanted`, and how many are `missing`."""
     signed = wanted.select(*by, F.lit(1).alias("sign")).union(stored.select(*by, F.lit(-1)))
     return signed.groupBy(*by).agg(F.sum("sign").alias("missing")).where("missing > 0")

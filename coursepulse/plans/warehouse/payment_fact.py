@@ -7,7 +7,7 @@ from coursepulse.plans.payments import payments_of, with_course_and_category
 from coursepulse.plans.warehouse.staging import staged
 from coursepulse.sources.dated import DATE_KEY, DatedTable, dates_of, later_than, on_dates
 from coursepulse.sources.folders import Folder, checkpointed, scratch_folder
-from coursepulse.sources.tables import Tables
+from coursepulse.sources.tables import LOAD_RUN, Tables
 
 SCHEMA = """
     payment_id string, date_key date, user_id bigint, course_id bigint, category_id bigint,
@@ -35,7 +35,7 @@ _CARRIED_OVER = (
 
 
 class PaymentFact:
-    """Maintains the fact from staged charges. Each row notes the first and last run to write it."""
+    """Maintains the fact from staged charges. A row notes the first and last run to write it."""
 
     def __init__(self, folder: Folder, enrol_methods: DataFrame, courses: DataFrame):
         self.table = DatedTable(folder, SCHEMA, ("user_id", "course_id"))
@@ -55,6 +55,14 @@ class PaymentFact:
         is_later = F.struct("arrived_at", "amount") > F.struct("stored.arrived_at", "stored.amount")
         self._merge(charges, run, supersedes=is_later)
 
+    def catch_up(self, staging: DatedTable) -> None:
+        """Upsert the raw loads that staging has gained. An interrupted run is simply repeated."""
+        done, last = self.table.last_load(), staging.last_load()
+        if done != last:
+            first = 0 if done is None else done + 1
+            self.upsert(staging.read().where(F.col(LOAD_RUN).between(first, last)), last)
+            self.table.note_load(last)
+
     def _fact_rows(self, charges: DataFrame, run: int) -> DataFrame:
         payments = with_course_and_category(payments_of(charges, *_CARRIED_OVER), *self._lookups)
         return payments.drop("enrol_id").withColumns(
@@ -68,15 +76,16 @@ class PaymentFact:
             return
         incoming, stored = self._fact_rows(charges, run), self.table.read()
         version = F.struct(DATE_KEY, "arrived_at", "amount", "first_run", "last_run")
+        versions = stored.select("payment_id", version.alias("stored"))
         changes = checkpointed(
-            incoming.join(stored.select("payment_id", version.alias("stored")), "payment_id", "left")
+            incoming.join(versions, "payment_id", "left")
             .where(F.col("stored").isNull() | supersedes)
             .withColumn("first_run", F.coalesce("stored.first_run", "first_run"))
         )
         gaining = dates_of(changes)
         if not gaining:
             return
-        losing = dates_of(changes.where("stored is not null").select(f"stored.{DATE_KEY}")) - gaining
+        losing = dates_of(changes.where("stored is not null").select("stored.*")) - gaining
         kept = stored.where(on_dates(gaining | losing)).join(
             changes.select("payment_id"), "payment_id", "anti"
         )

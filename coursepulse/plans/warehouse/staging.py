@@ -1,4 +1,4 @@
-"""Staging: the raw tables cut down to the columns that the marts need, rebuilt in full."""
+"""Staging: the raw tables cut down to the columns that the marts need."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.times import from_epoch, utc_date
 from coursepulse.plans.payments import flat_charges
-from coursepulse.schemas import PLATFORM_TABLES
+from coursepulse.schemas import PLATFORM_TABLES, TABLES
 from coursepulse.session import in_parallel
 from coursepulse.sources.dated import DATE_KEY, DatedTable
 from coursepulse.sources.folders import Folder, scratch_folder
-from coursepulse.sources.tables import Tables, overwrite
-
-STAGED_TABLES = ("learning_events", "charge_events", *PLATFORM_TABLES)
+from coursepulse.sources.tables import LOAD_RUN, Tables, no_rows, overwrite
 
 # Epoch columns of the platform tables that become timestamps. Enrolment dates stay as they are.
 _EPOCH_COLUMNS = {"startdate", "enddate", "firstaccess", "lastlogin", "timecreated", "timemodified"}
 
 
-def stage_learning_events(events: DataFrame) -> DataFrame:
-    kept = events.select("eventname", "objecttable", "objectid", "userid", "courseid", "timecreated")
-    return kept.withColumn(DATE_KEY, utc_date("timecreated"))
+def stage_learning_events(events: DataFrame, *also: str) -> DataFrame:
+    kept = ("eventname", "objecttable", "objectid", "userid", "courseid", "timecreated", *also)
+    return events.select(*kept).withColumn(DATE_KEY, utc_date("timecreated"))
 
 
-def stage_charge_events(charge_events: DataFrame) -> DataFrame:
-    return flat_charges(charge_events).withColumn(DATE_KEY, utc_date("created"))
+def stage_charge_events(charge_events: DataFrame, *also: str) -> DataFrame:
+    return flat_charges(charge_events, *also).withColumn(DATE_KEY, utc_date("created"))
 
 
 def stage_platform_table(rows: DataFrame) -> DataFrame:
@@ -35,10 +33,14 @@ def stage_platform_table(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: from_epoch(F.col(name)) for name in epochs})
 
 
+_EVENT_STAGES = {"learning_events": stage_learning_events, "charge_events": stage_charge_events}
+EVENT_TABLES = tuple(_EVENT_STAGES)
+STAGED_TABLES = (*EVENT_TABLES, *PLATFORM_TABLES)
+
+
 def staged(raw: Tables, name: str) -> DataFrame:
     """The staging form of a raw table, without writing it."""
-    events = {"learning_events": stage_learning_events, "charge_events": stage_charge_events}
-    return events.get(name, stage_platform_table)(raw.read(name))
+    return _EVENT_STAGES.get(name, stage_platform_table)(raw.read(name))
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,46 @@ class Staging:
     folder: Folder
 
     def rebuild(self, name: str) -> None:
-        rows = staged(self.raw, name)
-        if DATE_KEY in rows.columns:
-            DatedTable(self.folder / name, rows.schema.toDDL()).overwrite(rows)
-        else:
-            overwrite(rows, self.folder / name)
-
-    def rebuild_all(self) -> None:
-        in_parallel(self.raw.spark, [partial(self.rebuild, name) for name in STAGED_TABLES])
+        """Overwrite a table in full."""
+        if name not in EVENT_TABLES:
+            overwrite(staged(self.raw, name), self.folder / name)
+            return
+        table, last = self.events(name), self.raw.last_load(name)
+        table.overwrite(self._loads(name, 0, last))
+        table.note_load(last)
+
+    def refresh(self, name: str) -> None:
+        """Give a table the rows that a rebuild would.
+
+        Raw events are only ever appended, so an intact table of them just needs the new loads.
+        """
+        if name not in EVENT_TABLES or not self.events(name).ends_at_last_load():
+            self.rebuild(name)
+            return
+        table, last = self.events(name), self.raw.last_load(name)
+        if table.last_load() < last:
+            table.append(self._loads(name, table.last_load() + 1, last))
+            table.note_load(last)
+
+    def refresh_all(self, in_full: bool = False) -> None:
+        job = self.rebuild if in_full else self.refresh
+        in_parallel(self.raw.spark, [partial(job, name) for name in STAGED_TABLES])
+
+    def events(self, name: str) -> DatedTable:
+        """A table of staged events, each with the `load_run` that brought it."""
+        raw_form = no_rows(self.raw.spark, f"{TABLES[name]}, {LOAD_RUN} int")
+        schema = _EVENT_STAGES[name](raw_form, LOAD_RUN).schema
+        return DatedTable(self.folder / name, schema.toDDL())
 
     def read(self, name: str) -> DataFrame:
-        reader = self.raw.spark.read.schema(staged(self.raw, name).schema)
-        return reader.parquet((self.folder / name).literal)
+        if name in EVENT_TABLES:
+            return self.events(name).read().drop(LOAD_RUN)
+        schema = stage_platform_table(no_rows(self.raw.spark, TABLES[name])).schema
+        return self.raw.spark.read.schema(schema).parquet((self.folder / name).literal)
+
+    def _loads(self, name: str, first: int, last: int) -> DataFrame:
+        rows = self.raw.read_by_load(name).where(F.col(LOAD_RUN).between(first, last))
+        return _EVENT_STAGES[name](rows, LOAD_RUN)
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables with one folder per UTC event date."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,13 +10,19 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.times import utc_date
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import no_rows, read_parts, swap_partitions
+from coursepulse.sources.tables import LOAD_RUN, no_rows, read_parts, swap_partitions
 
 DATE_KEY = "date_key"
 
 # The folder name that Spark gives to the rows without a date.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# Begins the name of an empty file that ends in the number of a raw load.
+_LOAD_NOTE = "_complete_through_load_"
+
+# Names the subfolder in which a write collects its tasks' files until all are done.
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def on_dates(dates: Collection[date | None]) -> Column:
     """A filter that prunes a dated table to these dates; None stands for rows without one."""
@@ -68,11 +75,27 @@ class DatedTable:
                 return F.timestamp_micros(F.lit(micros))
         return None
 
+    def last_load(self) -> int | None:
+        """The raw load up to which the table was noted as complete. An overwrite forgets it."""
+        notes = self.folder.find(f"{_LOAD_NOTE}*")
+        return max((int(note.removeprefix(_LOAD_NOTE)) for note in notes), default=None)
+
+    def note_load(self, number: int) -> None:
+        if number != self.last_load():
+            self.folder.write_text(f"{_LOAD_NOTE}{number}", "")
+
+    def ends_at_last_load(self) -> bool:
+        """Whether later loads can simply be appended: no interrupted run left any of their rows."""
+        last = self.last_load()
+        return last is not None and self.read().where(F.col(LOAD_RUN) > last).isEmpty()
+
     def overwrite(self, rows: DataFrame) -> None:
         self._arranged(rows).write.mode("overwrite").partitionBy(DATE_KEY).parquet(self.folder.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.mode("append").partitionBy(DATE_KEY).parquet(self.folder.path)
+        # In the usual subfolder, the files left by a killed write would be committed with these.
+        writer = self._arranged(rows).write.option(_WRITE_ATTEMPT, secrets.randbits(31))
+        writer.mode("append").partitionBy(DATE_KEY).parquet(self.folder.path)
 
     def replace_dates(self, rows: DataFrame, emptied: Collection[date | None] = ()) -> None:
         """Give the dates in `rows` those rows and the `emptied` dates none; leave the others."""

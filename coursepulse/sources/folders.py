@@ -9,8 +9,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.session import apply_defaults
-
 COMPLETE_MARKER = "_SUCCESS"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +17,7 @@ class Folder:
     """A folder for listings, small control files and renames. Rows never pass through it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(path)
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())

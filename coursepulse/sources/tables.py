@@ -1,19 +1,32 @@
 """Reading and writing Parquet tables."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse import schemas
+from coursepulse.session import apply_defaults
 from coursepulse.sources.folders import Folder
 
+# Numbers the raw loads. Each has a subfolder `load_run=<n>` in its raw table.
+LOAD_RUN = "load_run"
+
+# A file in a table's folder that lists where its earlier rows lie.
+_HISTORY = "_history"
+
 
 class Tables:
-    """The raw tables in one folder, each a file or a folder named `<table>.parquet`."""
+    """The raw tables in one folder, each a file or a folder named `<table>.parquet`.
+
+    Every query starts here, so this is also where the session gets the library's defaults.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self._folder = Folder(spark, path)
 
     def location(self, name: str) -> Folder:
@@ -21,12 +34,44 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now: every call lists its files anew."""
-        reader = self.spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
-        return reader.parquet(self.location(name).literal)
+        return _read_all(self.spark, self._places(name), schemas.TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up files as they are added."""
-        return stream_parquet(self.location(name), schemas.TABLES[name], recursiveFileLookup=True)
+        streams = [
+            stream_parquet(place, schemas.TABLES[name], recursiveFileLookup=True)
+            for place in self._places(name)
+        ]
+        return reduce(DataFrame.union, streams)
+
+    def last_load(self, name: str) -> int:
+        """The number of the table's newest load; 0 before the first."""
+        folders = self.location(name).find(f"{LOAD_RUN}=*")
+        return max((int(folder.partition("=")[2]) for folder in folders), default=0)
+
+    def read_by_load(self, name: str) -> DataFrame:
+        """The table with each row's `load_run` and `source_file`; history counts as load 0."""
+        schema = f"{schemas.TABLES[name]}, source_file string"
+        own, *history = self._places(name)
+        if self.last_load(name) == 0:
+            return _read_all(self.spark, [own, *history], schema).withColumn(LOAD_RUN, F.lit(0))
+        loads = self.spark.read.schema(f"{schema}, {LOAD_RUN} int").parquet(own.literal)
+        return loads.union(_read_all(self.spark, history, schema).withColumn(LOAD_RUN, F.lit(0)))
+
+    def continue_from(self, history: Tables, name: str) -> None:
+        """Let a new table begin with the rows of an older one, which must not change any more.
+
+        They are read where they lie, so that years of events need no copying.
+        """
+        if not self.location(name).exists(_HISTORY):
+            paths = [place.path for place in history._places(name)]
+            self.location(name).write_text(_HISTORY, "\n".join(paths))
+
+    def _places(self, name: str) -> list[Folder]:
+        own = self.location(name)
+        if own.is_file() or not own.exists(_HISTORY):
+            return [own]
+        return [own, *[Folder(self.spark, path) for path in own.read_text(_HISTORY).splitlines()]]
 
 
 def stream_parquet(location: Folder, schema: str, **options: bool) -> DataFrame:
@@ -36,17 +81,20 @@ def stream_parquet(location: Folder, schema: str, **options: bool) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.range(0, numPartitions=1).select(
-        F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))
-    )
+    """An empty table that the optimizer knows to be empty, and drops from joins and unions."""
+    return spark.tvf.inline(F.lit(None).cast(f"array<struct<{schema}>>")).limit(0)
 
 
 def read_parts(folder: Folder, names: Sequence[str], schema: str) -> DataFrame:
     """The rows of the named files or subfolders, of which there may be none."""
-    paths = [(folder / name).literal for name in names]
-    if not paths:
-        return no_rows(folder.spark, schema)
-    return folder.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    return _read_all(folder.spark, [folder / name for name in names], schema)
+
+
+def _read_all(spark: SparkSession, places: Sequence[Folder], schema: str) -> DataFrame:
+    if not places:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*[place.literal for place in places])
 
 
 def overwrite(rows: DataFrame, folder: Folder) -> DataFrame:

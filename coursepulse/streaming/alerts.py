@@ -12,6 +12,7 @@ from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.functions.payloads import with_document
 from coursepulse.plans.alert_rule import AlertRule, alert_message
 from coursepulse.plans.ingest.parsing import event_time
+from coursepulse.session import cached
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables, no_rows
 from coursepulse.sources.topics import Offsets, ParquetTopics, Topics
@@ -46,7 +47,11 @@ class SlidingAlert:
     """
 
     def __init__(
-        self, topic: str, folder: Folder, rule: AlertRule = AlertRule(), notify: Notifier = log_message
+        self,
+        topic: str,
+        folder: Folder,
+        rule: AlertRule = AlertRule(),
+        notify: Notifier = log_message,
     ):
         self.topic = topic
         self.alerts = BatchTable(
@@ -59,7 +64,9 @@ class SlidingAlert:
         self._rule = rule
         self._notify = notify
 
-    def start(self, source: Topics, start: Offsets, interval: str = ALERT_INTERVAL) -> StreamingQuery:
+    def start(
+        self, source: Topics, start: Offsets, interval: str = ALERT_INTERVAL
+    ) -> StreamingQuery:
         counts = (
             with_document(source.stream(self.topic, start))
             .select(event_time(self.topic))
@@ -76,14 +83,11 @@ class SlidingAlert:
         return self._sent.spark.read.schema(_MESSAGE_SCHEMA).json(self._sent.literal)
 
     def _process(self, counts: DataFrame, batch_id: int) -> None:
-        changed = self._rule.alerts(counts).persist()
-        try:
+        with cached(self._rule.alerts(counts)) as changed:
             alerts, message = changed.select(F.count("*"), alert_message(self.topic)).first()
             if alerts:
                 self.alerts.add(changed, batch_id)
                 self._send(message, batch_id)
-        finally:
-            changed.unpersist()
 
     def _send(self, message: str, batch_id: int) -> None:
         """Notify unless this batch already did. A failing notifier is noted and nothing more."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coursepulse.domain import LEARNING_TOPIC
 from coursepulse.functions.payloads import as_integer, as_whole_number, field, with_document
 from coursepulse.plans.ingest.parsing import event_time
-from coursepulse.session import in_parallel
+from coursepulse.session import cached, in_parallel
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.topics import Offsets, Topics
 from coursepulse.streaming.running import TRIGGER_INTERVAL, start_batches
@@ -79,27 +79,26 @@ class Consumer:
         self._folder = folder
         self._handle = handle
 
-    def start(self, source: Topics, start: Offsets, interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
+    def start(
+        self, source: Topics, start: Offsets, interval: str = TRIGGER_INTERVAL
+    ) -> StreamingQuery:
         """Begin at `start` the first time, and where the last run stopped from then on."""
         records = _parsed(source.stream(self.topic, start), self.topic)
         return start_batches(records, self._process, self._folder, interval)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             records, usable = batch.select(F.count("*"), F.count_if("usable")).first()
             jobs = []
             if records:
                 jobs.append(partial(self.progress.add, self._progress_of(batch), batch_id))
             if usable < records:
-                set_aside = batch.where("not usable").select("partition_id", "record_offset", "payload")
-                jobs.append(partial(self.quarantine.add, set_aside, batch_id))
+                bad = batch.where("not usable").select("partition_id", "record_offset", "payload")
+                jobs.append(partial(self.quarantine.add, bad, batch_id))
             # Even an empty first batch is handled, so that a new dashboard starts from zeros.
             if self._handle and (records or batch_id == 0):
                 jobs.append(partial(self._handle, batch.where("usable"), batch_id))
             in_parallel(batch.sparkSession, jobs)
-        finally:
-            batch.unpersist()
 
     def _progress_of(self, batch: DataFrame) -> DataFrame:
         return batch.withColumn("topic", F.lit(self.topic)).selectExpr(

@@ -10,8 +10,7 @@ from coursepulse.functions.times import DAY, HOUR, period, period_start, shifted
 from coursepulse.operators.groups import first_per_group
 from coursepulse.operators.recency import before_newest
 from coursepulse.plans.activity import course_views, named, timed_user_events
-from coursepulse.plans.lookups import course_names
-from coursepulse.plans.reports.rankings import rankable
+from coursepulse.plans.lookups import course_names, rankable
 from coursepulse.plans.reports.sketches import SKETCH_BITS
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
@@ -45,7 +44,8 @@ class ViewTrend(TableStream):
         return [start_batches(views.dropna(), self._counts.add, self._folder, interval)]
 
     def read(self) -> DataFrame:
-        return self._counts.read().select(hour_label("hour").alias("hour_key"), "course_id", "views")
+        hour_key = hour_label("hour").alias("hour_key")
+        return self._counts.read().select(hour_key, "course_id", "views")
 
 
 def _summed_by_day(views: DataFrame) -> DataFrame:
@@ -136,11 +136,12 @@ class ActiveUsers(TableStream):
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         events = self._tables.stream("learning_events")
+        sketch = F.hll_sketch_agg("userid", SKETCH_BITS)
         hours = (
             timed_user_events(events.select("userid", "timecreated"))
             .withWatermark("timecreated", self._lateness)
             .groupBy(F.window("timecreated", "1 hour"))
-            .agg(F.count("*").alias("events"), F.hll_sketch_agg("userid", SKETCH_BITS).alias("sketch"))
+            .agg(F.count("*").alias("events"), sketch.alias("sketch"))
             .selectExpr("window.start as hour", "events", "sketch")
         )
         return [start_batches(hours, self._hours.add, self._folder, interval)]
@@ -151,7 +152,8 @@ class ActiveUsers(TableStream):
             self._hours.read()
             .groupBy(F.window("hour", "24 hours", "1 hour"))
             .agg(F.sum("events").alias("events"), users.alias("users"))
-            .selectExpr("window.start as window_start", "window.end as window_end", "events", "users")
+            .select("window.*", "events", "users")
+            .toDF("window_start", "window_end", "events", "users")
         )
 
 

@@ -1,64 +1,88 @@
 """The live dashboards: rankings and totals of the last 24 hours, refreshed after every batch.
 
-The 24 hours end at the newest event, so arrival order and batch borders do not matter. A batch
-writes only its own events to the window; the figures are then aggregated from the window with
-freshly read lookups, so a renamed or delisted course shows at once.
+Every batch reads the lookups anew, so a renamed or delisted course shows in the rankings at once.
 """
 
 import time
+from abc import ABC, abstractmethod
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
+from coursepulse.domain import COURSE_VIEW, DISCUSSION_VIEW, LEARNING_TOPIC, PAYMENTS_TOPIC
+from coursepulse.functions.labels import ranking_label
 from coursepulse.operators.groups import with_shared_place
-from coursepulse.operators.recency import last_24_hours
-from coursepulse.plans.activity import course_views, discussion_views, presence_changes
-from coursepulse.plans.lookups import course_names, discussion_titles
-from coursepulse.plans.reports.rankings import rankable, scored, scored_purchases
+from coursepulse.plans.activity import named, presence_changes
+from coursepulse.plans.lookups import course_names, discussion_titles, rankable
+from coursepulse.plans.payments import course_purchases
 from coursepulse.session import in_parallel
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming.presence import Presence
-from coursepulse.streaming.tables import BatchTable, Clock, ServedTable
+from coursepulse.streaming.rolling import RollingScores
+from coursepulse.streaming.tables import Clock, ServedTable
 
 _SERVED_SCHEMAS = {
     "rankings": "metric string, item_id bigint, score bigint, label string, place bigint",
     "totals": "metric string, score bigint",
 }
 
+# Stands in for the item of a total.
+_NO_ITEM = "0L"
 
-class Dashboard:
+
+class Dashboard(ABC):
     """The served `rankings` and `totals` of one topic."""
 
     topic: str
+    _unit: str
+    _total_metrics: tuple[str, ...]
 
     def __init__(self, lookups: Tables, folder: Folder, clock: Clock = time.time):
         self._lookups = lookups
+        self._scores = RollingScores(folder / "state")
         self.served = {
             name: ServedTable(folder / "served" / name, schema, clock)
             for name, schema in _SERVED_SCHEMAS.items()
         }
 
+    @abstractmethod
+    def _sightings(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """What the batch's events contribute to each metric."""
+
+    @abstractmethod
+    def _names(self) -> dict[str, DataFrame]:
+        """The items that each ranked metric may show."""
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a consumer's batch of events and replace the served tables."""
+        self._scores.update(_by_metric(self._sightings(batch)), batch_id)
+        scores = self._scores.read()
+        jobs = [
+            partial(self.served["rankings"].publish, self._rankings_of(scores), batch_id),
+            partial(self.served["totals"].publish, self._totals_of(scores), batch_id),
+        ]
+        in_parallel(self._lookups.spark, jobs)
+
     def metrics(self) -> DataFrame:
         """All served figures as `metric`, `item_id`, `score`, `label`; totals have item 0."""
-        totals = self._totals().selectExpr("metric", "0L", "score", "null")
+        totals = self._served_totals().selectExpr("metric", _NO_ITEM, "score", "null")
         return self.served["rankings"].read().drop("place").union(totals)
 
-    def _totals(self) -> DataFrame:
+    def _served_totals(self) -> DataFrame:
         return self.served["totals"].read()
 
-    def _publish(
-        self, scores: dict[str, DataFrame], totals: dict[str, DataFrame], batch_id: int
-    ) -> None:
-        rankings = _by_metric(scores).select("metric", "item_id", "score", "label")
-        contents = {
-            "rankings": with_shared_place(rankings, "score", ["metric"]),
-            "totals": _by_metric(totals).toDF("metric", "score"),
-        }
-        jobs = [partial(self.served[name].publish, rows, batch_id) for name, rows in contents.items()]
-        in_parallel(self._lookups.spark, jobs)
+    def _rankings_of(self, scores: DataFrame) -> DataFrame:
+        shown = scores.join(_by_metric(self._names()), ["metric", "item_id"])
+        labelled = shown.withColumn("label", ranking_label("name", "score", self._unit))
+        return with_shared_place(labelled.drop("name"), "score", ["metric"])
+
+    def _totals_of(self, scores: DataFrame) -> DataFrame:
+        metrics = list(self._total_metrics)
+        wanted = scores.sparkSession.tvf.explode(F.lit(metrics)).toDF("metric")
+        totals = scores.where(F.col("metric").isin(metrics)).drop("item_id")
+        return wanted.join(totals, "metric", "left").fillna(0)
 
 
 def _by_metric(parts: dict[str, DataFrame]) -> DataFrame:
@@ -66,76 +90,71 @@ def _by_metric(parts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tagged)
 
 
-def _distinct_count(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select(*columns).distinct().select(F.count("*"))
+def _sighted(events: DataFrame, item: str, member: Column, points: str = "1L") -> DataFrame:
+    """The events as sightings: a member scores once per item and second."""
+    second = F.unix_seconds("event_time")
+    return events.where(f"{item} is not null").select(F.expr(item), member, second, F.expr(points))
 
 
 class LearningDashboard(Dashboard):
-    """Views per course and discussion, totals of views and events, and who is online."""
+    """Views per course and discussion, totals of views and events, and who is online.
+
+    A view counts towards the total if its course could be ranked when the view came in.
+    """
 
     topic = LEARNING_TOPIC
+    _unit = "views"
+    _total_metrics = ("course_views_total", "events_total")
 
     def __init__(self, lookups: Tables, folder: Folder, clock: Clock = time.time):
         super().__init__(lookups, folder, clock)
-        self._window = BatchTable(
-            folder / "state/window",
-            "eventname string, userid bigint, courseid bigint, objectid bigint,"
-            " timecreated timestamp",
-            partial(last_24_hours, time="timecreated"),
-        )
         self._presence = Presence(lookups, folder, clock)
         self.served |= self._presence.served
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.selectExpr(
-            "eventname", "userid", "courseid", "objectid", "event_time as timecreated"
-        )
+        changes = presence_changes(batch.withColumnRenamed("event_time", "timecreated"))
         jobs = [
-            partial(self._update_views, events, batch_id),
-            partial(self._presence.update, presence_changes(events), batch_id),
+            partial(super().update, batch, batch_id),
+            partial(self._presence.update, changes, batch_id),
         ]
         in_parallel(self._lookups.spark, jobs)
 
-    def _update_views(self, events: DataFrame, batch_id: int) -> None:
-        self._window.add(events, batch_id)
-        recent = self._window.read()
-        views, courses = course_views(recent), course_names(self._lookups)
-        titles = discussion_titles(self._lookups)
-        ranked_views = views.join(rankable(courses), F.col("course_id") == F.col("item_id"), "semi")
-        scores = {
-            "course_views": scored(views, courses, "views"),
-            "discussion_views": scored(discussion_views(recent), titles, "views"),
+    def _sightings(self, batch: DataFrame) -> dict[str, DataFrame]:
+        user, views = F.col("userid").cast("string"), batch.where(named(COURSE_VIEW))
+        courses = rankable(course_names(self._lookups))
+        ranked_views = views.join(courses, F.col("courseid") == F.col("item_id"), "semi")
+        return {
+            "course_views": _sighted(views, "courseid", user),
+            "discussion_views": _sighted(batch.where(named(DISCUSSION_VIEW)), "objectid", user),
+            "course_views_total": _sighted(ranked_views, _NO_ITEM, user),
+            "events_total": _sighted(batch, _NO_ITEM, F.concat_ws(":", user, "eventname")),
         }
-        totals = {
-            "course_views_total": _distinct_count(ranked_views, "user_id", "viewed_at"),
-            "events_total": _distinct_count(recent, "eventname", "userid", "timecreated"),
+
+    def _names(self) -> dict[str, DataFrame]:
+        return {
+            "course_views": rankable(course_names(self._lookups)),
+            "discussion_views": rankable(discussion_titles(self._lookups)),
         }
-        self._publish(scores, totals, batch_id)
 
-    def _totals(self) -> DataFrame:
+    def _served_totals(self) -> DataFrame:
         online = self.served["online_count"].read().selectExpr("'online_users'", "users")
-        return super()._totals().union(online)
+        return super()._served_totals().union(online)
 
 
 class PaymentDashboard(Dashboard):
     """Revenue and purchases per course. Revenue counts every message, whether paid or not."""
 
     topic = PAYMENTS_TOPIC
+    _unit = "purchases"
+    _total_metrics = ("revenue",)
+
+    def _sightings(self, batch: DataFrame) -> dict[str, DataFrame]:
+        purchases = course_purchases(batch, self._lookups.read("enrol_methods"))
+        message = F.concat_ws(":", "partition_id", "record_offset")
+        return {
+            "course_purchases": _sighted(purchases, "course_id", F.col("metadata_userid")),
+            "revenue": _sighted(batch, _NO_ITEM, message, "coalesce(amount, 0L)"),
+        }
 
-    def __init__(self, lookups: Tables, folder: Folder, clock: Clock = time.time):
-        super().__init__(lookups, folder, clock)
-        self._window = BatchTable(
-            folder / "state/window",
-            "created timestamp, amount bigint, metadata_userid string, metadata_itemid string",
-            partial(last_24_hours, time="created"),
-        )
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        charges = batch.selectExpr(
-            "event_time as created", "amount", "metadata_userid", "metadata_itemid"
-        )
-        self._window.add(charges, batch_id)
-        recent = self._window.read()
-        scores = {"course_purchases": scored_purchases(recent, self._lookups)}
-        totals = {"revenue": recent.selectExpr("coalesce(sum(amount), 0L)")}
-        self._publish(scores, totals, batch_id)
+    def _names(self) -> dict[str, DataFrame]:
+        return {"course_purchases": rankable(course_names(self._lookups))}

@@ -5,18 +5,17 @@ compare it with every view of its user and course. Here both streams are merged
 a purchase is reported in the batch that brings it, and corrected if one of its views comes late.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.functions.numbers import whole_number
 from coursepulse.functions.times import DAY, MICROS, MINUTE, period
+from coursepulse.operators.groups import with_keys_of
 from coursepulse.operators.recency import before_newest
 from coursepulse.plans.activity import course_views
 from coursepulse.plans.payments import flat_charges, with_course
-from coursepulse.session import in_parallel
+from coursepulse.session import cached
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
@@ -47,7 +46,7 @@ def views_before_purchases(acts: DataFrame) -> DataFrame:
     views = (
         acts.where("payment_id is null")
         .select("*", F.inline(steps))
-        .join(purchases.select(*_LEARNER, "slot"), [*_LEARNER, "slot"], "semi")
+        .transform(with_keys_of, purchases, [*_LEARNER, "slot"])
         .distinct()
     )
     # At one instant, views enter before a purchase reads the count, and leave after it.
@@ -83,7 +82,7 @@ class PurchaseMatches(TableStream):
         self._recent = BatchTable(
             folder / "recent",
             "user_id bigint, course_id bigint, time timestamp, payment_id string",
-            self._still_needed,
+            tidy=self._still_needed,
         )
         self._lateness_s = lateness_s
 
@@ -92,7 +91,7 @@ class PurchaseMatches(TableStream):
         charges = (
             flat_charges(self._tables.stream("charge_events"))
             .where("paid")
-            .select("id", "created", whole_number("metadata_userid"), whole_number("metadata_itemid"))
+            .select("id", "created", *map(whole_number, ["metadata_userid", "metadata_itemid"]))
             .toDF("payment_id", "time", "user_id", "enrol_id")
             .dropna()
         )
@@ -103,20 +102,13 @@ class PurchaseMatches(TableStream):
         return self._matches.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             charges = batch.where("payment_id is not null").drop("course_id")
             purchases = with_course(charges, self._tables.read("enrol_methods")).dropna()
             acts = batch.where("payment_id is null").unionByName(purchases).drop("enrol_id")
-            earlier = self._recent.read(before=batch_id).join(acts.select(_LEARNER), _LEARNER, "semi")
-            matches = views_before_purchases(earlier.unionByName(acts))
-            jobs = [
-                partial(self._matches.add, matches, batch_id),
-                partial(self._recent.add, acts, batch_id),
-            ]
-            in_parallel(batch.sparkSession, jobs)
-        finally:
-            batch.unpersist()
+            self._recent.add(self._still_needed(acts), batch_id)
+            earlier = with_keys_of(self._recent.read(before=batch_id), acts, _LEARNER)
+            self._matches.add(views_before_purchases(earlier.unionByName(acts)), batch_id)
 
     def _still_needed(self, acts: DataFrame) -> DataFrame:
         horizon = before_newest(acts, "time", self._lateness_s + LEAD_S)

@@ -19,6 +19,8 @@ from coursepulse.sources.tables import read_parts
 # Returns the current time in epoch seconds.
 Clock = Callable[[], float]
 
+Step = Callable[[DataFrame], DataFrame]
+
 SERVED_FOR_S = DAY
 
 # So many parts of one size are folded into one of the next size.
@@ -44,22 +46,24 @@ class BatchTable:
     """A table that batches add to or replace.
 
     `combine` reduces any mix of batches to the table's current rows, by summing or by keeping
-    the latest, say. With it, small parts are folded into ever larger ones, so that a reader opens
-    few folders while a row is rewritten only a few times in its life.
+    the latest, say. `tidy` drops the rows that nobody will ask for again. With either, small
+    parts are folded into ever larger ones, so that a reader opens few folders while a row is
+    rewritten only a few times in its life.
     """
 
     def __init__(
-        self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+        self, folder: Folder, schema: str, combine: Step | None = None, tidy: Step | None = None
     ):
         self._folder = folder
         self._schema = schema
         self._combine = combine
+        self._fold = combine or tidy
         self._own = OwnFolders(folder)
         self._versions: deque[list[_Part]] = deque(maxlen=KEPT_VERSIONS)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         part = _Part(batch_id, batch_id, 0)
-        if self._combine is None:
+        if self._fold is None:
             rows.write.mode("overwrite").parquet((self._folder / part.name).path)
             return
         kept = self._parts(before=batch_id)
@@ -67,7 +71,7 @@ class BatchTable:
             rows = self._rows_of(alike).unionByName(rows)
             part = _Part(batch_id, alike[0].first, part.folds + 1)
             kept = kept[: -len(alike)]
-        self._write(self._combine(rows), part, kept)
+        self._write(self._fold(rows) if self._combine or part.folds else rows, part, kept)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, _Part(batch_id, 0, 0), [])

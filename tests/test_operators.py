@@ -43,6 +43,14 @@ def test_previous_row_crosses_slices(series, sliced):
     )
 
 
+def test_close_followers_cross_slices(series):
+    timed = series.withColumn("time", F.timestamp_seconds("second"))
+    found = ordered.close_followers(timed, ["key"], ["time", "second"], within_s=15)
+    before = F.lag("second").over(Window.partitionBy("key").orderBy("second")).alias("before")
+    expected = series.select("*", before).where("second - before <= 15")
+    assert rows_of(found.select(*series.columns, "previous.second")) == rows_of(expected) != []
+
+
 def test_running_sums_cross_slices(series, sliced):
     found = ordered.with_running_sums(sliced, ["key"], ["second"], sum=F.col("value"), n=F.lit(1))
     group = Window.partitionBy("key")
@@ -55,11 +63,14 @@ def test_running_sums_cross_slices(series, sliced):
     assert rows_of(found.select(*series.columns, "sum", "sum_total", "n")) == rows_of(expected)
 
 
-def test_earlier_max_crosses_slices(series):
-    sliced = ordered.sliced_by_time(series, F.timestamp_seconds("second"), 60)
-    found = ordered.with_earlier_max(sliced, "second", "value", "mark")
-    before = Window.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    assert rows_of(found) == rows_of(series.select("*", F.max("value").over(before)))
+@pytest.mark.parametrize("tied_seconds", [1, 20])
+def test_earlier_max_crosses_slices_and_leaves_out_ties(series, tied_seconds):
+    timed = series.withColumn("time", F.timestamp_seconds(F.floor(F.col("second") / tied_seconds)))
+    timed = timed.withColumn("value", F.col("value") + F.col("second"))
+    sliced = ordered.sliced_by_time(timed, "time", 60)
+    found = ordered.with_earlier_max(sliced, "time", "value", "mark")
+    before = Window.orderBy(F.unix_seconds("time")).rangeBetween(Window.unboundedPreceding, -1)
+    assert rows_of(found) == rows_of(timed.select("*", F.max("value").over(before)))
 
 
 def test_ties_share_a_place(series):

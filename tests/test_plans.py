@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.functions.payloads import field, with_document
-from coursepulse.operators.groups import with_group_totals
+from coursepulse.operators.groups import with_group_totals, with_keys_of
+from coursepulse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from coursepulse.plans.audits.charges import price_mismatch_audit
 from coursepulse.plans.audits.deliveries import late_event_audit
 from coursepulse.plans.payments import read_payments
@@ -82,6 +83,21 @@ def test_nothing_is_broadcast_beyond_sparks_size_check(spark, sample_dir, plan_o
         assert "Broadcast" not in plan_of(query(spark, sample_dir))
 
 
+def test_the_broadcast_hint_gives_way_beyond_its_row_limit(spark, plan_of):
+    def plan_for(count):
+        return plan_of(spark.range(9).join(broadcast_if_few(spark.range(3), count), "id"))
+
+    with settings(spark, AS_IF_LARGE):
+        assert "BroadcastHashJoin" in plan_for(MAX_BROADCAST_ROWS)
+        assert "SortMergeJoin" in plan_for(MAX_BROADCAST_ROWS + 1)
+
+
+def test_a_semi_join_is_split_when_both_sides_have_a_hot_key(spark, plan_of):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in plan_of(with_keys_of(rows, rows, ["key"]))
+
+
 def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, plan_of):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
     with settings(spark, AS_IF_LARGE):

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from unittest.mock import patch
 
@@ -11,13 +12,14 @@ from coursepulse.domain import COURSE_VIEW, LOGIN
 from coursepulse.functions.times import DAY
 from coursepulse.plans.ingest.compaction import compact
 from coursepulse.plans.ingest.landing import Landing
-from coursepulse.plans.warehouse.daily import run_daily_load
+from coursepulse.plans.warehouse.daily import run_daily_load, update_marts
 from coursepulse.plans.warehouse.dimensions import calendar
 from coursepulse.plans.warehouse.learning_fact import LearningFact
 from coursepulse.plans.warehouse.payment_fact import PaymentFact
 from coursepulse.plans.warehouse.staging import STAGED_TABLES, staged
 from coursepulse.sources import dated
 from coursepulse.sources.database import ParquetDatabase
+from coursepulse.sources.dated import DatedTable
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.lake import Lake
 from coursepulse.sources.tables import swap_partitions
@@ -86,6 +88,14 @@ def test_appending_takes_only_newer_events_and_touches_no_other_date(site, learn
     assert {name for name in data_files(folder) if str(FRIDAY) in name} == files
 
 
+def test_files_left_by_a_killed_write_are_not_committed_by_the_next(site, learning, folder):
+    learning.rebuild(events_with(site, event(LOGIN, 1, 0)))
+    finished_task = local(folder) / "_temporary/0/task_1"
+    shutil.copytree(local(folder) / f"date_key={FRIDAY}", finished_task / f"date_key={SUNDAY}")
+    learning.append_newer(events_with(site, event(LOGIN, 2, DAY)), 2)
+    assert stored(learning, "user_id", "date_key") == [(1, FRIDAY), (2, SATURDAY)]
+
+
 def test_a_fact_without_any_time_is_rebuilt(site, learning):
     learning.append_newer(events_with(site, event(LOGIN, 1, None)), 1)
     learning.append_newer(events_with(site, event(LOGIN, 2, 0)), 2)
@@ -207,3 +217,58 @@ def test_the_daily_load_stops_at_a_failure_and_reruns_lose_and_repeat_nothing(si
     facts = {name for name in data_files(lake.marts) if name.startswith("fact_")}
     assert_same(run(), run_sql(statement("daily_batch_run"), site.path))
     assert facts == {name for name in data_files(lake.marts) if name.startswith("fact_")}
+
+
+@pytest.fixture
+def daily(site, folder):
+    """Runs the daily load; gives its totals and those that one load of everything would have."""
+    site.add("learning_events", event(LOGIN, 1, 0, 5))
+    site.add("charge_events", charge("a", 0))
+
+    def run(in_full=False):
+        landing = Landing(site.topics, Lake(folder))
+        totals = run_daily_load(landing, ParquetDatabase(site.tables), site.tables, in_full)
+        return rows_of(totals), rows_of(run_sql(statement("daily_batch_run"), site.path))
+
+    return run
+
+
+def test_later_runs_write_only_new_events_until_a_full_one_is_asked_for(site, folder, daily):
+    def event_files():
+        return {name for name in data_files(folder) if "learning_events/" in name}
+
+    daily()
+    assert not any(pq.read_metadata(path).num_rows for path in local(folder).glob("raw/*/*/part*"))
+    before = event_files()
+    site.add("courses", {"id": 5, "category": 9})
+    site.add("course_categories", {"id": 9})
+    site.send("learning", event_json(LOGIN, 2, 0, 5), event_json(LOGIN, 2, 700 * DAY))
+    totals, _ = daily()
+    assert before < event_files() and totals[0] == ("learning", FRIDAY, 2, 2, 1, 0)
+    assert Lake(folder).raw.read("learning_events").count() == 3
+    assert pq.read_table(local(folder) / "marts/dim_date").num_rows == 366 + 365
+
+    totals, expected = daily(in_full=True)
+    assert totals == expected and not before & event_files()
+
+
+@pytest.mark.parametrize("layer", ["staging", "marts"])
+def test_a_run_that_stops_between_writing_and_noting_a_load_repeats_nothing(site, daily, layer):
+    def note_unless_in_layer(table, number, note=DatedTable.note_load):
+        if f"/{layer}/" in table.folder.path:
+            raise OSError
+        note(table, number)
+
+    daily()
+    site.send("learning", *[event_json(LOGIN, 1, 0, 5)] * 2)
+    site.send("payments", charge_json("a", DAY, 700), time=DAY)
+    with patch.object(DatedTable, "note_load", note_unless_in_layer), pytest.raises(OSError):
+        daily()
+    site.send("learning", event_json(LOGIN, 2, DAY))
+    totals, expected = daily()
+    assert totals == expected
+
+
+def test_marts_are_not_built_from_unfinished_staging(folder):
+    with pytest.raises(ValueError, match="not complete"):
+        update_marts(Lake(folder))
