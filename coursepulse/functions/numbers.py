@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"\A *([+-]?[0-9]+) *\z"
+_WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _PRICE = r"\A *([0-9]{1,15}(?:\.[0-9]{1,2})?) *\z"
 
 
 def whole_number(text: Column | str) -> Column:
     """ASCII digits with an optional sign and surrounding spaces, if they fit 64 bits."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    return F.when(F.rlike(text, F.lit(_WHOLE_NUMBER)), F.trim(text).try_cast("bigint"))
 
 
 def price_in_cents(text: Column | str) -> Column:

@@ -1,8 +1,4 @@
-"""Reading JSON payloads through Spark's VARIANT type.
-
-A variant remembers the JSON type of every value, so `5` can be told from `"5"`, and a value of
-the wrong type nulls its own field and not the whole record.
-"""
+"""Reading JSON payloads strictly, and so that a bad value nulls only its own field."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,36 +9,47 @@ from coursepulse.functions.times import from_epoch
 
 DOCUMENT = "document"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def with_document(records: DataFrame, schema: T.DataType | str = "variant") -> DataFrame:
+    """Parse `payload` into the column `document`, which is null unless it is one JSON object.
+
+    A `string` field takes any value as text, and a `bigint` or `boolean` only values of that
+    type. A `variant` remembers the JSON type, so that `5` can be told from `"5"`, but is several
+    times slower to read.
+    """
+    parsed = F.when(_is_one_object("payload"), F.from_json("payload", schema))
+    # Filters are not pushed through a generator, so they cannot make Spark parse again.
+    return records.withColumn(DOCUMENT, F.explode(F.array(parsed)))
+
 
-def with_document(records: DataFrame) -> DataFrame:
-    """Parse `payload` into the column that `field` reads; null unless it is one JSON object."""
-    # The parser ignores whatever follows the first value. Parsing `[payload, checksum]` and
+def _is_one_object(text: str) -> Column:
+    # The parser ignores whatever follows the first value. Skimming `[text, {checksum}]` and
     # finding the checksum in second place proves that nothing did.
-    checksum = F.xxhash64("payload")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(","), checksum.cast("string"), F.lit("]"))
-    # Filters are not pushed through a generator, so each payload is parsed exactly once.
-    parsed = records.withColumn(DOCUMENT, F.explode(F.array(F.try_parse_json(wrapped))))
-    is_whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == checksum
-    is_struct = F.try_variant_get(DOCUMENT, "$[0]", "struct<>").isNotNull()
-    return parsed.withColumn(DOCUMENT, F.when(is_whole & is_struct, F.col(DOCUMENT)))
+    checksum = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_sum":'), checksum.cast("string"), F.lit("}]"))
+    skimmed = F.from_json(wrapped, "array<struct<_sum bigint>>", _STANDARD_JSON)
+    objects = F.array_compact(F.slice(skimmed, 1, 2))
+    return F.get(objects, 1)["_sum"] == checksum
 
 
 def is_object() -> Column:
     return F.col(DOCUMENT).isNotNull()
 
 
-def field(path: str, data_type: str = "variant") -> Column:
-    """The value at a dotted path of the document."""
-    return F.try_variant_get(DOCUMENT, f"$[0].{path}", data_type)
+def field(path: str) -> Column:
+    """The value at a dotted path of a document that was parsed as a struct."""
+    return F.col(f"{DOCUMENT}.{path}")
 
 
 def entries() -> Column:
-    """The document's top-level keys with their values."""
-    return F.try_variant_get(DOCUMENT, "$[0]", "map<string, variant>")
+    """The top-level keys and values of a document that was parsed as a variant."""
+    return F.col(DOCUMENT).try_cast("map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
-    """'string', 'boolean', 'null', 'array', 'object' or 'number'."""
+    """A variant's type: 'string', 'boolean', 'null', 'array', 'object' or 'number'."""
     names = F.expr(
         "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',"
         " 'ARRAY', 'array', 'OBJECT', 'object')"
@@ -51,61 +58,50 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, outer_type), F.lit("number"))
 
 
-def _only(sql_type: str, value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+def is_integer(value: Column) -> Column:
+    """Whether a variant is a JSON integer that fits 64 bits."""
+    return F.schema_of_variant(value) == "BIGINT"
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string; null for any other value."""
-    return _only("STRING", value)
-
-
-def as_boolean(value: Column) -> Column:
-    """JSON true or false; null for any other value."""
-    return _only("BOOLEAN", value)
+def _text_of(value: Column, *types: str) -> Column:
+    return F.when(F.schema_of_variant(value).isin(*types), value.try_cast("string"))
 
 
-def as_integer(value: Column) -> Column:
-    """A JSON integer that fits 64 bits; null for any other value."""
-    return _only("BIGINT", value)
+def as_string(value: Column) -> Column:
+    """A variant that is a JSON string; null for any other."""
+    return _text_of(value, "STRING")
 
 
 def as_whole_number(value: Column) -> Column:
-    """A JSON integer, or a string that spells one."""
-    return F.coalesce(as_integer(value), whole_number(as_string(value)))
+    """A variant that is a JSON integer, or a string that spells one."""
+    spelt = whole_number(as_string(value))
+    return F.when(is_integer(value), value.try_cast("bigint")).otherwise(spelt)
 
 
 def as_flag(value: Column) -> Column:
-    """True for 1 or true, false for 0 or false."""
-    number = as_integer(value)
-    return F.when(number.isin(0, 1), number == 1).otherwise(as_boolean(value))
-
-
-def as_timestamp(value: Column) -> Column:
-    """A whole number of epoch seconds."""
-    return from_epoch(as_whole_number(value))
+    """True for a variant that is 1 or true, false for 0 or false."""
+    meanings = F.expr("map('1', true, 'true', true, '0', false, 'false', false)")
+    return F.try_element_at(meanings, _text_of(value, "BIGINT", "BOOLEAN"))
 
 
-_READERS = {
-    T.LongType(): as_whole_number,
-    T.BooleanType(): as_boolean,
-    T.TimestampType(): as_timestamp,
+# Numbers are taken in as text, since the senders put some of them in quotes.
+_FROM_TEXT = {
+    T.LongType(): whole_number,
+    T.TimestampType(): lambda text: from_epoch(whole_number(text)),
 }
 
 
-def with_fields(documents: DataFrame, schema: str) -> DataFrame:
-    """Add the schema's columns, filled from the document's keys of the same names.
+def with_fields(records: DataFrame, schema: str) -> DataFrame:
+    """Add the `document` and the schema's columns, filled from its keys of the same names.
 
-    Missing keys give null and unknown keys are ignored. Text fields keep any value as text. A
-    leading underscore in a field's name only avoids an SQL keyword, and is not part of the key.
+    Missing keys give null and unknown keys are ignored. Integers and epoch seconds may come as
+    text. A leading underscore in a name only avoids an SQL keyword, and is not part of the key.
     """
     struct = T.StructType.fromDDL(schema)
-    sent = F.try_variant_get(DOCUMENT, "$[0]", _as_sent(struct).simpleString())
     columns = {
-        part.name: _typed(F.col("_sent")[_key(part)], part.dataType).cast(part.dataType)
-        for part in struct
+        part.name: _typed(field(_key(part)), part.dataType).cast(part.dataType) for part in struct
     }
-    return documents.withColumn("_sent", sent).withColumns(columns).drop("_sent")
+    return with_document(records, _as_sent(struct)).withColumns(columns)
 
 
 def _key(part: T.StructField) -> str:
@@ -113,15 +109,15 @@ def _key(part: T.StructField) -> str:
 
 
 def _as_sent(data_type: T.DataType) -> T.DataType:
-    """The type with JSON keys for names, and with variants wherever a strict reader applies."""
+    """The type with JSON keys for names, and with text in place of numbers."""
     if isinstance(data_type, T.StructType):
         return T.StructType([T.StructField(_key(p), _as_sent(p.dataType)) for p in data_type])
-    return T.VariantType() if data_type in _READERS else data_type
+    return T.StringType() if data_type in _FROM_TEXT else data_type
 
 
 def _typed(value: Column, data_type: T.DataType) -> Column:
     if not isinstance(data_type, T.StructType):
-        return _READERS[data_type](value) if data_type in _READERS else value
+        return _FROM_TEXT[data_type](value) if data_type in _FROM_TEXT else value
     result = value
     for part in data_type:
         if _as_sent(part.dataType) != part.dataType:

@@ -44,6 +44,15 @@ def presence_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def latest_presence(changes: DataFrame) -> DataFrame:
+    """Each user's newest presence change by event time; a logout wins a tie."""
+    last_logout = F.max(F.when(F.col("is_logout"), F.col("changed_at")))
+    return changes.groupBy("user_id").agg(
+        F.max("changed_at").alias("changed_at"),
+        last_logout.eqNullSafe(F.max("changed_at")).alias("is_logout"),
+    )
+
+
 def presence_history(events: DataFrame) -> DataFrame:
     """Each user's distinct presence changes with the `previous` one; at equal times, login first.
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.numbers import price_in_cents, whole_number
-from coursepulse.functions.times import seconds_between, shifted
+from coursepulse.functions.times import seconds_between, shifted, utc_date
 from coursepulse.operators.graphs import connected_components
 from coursepulse.operators.groups import with_group_totals
 from coursepulse.operators.ordered import sliced_by_range, with_previous
-from coursepulse.plans.payments import read_payments
+from coursepulse.plans.payments import currency_key, flat_charges, payments_of, read_payments
 from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.tables import Tables
 
@@ -54,6 +54,31 @@ def double_charge_audit(spark: SparkSession, data_dir: str, within_s: int = 600)
     )
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the live revenue of each day and currency is not what the payment fact has booked.
+
+    The dashboard adds up every delivery. Taking off the `unpaid` ones, those `without_id` and
+    those `superseded` by another delivery of their id leaves the `booked` cents.
+    """
+    charges = flat_charges(Tables(spark, data_dir).read("charge_events"))
+    deliveries = charges.selectExpr(
+        "created as created_at",
+        "currency",
+        "amount as live",
+        "if(paid, 0, amount) as unpaid",
+        "if(paid and id is null, amount, 0) as without_id",
+    )
+    payments = payments_of(charges, "currency").withColumnRenamed("amount", "booked")
+    sums = ("live", "unpaid", "without_id", "booked")
+    return (
+        deliveries.unionByName(payments, allowMissingColumns=True)
+        .where("created_at is not null")
+        .groupBy(utc_date("created_at").alias("date_key"), currency_key())
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums])
+        .withColumn("superseded", F.expr("live - unpaid - without_id - booked"))
+    )
+
+
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that shared cards connect, over chains of any length.
 

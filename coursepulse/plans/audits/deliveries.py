@@ -1,14 +1,17 @@
-"""How well the messages arrive: backlog, lateness and changing shapes."""
+"""How well the records arrive: backlog, lateness and gaps."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.payloads import entries, json_type, with_document
 from coursepulse.functions.times import MINUTE, utc_date
-from coursepulse.operators.ordered import sliced_by_time, with_earlier_max
+from coursepulse.operators.ordered import (
+    sliced_by_range,
+    sliced_by_time,
+    with_earlier_max,
+    with_previous,
+)
 from coursepulse.plans.alert_rule import AlertRule
 from coursepulse.sources.tables import Tables
-from coursepulse.sources.topics import spread_for_parsing
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +68,15 @@ def late_event_audit(
     )
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which top-level keys and JSON types each webhook really sends, how often and since when."""
-    tables = Tables(spark, data_dir)
-    messages = spread_for_parsing(
-        tables.read("inbound_messages"), tables.location("inbound_messages")
-    )
-    return (
-        with_document(messages)
-        .select("sender", "received_at", F.explode(entries()).alias("json_key", "value"))
-        .groupBy("sender", "json_key", json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
+def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, the offsets without a record, as compaction or data loss leave them."""
+    position = ["topic", "partition_id"]
+    records = Tables(spark, data_dir).read("topic_records").select(*position, "record_offset")
+    paired = with_previous(sliced_by_range(records, records.columns), position, ["record_offset"])
+    skipped = F.expr("coalesce(record_offset - previous.record_offset - 1, 0)")
+    return paired.groupBy(*position).agg(
+        F.count("*").alias("records"),
+        F.count_if(skipped > 0).alias("gaps"),
+        F.sum(skipped).alias("missing_offsets"),
+        F.max(skipped).alias("longest_gap"),
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.domain import LEARNING_SENDER, REFUSED_TOPIC, SOURCE_TOPIC
+from coursepulse.domain import LEARNING_SENDER, PAYMENTS_SENDER, REFUSED_TOPIC, SOURCE_TOPIC
 from coursepulse.functions.payloads import as_string, field, is_object, with_document
 from coursepulse.sources.folders import scratch_folder
-from coursepulse.sources.tables import Tables
-from coursepulse.sources.topics import spread_for_parsing
+from coursepulse.sources.tables import Tables, overwrite
+from coursepulse.sources.topics import read_posts
 
 # The token of the demonstration site. A real deployment passes its own.
 DEMO_TOKEN = "demo-hook-token"
@@ -19,26 +19,28 @@ def gate(messages: DataFrame, token: str) -> DataFrame:
     The posts become topic records: accepted ones of the source topic, all others of the refused
     one, where they can be inspected.
     """
-    posts = messages.where(F.col("sender") == LEARNING_SENDER).drop("sender")
+    posts = messages.where(F.col("sender") == LEARNING_SENDER)
     verdict = (
         F.when(~is_object(), "malformed")
         .when(as_string(field("token")) == token, "accepted")
         .otherwise("rejected")
     )
-    judged = with_document(posts).select(
+    judged = with_document(posts, "token variant, eventname variant").select(
         *posts.columns, verdict.alias("verdict"), as_string(field("eventname")).alias("eventname")
     )
     topic = F.when(F.col("verdict") == "accepted", SOURCE_TOPIC).otherwise(REFUSED_TOPIC)
     return judged.withColumn("topic", topic)
 
 
+def admit(messages: DataFrame, token: str) -> DataFrame:
+    """All posts as topic records. Payments come without a token; unknown senders are refused."""
+    topic = F.when(F.col("sender") == PAYMENTS_SENDER, SOURCE_TOPIC).otherwise(REFUSED_TOPIC)
+    others = messages.where(F.col("sender") != LEARNING_SENDER).withColumn("topic", topic)
+    return gate(messages, token).drop("verdict", "eventname").unionByName(others)
+
+
 def webhook_token_gate(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:
     """Write the learning posts that carry the token to the source topic; return all verdicts."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "gate")
-    messages = spread_for_parsing(
-        tables.read("inbound_messages"), tables.location("inbound_messages")
-    )
-    records = gate(messages, token)
-    records.write.partitionBy("topic").parquet(output.path)
-    written = spark.read.schema(records.schema).parquet(output.literal)
+    records = gate(read_posts(Tables(spark, data_dir)), token)
+    written = overwrite(records, scratch_folder(spark, "gate"), partition_by=["topic"])
     return written.select("partition_id", "record_offset", "verdict", "eventname")

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.domain import ERRORS_TOPIC, LEARNING_TOPIC, PAYMENTS_TOPIC
-from coursepulse.functions.payloads import DOCUMENT, is_object, with_document
 from coursepulse.functions.times import LOCAL_OFFSET_HOURS
 from coursepulse.plans.ingest import parsing
+from coursepulse.plans.ingest.parsing import READABLE
 from coursepulse.session import cached, in_parallel
 from coursepulse.sources.folders import COMPLETE_MARKER, Folder, scratch_folder
 from coursepulse.sources.lake import Lake
-from coursepulse.sources.offsets import Run, next_offsets, offsets_by_topic
+from coursepulse.sources.offsets import Run
 from coursepulse.sources.tables import Tables, read_parts
 from coursepulse.sources.topics import ParquetTopics, Topics
 
@@ -33,16 +33,13 @@ _POSITION = "landing_run int, partition_id bigint, record_offset bigint, arrived
 class _Format:
     parse: Callable[[DataFrame], DataFrame]
     schema: str
-    objects_only: bool = True
 
 
 _FORMATS = {
     LEARNING_TOPIC: _Format(parsing.learning_events, schemas.LEARNING_EVENT),
     PAYMENTS_TOPIC: _Format(parsing.charge_events, schemas.CHARGE_EVENT),
     ERRORS_TOPIC: _Format(
-        parsing.error_records,
-        "kind string, error string, eventname string, payload string",
-        objects_only=False,
+        parsing.error_records, "kind string, error string, eventname string, payload string"
     ),
 }
 LANDED_TOPICS = tuple(_FORMATS)
@@ -68,7 +65,7 @@ class Landing:
         if unfinished := store.unfinished_run(topic):
             self._carry_out(unfinished)
         start = store.offsets(topic)
-        end = offsets_by_topic(next_offsets(self.source.read(topic, start)))[topic]
+        end = self.source.end(topic, start)
         if not end:
             return
         last = store.last_run(topic)
@@ -81,7 +78,7 @@ class Landing:
     def preview(self, topic: str) -> DataFrame:
         """The rows that the next run would land. Nothing is written and no offset moves."""
         unread = self.source.read(topic, self.lake.offsets.offsets(topic))
-        return _parsed(topic, with_document(unread))
+        return _landable(_FORMATS[topic].parse(unread))
 
     def landed(self, topic: str) -> DataFrame:
         """The rows of complete landing folders that are not archived yet."""
@@ -114,24 +111,25 @@ class Landing:
             F.col("received_at").alias("arrived_at"),
             "payload",
         )
-        documents = with_document(records)
-        if not _FORMATS[run.topic].objects_only:
-            self._write_folder(_parsed(run.topic, documents), self.lake.landing, run)
+        rows = _FORMATS[run.topic].parse(records)
+        if READABLE not in rows.columns:
+            self._write_folder(rows, self.lake.landing, run)
             return
         # Both outputs come from one parse; only the quarantine still needs the text.
-        text = F.when(~is_object(), F.col("payload"))
-        with cached(documents.withColumn("payload", text)) as kept:
-            self._write_folder(kept.where(~is_object()).drop(DOCUMENT), self.lake.quarantine, run)
-            self._write_folder(_parsed(run.topic, kept), self.lake.landing, run)
+        is_bad = ~F.col(READABLE)
+        with cached(rows.withColumn("payload", F.when(is_bad, F.col("payload")))) as kept:
+            set_aside = kept.where(is_bad).select(records.columns)
+            self._write_folder(set_aside, self.lake.quarantine, run)
+            self._write_folder(_landable(kept), self.lake.landing, run)
 
     def _write_folder(self, rows: DataFrame, area: Folder, run: Run) -> None:
         writer = rows.write.mode("overwrite").option("maxRecordsPerFile", self.records_per_file)
         writer.parquet((area / run.topic / run.folder).path)
 
 
-def _parsed(topic: str, documents: DataFrame) -> DataFrame:
-    form = _FORMATS[topic]
-    return form.parse(documents.where(is_object()) if form.objects_only else documents)
+def _landable(rows: DataFrame) -> DataFrame:
+    """Events land without their text, and only if it was readable. Error records land whole."""
+    return rows.where(READABLE).drop(READABLE, "payload") if READABLE in rows.columns else rows
 
 
 def _complete_rows(area: Folder, schema: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""How each topic's JSON documents become typed rows."""
+"""How each topic's records become typed rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse import schemas
@@ -8,41 +8,50 @@ from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.functions.payloads import (
     DOCUMENT,
     as_flag,
-    as_integer,
     as_string,
     field,
     is_object,
+    with_document,
     with_fields,
 )
 from coursepulse.functions.times import from_epoch
 
+# Whether a row's payload was a JSON object, and so could fill the event's fields.
+READABLE = "readable"
+
 _TIME_KEYS = {LEARNING_TOPIC: "timecreated", PAYMENTS_TOPIC: "created"}
 
 
-def learning_events(documents: DataFrame) -> DataFrame:
-    """All fields of a learning event. The platform sends `anonymous` as 0 or 1."""
-    events = with_fields(documents, schemas.LEARNING_EVENT)
-    return events.withColumn("anonymous", as_flag(field("anonymous"))).drop(DOCUMENT, "payload")
+def learning_events(records: DataFrame) -> DataFrame:
+    """Add all fields of a learning event. The platform sends `anonymous` as 0 or 1."""
+    as_sent = schemas.LEARNING_EVENT.replace("anonymous boolean", "anonymous variant")
+    return _events(records, as_sent).withColumn("anonymous", as_flag(F.col("anonymous")))
+
+
+def charge_events(records: DataFrame) -> DataFrame:
+    """Add all fields of a charge event. The router has usually renamed `type` to `eventname`."""
+    charges = _events(records, f"{schemas.CHARGE_EVENT}, eventname string")
+    return charges.withColumn("type", F.coalesce("type", "eventname")).drop("eventname")
 
 
-def charge_events(documents: DataFrame) -> DataFrame:
-    """All nested fields of a charge event. The router has usually renamed `type` to `eventname`."""
-    event_type = F.coalesce("type", field("eventname", "string"))
-    charges = with_fields(documents, schemas.CHARGE_EVENT)
-    return charges.withColumn("type", event_type).drop(DOCUMENT, "payload")
+def _events(records: DataFrame, schema: str) -> DataFrame:
+    return with_fields(records, schema).withColumn(READABLE, is_object()).drop(DOCUMENT)
 
 
-def error_records(documents: DataFrame) -> DataFrame:
-    """The untouched text of an error record, and what kind of failure it stands for."""
+def error_records(records: DataFrame) -> DataFrame:
+    """Add the `kind` of failure that an error record stands for, its `error` and `eventname`."""
     kind = (
         F.when(~is_object(), "unreadable")
         .when(as_string(field("original_message")).isNotNull(), "dead_letter")
         .otherwise("unrouted")
     )
     described = {key: as_string(field(key)) for key in ("error", "eventname")}
+    documents = with_document(records, "error variant, eventname variant, original_message variant")
     return documents.withColumns({"kind": kind, **described}).drop(DOCUMENT)
 
 
-def event_time(topic: str) -> Column:
-    """When a document's event happened; null unless it says so in integer epoch seconds."""
-    return from_epoch(as_integer(field(_TIME_KEYS[topic]))).alias("event_time")
+def with_event_time(records: DataFrame, topic: str, *fields: str) -> DataFrame:
+    """Add `event_time`, if given in integer epoch seconds, and a `document` of further fields."""
+    key = _TIME_KEYS[topic]
+    documents = with_document(records, ", ".join([f"{key} bigint", *fields]))
+    return documents.withColumn("event_time", from_epoch(field(key)))

@@ -1,6 +1,6 @@
 """What a charge's fields are called once flattened, and which charge events count as payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.numbers import whole_number
@@ -40,6 +40,11 @@ def flat_charges(charge_events: DataFrame, *also: str) -> DataFrame:
     return charge_events.selectExpr("id", "created", *fields, "arrived_at", *also)
 
 
+def currency_key() -> Column:
+    """The `currency` as reports group by it."""
+    return F.coalesce(F.lower("currency"), F.lit("unknown")).alias("currency")
+
+
 def payments_of(charges: DataFrame, *columns: str) -> DataFrame:
     """One row per paid event id, from its latest delivery; the greatest amount wins a tie.
 

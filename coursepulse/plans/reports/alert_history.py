@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
-from coursepulse.functions.payloads import with_document
 from coursepulse.functions.times import DAY, HOUR, period_start, shifted
 from coursepulse.operators.ordered import sliced_by_time, with_earlier_max
 from coursepulse.plans.alert_rule import SOURCE_NAMES, AlertRule, alert_message
-from coursepulse.plans.ingest.parsing import event_time
+from coursepulse.plans.ingest.parsing import with_event_time
 from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.tables import Tables
 from coursepulse.sources.topics import ParquetTopics
@@ -40,8 +39,7 @@ def trigger_messages(records: DataFrame, topic: str, rule: AlertRule, trigger_s:
     lies the allowed lateness past its end.
     """
     arrivals = checkpointed(
-        with_document(records)
-        .select("received_at", event_time(topic))
+        with_event_time(records, topic)
         .where("event_time is not null")
         .groupBy(
             shifted(period_start("received_at", trigger_s), trigger_s).alias("sent_at"),

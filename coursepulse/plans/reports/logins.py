@@ -7,15 +7,20 @@ from coursepulse.functions.labels import month_label
 from coursepulse.functions.times import DAY, HOUR, period_start, shifted, utc_date, utc_start_of
 from coursepulse.operators.groups import first_per_group
 from coursepulse.operators.ordered import sliced_by_time, with_running_sums
-from coursepulse.plans.activity import presence_history
+from coursepulse.plans.activity import latest_presence, presence_changes, presence_history
 from coursepulse.sources.tables import Tables
 
 # A login that is never followed by a logout stops counting as online after this long.
 ONLINE_FOR = DAY
 
+QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
+
 # A quantile's position is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+# The size of Spark's bitmaps.
+USERS_PER_BITMAP = 32_768
+
 
 def user_login_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last login, number of sessions and total time logged in.
@@ -33,15 +38,14 @@ def user_login_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the long tail of session lengths, by the month of the login."""
     history = presence_history(Tables(spark, data_dir).read("learning_events"))
-    quantiles = F.percentile_approx("session_s", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("session_s", list(QUANTILES.values()), QUANTILE_ACCURACY)
     months = (
         history.where("session_s is not null")
         .groupBy(utc_start_of("month", "previous.changed_at").alias("month"))
         .agg(F.count("*").alias("sessions"), quantiles.alias("lengths"))
     )
-    return months.withColumn("year_month", month_label("month")).selectExpr(
-        "year_month", "sessions", "lengths[0] as p50_s", "lengths[1] as p90_s", "lengths[2] as p99_s"
-    )
+    lengths = [F.col("lengths")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    return months.select(month_label("month").alias("year_month"), "sessions", *lengths)
 
 
 def online_counter(events: DataFrame) -> DataFrame:
@@ -79,3 +83,19 @@ def peak_online_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     occupied = counter.where("online > 0").withColumn("date_key", utc_date("instant"))
     peaks = first_per_group(occupied, ["date_key"], [F.desc("online"), "instant"])
     return peaks.selectExpr("date_key", "online as peak_online", "instant as peak_at")
+
+
+def online_user_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the online flags into one bit per user, small enough for an application's cache.
+
+    Each `bitmap` is 4 KB in hexadecimal. Its lowest bit stands for `first_user_id`.
+    """
+    changes = presence_changes(Tables(spark, data_dir).read("learning_events"))
+    position = F.pmod("user_id", F.lit(USERS_PER_BITMAP))
+    bits = F.bitmap_construct_agg(position)
+    return (
+        latest_presence(changes)
+        .where("not is_logout")
+        .groupBy((F.col("user_id") - position).alias("first_user_id"))
+        .agg(F.bitmap_count(bits).alias("online_users"), F.hex(bits).alias("bitmap"))
+    )

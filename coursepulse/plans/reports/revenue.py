@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from coursepulse.functions.labels import month_label, or_unknown
 from coursepulse.functions.times import HOUR, period, utc_date
 from coursepulse.operators.ordered import sliced_by_range, with_running_sums
-from coursepulse.plans.payments import flat_charges, read_payments, with_course_and_category
+from coursepulse.plans.payments import (
+    currency_key,
+    flat_charges,
+    read_payments,
+    with_course_and_category,
+)
 from coursepulse.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY
 from coursepulse.sources.tables import Tables
 
@@ -23,10 +28,6 @@ _GRAINS = {
 }
 
 
-def _currency() -> Column:
-    return F.coalesce(F.lower("currency"), F.lit("unknown")).alias("currency")
-
-
 def _net() -> Column:
     return F.expr("coalesce(amount_captured, 0) - coalesce(amount_refunded, 0)")
 
@@ -61,7 +62,7 @@ def daily_revenue_running(
     sales = (
         read_payments(Tables(spark, data_dir), *_NET_COLUMNS)
         .where("created_at is not null")
-        .groupBy(_currency(), utc_date("created_at").alias("day"))
+        .groupBy(currency_key(), utc_date("created_at").alias("day"))
         .agg(F.struct(F.count("*").alias("payments"), F.sum(_net()).alias("net")).alias("sales"))
         .groupBy("currency")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "sales"))).alias("by_day"))
@@ -93,7 +94,7 @@ def revenue_rolling_24h_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     first_hour = period(F.timestamp_micros(F.unix_micros("created") - 1), HOUR) + 1
     hourly = (
         charges.where("created is not null and amount is not null")
-        .groupBy(_currency(), first_hour.alias("first_hour"))
+        .groupBy(currency_key(), first_hour.alias("first_hour"))
         .agg(F.count("*").alias("charges"), F.sum("amount").alias("revenue"))
     )
     return (
@@ -115,7 +116,8 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "card_country != '' and billing_country != ''"
         " and lower(card_country) != lower(billing_country)"
     )
-    amounts = payments.groupBy(*[or_unknown(F.lower(key)).alias(key) for key in keys], "amount").agg(
+    groups = [or_unknown(F.lower(key)).alias(key) for key in keys]
+    amounts = payments.groupBy(*groups, "amount").agg(
         F.count("*").alias("payments"),
         F.count("amount").alias("priced"),
         F.count_if(F.col("amount_refunded") > 0).alias("refunds"),
@@ -142,7 +144,7 @@ def buyer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     buyers = (
         read_payments(Tables(spark, data_dir), *_NET_COLUMNS)
         .where("user_id is not null")
-        .groupBy(_currency(), "user_id")
+        .groupBy(currency_key(), "user_id")
         .agg(F.count("*").alias("payments"), F.sum(_net()).alias("net"))
     )
     order = [F.desc("net"), "user_id"]

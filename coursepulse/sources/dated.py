@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.times import utc_date
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import LOAD_RUN, no_rows, read_parts, swap_partitions
+from coursepulse.sources.tables import LOAD_RUN, no_rows, read_parts, swap_partitions, write_whole
 
 DATE_KEY = "date_key"
 
@@ -90,7 +90,7 @@ class DatedTable:
         return last is not None and self.read().where(F.col(LOAD_RUN) > last).isEmpty()
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.mode("overwrite").partitionBy(DATE_KEY).parquet(self.folder.path)
+        write_whole(self._arranged(rows), self.folder, [DATE_KEY])
 
     def append(self, rows: DataFrame) -> None:
         # In the usual subfolder, the files left by a killed write would be committed with these.
@@ -102,8 +102,7 @@ class DatedTable:
         swap_partitions(self._arranged(rows), self.folder, DATE_KEY)
         for day in emptied:
             partition = self.folder / f"{DATE_KEY}={day or _NO_DATE}"
-            empty = no_rows(self.folder.spark, self.schema).drop(DATE_KEY)
-            empty.write.mode("overwrite").parquet(partition.path)
+            write_whole(no_rows(self.folder.spark, self.schema).drop(DATE_KEY), partition)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks.

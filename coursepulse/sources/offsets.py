@@ -5,7 +5,6 @@ from collections import defaultdict
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.sources.folders import Folder
@@ -16,12 +15,6 @@ _PLANNED = "planned"
 _STORED = "stored"
 
 
-def next_offsets(records: DataFrame) -> DataFrame:
-    """The offset that follows the last of these records, for each topic and partition."""
-    following = (F.max("record_offset") + 1).alias("next_offset")
-    return records.groupBy("topic", "partition_id").agg(following)
-
-
 def offsets_by_topic(offsets: DataFrame) -> defaultdict[str, dict[int, int]]:
     """Fetch an offsets table, which has one row per topic and partition."""
     by_topic = defaultdict(dict)

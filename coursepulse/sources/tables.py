@@ -97,9 +97,15 @@ def _read_all(spark: SparkSession, places: Sequence[Folder], schema: str) -> Dat
     return reader.parquet(*[place.literal for place in places])
 
 
-def overwrite(rows: DataFrame, folder: Folder) -> DataFrame:
+def write_whole(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+    """Replace a table in full, also in a session that is set to overwrite single partitions."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder.path)
+
+
+def overwrite(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table in full and return what it now holds."""
-    rows.write.mode("overwrite").parquet(folder.path)
+    write_whole(rows, folder, partition_by)
     return folder.spark.read.schema(rows.schema).parquet(folder.literal)
 
 

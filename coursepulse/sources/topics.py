@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from coursepulse import schemas
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import stream_parquet
+from coursepulse.sources.tables import Tables, stream_parquet
 
 # For each partition of one topic, the first offset not yet read.
 Offsets = Mapping[int, int]
@@ -19,6 +19,7 @@ Offsets = Mapping[int, int]
 # Kafka's stand-in for the oldest offset of a partition.
 _EARLIEST = -2
 
+_POSTS = "inbound_messages"
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 
 
@@ -28,6 +29,9 @@ class Topics(Protocol):
     def read(self, topic: str, start: Offsets, end: Offsets | None = None) -> DataFrame:
         """The records from `start` up to, but without, `end`; only the partitions in `end`."""
 
+    def end(self, topic: str, start: Offsets) -> Offsets:
+        """The offset after the last record, for the partitions that have any from `start` on."""
+
     def stream(self, topic: str, start: Offsets) -> DataFrame:
         """The records from `start` on, as they arrive."""
 
@@ -42,22 +46,37 @@ class ParquetTopics:
     location: Folder
 
     def read(self, topic: str, start: Offsets, end: Offsets | None = None) -> DataFrame:
-        reader = self.location.spark.read.schema(schemas.TOPIC_RECORD)
-        records = reader.parquet(self.location.literal).where(_unread(topic, start))
+        records = self._records(topic, start)
         if end is not None:
             records = records.where(F.col("record_offset") < _offset_of_partition(end))
-        return spread_for_parsing(records, self.location)
+        return _spread_for_parsing(records, self.location)
+
+    def end(self, topic: str, start: Offsets) -> Offsets:
+        return _offsets_after(self._records(topic, start))
 
     def stream(self, topic: str, start: Offsets) -> DataFrame:
         records = stream_parquet(self.location, schemas.TOPIC_RECORD)
-        return spread_for_parsing(records.where(_unread(topic, start)), self.location)
+        return _spread_for_parsing(records.where(_unread(topic, start)), self.location)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         writer = records.writeStream.format("parquet").partitionBy("topic")
         return writer.option("path", self.location.path)
 
+    def _records(self, topic: str, start: Offsets) -> DataFrame:
+        reader = self.location.spark.read.schema(schemas.TOPIC_RECORD)
+        return reader.parquet(self.location.literal).where(_unread(topic, start))
+
+
+def read_posts(tables: Tables) -> DataFrame:
+    """What the webhooks posted, unchecked and unrouted."""
+    return _spread_for_parsing(tables.read(_POSTS), tables.location(_POSTS))
 
-def spread_for_parsing(records: DataFrame, location: Folder) -> DataFrame:
+
+def stream_posts(tables: Tables) -> DataFrame:
+    return _spread_for_parsing(tables.stream(_POSTS), tables.location(_POSTS))
+
+
+def _spread_for_parsing(records: DataFrame, location: Folder) -> DataFrame:
     """Deal the records out to all cores if their files are too small to occupy them.
 
     JSON compresses so well that one row group can hold minutes of parsing.
@@ -68,6 +87,10 @@ def spread_for_parsing(records: DataFrame, location: Folder) -> DataFrame:
     return records.repartition(cores, "partition_id", "record_offset")
 
 
+def _offsets_after(records: DataFrame) -> Offsets:
+    return dict(records.groupBy("partition_id").agg(F.max("record_offset") + 1).collect())
+
+
 def _offset_of_partition(offsets: Offsets) -> Column:
     pairs = ", ".join(f"{partition:d}L, {offset:d}L" for partition, offset in offsets.items())
     return F.try_element_at(F.expr(f"map({pairs})").cast("map<bigint, bigint>"), "partition_id")
@@ -95,6 +118,9 @@ class KafkaTopics:
         options = self.read_options(topic, start, end)
         return _from_kafka(self.spark.read.format("kafka").options(**options).load())
 
+    def end(self, topic: str, start: Offsets) -> Offsets:
+        return _offsets_after(self.read(topic, start))
+
     def stream(self, topic: str, start: Offsets) -> DataFrame:
         options = self.read_options(topic, start)
         return _from_kafka(self.spark.readStream.format("kafka").options(**options).load())

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
-from coursepulse.functions.payloads import with_document
 from coursepulse.plans.alert_rule import AlertRule, alert_message
-from coursepulse.plans.ingest.parsing import event_time
+from coursepulse.plans.ingest.parsing import with_event_time
 from coursepulse.session import cached
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables, no_rows
@@ -68,8 +67,8 @@ class SlidingAlert:
         self, source: Topics, start: Offsets, interval: str = ALERT_INTERVAL
     ) -> StreamingQuery:
         counts = (
-            with_document(source.stream(self.topic, start))
-            .select(event_time(self.topic))
+            with_event_time(source.stream(self.topic, start), self.topic)
+            .select("event_time")
             .withWatermark("event_time", f"{self._rule.lateness_s} seconds")
             .groupBy(self._rule.window("event_time"))
             .agg(F.count("*").alias("event_count"))

@@ -8,39 +8,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.domain import LEARNING_TOPIC
-from coursepulse.functions.payloads import as_integer, as_whole_number, field, with_document
-from coursepulse.plans.ingest.parsing import event_time
+from coursepulse.functions.numbers import whole_number
+from coursepulse.functions.payloads import field
+from coursepulse.plans.ingest.parsing import with_event_time
 from coursepulse.session import cached, in_parallel
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.topics import Offsets, Topics
 from coursepulse.streaming.running import TRIGGER_INTERVAL, start_batches
 from coursepulse.streaming.tables import BatchTable
 
-
-def _event_fields(topic: str) -> dict[str, Column]:
-    """The few fields that live jobs need of a topic's documents."""
-    if topic == LEARNING_TOPIC:
-        return {
-            "eventname": field("eventname", "string"),
-            "userid": as_integer(field("userid")),
-            "courseid": as_whole_number(field("courseid")),
-            "objectid": as_whole_number(field("objectid")),
-        }
-    return {
-        "metadata_userid": field("data.object.metadata.userid", "string"),
-        "metadata_itemid": field("data.object.metadata.itemid", "string"),
-    }
+# The few fields that live jobs need of either topic's documents.
+_LIVE_FIELDS = """
+    eventname string, userid bigint, courseid string, objectid string,
+    data struct<object struct<amount string, metadata struct<userid string, itemid string>>>
+"""
 
 
 def _parsed(records: DataFrame, topic: str) -> DataFrame:
     """A record is `usable` if it has a time and, on the learning topic, a user."""
-    parsed = with_document(records).select(
-        "partition_id",
-        "record_offset",
-        "payload",
-        event_time(topic),
-        as_whole_number(field("data.object.amount")).alias("amount"),
-        *[value.alias(name) for name, value in _event_fields(topic).items()],
+    values = {"amount": whole_number(field("data.object.amount"))}
+    if topic == LEARNING_TOPIC:
+        values |= {key: field(key) for key in ("eventname", "userid")}
+        values |= {key: whole_number(field(key)) for key in ("courseid", "objectid")}
+    else:
+        metadata = field("data.object.metadata")
+        values |= {f"metadata_{key}": metadata[key] for key in ("userid", "itemid")}
+    parsed = (
+        with_event_time(records, topic, _LIVE_FIELDS)
+        .withColumns(values)
+        .select("partition_id", "record_offset", "payload", "event_time", *values)
     )
     usable = F.col("event_time").isNotNull()
     if topic == LEARNING_TOPIC:

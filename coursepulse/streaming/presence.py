@@ -4,10 +4,9 @@ import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coursepulse.plans.activity import presence_changes
+from coursepulse.plans.activity import latest_presence, presence_changes
 from coursepulse.plans.lookups import user_names
 from coursepulse.session import in_parallel
 from coursepulse.sources.folders import Folder
@@ -15,14 +14,11 @@ from coursepulse.sources.tables import Tables
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable, Clock, ServedTable
 
-
-def _latest(changes: DataFrame) -> DataFrame:
-    """Each user's newest change by event time; a logout wins a tie."""
-    last_logout = F.max(F.when(F.col("is_logout"), F.col("changed_at")))
-    return changes.groupBy("user_id").agg(
-        F.max("changed_at").alias("changed_at"),
-        last_logout.eqNullSafe(F.max("changed_at")).alias("is_logout"),
-    )
+_SERVED_SCHEMAS = {
+    "online_flags": "user_id bigint, online boolean, changed_at timestamp, full_name string",
+    "online_names": "full_name string",
+    "online_count": "users bigint",
+}
 
 
 class Presence:
@@ -36,28 +32,24 @@ class Presence:
         self._latest = BatchTable(
             folder / "state/presence",
             "user_id bigint, changed_at timestamp, is_logout boolean",
-            _latest,
+            latest_presence,
         )
-        schemas = {
-            "online_flags": "user_id bigint, online boolean, changed_at timestamp, full_name string",
-            "online_names": "full_name string",
-            "online_count": "users bigint",
-        }
         self.served = {
             name: ServedTable(folder / "served" / name, schema, clock)
-            for name, schema in schemas.items()
+            for name, schema in _SERVED_SCHEMAS.items()
         }
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         self._latest.add(changes, batch_id)
         latest = self._latest.read().selectExpr("user_id", "not is_logout as online", "changed_at")
-        flags = latest.join(user_names(self._lookups).toDF("user_id", "full_name"), "user_id", "left")
+        names = user_names(self._lookups).toDF("user_id", "full_name")
+        flags = latest.join(names, "user_id", "left")
         contents = {
             "online_flags": flags,
             "online_names": flags.where("online").select("full_name").dropna().distinct(),
             "online_count": latest.selectExpr("count_if(online) as users"),
         }
-        jobs = [partial(self.served[name].publish, rows, batch_id) for name, rows in contents.items()]
+        jobs = [partial(self.served[name].publish, contents[name], batch_id) for name in contents]
         in_parallel(self._lookups.spark, jobs)
 
 

@@ -1,128 +1,34 @@
-"""The router: normalises the mixed source stream and sends each message to its topic."""
+"""The gate and the router as streams: from the webhooks' posts to the topics."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from coursepulse import domain
-from coursepulse.functions.payloads import (
-    as_string,
-    as_whole_number,
-    entries,
-    field,
-    is_object,
-    with_document,
-)
-from coursepulse.plans.ingest.gate import gate
+from coursepulse.plans.ingest.gate import admit
+from coursepulse.plans.ingest.routing import route
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
-from coursepulse.sources.topics import ParquetTopics, Topics, spread_for_parsing
+from coursepulse.sources.topics import ParquetTopics, Topics, stream_posts
 from coursepulse.streaming.running import CATCH_UP, TRIGGER_INTERVAL, start_query, wait_for
 
-ROUTES = {
-    domain.LOGIN: domain.LEARNING_TOPIC,
-    domain.LOGOUT: domain.LEARNING_TOPIC,
-    domain.COURSE_VIEW: domain.LEARNING_TOPIC,
-    domain.DISCUSSION_VIEW: domain.LEARNING_TOPIC,
-    domain.CHARGE_SUCCEEDED: domain.PAYMENTS_TOPIC,
-}
-
-# The keys that the learning platform sends now as numbers, now as text.
-ID_KEYS = (
-    "objectid",
-    "edulevel",
-    "contextid",
-    "contextlevel",
-    "contextinstanceid",
-    "userid",
-    "courseid",
-    "relateduserid",
-)
-
-
-def route(messages: DataFrame) -> DataFrame:
-    """Give every message a `topic` and a normalised `payload`; works on batches and streams.
-
-    The payment provider's `type` becomes `eventname`. Any other object loses its token and gets
-    integer ids. Unknown event names go to the error topic, and so does whatever is not a JSON
-    object, wrapped in a dead letter.
-    """
-    is_payment = field("eventname").isNull() & field("type").isNotNull()
-    documents = with_document(messages).withColumns(
-        {
-            "is_payment": is_payment,
-            "eventname": as_string(F.coalesce(field("eventname"), field("type"))),
-        }
-    )
-    payload = (
-        F.when(~is_object(), _dead_letter())
-        .when(F.col("is_payment"), F.to_json(_with_eventname(entries())))
-        .otherwise(F.to_json(_with_integer_ids(_without_token(entries()))))
-    )
-    routes = F.map_from_arrays(F.lit(list(ROUTES)), F.lit(list(ROUTES.values())))
-    topic = F.coalesce(F.try_element_at(routes, "eventname"), F.lit(domain.ERRORS_TOPIC))
-    ids = [
-        F.when(~F.col("is_payment"), as_whole_number(field(key))).alias(key)
-        for key in ("userid", "courseid", "objectid")
-    ]
-    return documents.select(
-        "partition_id",
-        "record_offset",
-        topic.alias("topic"),
-        (~is_object()).alias("dead_letter"),
-        "eventname",
-        *ids,
-        payload.alias("payload"),
-        "received_at",
-    )
-
-
-def _with_eventname(message: Column) -> Column:
-    return F.transform_keys(message, lambda key, _: F.when(key == "type", "eventname").otherwise(key))
-
-
-def _without_token(message: Column) -> Column:
-    return F.map_filter(message, lambda key, _: key != "token")
-
-
-def _with_integer_ids(message: Column) -> Column:
-    def normalised(key: Column, value: Column) -> Column:
-        return F.when(key.isin(*ID_KEYS), as_whole_number(value).cast("variant")).otherwise(value)
-
-    return F.transform_values(message, normalised)
-
-
-def _dead_letter() -> Column:
-    error = F.when(F.col("payload").isNull(), "no payload").otherwise("not a JSON object")
-    original = F.coalesce("payload", F.lit(""))
-    return F.to_json(F.struct(error.alias("error"), original.alias("original_message")))
-
 
 def start_gate(
     tables: Tables, token: str, target: Topics, folder: Folder, interval: str = TRIGGER_INTERVAL
 ) -> StreamingQuery:
-    """Fill the source topic from the webhooks' posts. The payment provider sends no token."""
-    messages = tables.stream("inbound_messages")
-    payments = messages.where(F.col("sender") == domain.PAYMENTS_SENDER).drop("sender")
-    records = gate(messages, token).unionByName(
-        payments.withColumn("topic", F.lit(domain.SOURCE_TOPIC)), allowMissingColumns=True
-    )
-    return start_query(target.writer(records), folder, interval)
+    """Fill the source topic from the webhooks' posts."""
+    return start_query(target.writer(admit(stream_posts(tables), token)), folder, interval)
 
 
 def start_router(
     messages: DataFrame, target: Topics, folder: Folder, interval: str = TRIGGER_INTERVAL
 ) -> StreamingQuery:
+    """Normalise a mixed stream of messages and send each one to its topic."""
     return start_query(target.writer(route(messages)), folder, interval)
 
 
 def route_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all inbound messages through the router and return what it sent to the topics."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "router")
-    messages = spread_for_parsing(
-        tables.stream("inbound_messages"), tables.location("inbound_messages")
-    )
-    routed, topics = route(messages), ParquetTopics(work / "topics")
+    work = scratch_folder(spark, "router")
+    routed, topics = route(stream_posts(Tables(spark, data_dir))), ParquetTopics(work / "topics")
     wait_for(start_query(topics.writer(routed), work, CATCH_UP))
     sent = spark.read.schema(routed.schema).parquet(topics.location.literal).select(routed.columns)
-    return sent.drop("received_at").withColumnRenamed("payload", "message")
+    return sent.drop("received_at", "sender").withColumnRenamed("payload", "message")

@@ -4,12 +4,13 @@ import pytest
 
 from coursepulse.catalog import all_queries
 from coursepulse.definitions import statement
+from coursepulse.plans.reports.logins import online_user_bitmaps
 from coursepulse.plans.warehouse.learning_fact import fact_learning_events
 from coursepulse.session import in_parallel
 from coursepulse.streaming.router import route_messages_stream
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, rows_of, run_sql
 
-# These have generated keys, free layout, estimates or learned values, and tests of their own.
+# These have generated keys, free layout, bitmaps, estimates or learned values, and own tests.
 WITHOUT_EXACT_RESULT = {
     "approx_active_users_stream",
     "approx_course_viewers",
@@ -20,6 +21,7 @@ WITHOUT_EXACT_RESULT = {
     "dropout_risk",
     "fact_learning_events",
     "learner_segments",
+    "online_user_bitmaps",
     "route_messages_stream",
     "traffic_forecast_hourly",
 }
@@ -53,6 +55,17 @@ def test_routing_equals_its_sql(results_of):
         assert_same(routed.drop_columns("message"), run_sql(statement("routed_messages"), data_dir))
 
 
+def test_bitmaps_unpack_to_the_online_users(results_of):
+    for data_dir, bitmaps in results_of(online_user_bitmaps):
+        users = []
+        for first_user, count, bitmap in rows_of(bitmaps):
+            bits = int.from_bytes(bytes.fromhex(bitmap), "little")
+            users += [(first_user + bit,) for bit in range(bits.bit_length()) if bits >> bit & 1]
+            assert count == bits.bit_count()
+        online = run_sql("SELECT user_id FROM (${online_users_stream}) WHERE online", data_dir)
+        assert users == rows_of(online)
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_EXACT_RESULT))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []

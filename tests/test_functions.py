@@ -1,4 +1,6 @@
+import json
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,17 +54,35 @@ def test_dates_and_labels_ignore_the_session_zone(check):
 
 def test_only_a_single_json_object_is_a_document(check):
     objects = ["{}", ' \n{"a":\n1} ', '{"a": 1, "a": 2}', '{"a": "' + "x" * 100_000 + '"}']
+    objects += ['{"_sum": 1}', '{"_sum": "x"}', '{"_corrupt_record": 1}']
     # Broken on purpose.
     others = ["", "null", "[{}]", '{"a": 1', "{'a': 1}", '{"a": NaN}', "{} x", "{},{}", "{}]", None]
     cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     check(payloads.is_object(), cases, prepare=payloads.with_document)
 
 
+@pytest.mark.parametrize("schema", ["variant", "a bigint, s struct<t string, n bigint>"])
+def test_damaged_texts_are_judged_as_a_standard_parser_does(check, schema):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # One valid text, damaged on purpose at every position.
+    whole = r'{"a": -1.5e3, "s": {"t": "x\n", "n": [true]}, "u": ["\u00e9", {"v": null}]}'
+    patches = ["", *'{}[],:"\'\\\t0-x']
+    cuts = [(whole[:n], whole[n + gap :]) for n in range(len(whole) + 1) for gap in (0, 1, 99)]
+    texts = {head + patch + tail for head, tail in cuts for patch in patches}
+    parse = partial(payloads.with_document, schema=schema)
+    check(payloads.is_object(), {text: is_object(text) for text in texts}, prepare=parse)
+
+
 @pytest.mark.parametrize(
     ("reader", "values"),
     [
         (payloads.as_string, {'"5"': "5", '""': "", "5": None, "null": None, '["a"]': None}),
-        (payloads.as_integer, {"5": 5, '"5"': None, "5.0": None, "5e0": None, str(2**63): None}),
+        (payloads.as_whole_number, {"5.0": None, "5e0": None, str(2**63): None}),
         (payloads.as_whole_number, {"5": 5, '" +05"': 5, '"5.0"': None, "true": None, "[]": None}),
         (payloads.as_flag, {"1": True, "true": True, "0": False, "2": None, '"1"': None}),
         (payloads.json_type, {'"1"': "string", "1.5": "number", "null": "null", "{}": "object"}),
@@ -70,14 +90,23 @@ def test_only_a_single_json_object_is_a_document(check):
 )
 def test_readers_go_by_the_json_type(check, reader, values):
     cases = {f'{{"a": {value}}}': expected for value, expected in values.items()}
-    check(reader(payloads.field("a")), cases, prepare=payloads.with_document)
+    parse = partial(payloads.with_document, schema="a variant")
+    check(reader(payloads.field("a")), cases, prepare=parse)
+    check(reader(payloads.entries()["a"]), cases, prepare=payloads.with_document)
+
+
+def test_integer_fields_take_only_json_integers(check):
+    values = {"5": 5, '"5"': None, '""': None, "5.0": None, "5e0": None, str(2**63): None}
+    cases = {f'{{"a": {value}, "b": 1}}': {"a": a, "b": 1} for value, a in values.items()}
+    parse = partial(payloads.with_document, schema="a bigint, b bigint")
+    check(F.col(payloads.DOCUMENT), cases, prepare=parse)
 
 
 def test_a_bad_value_nulls_only_its_own_field(spark):
     payload = '{"n": "x", "new": 1, "s": {"order": {"k": 1}, "n": "7", "deep": []}}'
-    documents = payloads.with_document(spark.createDataFrame([(payload,)], "payload string"))
+    records = spark.createDataFrame([(payload,)], "payload string")
     schema = "n bigint, gone string, s struct<_order string, n bigint, deep struct<b boolean>>"
-    row = payloads.with_fields(documents, schema).select("n", "gone", "s").first()
+    row = payloads.with_fields(records, schema).select("n", "gone", "s").first()
     assert row.asDict(recursive=True) == {
         "n": None,
         "gone": None,

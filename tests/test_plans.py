@@ -62,10 +62,12 @@ def test_redeliveries_are_thinned_out_before_the_shuffle(spark, sample_dir, plan
     assert re.search(r"Exchange hashpartitioning\(payment_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
-    documents = with_document(Tables(spark, sample_dir).read("topic_records"))
-    users = documents.select(field("userid", "bigint").alias("user"), field("host", "string"))
-    assert plan_of(users.where("user > 1").distinct()).count("parseJson") == 1
+def test_a_payload_is_checked_and_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
+    records = Tables(spark, sample_dir).read("topic_records")
+    documents = with_document(records, "userid bigint, host string")
+    users = documents.select(field("userid").alias("user"), field("host"))
+    plan = plan_of(users.where("user > 1").distinct())
+    assert (plan.count("from_json(ArrayType"), plan.count("from_json(StructField")) == (1, 1)
 
 
 def test_the_high_water_mark_prunes_dates(spark, odd_dir, folder, scans_of):

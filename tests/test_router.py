@@ -1,8 +1,9 @@
 import json
 
 from coursepulse.domain import CHARGE_SUCCEEDED, LOGIN
+from coursepulse.plans.ingest.routing import ROUTES, rerouted, route
 from coursepulse.sources.topics import ParquetTopics
-from coursepulse.streaming.router import route, start_router
+from coursepulse.streaming.router import start_router
 from coursepulse.streaming.running import CATCH_UP, wait_for
 from tests.building import event_json, forget_last_commit
 from tests.comparing import rows_of
@@ -17,7 +18,7 @@ def sent_for(site, *payloads):
 def test_learning_events_lose_their_token_and_get_integer_ids(site):
     untouched = {"eventname": LOGIN, "other": {"userid": "7", "token": 1}, "a.b": [1.5, None, "é"]}
     # A made-up token.
-    message = {**untouched, "token": "open-sesame", "userid": " +05", "courseid": "x", "edulevel": 2}
+    message = {**untouched, "token": "sesame", "userid": " +05", "courseid": "x", "edulevel": 2}
     expected = {**untouched, "userid": 5, "courseid": None, "edulevel": 2}
     assert sent_for(site, json.dumps(message)) == [("learning", expected)]
 
@@ -39,6 +40,17 @@ def test_unknown_and_unreadable_messages_go_to_the_error_topic(site):
     ]
 
 
+def test_misspelt_and_newly_routed_events_are_recovered(site):
+    names = [f" {LOGIN.upper()}", "charge.refunded", "charge.failed", 5]
+    site.send("errors", *[json.dumps({"eventname": name, "userid": 7}) for name in names], None)
+    recovered = rerouted(site.topics.read("errors", {}), ROUTES | {"charge.refunded": "refunds"})
+    sent = rows_of(recovered.select("topic", "payload"))
+    assert [(topic, json.loads(payload)) for topic, payload in sent] == [
+        ("learning", {"eventname": LOGIN, "userid": 7}),
+        ("refunds", {"eventname": "charge.refunded", "userid": 7}),
+    ]
+
+
 def test_a_crash_and_restart_neither_lose_nor_repeat_a_message(site, folder):
     topics = ParquetTopics(folder / "topics")
     for user in (1, 2):
