@@ -28,9 +28,8 @@ class AlertRule:
     def alerts(self, counts: DataFrame) -> DataFrame:
         """Of `window` and `event_count` rows, those above the threshold, with bounds and `line`."""
         start, end = F.col("window.start"), F.col("window.end")
-        line = F.format_string(
-            "• %d events from %s to %s", "event_count", local_time_label(start), local_time_label(end)
-        )
+        bounds = (local_time_label(start), local_time_label(end))
+        line = F.format_string("• %d events from %s to %s", "event_count", *bounds)
         return counts.where(F.col("event_count") > self.threshold).select(
             start.alias("window_start"),
             end.alias("window_end"),

@@ -42,9 +42,8 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("dimension", "key")
         .count()
     )
-    known = reduce(
-        DataFrame.union, [ids.select(F.lit(name), "*", F.lit(True)) for name, ids in members.items()]
-    ).toDF("dimension", "key", "known")
+    tagged = [ids.select(F.lit(name), "*", F.lit(True)) for name, ids in members.items()]
+    known = reduce(DataFrame.union, tagged).toDF("dimension", "key", "known")
     is_orphan = F.col("key").isNotNull() & F.col("known").isNull()
     findings = (
         keys.join(known, ["dimension", "key"], "left")

@@ -1,6 +1,7 @@
 WITH RECURSIVE uses AS (
     SELECT DISTINCT nullif(data.object.payment_method_details.card.fingerprint, '') AS card,
-           try_cast(regexp_extract(data.object.metadata.userid, ${whole_number}) AS BIGINT) AS user_id
+           try_cast(regexp_extract(data.object.metadata.userid, ${whole_number}) AS BIGINT)
+               AS user_id
     FROM charge_events WHERE user_id IS NOT NULL
 ),
 spokes AS (

@@ -8,42 +8,43 @@ by the next one, which only finishes the archiving.
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.session import in_parallel
-from coursepulse.sources.folders import COMPLETE_MARKER
 from coursepulse.sources.lake import Lake
-from coursepulse.sources.tables import LOAD_RUN, Tables, no_rows, swap_partitions
+from coursepulse.sources.landed_files import READ_FAILURES, LandedFiles, file_names
+from coursepulse.sources.tables import (
+    LOAD_RUN,
+    Tables,
+    literal_rows,
+    no_rows,
+    read_log,
+    swap_partitions,
+    write_whole,
+)
 
 log = logging.getLogger(__name__)
 
 RAW_TABLES = {LEARNING_TOPIC: "learning_events", PAYMENTS_TOPIC: "charge_events"}
 
-# A landing folder is an hour's folder, or a run's folder in it.
-_FOLDER_PATTERNS = ("date=*/hour=*", "date=*/hour=*/run=*")
-_READ_FAILURES = (Py4JJavaError, PySparkException)
-
 
 class RawLoader:
     """Loads one topic's landing area into its raw table."""
 
     def __init__(self, lake: Lake, topic: str):
         self._spark = lake.spark
+        self._raw, self._name = lake.raw, RAW_TABLES[topic]
+        self._table = lake.raw.location(self._name)
         self._landing = lake.landing / topic
+        self._files = LandedFiles(self._landing, schemas.TABLES[self._name])
         self._archive = lake.archive / topic
         self._log = lake.load_log / topic
-        self._raw, self._name = lake.raw, RAW_TABLES[topic]
-        self._table = lake.raw.location(self._name)
-        self._schema = schemas.TABLES[self._name]
 
     def create(self, history: Tables | None = None) -> None:
         """Create the table unless it exists, beginning with the events from before this lake."""
@@ -52,20 +53,19 @@ class RawLoader:
             return
         if history:
             self._raw.continue_from(history, self._name)
-        empty = no_rows(self._spark, f"{self._schema}, source_file string")
-        empty.write.mode("overwrite").parquet(empty_load.path)
+        write_whole(no_rows(self._spark, f"{self._files.schema}, source_file string"), empty_load)
 
     def load(self) -> list[str]:
         """Load every new Parquet file of a complete folder. Returns the unreadable ones."""
         self.create()
-        files = self._not_yet_loaded(self._complete_files())
+        files = self._not_yet_loaded(self._files.ready())
         if not files:
             return []
-        unreadable = self._unopenable(files)
+        unreadable = self._files.unopenable(files)
         try:
             self._append(files - unreadable)
-        except _READ_FAILURES:
-            damaged = self._damaged_inside(files - unreadable)
+        except READ_FAILURES:
+            damaged = self._files.damaged_inside(files - unreadable)
             if not damaged:
                 raise
             unreadable |= damaged
@@ -81,40 +81,22 @@ class RawLoader:
 
     def status(self) -> DataFrame:
         """Per landing date: 'waiting', 'partial' or 'loaded', the rows loaded, the files failed."""
-        runs = self._landing.find(_FOLDER_PATTERNS[1])
-        folders = set(self._landing.find(_FOLDER_PATTERNS[0])) - set(map(_parent, runs)) | set(runs)
-        complete = self._complete_folders()
-        listing = [{"source_file": name, "waiting": name not in complete} for name in folders]
-        entries = F.from_json(
-            F.lit(json.dumps(listing)), "array<struct<source_file string, waiting boolean>>"
-        )
+        folders = self._files.folders()
+        listing = [{"source_file": name, "waiting": not folders[name]} for name in folders]
         # In a URI, unlike in a web form, a plus sign stands for itself.
         decoded = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
-        loaded = self.read().groupBy("source_file").agg(F.count("*").alias("rows"))
-        loaded = loaded.withColumn("source_file", decoded)
-        failed = self._failures().distinct().join(loaded, "source_file", "anti")
-        facts = (
-            self._spark.tvf.inline(entries)
-            .unionByName(loaded, allowMissingColumns=True)
-            .unionByName(failed.withColumn("failed", F.lit(True)), allowMissingColumns=True)
-        )
+        loaded = self.read().groupBy("source_file").count().withColumn("source_file", decoded)
+        reported = read_log(self._log, "source_file string").distinct()
+        tried = loaded.join(reported, "source_file", "full").withColumn("failed", F.isnull("count"))
+        listed = literal_rows(self._spark, listing, "source_file string, waiting boolean")
+        facts = listed.unionByName(tried, allowMissingColumns=True)
         status = F.when(F.bool_or("waiting"), "waiting").when(F.bool_or("failed"), "partial")
         return facts.groupBy(_landing_date().alias("landing_date")).agg(
             status.otherwise("loaded").alias("status"),
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("raw_rows"),
-            F.count("failed").alias("failed_files"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("raw_rows"),
+            F.count_if("failed").alias("failed_files"),
         )
 
-    def _in_folders(self, pattern: str) -> list[str]:
-        return [name for at in _FOLDER_PATTERNS for name in self._landing.find(f"{at}/{pattern}")]
-
-    def _complete_folders(self) -> set[str]:
-        return set(map(_parent, self._in_folders(COMPLETE_MARKER)))
-
-    def _complete_files(self) -> set[str]:
-        complete = self._complete_folders()
-        return {name for name in self._in_folders("[^_.]*.parquet") if _parent(name) in complete}
-
     def _not_yet_loaded(self, files: set[str]) -> set[str]:
         """Leave out files that the archive has, and archive what the last load left behind."""
         last = self._raw.last_load(self._name)
@@ -123,52 +105,15 @@ class RawLoader:
         redelivered = {name for name in files if self._archive.exists(name)}
         for name in redelivered:
             log.warning("%s/%s was loaded before and stays where it is", self._landing.path, name)
-        loaded = self.read().where(F.col(LOAD_RUN) == last).select("source_file").distinct()
-        left_behind = (files - redelivered) & {unquote(name) for (name,) in loaded.collect()}
+        left_behind = (files - redelivered) & file_names(self.read().where(F.col(LOAD_RUN) == last))
         self._move_to_archive(left_behind)
         return files - redelivered - left_behind
 
-    def _rows(self, files: Collection[str], lenient: bool = False) -> DataFrame:
-        """The files' rows. `source_file` is their path in the landing area, in URI form."""
-        paths = [(self._landing / name).literal for name in sorted(files)]
-        reader = self._spark.read.schema(self._schema).option("ignoreCorruptFiles", lenient)
-        name = F.concat(F.lit("date="), F.substring_index("_metadata.file_path", "/date=", -1))
-        return reader.parquet(*paths).withColumn("source_file", name)
-
-    def _row_counts(self, files: Collection[str], *also: Column) -> dict[str, int]:
-        """The rows that each file yields before any error; `also` makes Spark decode columns."""
-        counts = self._rows(files, lenient=True).groupBy("source_file").agg(F.count("*"), *also)
-        return {unquote(row[0]): row[1] for row in counts.collect()}
-
-    def _unopenable(self, files: set[str]) -> set[str]:
-        """One job reads all footers; the files without rows are either empty or not Parquet."""
-        return self._failing(files - self._row_counts(files).keys())
-
-    def _damaged_inside(self, files: set[str]) -> set[str]:
-        """The files that yield fewer rows than their footer promises."""
-        decoded = self._row_counts(files, F.max(F.xxhash64("*")))
-        promised = self._row_counts(files)
-        return self._failing({name for name in files if decoded.get(name) != promised.get(name)})
-
-    def _failing(self, suspects: set[str]) -> set[str]:
-        names = sorted(suspects)
-        readable = in_parallel(self._spark, [partial(self._is_readable, name) for name in names])
-        return {name for name, is_readable in zip(names, readable) if not is_readable}
-
-    def _is_readable(self, name: str) -> bool:
-        # Spark passes over files of no length without opening them.
-        if (self._landing / name).size_in_bytes() == 0:
-            return False
-        try:
-            self._rows([name]).write.format("noop").mode("append").save()
-        except _READ_FAILURES:
-            return False
-        return True
-
     def _append(self, files: set[str]) -> None:
         if files:
-            number = F.lit(self._raw.last_load(self._name) + 1)
-            swap_partitions(self._rows(files).withColumn(LOAD_RUN, number), self._table, LOAD_RUN)
+            number = self._raw.last_load(self._name) + 1
+            rows = self._files.read(files).withColumn(LOAD_RUN, F.lit(number))
+            swap_partitions(rows, self._table, LOAD_RUN)
 
     def _move_to_archive(self, files: set[str]) -> None:
         moves = [partial(self._landing.move, name, self._archive / name) for name in files]
@@ -181,15 +126,6 @@ class RawLoader:
             lines = "\n".join(json.dumps({"source_file": name}) for name in unreadable)
             self._log.write_text(f"{uuid.uuid4().hex}.json", lines)
 
-    def _failures(self) -> DataFrame:
-        if not self._log.exists():
-            return no_rows(self._spark, "source_file string")
-        return self._spark.read.schema("source_file string").json(self._log.literal)
-
-
-def _parent(name: str) -> str:
-    return name.rpartition("/")[0]
-
 
 def _landing_date() -> Column:
     return F.regexp_extract("source_file", "^date=([^/]+)", 1).try_cast("date")

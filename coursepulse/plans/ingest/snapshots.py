@@ -48,7 +48,8 @@ def _copy(database: Database, name: str, raw: Tables) -> DataFrame:
     if rows.isEmpty():
         rows.limit(0).write.mode("overwrite").parquet(current.path)
     else:
-        swap_partitions(rows.withColumn("snapshot", F.lit("current")), raw.location(name), "snapshot")
+        partitioned = rows.withColumn("snapshot", F.lit("current"))
+        swap_partitions(partitioned, raw.location(name), "snapshot")
     return raw.spark.read.schema(rows.schema).parquet(current.literal)
 
 

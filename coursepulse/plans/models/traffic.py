@@ -62,6 +62,6 @@ def with_forecast(hours: DataFrame) -> DataFrame:
 
 
 def traffic_forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last whole week's hourly events from the weeks before, beside the real counts."""
+    """Forecast the last whole week's hourly events from earlier weeks, beside the real counts."""
     hours = with_forecast(hourly_traffic(Tables(spark, data_dir).read("learning_events")))
     return hours.where("day >= 0").select("hour_start", "actual", "forecast")

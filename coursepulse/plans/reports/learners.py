@@ -118,7 +118,8 @@ def cohort_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def learner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current user: activity, longest daily streak, favourite course and payments."""
     tables = Tables(spark, data_dir)
-    events = timed_user_events(tables.read("learning_events")).withColumnRenamed("userid", "user_id")
+    events = timed_user_events(tables.read("learning_events"))
+    events = events.withColumnRenamed("userid", "user_id")
     course_counts = events.where("courseid != 0").groupBy("user_id", "courseid").count()
     favourites = first_per_group(course_counts, ["user_id"], [F.desc("count"), "courseid"])
     spending = (

@@ -11,7 +11,7 @@ from coursepulse.sources.tables import Tables
 
 
 def course_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where learners go next from each course within a visit, and what share of its moves that is."""
+    """Where learners go next from each course within a visit, as counts and shares of moves."""
     moves = course_moves(course_views(Tables(spark, data_dir).read("learning_events")))
     routes = checkpointed(
         moves.groupBy("from_course", "to_course").agg(

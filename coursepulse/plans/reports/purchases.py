@@ -48,7 +48,7 @@ def paid_but_inactive(spark: SparkSession, data_dir: str, days: int = 14) -> Dat
     """
     tables = Tables(spark, data_dir)
     events = tables.read("learning_events")
-    payments = (
+    payments = checkpointed(
         read_course_payments(tables)
         .where(F.col("created_at") <= before_newest(events, "timecreated", days * DAY))
         .select("payment_id", *_LEARNER, "created_at", period("created_at", DAY).alias("day"))
@@ -57,7 +57,6 @@ def paid_but_inactive(spark: SparkSession, data_dir: str, days: int = 14) -> Dat
         events.where("timecreated is not null")
         .select("userid", "courseid", period("timecreated", DAY), "timecreated")
         .toDF(*_LEARNER, "day", "time")
-        .transform(with_keys_of, payments, _LEARNER)
     )
     later_days = (
         Window.partitionBy(*_LEARNER)
@@ -68,6 +67,7 @@ def paid_but_inactive(spark: SparkSession, data_dir: str, days: int = 14) -> Dat
         activity.unionByName(payments.select(*_LEARNER, "day"), allowMissingColumns=True)
         .groupBy(*_LEARNER, "day")
         .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+        .transform(with_keys_of, payments, _LEARNER)
         .withColumn("next_time", F.min("first_time").over(later_days))
     )
     came_that_day = F.col("last_time") > F.col("created_at")

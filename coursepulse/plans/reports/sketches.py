@@ -15,6 +15,8 @@ from coursepulse.sources.tables import Tables, overwrite
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_MERGE_GROUPS = 1024
+
 
 def daily_viewer_sketches(events: DataFrame) -> DataFrame:
     """One sketch of the viewers per course and day; new days can simply be appended."""
@@ -47,8 +49,16 @@ def approx_hot_discussions(spark: SparkSession, data_dir: str, share: float = 0.
     events = Tables(spark, data_dir).read("learning_events")
     views = events.where(named(DISCUSSION_VIEW)).where("objectid is not null")
     most, counters = math.ceil(2 / share), math.ceil(14 / share)
-    summary = views.selectExpr(
-        f"approx_top_k(objectid, {most}, {counters}) as frequent", "count(*) as total_views"
+    # The scan tasks' sketches are merged in two steps, so that no task receives them all.
+    partly_merged = views.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(objectid, {counters}) as sketch"),
+        F.count("*").alias("views"),
+    )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    # A constant key gives no row where there are no views; Spark cannot combine zero sketches.
+    summary = partly_merged.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most}) as frequent"),
+        F.sum("views").alias("total_views"),
     )
     estimates = summary.select(F.inline("frequent"), "total_views")
     return estimates.toDF("discussion_id", "views", "total_views").where(

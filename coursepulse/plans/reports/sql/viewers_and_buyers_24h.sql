@@ -8,7 +8,8 @@ viewers AS (
 ),
 buyers AS (
     SELECT DISTINCT true AS bought,
-           try_cast(regexp_extract(data.object.metadata.userid, ${whole_number}) AS BIGINT) AS user_id
+           try_cast(regexp_extract(data.object.metadata.userid, ${whole_number}) AS BIGINT)
+               AS user_id
     FROM charge_events WHERE data.object.paid AND created > (FROM since)
 )
 SELECT user_id,

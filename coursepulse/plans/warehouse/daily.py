@@ -1,5 +1,6 @@
 """The daily load: from unread topic records and the platform database to the star schema."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,21 +63,31 @@ def update_marts(lake: Lake, in_full: bool = False) -> DataFrame:
     )
     payments = PaymentFact(lake.marts / "fact_payments", staging.read("enrol_methods"), courses)
     jobs = [
-        partial(_update_fact, learning, events, in_full),
-        partial(_update_fact, payments, charges, in_full),
+        partial(_catch_up, learning, events, in_full, learning.append, learning.add_missing),
+        partial(_catch_up, payments, charges, in_full, payments.upsert, payments.upsert),
         partial(rebuild_dimensions, staging, lake.marts),
     ]
     in_parallel(lake.spark, jobs)
     return fact_totals(learning.table.read(), payments.table.read())
 
 
-def _update_fact(fact: LearningFact | PaymentFact, staged: DatedTable, in_full: bool) -> None:
-    if in_full:
-        last = staged.last_load()
-        fact.rebuild(staged.read().where(F.col(LOAD_RUN) <= last), last)
-        fact.table.note_load(last)
-    else:
-        fact.catch_up(staged)
+def _catch_up(
+    fact: LearningFact | PaymentFact,
+    staged: DatedTable,
+    in_full: bool,
+    add: Callable[[DataFrame, int], None],
+    repair: Callable[[DataFrame, int], None],
+) -> None:
+    """`add` the loads that staging has gained; after an interrupted run, `repair` from all."""
+    done, last = fact.table.last_load(), staged.last_load()
+    rows = staged.read().where(F.col(LOAD_RUN) <= last)
+    if in_full or done is None:
+        fact.rebuild(rows, last)
+    elif fact.table.changed_after_last_load():
+        repair(rows, last)
+    elif done < last:
+        add(rows.where(F.col(LOAD_RUN) > done), last)
+    fact.table.note_load(last)
 
 
 def fact_totals(learning: DataFrame, payments: DataFrame) -> DataFrame:

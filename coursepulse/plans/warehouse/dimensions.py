@@ -13,7 +13,7 @@ from coursepulse.plans.warehouse.staging import EVENT_TABLES, Staging, staged
 from coursepulse.session import in_parallel
 from coursepulse.sources.dated import DATE_KEY
 from coursepulse.sources.folders import Folder, scratch_folder
-from coursepulse.sources.tables import Tables, overwrite
+from coursepulse.sources.tables import Tables, literal_rows, overwrite
 
 # The days that the calendar covers unless told otherwise, both included.
 FIRST_DAY = date(2025, 1, 1)
@@ -85,13 +85,13 @@ def _labelled(days: DataFrame) -> DataFrame:
 def rebuild_dimensions(staging: Staging, marts: Folder) -> None:
     """Overwrite the four dimensions and the calendar."""
     years = {date(day.year, 1, 1) for name in EVENT_TABLES for day in staging.events(name).dates()}
-    new_years_days = F.lit([str(day) for day in years]).cast("array<date>")
+    first_days = literal_rows(marts.spark, [{"day": day} for day in years], "day date")
     dimensions = {
         "dim_user": user_dimension(staging.read("platform_users")),
         "dim_course": course_dimension(staging.read("courses")),
         "dim_course_categories": category_dimension(staging.read("course_categories")),
         "dim_discussions": discussion_dimension(staging.read("forum_discussions")),
-        "dim_date": calendar_covering(marts.spark.tvf.explode(new_years_days)),
+        "dim_date": calendar_covering(first_days),
     }
     jobs = [partial(overwrite, rows, marts / name) for name, rows in dimensions.items()]
     in_parallel(marts.spark, jobs)

@@ -32,14 +32,17 @@ class LearningFact:
     def rebuild(self, events: DataFrame, run: int = 1) -> None:
         self.table.overwrite(self._fact_rows(_content(events), run))
 
+    def append(self, events: DataFrame, run: int) -> None:
+        """Add events that are known to be new."""
+        self.table.append(self._fact_rows(_content(events), run))
+
     def append_newer(self, events: DataFrame, run: int) -> None:
         """Add the events later than the newest stored one: cheap, but blind to late arrivals."""
         mark = self.table.high_water_mark("created_at")
         if mark is None:
             self.rebuild(events, run)
         else:
-            newer = _content(events).where(later_than("created_at", mark))
-            self.table.append(self._fact_rows(newer, run))
+            self.append(events.where(later_than("timecreated", mark)), run)
 
     def add_missing(self, events: DataFrame, run: int) -> None:
         """Add exactly the events that the fact lacks, counting repeats.
@@ -57,19 +60,6 @@ class LearningFact:
             missing = repeated(lacking, "missing", "_copy").select(*_CONTENT)
             self.table.append(self._fact_rows(missing, run))
 
-    def catch_up(self, staging: DatedTable) -> None:
-        """Add the raw loads that staging has gained, late events included.
-
-        Normally only their rows are read. After an interrupted run, the two tables are compared.
-        """
-        done, last = self.table.last_load(), staging.last_load()
-        events = staging.read().where(F.col(LOAD_RUN) <= last)
-        if not self.table.ends_at_last_load():
-            self.add_missing(events, last)
-        elif done < last:
-            self.table.append(self._fact_rows(_content(events.where(F.col(LOAD_RUN) > done)), last))
-        self.table.note_load(last)
-
     def _fact_rows(self, content: DataFrame, run: int) -> DataFrame:
         return content.join(self._categories, "course_id", "left").withColumn(LOAD_RUN, F.lit(run))
 

@@ -64,12 +64,12 @@ class Staging:
 
         Raw events are only ever appended, so an intact table of them just needs the new loads.
         """
-        if name not in EVENT_TABLES or not self.events(name).ends_at_last_load():
+        if name not in EVENT_TABLES or not _is_intact(table := self.events(name)):
             self.rebuild(name)
             return
-        table, last = self.events(name), self.raw.last_load(name)
-        if table.last_load() < last:
-            table.append(self._loads(name, table.last_load() + 1, last))
+        done, last = table.last_load(), self.raw.last_load(name)
+        if done < last:
+            table.append(self._loads(name, done + 1, last))
             table.note_load(last)
 
     def refresh_all(self, in_full: bool = False) -> None:
@@ -93,6 +93,16 @@ class Staging:
         return _EVENT_STAGES[name](rows, LOAD_RUN)
 
 
+def _is_intact(table: DatedTable) -> bool:
+    """Whether the table holds just the noted loads. Most failed appends have added nothing."""
+    done = table.last_load()
+    if done is None:
+        return False
+    if not table.changed_after_last_load():
+        return True
+    return table.read().where(F.col(LOAD_RUN) > done).isEmpty()
+
+
 def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     staging = Staging(Tables(spark, data_dir), scratch_folder(spark, "staging"))
     staging.rebuild(name)

@@ -15,6 +15,8 @@ MAX_CONCURRENT_JOBS = 8
 DEFAULTS = {
     # Split the hot keys of a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a small load parallel: if it touches many dates, its time goes into creating files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike Spark's default, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still valid; its last value counts.
@@ -28,6 +30,15 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that can only be given when a session starts.
+START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep the code generated for one micro-batch for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session those of the library's settings that its owner has not set."""
@@ -45,14 +56,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str) -> SparkSession:
     """The session of a command-line job; master and resources come from spark-submit."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    return apply_defaults(builder.getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=START_SETTINGS)
+    return apply_defaults(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
 
 
 @contextmanager

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.times import utc_date
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import LOAD_RUN, no_rows, read_parts, swap_partitions, write_whole
+from coursepulse.sources.tables import no_rows, read_parts, swap_partitions, write_whole
 
 DATE_KEY = "date_key"
 
 # The folder name that Spark gives to the rows without a date.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
-# Begins the name of an empty file that ends in the number of a raw load.
-_LOAD_NOTE = "_complete_through_load_"
+# Notes are empty files whose names end in the number of a raw load.
+_COMPLETE_NOTE = "_complete_through_load_"
+_CHANGED_NOTE = "_changed_after_load_"
 
 # Names the subfolder in which a write collects its tasks' files until all are done.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -77,33 +78,38 @@ class DatedTable:
 
     def last_load(self) -> int | None:
         """The raw load up to which the table was noted as complete. An overwrite forgets it."""
-        notes = self.folder.find(f"{_LOAD_NOTE}*")
-        return max((int(note.removeprefix(_LOAD_NOTE)) for note in notes), default=None)
+        notes = self.folder.find(f"{_COMPLETE_NOTE}*")
+        return max((int(note.removeprefix(_COMPLETE_NOTE)) for note in notes), default=None)
 
     def note_load(self, number: int) -> None:
-        if number != self.last_load():
-            self.folder.write_text(f"{_LOAD_NOTE}{number}", "")
+        if not self.folder.exists(f"{_COMPLETE_NOTE}{number}"):
+            self.folder.write_text(f"{_COMPLETE_NOTE}{number}", "")
 
-    def ends_at_last_load(self) -> bool:
-        """Whether later loads can simply be appended: no interrupted run left any of their rows."""
-        last = self.last_load()
-        return last is not None and self.read().where(F.col(LOAD_RUN) > last).isEmpty()
+    def changed_after_last_load(self) -> bool:
+        """Whether a write has begun since that note: one of an interrupted run, for instance."""
+        return self.folder.exists(f"{_CHANGED_NOTE}{self.last_load()}")
 
     def overwrite(self, rows: DataFrame) -> None:
         write_whole(self._arranged(rows), self.folder, [DATE_KEY])
 
     def append(self, rows: DataFrame) -> None:
+        self._note_change()
         # In the usual subfolder, the files left by a killed write would be committed with these.
         writer = self._arranged(rows).write.option(_WRITE_ATTEMPT, secrets.randbits(31))
         writer.mode("append").partitionBy(DATE_KEY).parquet(self.folder.path)
 
     def replace_dates(self, rows: DataFrame, emptied: Collection[date | None] = ()) -> None:
         """Give the dates in `rows` those rows and the `emptied` dates none; leave the others."""
+        self._note_change()
         swap_partitions(self._arranged(rows), self.folder, DATE_KEY)
         for day in emptied:
             partition = self.folder / f"{DATE_KEY}={day or _NO_DATE}"
             write_whole(no_rows(self.folder.spark, self.schema).drop(DATE_KEY), partition)
 
+    def _note_change(self) -> None:
+        if self.last_load() is not None and not self.changed_after_last_load():
+            self.folder.write_text(f"{_CHANGED_NOTE}{self.last_load()}", "")
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
         arranged = rows.hint("rebalance", DATE_KEY).sortWithinPartitions(DATE_KEY, *self.cluster_by)

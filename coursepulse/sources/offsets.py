@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from coursepulse import schemas
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import no_rows
+from coursepulse.sources.tables import literal_rows
 from coursepulse.sources.topics import Offsets
 
 _PLANNED = "planned"
@@ -74,9 +74,12 @@ class OffsetStore:
     def table(self) -> DataFrame:
         """The current position of every topic and partition."""
         topics = {name.partition("/")[0] for name in self._folder.find(f"*/*.{_STORED}")}
-        rows = [(topic, *entry) for topic in topics for entry in self.offsets(topic).items()]
-        spark, schema = self._folder.spark, schemas.TABLES["stored_offsets"]
-        return spark.createDataFrame(rows, schema) if rows else no_rows(spark, schema)
+        rows = [
+            {"topic": topic, "partition_id": partition, "next_offset": offset}
+            for topic in topics
+            for partition, offset in self.offsets(topic).items()
+        ]
+        return literal_rows(self._folder.spark, rows, schemas.TABLES["stored_offsets"])
 
     def _write(self, run: Run, state: str) -> None:
         self._folder.write_text(_file_name(run, state), json.dumps(asdict(run)))

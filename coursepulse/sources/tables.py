@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,9 +81,15 @@ def stream_parquet(location: Folder, schema: str, **options: bool) -> DataFrame:
     return location.spark.readStream.schema(schema).options(**options).parquet(path)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few control values as a table. Unlike `createDataFrame`, this starts no Python workers."""
+    text = json.dumps(rows, default=str)
+    return spark.tvf.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>"))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and drops from joins and unions."""
-    return spark.tvf.inline(F.lit(None).cast(f"array<struct<{schema}>>")).limit(0)
+    return literal_rows(spark, [], schema).limit(0)
 
 
 def read_parts(folder: Folder, names: Sequence[str], schema: str) -> DataFrame:
@@ -90,6 +97,13 @@ def read_parts(folder: Folder, names: Sequence[str], schema: str) -> DataFrame:
     return _read_all(folder.spark, [folder / name for name in names], schema)
 
 
+def read_log(folder: Folder, schema: str) -> DataFrame:
+    """The entries of a folder of JSON lines; none before the first is written."""
+    if not folder.exists():
+        return no_rows(folder.spark, schema)
+    return folder.spark.read.schema(schema).json(folder.literal)
+
+
 def _read_all(spark: SparkSession, places: Sequence[Folder], schema: str) -> DataFrame:
     if not places:
         return no_rows(spark, schema)

@@ -13,7 +13,7 @@ from coursepulse.plans.alert_rule import AlertRule, alert_message
 from coursepulse.plans.ingest.parsing import with_event_time
 from coursepulse.session import cached
 from coursepulse.sources.folders import Folder, scratch_folder
-from coursepulse.sources.tables import Tables, no_rows
+from coursepulse.sources.tables import Tables, read_log
 from coursepulse.sources.topics import Offsets, ParquetTopics, Topics
 from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
 from coursepulse.streaming.tables import BatchTable
@@ -25,8 +25,6 @@ Notifier = Callable[[str], None]
 
 ALERT_INTERVAL = "10 seconds"
 
-_MESSAGE_SCHEMA = "batch_id bigint, message string, delivered boolean"
-
 
 def log_message(message: str) -> None:
     log.info("%s", message)
@@ -77,9 +75,7 @@ class SlidingAlert:
 
     def messages(self) -> DataFrame:
         """The log of notifications: one per trigger that had alerts."""
-        if not self._sent.exists():
-            return no_rows(self._sent.spark, _MESSAGE_SCHEMA)
-        return self._sent.spark.read.schema(_MESSAGE_SCHEMA).json(self._sent.literal)
+        return read_log(self._sent, "batch_id bigint, message string, delivered boolean")
 
     def _process(self, counts: DataFrame, batch_id: int) -> None:
         with cached(self._rule.alerts(counts)) as changed:

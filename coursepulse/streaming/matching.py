@@ -43,11 +43,13 @@ def views_before_purchases(acts: DataFrame) -> DataFrame:
 
     too_old = micros + LEAD_S * MICROS
     steps = F.array(step(slot, micros, +1), step(slot + 1, micros, +1), step(slot + 1, too_old, -1))
+    within_reach = purchases.withColumn("slot", F.explode(F.array(slot - 1, slot)))
     views = (
         acts.where("payment_id is null")
-        .select("*", F.inline(steps))
-        .transform(with_keys_of, purchases, [*_LEARNER, "slot"])
         .distinct()
+        .withColumn("slot", slot)
+        .transform(with_keys_of, within_reach, [*_LEARNER, "slot"])
+        .select(*acts.columns, F.inline(steps))
     )
     # At one instant, views enter before a purchase reads the count, and leave after it.
     so_far = Window.partitionBy(*_LEARNER, "slot").orderBy("at", F.desc("change"))

@@ -54,7 +54,7 @@ class Presence:
 
 
 class OnlineUsers(TableStream):
-    """Presence as a job of its own, fed from the raw learning table."""
+    """Presence as a job of its own, fed from the raw learning table. Its flags never expire."""
 
     def __init__(self, tables: Tables, folder: Folder):
         super().__init__(tables, folder)
@@ -65,7 +65,7 @@ class OnlineUsers(TableStream):
         return [start_batches(changes, self.presence.update, self._folder, interval)]
 
     def read(self) -> DataFrame:
-        return self.presence.served["online_flags"].read()
+        return self.presence.served["online_flags"].last_published()
 
 
 def online_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:

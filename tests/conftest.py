@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from coursepulse.session import apply_defaults
+from coursepulse.session import START_SETTINGS, apply_defaults
 from coursepulse.sources.folders import Folder
 from tests.building import Site
 from tests.odd_site import fill_with_odd_rows
@@ -18,9 +18,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=START_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

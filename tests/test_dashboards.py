@@ -45,7 +45,8 @@ def test_order_and_batch_borders_do_not_matter(
 
 def test_views_age_out_and_lookups_are_read_again_while_running(site, folder):
     site.add("courses", {"id": 5, "format": "topics", "fullname": "Old"})
-    site.add("platform_users", *[{"id": n, "firstname": "Ann", "lastname": "Le"} for n in (1, 2, 3)])
+    namesakes = [{"id": user, "firstname": "Ann", "lastname": "Le"} for user in (1, 2, 3)]
+    site.add("platform_users", *namesakes)
     logins = [event_json(LOGIN, user, 0) for user in (1, 2, 3)]
     site.send("learning", *logins, *[event_json(COURSE_VIEW, 1, time, 5) for time in (0, 1, 1)])
     queries = start_live("learning", site.topics, site.tables, folder, interval="0 seconds")

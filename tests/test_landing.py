@@ -76,7 +76,8 @@ def test_runs_resume_and_idle_partitions_keep_their_offsets(site, landing, folde
     assert landed_users(landing) == [1, 2, 3, 4]
     offsets = [("errors", 0, 1), ("learning", 0, 3), ("learning", 1, 1), ("payments", 0, 2)]
     assert rows_of(landing.lake.offsets.table()) == offsets
-    assert rows_of(landing.record_counts().groupBy("topic", "partition_id").sum("records")) == offsets
+    written = landing.record_counts().groupBy("topic", "partition_id").sum("records")
+    assert rows_of(written) == offsets
 
     before = set(local(folder).rglob("*"))
     landing.land_all()

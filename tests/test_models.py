@@ -31,12 +31,14 @@ def test_navigation_rank_equals_a_dense_power_iteration(spark, data_dir):
     courses = [course for (course,) in rows_of(run_sql("SELECT id FROM courses", data_dir))]
     weights = np.zeros((len(courses), len(courses)))
     for (user, time, course), (next_user, next_time, next_course) in zip(views, views[1:]):
-        if user == next_user and course != next_course and next_time - time <= timedelta(minutes=30):
+        same_visit = user == next_user and next_time - time <= timedelta(minutes=30)
+        if same_visit and course != next_course:
             weights[courses.index(course), courses.index(next_course)] += 1
     weights[weights.sum(axis=1) == 0] = 1
+    shares = weights / weights.sum(axis=1, keepdims=True)
     scores = np.full(len(courses), 1 / len(courses))
     for _ in range(20):
-        scores = 0.15 / len(courses) + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
+        scores = 0.15 / len(courses) + 0.85 * scores @ shares
 
     found = dict(rows_of(course_navigation_rank(spark, data_dir)))
     assert found == pytest.approx(dict(zip(courses, scores)), rel=1e-10)
@@ -151,6 +153,7 @@ def test_the_traffic_forecast_beats_the_mean(spark, data_dir, sample_dir):
 
 def test_the_forecast_follows_the_past_rhythm_and_not_the_week_itself(spark, site):
     rhythm = [event(LOGIN, 1, day * DAY + 9 * HOUR) for day in range(21) for _ in range(3)]
-    site.add("learning_events", *rhythm, *[event(LOGIN, 1, 25 * DAY)] * 50, event(LOGIN, 1, 28 * DAY))
+    burst = [event(LOGIN, 1, 25 * DAY)] * 50
+    site.add("learning_events", *rhythm, *burst, event(LOGIN, 1, 28 * DAY))
     for hour, _, forecast in rows_of(traffic_forecast_hourly(spark, site.path)):
         assert forecast == pytest.approx(3 if hour.hour == 9 else 0)

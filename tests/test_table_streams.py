@@ -42,7 +42,8 @@ def test_batches_in_arrival_order_add_up_to_the_whole(
         return pq.read_table(f"{odd_dir}/{table}.parquet").to_pylist()
 
     def batch_of(row):
-        return sum(row["arrived_at"].replace(tzinfo=None) >= at(cut) for cut in (600, 14 * DAY + 121))
+        arrived_at = row["arrived_at"].replace(tzinfo=None)
+        return sum(arrived_at >= at(cut) for cut in (600, 14 * DAY + 121))
 
     for table in PLATFORM_TABLES:
         site.add(table, *rows(table))
@@ -66,7 +67,8 @@ def test_a_changed_name_shows_from_the_next_batch_on(site, folder):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(job.read().select("timecreated", "course_name")) == [(at(0), "Old"), (at(1), "New")]
+    names = rows_of(job.read().select("timecreated", "course_name"))
+    assert names == [(at(0), "Old"), (at(1), "New")]
 
 
 def test_a_late_login_does_not_undo_a_logout(site, folder):

@@ -269,6 +269,19 @@ def test_a_run_that_stops_between_writing_and_noting_a_load_repeats_nothing(site
     assert totals == expected
 
 
+def test_a_date_lost_in_the_middle_of_a_swap_is_restored(site, daily):
+    def lose_friday(rows, table_folder, column):
+        shutil.rmtree(local(table_folder) / f"{column}={FRIDAY}")
+        raise OSError
+
+    daily()
+    site.send("payments", charge_json("b", 60), time=60)
+    with patch.object(dated, "swap_partitions", lose_friday), pytest.raises(OSError):
+        daily()
+    totals, expected = daily()
+    assert totals == expected
+
+
 def test_marts_are_not_built_from_unfinished_staging(folder):
     with pytest.raises(ValueError, match="not complete"):
         update_marts(Lake(folder))
