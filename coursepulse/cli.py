@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coursepulse.catalog import TABLE_STREAMS, all_queries
 from coursepulse.domain import SOURCE_TOPIC
 from coursepulse.plans.alert_rule import AlertRule
+from coursepulse.plans.ingest.compaction import EVENT_TIMES, compact
 from coursepulse.plans.ingest.landing import LANDED_TOPICS, RECORDS_PER_FILE, Landing
 from coursepulse.plans.ingest.raw_load import RAW_TABLES, RawLoader
 from coursepulse.plans.ingest.snapshots import take_snapshot
@@ -84,6 +85,9 @@ def _parser() -> ArgumentParser:
     command(_preview, "--lake", "--topics").add_argument("topic", choices=LANDED_TOPICS)
     command(_load, "--lake").add_argument("topic", choices=RAW_TABLES)
     command(_snapshot, "--lake", "--database").add_argument("table")
+    compaction = command(_compact, "--data")
+    compaction.add_argument("table", choices=EVENT_TIMES)
+    compaction.add_argument("target", help="new folder for the compacted table")
     command(_staging, "--lake", "--full")
     command(_marts, "--lake", "--full", "--totals")
     command(_gate, "--data", "--to", "--token-file", *_STREAM_OPTIONS)
@@ -132,6 +136,12 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     take_snapshot(_database_at(spark, args.database), args.table, _lake(spark, args).raw)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of a raw event table without its repeated deliveries."""
+    events = Tables(spark, args.data).read(args.table)
+    compact(events, EVENT_TIMES[args.table], Folder(spark, args.target))
+
+
 def _staging(spark: SparkSession, args: Namespace) -> None:
     """Bring the staging tables up to date with the raw layer."""
     update_staging(_lake(spark, args), args.full)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# For a stream's running sums. In 64 bits, one absurd amount would fail its batch on every restart.
+WIDE_SUM = "decimal(38,0)"
+
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _PRICE = r"\A *([0-9]{1,15}(?:\.[0-9]{1,2})?) *\z"
 

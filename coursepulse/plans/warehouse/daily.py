@@ -100,7 +100,7 @@ def fact_totals(learning: DataFrame, payments: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("users"),
         F.count("category_id").alias("categorised"),
-        F.sum("amount").alias("amount_total"),
+        F.try_sum("amount").alias("amount_total"),
     )
 
 

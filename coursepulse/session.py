@@ -1,8 +1,9 @@
 """Session settings that the jobs rely on, short-lived caching, and running jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Keeps one thread from taking another's temporary setting for the one to restore.
+_OVERRIDING = RLock()
+
 DEFAULTS = {
     # Split the hot keys of a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -60,6 +64,23 @@ def build_session(app_name: str) -> SparkSession:
     return apply_defaults(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for a short block. The session's other threads see them too."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for several uses. Their lineage stays, so lost blocks are computed again."""

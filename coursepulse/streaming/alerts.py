@@ -15,7 +15,7 @@ from coursepulse.session import cached
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables, read_log
 from coursepulse.sources.topics import Offsets, ParquetTopics, Topics
-from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
+from coursepulse.streaming.running import CATCH_UP, small_state, start_batches, wait_for
 from coursepulse.streaming.tables import BatchTable
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,8 @@ class SlidingAlert:
             .groupBy(self._rule.window("event_time"))
             .agg(F.count("*").alias("event_count"))
         )
-        return start_batches(counts, self._process, self._folder, interval)
+        with small_state(counts.sparkSession):
+            return start_batches(counts, self._process, self._folder, interval)
 
     def messages(self) -> DataFrame:
         """The log of notifications: one per trigger that had alerts."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.domain import LEARNING_TOPIC
-from coursepulse.functions.numbers import whole_number
+from coursepulse.functions.numbers import WIDE_SUM, whole_number
 from coursepulse.functions.payloads import field
 from coursepulse.plans.ingest.parsing import with_event_time
 from coursepulse.session import cached, in_parallel
@@ -55,17 +55,15 @@ class Consumer:
     """Hands the usable events of every batch to `handle`, which must tolerate a replayed batch.
 
     All that it writes lies in its own folder, so consumers cannot disturb each other's position.
-    `progress` has the control totals per partition: the `records` consumed, those that were
-    `timed`, the `amount` of these, and the `next_offset`.
     """
 
     def __init__(
         self, topic: str, folder: Folder, handle: Callable[[DataFrame, int], None] | None = None
     ):
         self.topic = topic
-        self.progress = BatchTable(
+        self._progress = BatchTable(
             folder / "progress",
-            "topic string, partition_id bigint, records bigint, timed bigint, amount bigint,"
+            f"topic string, partition_id bigint, records bigint, timed bigint, amount {WIDE_SUM},"
             " next_offset bigint",
             _summed,
         )
@@ -82,12 +80,16 @@ class Consumer:
         records = _parsed(source.stream(self.topic, start), self.topic)
         return start_batches(records, self._process, self._folder, interval)
 
+    def progress(self) -> DataFrame:
+        """Per partition: the `records` consumed, those `timed`, their `amount`, `next_offset`."""
+        return self._progress.read().withColumn("amount", F.col("amount").try_cast("bigint"))
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             records, usable = batch.select(F.count("*"), F.count_if("usable")).first()
             jobs = []
             if records:
-                jobs.append(partial(self.progress.add, self._progress_of(batch), batch_id))
+                jobs.append(partial(self._progress.add, self._progress_of(batch), batch_id))
             if usable < records:
                 bad = batch.where("not usable").select("partition_id", "record_offset", "payload")
                 jobs.append(partial(self.quarantine.add, bad, batch_id))
@@ -102,6 +104,6 @@ class Consumer:
             "partition_id",
             "1L as records",
             "if(event_time is null, 0L, 1L) as timed",
-            "if(event_time is null, 0L, coalesce(amount, 0L)) as amount",
+            f"cast(if(event_time is null, 0L, coalesce(amount, 0L)) as {WIDE_SUM}) as amount",
             "record_offset + 1 as next_offset",
         )

@@ -14,7 +14,7 @@ from coursepulse.plans.lookups import course_names, rankable
 from coursepulse.plans.reports.sketches import SKETCH_BITS
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, small_state, start_batches
 from coursepulse.streaming.tables import BatchTable
 
 
@@ -144,7 +144,8 @@ class ActiveUsers(TableStream):
             .agg(F.count("*").alias("events"), sketch.alias("sketch"))
             .selectExpr("window.start as hour", "events", "sketch")
         )
-        return [start_batches(hours, self._hours.add, self._folder, interval)]
+        with small_state(hours.sparkSession):
+            return [start_batches(hours, self._hours.add, self._folder, interval)]
 
     def read(self) -> DataFrame:
         users = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

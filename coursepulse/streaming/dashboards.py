@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from coursepulse.domain import COURSE_VIEW, DISCUSSION_VIEW, LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.functions.labels import ranking_label
-from coursepulse.operators.groups import with_shared_place
 from coursepulse.plans.activity import named, presence_changes
 from coursepulse.plans.lookups import course_names, discussion_titles, rankable
 from coursepulse.plans.payments import course_purchases
@@ -24,7 +23,7 @@ from coursepulse.streaming.rolling import RollingScores
 from coursepulse.streaming.tables import Clock, ServedTable
 
 _SERVED_SCHEMAS = {
-    "rankings": "metric string, item_id bigint, score bigint, label string, place bigint",
+    "rankings": "metric string, item_id bigint, score bigint, label string",
     "totals": "metric string, score bigint",
 }
 
@@ -33,7 +32,7 @@ _NO_ITEM = "0L"
 
 
 class Dashboard(ABC):
-    """The served `rankings` and `totals` of one topic."""
+    """The served `rankings` and `totals` of one topic. Readers order a ranking by its score."""
 
     topic: str
     _unit: str
@@ -68,21 +67,20 @@ class Dashboard(ABC):
     def metrics(self) -> DataFrame:
         """All served figures as `metric`, `item_id`, `score`, `label`; totals have item 0."""
         totals = self._served_totals().selectExpr("metric", _NO_ITEM, "score", "null")
-        return self.served["rankings"].read().drop("place").union(totals)
+        return self.served["rankings"].read().union(totals)
 
     def _served_totals(self) -> DataFrame:
         return self.served["totals"].read()
 
     def _rankings_of(self, scores: DataFrame) -> DataFrame:
         shown = scores.join(_by_metric(self._names()), ["metric", "item_id"])
-        labelled = shown.withColumn("label", ranking_label("name", "score", self._unit))
-        return with_shared_place(labelled.drop("name"), "score", ["metric"])
+        return shown.withColumn("label", ranking_label("name", "score", self._unit)).drop("name")
 
     def _totals_of(self, scores: DataFrame) -> DataFrame:
         metrics = list(self._total_metrics)
         wanted = scores.sparkSession.tvf.explode(F.lit(metrics)).toDF("metric")
-        totals = scores.where(F.col("metric").isin(metrics)).drop("item_id")
-        return wanted.join(totals, "metric", "left").fillna(0)
+        totals = wanted.join(scores.where(F.col("metric").isin(metrics)), "metric", "left")
+        return totals.selectExpr("metric", "if(item_id is null, 0L, score) as score")
 
 
 def _by_metric(parts: dict[str, DataFrame]) -> DataFrame:

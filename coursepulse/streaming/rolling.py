@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.functions.numbers import WIDE_SUM
 from coursepulse.functions.times import DAY
 from coursepulse.operators.joins import broadcast_if_few
 from coursepulse.session import cached
@@ -33,12 +34,14 @@ class RollingScores:
             tidy=_last_day,
         )
         self._scores = BatchTable(
-            folder / "scores", "metric string, item_id bigint, last_second bigint, score bigint"
+            folder / "scores",
+            f"metric string, item_id bigint, last_second bigint, score {WIDE_SUM}",
         )
 
     def read(self) -> DataFrame:
-        """`metric`, `item_id` and `score` of everything that was sighted in the 24 hours."""
-        return self._scores.read().drop("last_second")
+        """`metric`, `item_id` and `score` of all that was sighted; null while beyond 64 bits."""
+        score = F.col("score").try_cast("bigint").alias("score")
+        return self._scores.read().select("metric", "item_id", score)
 
     def update(self, sightings: DataFrame, batch_id: int) -> None:
         """Take in (metric, item, member, epoch second, points) rows without nulls."""
@@ -63,14 +66,19 @@ class RollingScores:
         with cached(_unseen(recent, count, comparable)) as unseen:
             self._log.add(unseen, batch_id)
             updated = (
-                scores.union(unseen.drop("member"))
-                .union(expired.drop("member").withColumn("points", -F.col("points")))
+                scores.union(_score_changes(unseen, +1))
+                .union(_score_changes(expired, -1))
                 .groupBy("metric", "item_id")
                 .agg(F.max("last_second").alias("last_second"), F.sum("score").alias("score"))
             )
             self._scores.replace(updated.where(F.col("last_second") > cut), batch_id)
 
 
+def _score_changes(sightings: DataFrame, sign: int) -> DataFrame:
+    points = F.col("points").cast(WIDE_SUM)
+    return sightings.select("metric", "item_id", "second", points if sign > 0 else -points)
+
+
 def _unseen(sightings: DataFrame, count: int, log: DataFrame) -> DataFrame:
     """The distinct sightings that the log lacks. Hashes only narrow down what is compared."""
     fingerprint = F.xxhash64(*_SIGHTING)

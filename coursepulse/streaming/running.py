@@ -1,11 +1,13 @@
 """Starting streaming queries and waiting for them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coursepulse.session import overridden
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
 
@@ -16,6 +18,9 @@ CATCH_UP = "catch up"
 
 _POLL_S = 1
 
+_CORES_PER_SMALL_STORE = 32
+_FEWEST_SMALL_STORES = 4
+
 
 def start_query(writer: DataStreamWriter, folder: Folder, interval: str) -> StreamingQuery:
     """Start a query, or resume it from the position and state that it saved in the folder."""
@@ -35,6 +40,18 @@ def start_batches(
     return start_query(writer, folder, interval)
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Start a query in this block if its state has a row per time window, and not per user.
+
+    Every trigger commits one store per shuffle partition, however empty. With the thousands of
+    partitions that suit a large cluster, that alone would outlast the trigger interval.
+    """
+    share = spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_STORE
+    with overridden(spark, {"spark.sql.shuffle.partitions": max(share, _FEWEST_SMALL_STORES)}):
+        yield
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. A failure or an interrupt stops the rest."""
     running = list(queries)

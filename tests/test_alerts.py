@@ -4,6 +4,7 @@ from coursepulse.domain import LOGIN
 from coursepulse.functions.times import HOUR
 from coursepulse.plans.alert_rule import AlertRule
 from coursepulse.plans.reports.alert_history import trigger_messages
+from coursepulse.session import overridden
 from coursepulse.streaming.alerts import SlidingAlert
 from coursepulse.streaming.running import CATCH_UP, wait_for
 from tests.building import at, event_json, forget_last_commit
@@ -53,6 +54,13 @@ def test_windows_past_the_lateness_are_forgotten_but_punctual_events_count(site,
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_the_windows_use_few_stores_whatever_the_sessions_partitions(spark, site, folder):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 5000}):
+        query = trigger(site, SlidingAlert("learning", folder), 0)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert query.lastProgress.stateOperators[0].numShufflePartitions < 50
+
+
 def test_the_rebuilt_log_equals_what_the_live_alert_sends(site, folder):
     sent = []
     alert = SlidingAlert("learning", folder, notify=sent.append)

@@ -43,6 +43,12 @@ def test_from_webhook_posts_to_marts_dashboard_and_report(spark, site, tmp_path,
     assert rows_of(payments.select("payment_id", "amount")) == [("a", 1000)]
     assert "loaded" in run("load learning --lake {work}/lake")
 
+    compaction = "compact charge_events {work}/compacted --data {work}/lake/raw"
+    run(compaction)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/compacted").select("id", "copies")) == [("a", 1)]
+    with pytest.raises(FileExistsError):
+        run(compaction)
+
     places = "--data {work}/lake/raw --state {work}/live"
     notifier = f"--notifier {__name__}:NOTIFICATIONS.append"
     run(f"live learning --topics {{work}}/topics {places} {notifier} --once")

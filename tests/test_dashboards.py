@@ -83,7 +83,7 @@ def test_a_replayed_batch_changes_no_total_and_an_idle_restart_writes_nothing(si
     consumer = consume(site, folder, dashboard)
 
     assert scores(dashboard) == {"revenue": 620}
-    assert rows_of(consumer.progress.read()) == [("payments", 0, 5, 3, 620, 6)]
+    assert rows_of(consumer.progress()) == [("payments", 0, 5, 3, 620, 6)]
     assert rows_of(consumer.quarantine.read()) == [(0, 4, "bad"), (0, 5, '{"created": "soon"}')]
 
     files = data_files(folder)
@@ -93,6 +93,16 @@ def test_a_replayed_batch_changes_no_total_and_an_idle_restart_writes_nothing(si
     assert data_files(folder) == files
 
 
+def test_absurd_amounts_blank_the_revenue_for_a_day_but_do_not_stop_the_stream(site, folder):
+    dashboard = PaymentDashboard(site.tables, folder)
+    site.send("payments", *[charge_json("a", 0, -(2**63))] * 2, charge_json("b", 1, 30))
+    consume(site, folder, dashboard)
+    assert scores(dashboard) == {"revenue": None}
+    site.send("payments", charge_json("c", DAY, 12))
+    consume(site, folder, dashboard)
+    assert scores(dashboard) == {"revenue": 42}
+
+
 def test_figures_expire_a_day_after_their_last_write(site, folder):
     clock = [0]
     dashboard = PaymentDashboard(site.tables, folder, clock=lambda: clock[0])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators import graphs, groups, ordered
 from coursepulse.operators.baskets import shared_pairs
-from tests.comparing import rows_of, settings
+from coursepulse.session import overridden
+from tests.comparing import rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -29,7 +30,7 @@ def series(spark):
 def sliced(request, spark, series):
     if request.param == "time":
         return ordered.sliced_by_time(series, F.timestamp_seconds("second"), 60)
-    with settings(spark, NO_COALESCING):
+    with overridden(spark, NO_COALESCING):
         by_range = ordered.sliced_by_range(series, ["key", "second"])
     assert by_range.where("key = 0").select("_slice").distinct().count() > 2
     return by_range

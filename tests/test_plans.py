@@ -13,9 +13,9 @@ from coursepulse.plans.audits.deliveries import late_event_audit
 from coursepulse.plans.payments import read_payments
 from coursepulse.plans.reports.rankings import top_courses_24h
 from coursepulse.plans.warehouse.staging import Staging
+from coursepulse.session import overridden
 from coursepulse.sources.dated import later_than
 from coursepulse.sources.tables import Tables
-from tests.comparing import settings
 
 # Makes Spark treat the test's rows as it would treat large tables.
 AS_IF_LARGE = {
@@ -81,7 +81,7 @@ def test_the_high_water_mark_prunes_dates(spark, odd_dir, folder, scans_of):
 @pytest.mark.parametrize("query", [top_courses_24h, price_mismatch_audit, late_event_audit])
 def test_nothing_is_broadcast_beyond_sparks_size_check(spark, sample_dir, plan_of, query):
     assert "BroadcastHashJoin" in plan_of(query(spark, sample_dir))
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert "Broadcast" not in plan_of(query(spark, sample_dir))
 
 
@@ -89,18 +89,18 @@ def test_the_broadcast_hint_gives_way_beyond_its_row_limit(spark, plan_of):
     def plan_for(count):
         return plan_of(spark.range(9).join(broadcast_if_few(spark.range(3), count), "id"))
 
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert "BroadcastHashJoin" in plan_for(MAX_BROADCAST_ROWS)
         assert "SortMergeJoin" in plan_for(MAX_BROADCAST_ROWS + 1)
 
 
 def test_a_semi_join_is_split_when_both_sides_have_a_hot_key(spark, plan_of):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert "skew=true" in plan_of(with_keys_of(rows, rows, ["key"]))
 
 
 def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, plan_of):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert "skew=true" in plan_of(with_group_totals(rows, ["key"], total=F.sum("id")))
