@@ -65,7 +65,8 @@ def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:
     """
     starts = F.sequence(F.lit(1), F.col(times), F.lit(_REPEATS_PER_CHUNK))
     chunks = rows.where(F.col(times) > 0).withColumn("_first", F.explode(starts))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    # A fixed number keeps adaptive execution from merging the chunks, which look tiny to it.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.least(F.col("_first") + (_REPEATS_PER_CHUNK - 1), F.col(times))
     spread = chunks.repartition(tasks, *chunks.columns)
     return spread.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first")

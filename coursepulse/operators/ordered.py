@@ -23,9 +23,11 @@ def sliced_by_time(rows: DataFrame, time: Column | str, seconds: int) -> DataFra
 
 
 def sliced_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Slices of about equal size, whatever the distribution; `order` starts with the group."""
+    """Slices of at most 65,536 rows, whatever the distribution; `order` starts with the group."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    number = F.shiftright(F.monotonically_increasing_id(), 16)
     # The borders come from a sample, so they are pinned before anything reads them twice.
-    return checkpointed(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return checkpointed(in_order.withColumn(_SLICE, number))
 
 
 def with_previous(sliced: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -25,11 +25,11 @@ def gate(messages: DataFrame, token: str) -> DataFrame:
         .when(as_string(field("token")) == token, "accepted")
         .otherwise("rejected")
     )
-    judged = with_document(posts, "token variant, eventname variant").select(
+    checked = with_document(posts, "token variant, eventname variant").select(
         *posts.columns, verdict.alias("verdict"), as_string(field("eventname")).alias("eventname")
     )
     topic = F.when(F.col("verdict") == "accepted", SOURCE_TOPIC).otherwise(REFUSED_TOPIC)
-    return judged.withColumn("topic", topic)
+    return checked.withColumn("topic", topic)
 
 
 def admit(messages: DataFrame, token: str) -> DataFrame:

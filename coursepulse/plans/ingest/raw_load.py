@@ -102,7 +102,8 @@ class RawLoader:
         last = self._raw.last_load(self._name)
         if not files or last == 0:
             return files
-        redelivered = {name for name in files if self._archive.exists(name)}
+        folders = {name.rpartition("/")[0] for name in files}
+        redelivered = files & {name for at in folders for name in self._archive.find(f"{at}/*")}
         for name in redelivered:
             log.warning("%s/%s was loaded before and stays where it is", self._landing.path, name)
         left_behind = (files - redelivered) & file_names(self.read().where(F.col(LOAD_RUN) == last))

@@ -18,15 +18,15 @@ _LEARNER = ["user_id", "course_id"]
 def view_to_purchase_funnel(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Per course: viewers, those who buy within `days` of their first view, those who come back."""
     tables = Tables(spark, data_dir)
-    viewers = (
-        course_views(tables.read("learning_events"))
-        .groupBy(*_LEARNER)
-        .agg(F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view"))
-    )
-    purchases = read_course_payments(tables).select(*_LEARNER, "created_at").distinct()
+    views = course_views(tables.read("learning_events"))
+    span = {"first_view": F.min("viewed_at"), "last_view": F.max("viewed_at")}
+    viewers = group_totals(views, _LEARNER, **span)
+    purchases = read_course_payments(tables).select(*_LEARNER, "created_at")
     in_time = F.col("created_at").between(F.col("first_view"), shifted("first_view", days * DAY))
+    # An outer join from the viewers could not split a buyer with very many payments.
     journeys = (
-        viewers.join(purchases, _LEARNER, "left")
+        purchases.join(viewers, _LEARNER)
+        .unionByName(viewers, allowMissingColumns=True)
         .groupBy(*viewers.columns)
         .agg(F.min(F.when(in_time, F.col("created_at"))).alias("bought_at"))
     )

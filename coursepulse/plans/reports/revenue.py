@@ -63,17 +63,21 @@ def daily_revenue_running(
         read_payments(Tables(spark, data_dir), *_NET_COLUMNS)
         .where("created_at is not null")
         .groupBy(currency_key(), utc_date("created_at").alias("day"))
-        .agg(F.struct(F.count("*").alias("payments"), F.sum(_net()).alias("net")).alias("sales"))
-        .groupBy("currency")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "sales"))).alias("by_day"))
+        .agg(F.count("*").alias("payments"), F.sum(_net()).alias("net"))
     )
-    # Start early enough for the first day's quarter and week; a currency has one entry per day.
+    # Each day with sales also brings the empty days up to the next one. A currency's first day
+    # reaches back far enough for the quarter and the week of the report's first day.
+    history = Window.partitionBy("currency").orderBy("day")
     lead_in = F.least(F.trunc(F.lit(first), "quarter"), F.lit(first - timedelta(days=6)))
+    own_day = F.when(F.lag("day").over(history).isNotNull(), F.col("day"))
+    since = F.greatest(own_day, lead_in)
+    until = F.least(F.date_sub(F.lead("day").over(history), 1), F.lit(last))
+    figures = [f"if(date_key = day, {name}, 0) as {name}" for name in ("payments", "net")]
     days = (
-        sales.withColumn("date_key", F.explode(F.sequence(lead_in, F.lit(last))))
-        .withColumn("sales", F.try_element_at("by_day", "date_key"))
-        .select("currency", "date_key", "sales.*")
-        .fillna(0)
+        sales.withColumns({"since": since, "until": until})
+        .where("since <= until")
+        .withColumn("date_key", F.explode(F.sequence("since", "until")))
+        .selectExpr("currency", "date_key", *figures)
     )
     quarter = Window.partitionBy("currency", F.trunc("date_key", "quarter")).orderBy("date_key")
     week = Window.partitionBy("currency").orderBy("date_key").rowsBetween(-6, 0)

@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on, short-lived caching, and running jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,6 +35,12 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark's defaults for these are meant for clusters. A single machine needs one task per core.
+_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 # Settings that can only be given when a session starts.
 START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -44,15 +51,15 @@ START_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session those of the library's settings that its owner has not set."""
-    # List a table's date folders in one wave of tasks, not in one task per folder.
-    listing = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        )
-    }
-    for key, value in (DEFAULTS | listing).items():
+    cores = spark.sparkContext.defaultParallelism
+    task_counts = dict.fromkeys(_TASK_COUNTS, cores) if is_local(spark) else {}
+    for key, value in (DEFAULTS | task_counts).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursepulse.session import is_local
+
 COMPLETE_MARKER = "_SUCCESS"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -110,7 +112,7 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="coursepulse-")
     spark.conf.set(CHECKPOINT_SETTING, folder)

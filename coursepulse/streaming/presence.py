@@ -4,6 +4,7 @@ import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.plans.activity import latest_presence, presence_changes
@@ -12,7 +13,7 @@ from coursepulse.session import in_parallel
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
-from coursepulse.streaming.tables import BatchTable, Clock, ServedTable
+from coursepulse.streaming.tables import Clock, ServedTable
 
 _SERVED_SCHEMAS = {
     "online_flags": "user_id bigint, online boolean, changed_at timestamp, full_name string",
@@ -29,25 +30,25 @@ class Presence:
 
     def __init__(self, lookups: Tables, folder: Folder, clock: Clock = time.time):
         self._lookups = lookups
-        self._latest = BatchTable(
-            folder / "state/presence",
-            "user_id bigint, changed_at timestamp, is_logout boolean",
-            latest_presence,
-        )
         self.served = {
             name: ServedTable(folder / "served" / name, schema, clock)
             for name, schema in _SERVED_SCHEMAS.items()
         }
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
-        self._latest.add(changes, batch_id)
-        latest = self._latest.read().selectExpr("user_id", "not is_logout as online", "changed_at")
-        names = user_names(self._lookups).toDF("user_id", "full_name")
-        flags = latest.join(names, "user_id", "left")
+        # The served flags are also the state that the next batch starts from.
+        served = self.served["online_flags"]
+        known = served.last_published(before=batch_id).withColumn("is_logout", ~F.col("online"))
+        latest = latest_presence(changes.union(known.select(changes.columns)))
+        named = latest.join(user_names(self._lookups), "user_id", "left").selectExpr(
+            "user_id", "not is_logout as online", "changed_at", "user_name as full_name"
+        )
+        served.publish(named, batch_id)
+
+        online = served.last_published().where("online")
         contents = {
-            "online_flags": flags,
-            "online_names": flags.where("online").select("full_name").dropna().distinct(),
-            "online_count": latest.selectExpr("count_if(online) as users"),
+            "online_names": online.select("full_name").dropna().distinct(),
+            "online_count": online.selectExpr("count(*) as users"),
         }
         jobs = [partial(self.served[name].publish, contents[name], batch_id) for name in contents]
         in_parallel(self._lookups.spark, jobs)

@@ -18,6 +18,9 @@ CATCH_UP = "catch up"
 
 _POLL_S = 1
 
+_FILE_GONE = "FAILED_READ_FILE.FILE_NOT_EXIST"
+_ATTEMPTS_PER_BATCH = 4
+
 _CORES_PER_SMALL_STORE = 32
 _FEWEST_SMALL_STORES = 4
 
@@ -34,9 +37,19 @@ def start_batches(
 ) -> StreamingQuery:
     """Call `process` with the new or changed rows of each micro-batch, and the batch's number.
 
-    After a crash the last batch comes again under the same number.
+    After a crash the last batch comes again under the same number. So does, at once, a batch
+    whose lookup files were replaced by a new snapshot before it could read them.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(process)
+
+    def process_or_repeat(batch: DataFrame, batch_id: int) -> None:
+        for attempt in range(1, _ATTEMPTS_PER_BATCH + 1):
+            try:
+                return process(batch, batch_id)
+            except Exception as error:
+                if _FILE_GONE not in str(error) or attempt == _ATTEMPTS_PER_BATCH:
+                    raise
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(process_or_repeat)
     return start_query(writer, folder, interval)
 
 

@@ -116,9 +116,9 @@ class ServedTable:
         expiry = F.timestamp_seconds(F.lit(int(self._clock()) + SERVED_FOR_S))
         self._table.replace(rows.withColumn("expires_at", expiry), batch_id)
 
-    def last_published(self) -> DataFrame:
-        """The newest rows, expired or not."""
-        return self._table.read().drop("expires_at")
+    def last_published(self, before: int | None = None) -> DataFrame:
+        """The newest rows, or the newest before a given batch, whether expired or not."""
+        return self._table.read(before).drop("expires_at")
 
     def read(self, now: float | None = None) -> DataFrame:
         """The rows that are being served now, or at the given epoch second."""

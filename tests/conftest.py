@@ -28,7 +28,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """The sample tables at the smallest size that the estimates and models can be judged on."""
+    """The sample tables at the smallest size that the estimates and models can be tested on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

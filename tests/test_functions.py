@@ -62,7 +62,7 @@ def test_only_a_single_json_object_is_a_document(check):
 
 
 @pytest.mark.parametrize("schema", ["variant", "a bigint, s struct<t string, n bigint>"])
-def test_damaged_texts_are_judged_as_a_standard_parser_does(check, schema):
+def test_damaged_texts_get_the_verdict_of_a_standard_parser(check, schema):
     def is_object(text):
         try:
             return isinstance(json.loads(text), dict)

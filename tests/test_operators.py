@@ -44,6 +44,15 @@ def test_previous_row_crosses_slices(series, sliced):
     )
 
 
+def test_a_hot_key_is_numbered_in_slices_of_bounded_size(spark):
+    rows = spark.range(600_000).selectExpr("0 as key", "id")
+    with overridden(spark, {"spark.sql.shuffle.partitions": 2}):
+        sliced = ordered.sliced_by_range(rows, ["key", F.desc("id")])
+    assert max(size for _, size in sliced.groupBy("_slice").count().collect()) == 65_536
+    numbered = ordered.with_running_sums(sliced, ["key"], [F.desc("id")], place=F.lit(1))
+    assert numbered.where("place + id = 600000").count() == 600_000
+
+
 def test_close_followers_cross_slices(series):
     timed = series.withColumn("time", F.timestamp_seconds("second"))
     found = ordered.close_followers(timed, ["key"], ["time", "second"], within_s=15)

@@ -1,20 +1,25 @@
 """The jobs that follow the raw tables, over several batches, restarts and a crash."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coursepulse.definitions import statement
 from coursepulse.domain import COURSE_VIEW, LOGIN, LOGOUT
 from coursepulse.functions.times import DAY, HOUR
+from coursepulse.plans.ingest.snapshots import take_snapshot
 from coursepulse.schemas import PLATFORM_TABLES
+from coursepulse.sources.tables import Tables, overwrite
 from coursepulse.streaming import tables
 from coursepulse.streaming.counters import ActiveUsers, RenewedViewCounters, ViewTrend
 from coursepulse.streaming.deduplication import UniqueCharges
 from coursepulse.streaming.enrichment import NamedEvents, NamedPurchases
 from coursepulse.streaming.matching import PurchaseMatches
 from coursepulse.streaming.presence import OnlineUsers
+from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
 from coursepulse.streaming.visits import Visits
 from tests.building import at, charge, event, forget_last_commit
 from tests.comparing import assert_same, rows_of, run_sql
@@ -71,6 +76,27 @@ def test_a_changed_name_shows_from_the_next_batch_on(site, folder):
     assert names == [(at(0), "Old"), (at(1), "New")]
 
 
+def test_a_snapshot_taken_in_the_middle_of_a_batch_does_not_stop_it(spark, site, folder):
+    raw, names = Tables(spark, (folder / "raw").path), []
+
+    def snapshot(name):
+        courses = spark.range(1).withColumn("fullname", F.lit(name))
+        take_snapshot(Mock(read=lambda _: courses), "courses", raw)
+
+    def look_up(batch, batch_id):
+        courses = raw.read("courses")
+        while pending:
+            snapshot(pending.pop())
+        named = batch.join(courses, F.col("courseid") == F.col("id")).select("fullname")
+        names.extend(rows_of(overwrite(named, folder / "output")))
+
+    site.add("learning_events", event(COURSE_VIEW, 1, 0, 0))
+    snapshot("Old")
+    pending = ["New"]
+    wait_for(start_batches(site.tables.stream("learning_events"), look_up, folder, CATCH_UP))
+    assert names == [("New",)]
+
+
 def test_a_late_login_does_not_undo_a_logout(site, folder):
     site.add("platform_users", *[{"id": n, "firstname": "Ann", "lastname": str(n)} for n in (1, 2)])
     job = OnlineUsers(site.tables, folder)
