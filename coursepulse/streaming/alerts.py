@@ -17,6 +17,7 @@ from coursepulse.sources.tables import Tables, read_log
 from coursepulse.sources.topics import Offsets, ParquetTopics, Topics
 from coursepulse.streaming.running import CATCH_UP, small_state, start_batches, wait_for
 from coursepulse.streaming.tables import BatchTable
+from coursepulse.streaming.watermarks import STREAM_TIME, real_window, with_watermark
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +68,10 @@ class SlidingAlert:
         counts = (
             with_event_time(source.stream(self.topic, start), self.topic)
             .select("event_time")
-            .withWatermark("event_time", f"{self._rule.lateness_s} seconds")
-            .groupBy(self._rule.window("event_time"))
+            .transform(with_watermark, "event_time", f"{self._rule.lateness_s} seconds")
+            .groupBy(self._rule.window(STREAM_TIME))
             .agg(F.count("*").alias("event_count"))
+            .withColumn("window", real_window())
         )
         with small_state(counts.sparkSession):
             return start_batches(counts, self._process, self._folder, interval)

@@ -16,6 +16,7 @@ from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, small_state, start_batches
 from coursepulse.streaming.tables import BatchTable
+from coursepulse.streaming.watermarks import STREAM_TIME, real_window, with_watermark
 
 
 def _summed_by_hour(counts: DataFrame) -> DataFrame:
@@ -83,10 +84,10 @@ class RenewedViewCounters(TableStream):
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         events = self._tables.stream("learning_events")
-        views = course_views(events).withColumn("second", period_start("viewed_at", 1))
+        views = course_views(events).withColumn(STREAM_TIME, period_start("viewed_at", 1))
         if self._lateness:
-            views = views.withWatermark("second", self._lateness)
-        counted = views.dropDuplicates(["course_id", "user_id", "second"])
+            views = with_watermark(views, STREAM_TIME, self._lateness)
+        counted = views.dropDuplicates(["course_id", "user_id", STREAM_TIME])
         # Repeats still renew their counter, and all other events, without a course, move the clock.
         is_view = named(COURSE_VIEW) & F.col("userid").isNotNull()
         sightings = events.where("timecreated is not null").select(
@@ -139,10 +140,10 @@ class ActiveUsers(TableStream):
         sketch = F.hll_sketch_agg("userid", SKETCH_BITS)
         hours = (
             timed_user_events(events.select("userid", "timecreated"))
-            .withWatermark("timecreated", self._lateness)
-            .groupBy(F.window("timecreated", "1 hour"))
+            .transform(with_watermark, "timecreated", self._lateness)
+            .groupBy(F.window(STREAM_TIME, "1 hour"))
             .agg(F.count("*").alias("events"), sketch.alias("sketch"))
-            .selectExpr("window.start as hour", "events", "sketch")
+            .select(real_window()["start"].alias("hour"), "events", "sketch")
         )
         with small_state(hours.sparkSession):
             return [start_batches(hours, self._hours.add, self._folder, interval)]

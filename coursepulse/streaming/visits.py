@@ -10,6 +10,7 @@ from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables, no_rows
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_query
 from coursepulse.streaming.tables import BatchTable
+from coursepulse.streaming.watermarks import STREAM_TIME, with_watermark
 
 _SCHEMA = """
     user_id bigint, first_event timestamp, last_event timestamp, events bigint, course_views bigint
@@ -32,8 +33,8 @@ class Visits(TableStream):
             timed_user_events(self._tables.stream("learning_events"))
             .select("userid", "timecreated", F.when(named(COURSE_VIEW), 1).otherwise(0))
             .toDF("user_id", "time", "course_views")
-            .withWatermark("time", self._lateness)
-            .groupBy("user_id", F.session_window("time", f"{VISIT_GAP} seconds"))
+            .transform(with_watermark, "time", self._lateness)
+            .groupBy("user_id", F.session_window(STREAM_TIME, f"{VISIT_GAP} seconds"))
             .agg(
                 F.min("time").alias("first_event"),
                 F.max("time").alias("last_event"),

@@ -1,7 +1,7 @@
 from unittest.mock import Mock
 
 from coursepulse.domain import LOGIN
-from coursepulse.functions.times import HOUR
+from coursepulse.functions.times import DAY, HOUR
 from coursepulse.plans.alert_rule import AlertRule
 from coursepulse.plans.reports.alert_history import trigger_messages
 from coursepulse.session import overridden
@@ -69,3 +69,9 @@ def test_the_rebuilt_log_equals_what_the_live_alert_sends(site, folder):
     rebuilt = trigger_messages(site.topics.read("learning", {}), "learning", AlertRule(), 10)
     assert rows_of(rebuilt.select("sent_at", "message")) == list(zip(map(at, (10, 20, 30)), sent))
     assert len(sent) == 3
+
+
+def test_times_before_1970_count_in_the_first_trigger(site, folder):
+    alert, in_1925 = SlidingAlert("learning", folder, ONE_WINDOW), -36_525 * DAY
+    trigger(site, alert, in_1925, in_1925 + 59)
+    assert counts(alert) == [(at(in_1925), 2)]

@@ -156,3 +156,12 @@ def test_active_users_are_merged_over_batches(site, folder):
         site.add("learning_events", *[event(LOGIN, user, 0) for user in users])
         windows = job.catch_up()
     assert rows_of(windows.select("events", "users")) == [(4, 3)] * 24
+
+
+def test_no_time_is_too_early_for_the_first_batch(site, folder):
+    in_1925 = -36_525 * DAY
+    site.add("learning_events", event(LOGIN, 1, in_1925), event(LOGIN, 1, 0))
+    visits = Visits(site.tables, folder / "visits").catch_up()
+    assert rows_of(visits.select("first_event")) == [(at(in_1925),), (at(0),)]
+    windows = rows_of(ActiveUsers(site.tables, folder / "users").catch_up())
+    assert len(windows) == 48 and windows[23] == (at(in_1925), at(in_1925 + DAY), 1, 1)
