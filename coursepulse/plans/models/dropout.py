@@ -1,5 +1,7 @@
 """Which active learners are about to stay away."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +12,13 @@ from coursepulse.plans.activity import timed_user_events
 from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 PERIOD_DAYS = 28
 
 # Periods are counted back from the newest event. Period 0 only tells what became of period 1,
-# which is the one scored; the model learns from the two before it.
+# which is the one scored; the model learns from all those before it.
 _SCORED_PERIOD = 1
-_OLDEST_PERIOD = 3
 
 
 def learner_periods(events: DataFrame) -> DataFrame:
@@ -23,10 +26,7 @@ def learner_periods(events: DataFrame) -> DataFrame:
     events = timed_user_events(events)
     newest = events.select(F.max("timecreated")).scalar()
     span = PERIOD_DAYS * DAY * MICROS
-    oldest = events.select(
-        F.timestamp_micros(F.unix_micros(F.max("timecreated")) - (_OLDEST_PERIOD + 1) * span)
-    ).scalar()
-    aged = events.where(F.col("timecreated") >= oldest).select(
+    aged = events.select(
         F.col("userid").alias("user_id"),
         (F.unix_micros(newest) - F.unix_micros("timecreated")).alias("age"),
     )
@@ -61,10 +61,12 @@ def _features() -> dict[str, Column]:
 def learn_risk(examples: DataFrame) -> Column:
     """Fit a logistic regression to learner periods and return it as an expression over them.
 
-    Without examples of both outcomes, the risk is simply the share of the period spent idle.
+    Without examples of both outcomes only a base rate can be learned, and a warning says so.
     """
-    if examples.select(F.count_distinct("dropped")).first()[0] < 2:
-        return F.col("idle_s") / (PERIOD_DAYS * DAY)
+    total, dropped = examples.select(F.count("*"), F.count_if("dropped")).first()
+    if dropped in (0, total):
+        log.warning("%d of %d earlier learners dropped out: all get one risk", dropped, total)
+        return F.lit((dropped + 1) / (total + 2))
     features = _features()
     labelled = examples.withColumns({**features, "label": F.col("dropped").cast("double")})
     training = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)

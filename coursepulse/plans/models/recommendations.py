@@ -5,7 +5,9 @@ the strength of its links to the learner's courses, plus a little for being popu
 co-occurrence counts, the links grow in step with the views, even for an account that sees all.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.times import DAY
@@ -24,10 +26,17 @@ from coursepulse.sources.tables import Tables
 
 # Added to a course's number of steps, so that a few steps do not make a strong link.
 SHRINKAGE = 5
-# Weaker links are noise and weigh nothing in the model.
-WEAKEST_LINK = 0.01
 POPULARITY_WEIGHT = 0.1
 
+# The search starts with the links of this strength, of which a course has fewer than 100, and with
+# so many proposals per place on a list. Both widen by a factor until a user's list is proven.
+FIRST_STRENGTH = 0.01
+PROPOSALS_PER_PLACE = 3
+WIDENING = 10
+
+# Scores are cut off here, which keeps ties independent of the order of summation.
+_PRECISION = 1e-12
+
 
 def course_links(taken: DataFrame) -> DataFrame:
     """`course_id`, `linked` and the link's `strength`: its share of the course's steps."""
@@ -40,47 +49,92 @@ def course_links(taken: DataFrame) -> DataFrame:
     )
     counts = both_ways.groupBy("course_id", "linked").count()
     strength = F.col("count") / (F.col("steps") + SHRINKAGE)
-    return (
-        with_group_totals(counts, ["course_id"], steps=F.sum("count"))
-        .select("course_id", "linked", strength.alias("strength"))
-        .where(F.col("strength") >= WEAKEST_LINK)
-    )
+    with_steps = with_group_totals(counts, ["course_id"], steps=F.sum("count"))
+    return with_steps.select("course_id", "linked", strength.alias("strength"))
 
 
-def recommend(views: DataFrame, count: int) -> DataFrame:
+def recommend(views: DataFrame, count: int, first_strength: float = FIRST_STRENGTH) -> DataFrame:
     """For every viewer, the `count` best-scored courses that only others have viewed.
 
-    Unlinked courses differ in popularity alone. A user with n courses therefore finds the best
-    of them among the n + `count` most popular, and the result is the model's exact top list.
+    Following every link of every user's courses would approach users x courses. So strong links
+    propose a few courses, all links score those, and the search widens for the users whose last
+    place another course could still take. The result is the model's exact top list.
     """
     taken = checkpointed(
         views.groupBy("user_id", "course_id").agg(F.min("viewed_at").alias("first_view"))
     )
     order = [F.desc("viewers"), "course_id"]
     audiences = taken.groupBy("course_id").agg(F.count("*").alias("viewers"))
-    chart = with_running_sums(
-        sliced_by_range(audiences, order), [], order, position=F.lit(1), reach=F.col("viewers")
-    ).selectExpr("course_id", "position", "viewers / reach_total as popularity")
-    users = group_totals(taken, ["user_id"], courses=F.count("*"))
+    chart = checkpointed(
+        with_running_sums(
+            sliced_by_range(audiences, order), [], order, position=F.lit(1), reach=F.col("viewers")
+        ).selectExpr("course_id as linked", "position", "viewers / reach_total as popularity")
+    )
+    links = checkpointed(course_links(taken))
+
+    lists, strength, proposals = [], first_strength, PROPOSALS_PER_PLACE * count
+    while not lists or not taken.isEmpty():
+        proposed = _proposed(taken, links, chart, strength, proposals)
+        best = checkpointed(_best_of(proposed, taken, links, count))
+        lists.append(best.where("proven").drop("proven"))
+        taken = taken.join(best.where("not proven"), "user_id", "semi")
+        strength, proposals = strength / WIDENING, proposals * WIDENING
+    return reduce(DataFrame.union, lists)
+
+
+def _score() -> Column:
+    score = F.col("strength") / F.col("courses") + POPULARITY_WEIGHT * F.col("popularity")
+    return F.rint(score / _PRECISION) * _PRECISION
+
 
-    linked = taken.join(course_links(taken), "course_id").select("user_id", "linked", "strength")
-    depths = users.withColumn("depth", F.col("courses") + count)
+def _proposed(
+    taken: DataFrame, links: DataFrame, chart: DataFrame, strength: float, count: int
+) -> DataFrame:
+    """Each user's best `count` courses by strong links; the last has a `ceiling` for all others.
+
+    Courses without a strong link differ in popularity alone, so a user with n courses finds the
+    best of them among the n + `count` most popular. Weak links can add at most the `slack`.
+    """
+    is_strong = F.col("strength") >= strength
+    weak = group_totals(links.where(~is_strong), ["course_id"], strongest=F.max("strength"))
+    users = group_totals(
+        taken.join(weak, "course_id", "left"),
+        ["user_id"],
+        courses=F.count("*"),
+        slack=F.sum("strongest") / F.count("*"),
+    )
+    linked = taken.join(links.where(is_strong), "course_id").select("user_id", "linked", "strength")
+    depths = users.select("user_id", (F.col("courses") + count).alias("depth"))
     popular = repeated(depths, "depth", "position").join(chart, "position")
     # A user's own courses join the candidates with a null strength, which strikes them out.
     candidates = (
-        popular.select("user_id", "course_id", F.lit(0.0).alias("strength"))
-        .union(linked)
+        linked.union(popular.select("user_id", "linked", F.lit(0.0)))
         .union(taken.select("user_id", "course_id", F.lit(None)))
-        .groupBy("user_id", "course_id")
+        .groupBy("user_id", "linked")
         .agg(F.sum("strength").alias("strength"), F.bool_or(F.isnull("strength")).alias("own"))
         .where("not own")
     )
-    score = F.col("strength") / F.col("courses") + POPULARITY_WEIGHT * F.col("popularity")
-    # Cutting off the last digits keeps ties independent of the order of summation.
-    scores = candidates.join(users, "user_id").join(chart, "course_id")
-    scores = scores.withColumn("score", F.rint(score * 1e12) / 1e12)
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "course_id"], count)
-    return best.select("user_id", "place", "course_id", "score")
+    scores = candidates.join(users, "user_id").join(chart, "linked").withColumn("score", _score())
+    best = top_per_group(scores, ["user_id"], [F.desc("score"), "linked"], count)
+    ceiling = F.when(F.col("place") == count, F.col("score") + F.col("slack") + 2 * _PRECISION)
+    return best.select("user_id", "linked", "courses", "popularity", ceiling.alias("ceiling"))
+
+
+def _best_of(proposed: DataFrame, taken: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """The best proposals by all links, and whether they are `proven` to beat all other courses."""
+    of_user = Window.partitionBy("user_id")
+    scores = (
+        taken.join(proposed, "user_id")
+        .join(links, ["course_id", "linked"], "left")
+        .groupBy(proposed.columns)
+        .agg(F.coalesce(F.sum("strength"), F.lit(0.0)).alias("strength"))
+        .withColumns({"score": _score(), "ceiling": F.max("ceiling").over(of_user)})
+    )
+    best = top_per_group(scores, ["user_id"], [F.desc("score"), "linked"], count)
+    proven = F.isnull("ceiling") | (F.min("score").over(of_user) > F.col("ceiling"))
+    return best.select("user_id", "place", "linked", "score", proven).toDF(
+        "user_id", "place", "course_id", "score", "proven"
+    )
 
 
 def course_recommendations(

@@ -3,57 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.times import DAY, HOUR, period, period_start, shifted
+from coursepulse.functions.times import HOUR, period
+from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.tables import Tables
 
-TRAINING_DAYS = 56
 LEVEL_DAYS = 14
 FORECAST_DAYS = 7
 
+_WEEK_HOURS = 7 * 24
+
 
 def hourly_traffic(events: DataFrame) -> DataFrame:
-    """The `actual` events of every hour of the training and forecast days, empty ones too.
+    """The `actual` events of every hour of the level and forecast days, and of one week before.
 
-    The forecast days are the last whole UTC days; `day` numbers them from 0, earlier ones below.
+    All earlier weeks are folded onto that one; `weeks` says how many hours a row stands for since
+    the first event's day. The forecast days are the last whole UTC days; `day` numbers them from 0,
+    and the earlier ones below.
     """
-    days = TRAINING_DAYS + FORECAST_DAYS
-    end = events.select(period_start(F.max("timecreated"), DAY).alias("end"))
-    counts = (
-        events.where(F.col("timecreated") >= end.select(shifted("end", -days * DAY)).scalar())
-        .groupBy(period("timecreated", HOUR).alias("hour"))
-        .agg(F.count("*").alias("actual"))
+    timed = events.where("timecreated is not null")
+    counts = checkpointed(timed.groupBy(period("timecreated", HOUR).alias("hour")).count())
+    bounds = counts.selectExpr(
+        "floor(min(hour) / 24) * 24 as first_hour",
+        f"(floor(max(hour) / 24) - {FORECAST_DAYS}) * 24 as forecast_hour",
     )
-    hours = F.sequence(period("end", HOUR) - days * 24, period("end", HOUR) - 1)
-    grid = end.select(F.posexplode(hours).alias("index", "hour"))
-    return grid.join(counts, "hour", "left").selectExpr(
-        f"timestamp_seconds(hour * {HOUR}) as hour_start",
-        f"index div 24 - {TRAINING_DAYS} as day",
-        "index % 24 as hour_of_day",
-        "coalesce(actual, 0) as actual",
+    recent, oldest = -LEVEL_DAYS * 24, -LEVEL_DAYS * 24 - _WEEK_HOURS
+    since = F.col("hour") - bounds.select("forecast_hour").scalar()
+    index = F.when(since >= recent, since).otherwise(oldest + F.pmod(since - oldest, _WEEK_HOURS))
+    folded = counts.withColumn("index", index).groupBy("index").agg(F.sum("count").alias("actual"))
+    indexes = F.explode(F.sequence(F.lit(oldest), F.lit(FORECAST_DAYS * 24 - 1)))
+    weeks = f"greatest(floor((forecast_hour + index - first_hour) / {_WEEK_HOURS}) + 1, 0)"
+    return (
+        bounds.dropna()
+        .withColumn("index", indexes)
+        .join(folded, "index", "left")
+        .selectExpr(
+            f"timestamp_seconds((forecast_hour + index) * {HOUR}) as hour_start",
+            "floor(index / 24) as day",
+            "pmod(index, 24) as hour_of_day",
+            f"if(index < {recent}, {weeks}, least({weeks}, 1)) as weeks",
+            "coalesce(actual, 0) as actual",
+        )
     )
 
 
 def with_forecast(hours: DataFrame) -> DataFrame:
     """Forecast each hour as recent level x weekday factor x hour-of-day factor.
 
-    Level and weekday factor are medians over days, so a campaign day does not pass for a trend.
-    The rows are a fixed number of hours, however many events they stand for.
+    Both factors come from all history. The level is a median over days, so a campaign day does not
+    pass for a trend. The rows are a fixed number of hours, however many events they stand for.
     """
     everything, same_weekday = Window.partitionBy(), Window.partitionBy(F.pmod("day", F.lit(7)))
-    day_total = F.sum("actual").over(Window.partitionBy("day"))
-    # Days before the first event say nothing about the rhythm.
-    has_begun = F.sum("actual").over(Window.orderBy("day")) > 0
-    is_training = (F.col("day") < 0) & has_begun
-    known = hours.withColumns(
-        {"known": F.when(is_training, F.col("actual")), "known_day": F.when(is_training, day_total)}
-    )
-    factors = known.withColumns(
+    is_training = (F.col("day") < 0) & (F.col("weeks") > 0)
+    known, known_days = (F.when(is_training, x) for x in (F.col("actual"), F.col("weeks") / 24))
+    factors = hours.withColumns(
         {
+            "known_day": F.sum(known).over(Window.partitionBy("day")),
             "hour_share": F.try_divide(
-                F.sum("known").over(Window.partitionBy("hour_of_day")),
-                F.sum("known").over(everything),
+                F.sum(known).over(Window.partitionBy("hour_of_day")), F.sum(known).over(everything)
+            ),
+            "usual_day": F.try_divide(
+                F.sum(known).over(same_weekday), F.sum(known_days).over(same_weekday)
             ),
-            "usual_day": F.median("known_day").over(same_weekday),
         }
     )
     recent = F.when(F.col("day") >= -LEVEL_DAYS, F.try_divide("known_day", "usual_day"))

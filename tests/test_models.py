@@ -8,13 +8,15 @@ import pytest
 
 from coursepulse.domain import COURSE_VIEW, DISCUSSION_VIEW, LOGIN
 from coursepulse.functions.times import DAY, HOUR
-from coursepulse.plans.models.dropout import dropout_risk
-from coursepulse.plans.models.recommendations import course_recommendations
+from coursepulse.plans.activity import course_views
+from coursepulse.plans.models.dropout import dropout_risk, learner_periods
+from coursepulse.plans.models.recommendations import course_recommendations, recommend
 from coursepulse.plans.models.segments import learner_segments
 from coursepulse.plans.models.traffic import traffic_forecast_hourly
 from coursepulse.plans.reports.navigation import course_navigation_rank
+from coursepulse.sources.tables import Tables
 from tests.building import event
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_same, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -157,3 +159,18 @@ def test_the_forecast_follows_the_past_rhythm_and_not_the_week_itself(spark, sit
     site.add("learning_events", *rhythm, *burst, event(LOGIN, 1, 28 * DAY))
     for hour, _, forecast in rows_of(traffic_forecast_hourly(spark, site.path)):
         assert forecast == pytest.approx(3 if hour.hour == 9 else 0)
+
+
+def test_pruned_search_gives_the_lists_of_a_search_over_all_links(spark, sample_dir):
+    views = course_views(Tables(spark, sample_dir).read("learning_events"))
+    exhaustive = recommend(views, 5, first_strength=0).toArrow()
+    assert_same(recommend(views, 5, first_strength=0.2), exhaustive)
+
+
+def test_the_oldest_events_still_reach_the_models(spark, site):
+    recent = [event(LOGIN, 1, day * DAY + 9 * HOUR) for day in range(300, 329)]
+    site.add("learning_events", *recent, event(LOGIN, 2, 3 * HOUR))
+    forecast = rows_of(traffic_forecast_hourly(spark, site.path))
+    assert {hour.hour for hour, _, expected in forecast if expected > 0} == {3, 9}
+    periods = learner_periods(site.tables.read("learning_events"))
+    assert rows_of(periods.where("user_id = 2").select("period", "dropped")) == [(11, True)]
