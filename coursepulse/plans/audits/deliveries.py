@@ -3,13 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.times import MINUTE, utc_date
-from coursepulse.operators.ordered import (
-    sliced_by_range,
-    sliced_by_time,
-    with_earlier_max,
-    with_previous,
-)
+from coursepulse.functions.times import utc_date
+from coursepulse.operators.ordered import sliced_by_range, with_earlier_max, with_previous
 from coursepulse.plans.alert_rule import AlertRule
 from coursepulse.sources.tables import Tables
 
@@ -50,7 +45,8 @@ def late_event_audit(
         .groupBy("arrived_at", F.unix_seconds("timecreated").alias("second"))
         .count()
     )
-    sliced = sliced_by_time(arrivals, "arrived_at", 10 * MINUTE)
+    # A border may fall within one instant: the rows before it are no newer, and cause no lag.
+    sliced = sliced_by_range(arrivals, ["arrived_at", "second"])
     lag = F.greatest(F.col("mark") - F.col("second"), F.lit(0))
 
     def later_than(seconds: int) -> Column:

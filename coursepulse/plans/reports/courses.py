@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from coursepulse.domain import COURSE_VIEW, DISCUSSION_VIEW
 from coursepulse.functions.labels import month_label
-from coursepulse.functions.times import MINUTE, utc_start_of
+from coursepulse.functions.times import utc_start_of
 from coursepulse.operators.groups import with_group_totals
-from coursepulse.operators.ordered import sliced_by_time, with_running_sums
+from coursepulse.operators.ordered import sliced_by_range, with_running_sums
 from coursepulse.plans.activity import discussion_views, named
 from coursepulse.plans.lookups import listed
 from coursepulse.sources.tables import Tables
@@ -104,6 +104,6 @@ def view_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("member", F.concat_ws(":", "item_id", "viewed_s"))
     )
-    sliced = sliced_by_time(entries, F.timestamp_seconds("viewed_s"), 10 * MINUTE)
+    sliced = sliced_by_range(entries, ["kind", "viewed_s", "member"])
     numbered = with_running_sums(sliced, ["kind"], ["viewed_s", "member"], seq=F.lit(1))
     return numbered.select(*entries.columns, "seq")
