@@ -12,21 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from coursepulse.catalog import TABLE_STREAMS, all_queries
 from coursepulse.domain import SOURCE_TOPIC
 from coursepulse.plans.alert_rule import AlertRule
-from coursepulse.plans.ingest.compaction import EVENT_TIMES, compact
+from coursepulse.plans.ingest.changes import log_changes
+from coursepulse.plans.ingest.compaction import compact
+from coursepulse.plans.ingest.erasure import erase_accounts, erased_accounts
 from coursepulse.plans.ingest.landing import LANDED_TOPICS, RECORDS_PER_FILE, Landing
 from coursepulse.plans.ingest.raw_load import RAW_TABLES, RawLoader
 from coursepulse.plans.ingest.snapshots import take_snapshot
+from coursepulse.plans.reports.institutions import institution_report
 from coursepulse.plans.warehouse.daily import run_daily_load, update_marts, update_staging
+from coursepulse.plans.warehouse.marts import Marts
+from coursepulse.plans.warehouse.reloads import reload_database, restate
+from coursepulse.schemas import EVENT_TIMES
 from coursepulse.session import build_session
 from coursepulse.sources.database import Database, JdbcDatabase, ParquetDatabase
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.lake import Lake
 from coursepulse.sources.offsets import offsets_by_topic
 from coursepulse.sources.tables import Tables
-from coursepulse.sources.topics import KafkaTopics, Offsets, ParquetTopics, Topics
-from coursepulse.streaming.alerts import ALERT_INTERVAL, SlidingAlert, log_message
-from coursepulse.streaming.live import DASHBOARDS, start_live
-from coursepulse.streaming.router import start_gate, start_router
+from coursepulse.sources.topics import KafkaTopics, Offsets, ParquetTopics, Topics, stream_posts
+from coursepulse.streaming.alerts import ALERT_INTERVAL, log_message
+from coursepulse.streaming.flow import run_live_flow
+from coursepulse.streaming.live import DASHBOARDS, alert_at, dashboard_at, start_live
+from coursepulse.streaming.router import start_gate, start_replay, start_router
 from coursepulse.streaming.running import CATCH_UP, TRIGGER_INTERVAL, wait_for
 
 _OPTIONS = {
@@ -45,6 +52,8 @@ _OPTIONS = {
     "--records-per-file": {"type": int, "default": RECORDS_PER_FILE},
     "--interval": {"default": TRIGGER_INTERVAL, "help": "time between triggers (%(default)s)"},
     "--alert-interval": {"default": ALERT_INTERVAL, "help": "the same for alerts (%(default)s)"},
+    "--max-bytes-per-trigger": {"help": "divide a backlog of Parquet topics among triggers"},
+    "--keep-history": {"action": "store_true", "help": "record what every trigger has served"},
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     "--threshold": {"type": int, "default": AlertRule.threshold, "help": "alert above this count"},
     "--notifier": {
@@ -55,7 +64,8 @@ _OPTIONS = {
 }
 _LANDING_OPTIONS = ("--lake", "--topics", "--offsets", "--records-per-file")
 _STREAM_OPTIONS = ("--state", "--interval", "--once")
-_ALERT_OPTIONS = ("--topics", "--offsets", "--alert-interval", "--threshold", "--notifier")
+_SOURCE_OPTIONS = ("--topics", "--offsets", "--max-bytes-per-trigger")
+_ALERT_OPTIONS = ("--alert-interval", "--threshold", "--notifier")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -90,12 +100,23 @@ def _parser() -> ArgumentParser:
     compaction.add_argument("target", help="new folder for the compacted table")
     command(_staging, "--lake", "--full")
     command(_marts, "--lake", "--full", "--totals")
-    command(_gate, "--data", "--to", "--token-file", *_STREAM_OPTIONS)
+    command(_changes, "--lake", "--database")
+    command(_erase, "--lake", "--database")
+    command(_reload, "--lake", "--database")
+    command(_restate, "--lake")
+    command(_institutions, "--lake", "--output")
+    posts = ("--data", "--to", "--token-file", *_STREAM_OPTIONS)
+    command(_flow, *posts, "--database", *_ALERT_OPTIONS)
+    command(_gate, *posts)
     command(_route, "--topics", "--to", *_STREAM_OPTIONS)
-    live = command(_live, "--data", *_STREAM_OPTIONS, *_ALERT_OPTIONS)
-    live.add_argument("topic", choices=DASHBOARDS)
-    command(_alert, "--state", "--once", *_ALERT_OPTIONS).add_argument("topic", choices=DASHBOARDS)
-    command(_dashboard, "--data", "--state").add_argument("topic", choices=DASHBOARDS)
+    command(_replay, "--topics", "--state")
+    watching = (*_SOURCE_OPTIONS, *_ALERT_OPTIONS)
+    for per_topic in (
+        command(_live, "--database", "--keep-history", *_STREAM_OPTIONS, *watching),
+        command(_alert, "--state", "--once", *watching),
+        command(_dashboard, "--database", "--state"),
+    ):
+        per_topic.add_argument("topic", choices=DASHBOARDS)
     command(_stream, "--data", *_STREAM_OPTIONS).add_argument("job", choices=TABLE_STREAMS)
     query = command(_query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -106,7 +127,7 @@ def _parser() -> ArgumentParser:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Run the whole daily load, from the topics to the star schema."""
     history = Tables(spark, args.history) if args.history else None
-    database = _database_at(spark, args.database)
+    database = _database(spark, args)
     totals = run_daily_load(_landing(spark, args), database, history, args.full)
     if args.totals:
         _show_newest(totals, "date_key")
@@ -133,7 +154,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Replace the raw copy of one platform table."""
-    take_snapshot(_database_at(spark, args.database), args.table, _lake(spark, args).raw)
+    take_snapshot(_database(spark, args), args.table, _lake(spark, args).raw)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -154,11 +175,59 @@ def _marts(spark: SparkSession, args: Namespace) -> None:
         _show_newest(totals, "date_key")
 
 
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Log how the database differs from the lake's snapshots; run it before they are replaced."""
+    lake = _lake(spark, args)
+    logged = log_changes(ParquetDatabase(lake.raw), _database(spark, args), lake.change_log)
+    logged.groupBy("table_name", "change").count().show()
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the personal data of deleted accounts from the lake's raw events."""
+    lake = _lake(spark, args)
+    for topic, name in RAW_TABLES.items():
+        if lake.raw.has_history(name):
+            logging.warning("%s: the lake copies its history in; the original is not cleaned", name)
+            RawLoader(lake, topic).copy_in()
+    accounts = erased_accounts(lake.raw, _database(spark, args))
+    _show_newest(erase_accounts(lake.raw, accounts), "date_key")
+
+
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace all snapshots, their staging tables and the dimensions."""
+    reload_database(_database(spark, args), _lake(spark, args))
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Give the stored facts the courses and categories of the latest snapshots."""
+    lake = _lake(spark, args)
+    restate(Marts(lake.marts), lake.raw)
+
+
+def _institutions(spark: SparkSession, args: Namespace) -> None:
+    """Report learning and spending per institution from the lake's star schema."""
+    _deliver(institution_report(Marts(_lake(spark, args).marts)), args)
+
+
+def _flow(spark: SparkSession, args: Namespace) -> None:
+    """Run the gate, the router, both dashboards and both alerts."""
+    run_live_flow(
+        stream_posts(Tables(spark, args.data)),
+        _token(args),
+        _topics_at(spark, args.to),
+        _database(spark, args),
+        Folder(spark, args.state),
+        rule=AlertRule(args.threshold),
+        notify=args.notifier,
+        interval=_trigger(args),
+        alert_interval=_alert_trigger(args),
+    )
+
+
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Pass the webhook posts on to the source topic; learning posts need the shared token."""
-    token = args.token_file.read_text().rstrip("\n")
     target, state = _topics_at(spark, args.to), Folder(spark, args.state)
-    wait_for(start_gate(Tables(spark, args.data), token, target, state, _trigger(args)))
+    wait_for(start_gate(Tables(spark, args.data), _token(args), target, state, _trigger(args)))
 
 
 def _route(spark: SparkSession, args: Namespace) -> None:
@@ -168,34 +237,40 @@ def _route(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_router(messages, target, state, _trigger(args)))
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Send the recoverable events of the error topic on to their topics."""
+    topics = _topics_at(spark, args.topics)
+    wait_for(start_replay(topics, topics, Folder(spark, args.state)))
+
+
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a topic's dashboard current and watch it for bursts."""
     queries = start_live(
         args.topic,
-        _topics_at(spark, args.topics),
-        Tables(spark, args.data),
+        _topics_at(spark, args.topics, args.max_bytes_per_trigger),
+        _database(spark, args),
         Folder(spark, args.state),
         start=_start_offsets(spark, args),
         rule=AlertRule(args.threshold),
         notify=args.notifier,
         interval=_trigger(args),
         alert_interval=_alert_trigger(args),
+        keep_history=args.keep_history,
     )
     wait_for(*queries)
 
 
 def _alert(spark: SparkSession, args: Namespace) -> None:
     """Watch a topic for bursts, without its dashboard."""
-    folder = Folder(spark, args.state) / args.topic / "alert"
-    alert = SlidingAlert(args.topic, folder, AlertRule(args.threshold), args.notifier)
-    source = _topics_at(spark, args.topics)
+    rule = AlertRule(args.threshold)
+    alert = alert_at(args.topic, Folder(spark, args.state), rule, args.notifier)
+    source = _topics_at(spark, args.topics, args.max_bytes_per_trigger)
     wait_for(alert.start(source, _start_offsets(spark, args), _alert_trigger(args)))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the highest figures that a topic's dashboard serves right now."""
-    folder = Folder(spark, args.state) / args.topic / "dashboard"
-    metrics = DASHBOARDS[args.topic](Tables(spark, args.data), folder).metrics()
+    metrics = dashboard_at(args.topic, _database(spark, args), Folder(spark, args.state)).metrics()
     metrics.orderBy("score", ascending=False).show(truncate=False)
 
 
@@ -208,13 +283,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one report, audit, model or other query."""
-    result = all_queries()[args.name](spark, args.data)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
+def _token(args: Namespace) -> str:
+    return args.token_file.read_text().rstrip("\n")
+
+
 def _trigger(args: Namespace) -> str:
     return CATCH_UP if args.once else args.interval
 
@@ -238,16 +320,17 @@ def _start_offsets(spark: SparkSession, args: Namespace) -> Offsets:
     return offsets_by_topic(spark.read.parquet(args.offsets))[args.topic] if args.offsets else {}
 
 
-def _topics_at(spark: SparkSession, place: str) -> Topics:
+def _topics_at(spark: SparkSession, place: str, max_bytes: str | None = None) -> Topics:
     if place.endswith(".toml"):
         return KafkaTopics(spark, **tomllib.loads(Path(place).read_text()))
-    return ParquetTopics(Folder(spark, place))
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return ParquetTopics(Folder(spark, place), options=limit)
 
 
-def _database_at(spark: SparkSession, place: str) -> Database:
-    if place.endswith(".toml"):
-        return JdbcDatabase(spark, **tomllib.loads(Path(place).read_text()))
-    return ParquetDatabase(Tables(spark, place))
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    if args.database.endswith(".toml"):
+        return JdbcDatabase(spark, **tomllib.loads(Path(args.database).read_text()))
+    return ParquetDatabase(Tables(spark, args.database))
 
 
 def _show_newest(rows: DataFrame, day: str) -> None:

@@ -7,9 +7,8 @@ COURSE_VIEW = r"\core\event\course_viewed"
 DISCUSSION_VIEW = r"\mod_forum\event\discussion_viewed"
 CHARGE_SUCCEEDED = "charge.succeeded"
 
-# The two webhooks.
+# The webhook whose posts carry a token.
 LEARNING_SENDER = "learning"
-PAYMENTS_SENDER = "payments"
 
 # The gate sends a post to one of the first two topics; the router spreads the source topic over
 # the other three.
@@ -22,5 +21,6 @@ ERRORS_TOPIC = "errors"
 # The format of the courses that are on offer; the front page, for one, has another.
 LISTED_FORMAT = "topics"
 
-# The `objecttable` of an event whose `objectid` is a discussion.
+# The `objecttable` of an event whose `objectid` is a discussion, or an account.
 DISCUSSION_TABLE = "forum_discussions"
+USER_TABLE = "user"

@@ -1,5 +1,7 @@
 """Reading JSON payloads strictly, and so that a bad value nulls only its own field."""
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,12 @@ DOCUMENT = "document"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that JSON can spell in one way only, so that a plain search shows whether a text has it.
+_MARKER, _MARKER_SPELT = "\x01", "\\u0001"
+
+# How deeply the values of a payload may nest for `rewritten` to step over them as text.
+_SKIPPED_DEPTH = 12
+
 
 def with_document(records: DataFrame, schema: T.DataType | str = "variant") -> DataFrame:
     """Parse `payload` into the column `document`, which is null unless it is one JSON object.
@@ -19,11 +27,40 @@ def with_document(records: DataFrame, schema: T.DataType | str = "variant") -> D
     type. A `variant` remembers the JSON type, so that `5` can be told from `"5"`, but is several
     times slower to read.
     """
-    parsed = F.when(_is_one_object("payload"), F.from_json("payload", schema))
+    schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    checked_apart = F.when(_is_one_object("payload"), F.from_json("payload", schema))
+    parsed = F.coalesce(_flawless(F.col("payload"), schema), checked_apart)
     # Filters are not pushed through a generator, so they cannot make Spark parse again.
     return records.withColumn(DOCUMENT, F.explode(F.array(parsed)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _flawless(text: Column, schema: T.DataType) -> Column:
+    """The document of a text that is one JSON object and fits the schema, from a single parse.
+
+    The text is parsed as the first element of an array. If a marker that it does not contain comes
+    out as the second, and the parser met no error, then the text was exactly one value.
+    """
+    marker = f'{{"{_MARKER_SPELT}":true}}'
+    wrapped = F.concat(F.lit(f'{{"{_MARKER_SPELT}":['), text, F.lit(f",{marker}]}}"))
+    is_struct = isinstance(schema, T.StructType)
+    element = T.StructType([*schema]).add(_MARKER, "boolean") if is_struct else schema
+    wrapper = T.StructType().add(_MARKER, T.ArrayType(element)).add("error", "string")
+    parsed = F.from_json(wrapped, wrapper, _STANDARD_JSON | {"columnNameOfCorruptRecord": "error"})
+
+    def document(result: Column) -> Column:
+        first, second = (F.get(result[_MARKER], position) for position in (0, 1))
+        is_marker = second[_MARKER] if is_struct else F.to_json(second) == marker
+        unmarked = first.dropFields(f"`{_MARKER}`") if is_struct else first
+        return F.when(result["error"].isNull() & is_marker, unmarked)
+
+    return F.when(text.startswith("{") & ~text.contains(_MARKER_SPELT), _once(parsed, document))
+
+
 def _is_one_object(text: str) -> Column:
     # The parser ignores whatever follows the first value. Skimming `[text, {checksum}]` and
     # finding the checksum in second place proves that nothing did.
@@ -34,6 +71,38 @@ def _is_one_object(text: str) -> Column:
     return F.get(objects, 1)["_sum"] == checksum
 
 
+def rewritten(dropped: Sequence[str], changed: Mapping[str, Column]) -> Column:
+    """`payload`, a JSON object, without some top-level keys and with new JSON texts for others.
+
+    A changed key that is null or missing in the payload needs a null text, and stays as it is. All
+    other values are copied as text, so that no number is rounded and no escape is lost. Only if
+    they nest too deeply, or a key could hide behind escapes, are they parsed and written again.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    nested = string
+    for _ in range(_SKIPPED_DEPTH):
+        nested = rf'{string}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    member = rf',(?:[^"\[\]{{}},]++|{nested})*+'
+    keys = [*[f'{key}"' for key in dropped], rf'(?:{"|".join(changed)})"\s*+:\s*+(?!null)']
+    pattern = rf'\G((?:(?!,\s*+"(?:{"|".join(keys)})){member})*+)(?:{member}|\}}\s*+#\z)'
+
+    # Each member is given a comma before it. The "#" goes only if the pattern reaches the end.
+    text = F.col("payload")
+    members = F.concat(F.lit(","), F.substr(text, F.instr(text, "{") + 1), F.lit("#"))
+    copied = _once(F.regexp_replace(members, pattern, "$1"), lambda s: F.when(~s.endswith("#"), s))
+
+    def stays(key: Column, value: Column) -> Column:
+        return ~key.isin(*dropped) & (~key.isin(*changed) | F.is_variant_null(value))
+
+    written_again = F.to_json(F.map_filter(F.from_json(text, "map<string, variant>"), stays))
+    kept = F.coalesce(
+        F.when(~text.rlike(r"\\u00[67]"), copied),
+        F.regexp_replace(F.nullif(written_again, F.lit("{}")), r"(?s)\A\{(.*)\}\z", ",$1"),
+    )
+    added = [F.concat(F.lit(f',"{key}":'), value) for key, value in changed.items()]
+    return F.concat(F.lit("{"), F.substr(F.concat_ws("", kept, *added), F.lit(2)), F.lit("}"))
+
+
 def is_object() -> Column:
     return F.col(DOCUMENT).isNotNull()
 

@@ -1,11 +1,23 @@
-"""The library's only broadcast hint. Everywhere else, Spark's own size check decides."""
+"""Joins that keep a large side from being shuffled whole or unevenly.
 
-from pyspark.sql import DataFrame
+This module has the library's only broadcast hints. Everywhere else, Spark's own size check decides.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # So many rows of two numbers take 32 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS_PER_KEY = 3
+
+# The platform writes 0 for "no course" and "nobody".
+_NO_ID = 0
+
 
 def broadcast_if_few(numbers: DataFrame, count: int) -> DataFrame:
     """Mark rows of one or two numbers for broadcast, if their known `count` allows it.
@@ -13,3 +25,38 @@ def broadcast_if_few(numbers: DataFrame, count: int) -> DataFrame:
     Where Spark cannot estimate a side, it starts to shuffle the other one before it finds out.
     """
     return F.broadcast(numbers) if count <= MAX_BROADCAST_ROWS else numbers
+
+
+def narrowed_to(rows: DataFrame, others: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `others`, and a few more, found without shuffling them.
+
+    The keys, which must have the same types on both sides, are folded into a Bloom filter of at
+    most 2**21 words. Ten million keys let about one other row in a hundred through.
+    """
+    key_hash = F.xxhash64(*by)
+    word = key_hash.bitwiseAND(_FILTER_WORDS - 1)
+    # A shift goes by the last six bits of its distance.
+    distances = [F.shiftright(key_hash, 40 + 6 * number) for number in range(_FILTER_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in distances]
+    mask = reduce(Column.bitwiseOR, bits)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_be_known = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_be_known, "semi")
+
+
+def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that `known` lacks. It is scanned for them, not shuffled."""
+    return rows.distinct().join(narrowed_to(known, rows, rows.columns), rows.columns, "anti")
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join on an id that is null or 0 in many rows. Those are spread over all tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.coalesce(key, F.lit(_NO_ID)) == _NO_ID
+    # Any salt finds the same lookup row. Times differ from row to row, and a retry draws the same.
+    spreading = [name for name, kind in rows.dtypes if kind in ("bigint", "timestamp")]
+    salt = F.when(is_hot, F.pmod(F.hash(*spreading), F.lit(tasks))).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", salts)
+    added = [name for name in lookup.columns if name != key]
+    return salted.join(copied, [key, "_salt"], "left").select(*rows.columns, *added)

@@ -3,14 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.functions.times import DAY, shifted
+from coursepulse.functions.times import shifted
 
 
 def before_newest(rows: DataFrame, time: str, seconds: int) -> Column:
     """The instant that many seconds before the newest row, as a subquery that scans can use."""
     return rows.select(shifted(F.max(time), -seconds)).scalar()
-
-
-def last_24_hours(rows: DataFrame, time: str) -> DataFrame:
-    """The rows later than 24 hours before the newest one."""
-    return rows.where(F.col(time) > before_newest(rows, time, DAY))

@@ -8,7 +8,8 @@ from coursepulse.functions.times import seconds_between, shifted, utc_date
 from coursepulse.operators.graphs import connected_components
 from coursepulse.operators.groups import with_group_totals
 from coursepulse.operators.ordered import sliced_by_range, with_previous
-from coursepulse.plans.payments import currency_key, flat_charges, payments_of, read_payments
+from coursepulse.plans.payments import currency_key, flat_charges, payments_of
+from coursepulse.plans.warehouse.marts import read_payments
 from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.tables import Tables
 

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.domain import ERRORS_TOPIC, LEARNING_SENDER, REFUSED_TOPIC
-from coursepulse.functions.numbers import whole_number
-from coursepulse.functions.payloads import as_string, entries, is_integer, json_type, with_document
+from coursepulse.functions.payloads import (
+    as_string,
+    as_whole_number,
+    entries,
+    is_integer,
+    json_type,
+    with_document,
+)
 from coursepulse.functions.times import utc_date
 from coursepulse.plans.ingest.gate import DEMO_TOKEN, admit
 from coursepulse.plans.ingest.routing import ID_KEYS, route
@@ -40,7 +46,7 @@ def id_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_posts(Tables(spark, data_dir)).where(F.col("sender") == LEARNING_SENDER)
     outcome = (
         F.when(is_integer(F.col("value")), "integer")
-        .when(whole_number("text").isNotNull(), "converted")
+        .when(as_whole_number(F.col("value")).isNotNull(), "converted")
         .when(F.is_variant_null("value") | F.col("text").isin("", "null"), "blank")
         .otherwise("unreadable")
     )

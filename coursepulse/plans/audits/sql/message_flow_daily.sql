@@ -1,5 +1,5 @@
 SELECT timezone('UTC', received_at)::DATE AS date_key, sender,
-       CASE WHEN sender <> 'payments' AND verdict IS DISTINCT FROM 'accepted' THEN 'refused'
+       CASE WHEN sender = 'learning' AND verdict IS DISTINCT FROM 'accepted' THEN 'refused'
             WHEN dead_letter THEN 'dead_letter'
             WHEN topic = 'errors' THEN 'unrouted' ELSE topic END AS fate,
        count(*) AS posts

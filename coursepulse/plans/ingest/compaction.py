@@ -8,8 +8,6 @@ from coursepulse.sources.dated import DATE_KEY, DatedTable
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
 
-EVENT_TIMES = {"learning_events": "timecreated", "charge_events": "created"}
-
 
 def compact(events: DataFrame, time: str, target: Folder) -> DataFrame:
     """Write one row per set of rows that differ in `arrived_at` at most, by event date.

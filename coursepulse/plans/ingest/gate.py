@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.domain import LEARNING_SENDER, PAYMENTS_SENDER, REFUSED_TOPIC, SOURCE_TOPIC
+from coursepulse.domain import LEARNING_SENDER, REFUSED_TOPIC, SOURCE_TOPIC
 from coursepulse.functions.payloads import as_string, field, is_object, with_document
 from coursepulse.sources.folders import scratch_folder
-from coursepulse.sources.tables import Tables, overwrite
+from coursepulse.sources.tables import Tables, write_new
 from coursepulse.sources.topics import read_posts
 
 # The token of the demonstration site. A real deployment passes its own.
@@ -33,8 +33,8 @@ def gate(messages: DataFrame, token: str) -> DataFrame:
 
 
 def admit(messages: DataFrame, token: str) -> DataFrame:
-    """All posts as topic records. Payments come without a token; unknown senders are refused."""
-    topic = F.when(F.col("sender") == PAYMENTS_SENDER, SOURCE_TOPIC).otherwise(REFUSED_TOPIC)
+    """All posts as topic records. Only the learning webhook has a token to check."""
+    topic = F.lit(SOURCE_TOPIC)
     others = messages.where(F.col("sender") != LEARNING_SENDER).withColumn("topic", topic)
     return gate(messages, token).drop("verdict", "eventname").unionByName(others)
 
@@ -42,5 +42,5 @@ def admit(messages: DataFrame, token: str) -> DataFrame:
 def webhook_token_gate(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:
     """Write the learning posts that carry the token to the source topic; return all verdicts."""
     records = gate(read_posts(Tables(spark, data_dir)), token)
-    written = overwrite(records, scratch_folder(spark, "gate"), partition_by=["topic"])
+    written = write_new(records, scratch_folder(spark, "gate"), partition_by=["topic"])
     return written.select("partition_id", "record_offset", "verdict", "eventname")

@@ -19,14 +19,14 @@ from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.session import in_parallel
 from coursepulse.sources.lake import Lake
 from coursepulse.sources.landed_files import READ_FAILURES, LandedFiles, file_names
+from coursepulse.sources.partitions import swap_partitions, write_whole
 from coursepulse.sources.tables import (
+    COPIED_HISTORY,
     LOAD_RUN,
     Tables,
     literal_rows,
     no_rows,
     read_log,
-    swap_partitions,
-    write_whole,
 )
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,15 @@ class RawLoader:
             self._raw.continue_from(history, self._name)
         write_whole(no_rows(self._spark, f"{self._files.schema}, source_file string"), empty_load)
 
+    def copy_in(self, history: Tables | None = None) -> None:
+        """Like `create`, and give the lake a copy of the earlier events that it may rewrite."""
+        self.create(history)
+        if self._raw.has_history(self._name):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            earlier = self._raw.read_by_load(self._name).where(F.col(LOAD_RUN) == 0)
+            earlier.drop(LOAD_RUN).write.parquet((self._table / draft).path)
+            self._table.move(draft, self._table / COPIED_HISTORY)
+
     def load(self) -> list[str]:
         """Load every new Parquet file of a complete folder. Returns the unreadable ones."""
         self.create()

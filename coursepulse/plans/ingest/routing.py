@@ -1,24 +1,14 @@
 """Which topic a message belongs to, and the form in which it is sent there."""
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse import domain
 from coursepulse.functions.numbers import whole_number
-from coursepulse.functions.payloads import (
-    DOCUMENT,
-    as_string,
-    as_whole_number,
-    entries,
-    is_integer,
-    is_object,
-    with_document,
-)
-from coursepulse.sources.folders import scratch_folder
-from coursepulse.sources.tables import Tables, overwrite
-from coursepulse.sources.topics import ParquetTopics
+from coursepulse.functions.payloads import as_string, field, is_object, rewritten, with_document
 
 ROUTES = {
     domain.LOGIN: domain.LEARNING_TOPIC,
@@ -41,58 +31,44 @@ ID_KEYS = (
 )
 
 
-def route(messages: DataFrame, routes: Mapping[str, str] = ROUTES) -> DataFrame:
+def route(
+    messages: DataFrame, routes: Mapping[str, str] = ROUTES, mend_all_learning: bool = False
+) -> DataFrame:
     """Give every message a `topic` and a normalised `payload`; works on batches and streams.
 
-    The payment provider's `type` becomes `eventname`. Any other object loses its token and gets
-    integer ids. Unknown event names go to the error topic, and so does whatever is not a JSON
-    object, wrapped in a dead letter.
+    The payment provider's `type` becomes `eventname`. Any other object is mended: it loses its
+    token and gets integer ids. With `mend_all_learning`, so is a learning event that names itself
+    in `type`. Unknown event names go to the error topic, and so does whatever is not a JSON object,
+    wrapped in a dead letter.
     """
-    sent = F.col("sent")
+    fields = ", ".join(["eventname variant, type variant", *[f"{key} string" for key in ID_KEYS]])
+    numbers = {key: whole_number(field(key)) for key in ID_KEYS}
+    ids = {
+        key: F.when(field(key).isNotNull(), F.coalesce(number.cast("string"), F.lit("null")))
+        for key, number in numbers.items()
+    }
+    name = {"eventname": F.to_json(field("type"))}
+    is_renamed = field("eventname").isNull() & field("type").isNotNull()
+    is_mended = ~is_renamed | (F.col("topic") == domain.LEARNING_TOPIC) & mend_all_learning
+    payload = F.when(~is_object(), _dead_letter()).when(~is_renamed, rewritten(["token"], ids))
+    if mend_all_learning:
+        payload = payload.when(is_mended, rewritten(["token", "type"], ids | name))
+    topic = F.coalesce(_looked_up("eventname", routes), F.lit(domain.ERRORS_TOPIC))
     documents = (
-        with_document(messages)
-        .withColumn("sent", entries())
-        .withColumn("is_payment", sent["eventname"].isNull() & sent["type"].isNotNull())
-        .withColumn("eventname", as_string(F.coalesce(sent["eventname"], sent["type"])))
+        with_document(messages, fields)
+        .withColumn("eventname", as_string(F.coalesce(field("eventname"), field("type"))))
+        .withColumn("topic", topic)
     )
-    payload = (
-        F.when(~is_object(), _dead_letter())
-        .when(F.col("is_payment"), F.to_json(_with_eventname(sent)))
-        .otherwise(F.to_json(_with_integer_ids(_without_token(sent))))
-    )
-    topic = F.coalesce(_looked_up("eventname", routes), F.lit(domain.ERRORS_TOPIC))
-    ids = [
-        F.when(~F.col("is_payment"), as_whole_number(sent[key])).alias(key)
-        for key in ("userid", "courseid", "objectid")
-    ]
     return documents.select(
-        *[name for name in messages.columns if name not in ("topic", "payload")],
-        topic.alias("topic"),
+        *[column for column in messages.columns if column not in ("topic", "payload")],
+        "topic",
         (~is_object()).alias("dead_letter"),
         "eventname",
-        *ids,
-        payload.alias("payload"),
+        *[F.when(is_mended, numbers[key]).alias(key) for key in ("userid", "courseid", "objectid")],
+        payload.otherwise(rewritten(["type"], name)).alias("payload"),
     )
 
 
-def _with_eventname(message: Column) -> Column:
-    return F.transform_keys(
-        message, lambda key, _: F.when(key == "type", "eventname").otherwise(key)
-    )
-
-
-def _without_token(message: Column) -> Column:
-    return F.map_filter(message, lambda key, _: key != "token")
-
-
-def _with_integer_ids(message: Column) -> Column:
-    def normalised(key: Column, value: Column) -> Column:
-        converted = whole_number(as_string(value)).cast("variant")
-        return F.when(key.isin(*ID_KEYS) & ~is_integer(value), converted).otherwise(value)
-
-    return F.transform_values(message, normalised)
-
-
 def _dead_letter() -> Column:
     error = F.when(F.col("payload").isNull(), "no payload").otherwise("not a JSON object")
     original = F.coalesce("payload", F.lit(""))
@@ -104,23 +80,14 @@ def _looked_up(key: Column | str, table: Mapping[str, str]) -> Column:
 
 
 def rerouted(errors: DataFrame, routes: Mapping[str, str] = ROUTES) -> DataFrame:
-    """The error records that now have a route, once case and padding of their name are mended."""
-    sent_name = as_string(F.try_variant_get(DOCUMENT, "$.eventname", "variant"))
-    name = _looked_up(F.lower(F.trim(sent_name)), {known.lower(): known for known in routes})
-
-    def mended(key: Column, value: Column) -> Column:
-        return F.when(key == "eventname", F.col("name").cast("variant")).otherwise(value)
+    """The error records that now have a route, once case and padding of their name are mended.
 
-    known = with_document(errors).withColumn("name", name).where("name is not null")
-    payload = F.to_json(F.transform_values(entries(), mended))
-    return route(known.withColumn("payload", payload).select(errors.columns), routes)
-
-
-def replay_unrouted_events(
-    spark: SparkSession, data_dir: str, routes: Mapping[str, str] = ROUTES
-) -> DataFrame:
-    """Recover the error topic's events that had a misspelt name, or have been given a route."""
-    topics = ParquetTopics(Tables(spark, data_dir).location("topic_records"))
-    recovered = rerouted(topics.read(domain.ERRORS_TOPIC, {}), routes)
-    sent = overwrite(recovered, scratch_folder(spark, "replayed"), partition_by=["topic"])
-    return sent.select("partition_id", "record_offset", "topic", "eventname")
+    They keep their offsets but move from partition n to partition -1 - n, where they can neither
+    collide with their new topic's records nor lie behind the position of its readers.
+    """
+    sent_name = F.lower(F.trim(as_string(field("eventname"))))
+    name = _looked_up(sent_name, {known.lower(): json.dumps(known) for known in routes})
+    known = with_document(errors, "eventname variant").where(name.isNotNull())
+    partition = -1 - F.col("partition_id")
+    mended = {"payload": rewritten([], {"eventname": name}), "partition_id": partition}
+    return route(known.withColumns(mended).select(errors.columns), routes)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from coursepulse.schemas import PLATFORM_TABLES
 from coursepulse.session import in_parallel
-from coursepulse.sources.database import Database, ParquetDatabase
+from coursepulse.sources.database import Database, ParquetDatabase, with_fixed_types
 from coursepulse.sources.folders import scratch_folder
-from coursepulse.sources.tables import Tables, swap_partitions
+from coursepulse.sources.partitions import replace_table
+from coursepulse.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +42,13 @@ def take_all_snapshots(database: Database, raw: Tables) -> dict[str, DataFrame]:
     return dict(zip(PLATFORM_TABLES, in_parallel(raw.spark, jobs)))
 
 
+def snapshot_rows(database: Database, name: str) -> DataFrame:
+    """A table as a snapshot holds it: in fixed types, and without credentials."""
+    return with_fixed_types(database.read(name).drop(*CREDENTIAL_COLUMNS), name)
+
+
 def _copy(database: Database, name: str, raw: Tables) -> DataFrame:
-    rows = database.read(name).drop(*CREDENTIAL_COLUMNS)
-    # The copy is the table's only partition, which lets Spark swap it in once it is whole.
-    current = raw.location(name) / "snapshot=current"
-    if rows.isEmpty():
-        rows.limit(0).write.mode("overwrite").parquet(current.path)
-    else:
-        partitioned = rows.withColumn("snapshot", F.lit("current"))
-        swap_partitions(partitioned, raw.location(name), "snapshot")
-    return raw.spark.read.schema(rows.schema).parquet(current.literal)
+    return replace_table(snapshot_rows(database, name), raw.location(name))
 
 
 def snapshot_source_tables(spark: SparkSession, data_dir: str, times: int = 2) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.domain import LISTED_FORMAT
+from coursepulse.sources.database import Database
 from coursepulse.sources.folders import scratch_folder
-from coursepulse.sources.tables import Tables, overwrite
+from coursepulse.sources.partitions import replace_table
+from coursepulse.sources.tables import Tables
 
 
 def listed(courses: DataFrame) -> DataFrame:
@@ -22,18 +24,18 @@ def not_deleted(users: DataFrame) -> DataFrame:
     return users.where("deleted = 0")
 
 
-def user_names(tables: Tables) -> DataFrame:
+def user_names(tables: Database) -> DataFrame:
     """`user_id` and `user_name` of all accounts; the name is null if either part of it is."""
     users = tables.read("platform_users")
     return users.selectExpr("id as user_id", "concat(firstname, ' ', lastname) as user_name")
 
 
-def course_names(tables: Tables) -> DataFrame:
+def course_names(tables: Database) -> DataFrame:
     """`course_id` and `course_name` of the listed courses."""
     return listed(tables.read("courses")).selectExpr("id as course_id", "fullname as course_name")
 
 
-def discussion_titles(tables: Tables) -> DataFrame:
+def discussion_titles(tables: Database) -> DataFrame:
     discussions = tables.read("forum_discussions")
     return discussions.selectExpr("id as discussion_id", "name as discussion_title")
 
@@ -43,7 +45,7 @@ def rankable(names: DataFrame) -> DataFrame:
     return names.toDF("item_id", "name").where("item_id != 0 and name != ''")
 
 
-def item_courses(tables: Tables) -> DataFrame:
+def item_courses(tables: Database) -> DataFrame:
     """`enrol_id` and `course_id` of everything that can be bought, with a listed `course_name`."""
     items = tables.read("enrol_methods").selectExpr("id as enrol_id", "courseid as course_id")
     return items.join(course_names(tables), "course_id", "left")
@@ -57,7 +59,7 @@ def existing_categories(courses: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def all_names(tables: Tables) -> DataFrame:
+def all_names(tables: Database) -> DataFrame:
     """The four maps as one table of `kind`, `id` and `name`."""
     maps = {
         "user": user_names(tables),
@@ -71,4 +73,4 @@ def all_names(tables: Tables) -> DataFrame:
 
 def name_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the names of users, listed courses, discussions and paid items as one table."""
-    return overwrite(all_names(Tables(spark, data_dir)), scratch_folder(spark, "names"))
+    return replace_table(all_names(Tables(spark, data_dir)), scratch_folder(spark, "names"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.numbers import whole_number
 from coursepulse.operators.groups import first_per_group
-from coursepulse.sources.tables import Tables
 
 # Flat column names, and where their values lie under a charge event's `data.object`.
 FLAT_FIELDS = {
@@ -85,13 +84,3 @@ def with_course_and_category(
         courses.selectExpr("id as course_id", "category as category_id"), "course_id", "left"
     )
     return payments.join(items, "enrol_id", "left")
-
-
-def read_payments(tables: Tables, *columns: str) -> DataFrame:
-    return payments_of(flat_charges(tables.read("charge_events")), *columns)
-
-
-def read_course_payments(tables: Tables) -> DataFrame:
-    """The payments whose buyer and course are both known."""
-    payments = with_course(read_payments(tables), tables.read("enrol_methods"))
-    return payments.where("user_id is not null and course_id is not null")

@@ -1,18 +1,12 @@
 """The sliding alerts worked out over stored history, without running a stream."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.domain import LEARNING_TOPIC, PAYMENTS_TOPIC
-from coursepulse.functions.times import DAY, HOUR, period_start, shifted
-from coursepulse.operators.ordered import sliced_by_time, with_earlier_max
+from coursepulse.functions.times import HOUR, period_start
 from coursepulse.plans.alert_rule import SOURCE_NAMES, AlertRule, alert_message
-from coursepulse.plans.ingest.parsing import with_event_time
-from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.tables import Tables
-from coursepulse.sources.topics import ParquetTopics
 
 
 def hourly_digest(times: DataFrame, topic: str, rule: AlertRule) -> DataFrame:
@@ -32,39 +26,6 @@ def hourly_digest(times: DataFrame, topic: str, rule: AlertRule) -> DataFrame:
     )
 
 
-def trigger_messages(records: DataFrame, topic: str, rule: AlertRule, trigger_s: int) -> DataFrame:
-    """The messages of a live alert that picks up the topic's records every `trigger_s` seconds.
-
-    A window is repeated whenever its count grows, until earlier triggers have seen an event that
-    lies the allowed lateness past its end.
-    """
-    arrivals = checkpointed(
-        with_event_time(records, topic)
-        .where("event_time is not null")
-        .groupBy(
-            shifted(period_start("received_at", trigger_s), trigger_s).alias("sent_at"),
-            period_start("event_time", rule.slide_s).alias("slide"),
-        )
-        .agg(F.count("*").alias("events"), F.max("event_time").alias("newest"))
-    )
-    triggers = arrivals.groupBy("sent_at").agg(F.max("newest").alias("newest"))
-    marks = with_earlier_max(sliced_by_time(triggers, "sent_at", DAY), "sent_at", "newest", "mark")
-    is_open = F.col("mark").isNull() | (F.col("window.end") > shifted("mark", -rule.lateness_s))
-    so_far = Window.partitionBy("window").orderBy("sent_at")
-    counts = (
-        arrivals.groupBy("sent_at", rule.window("slide"))
-        .agg(F.sum("events").alias("added"))
-        .join(marks, "sent_at")
-        .where(is_open)
-        .select("sent_at", "window", F.sum("added").over(so_far).alias("event_count"))
-    )
-    return (
-        rule.alerts(counts)
-        .groupBy(F.lit(SOURCE_NAMES[topic]).alias("source"), "sent_at")
-        .agg(F.count("*").alias("alerts"), alert_message(topic).alias("message"))
-    )
-
-
 def alert_digest_hourly(
     spark: SparkSession, data_dir: str, rule: AlertRule = AlertRule()
 ) -> DataFrame:
@@ -75,15 +36,3 @@ def alert_digest_hourly(
     return hourly_digest(learning, LEARNING_TOPIC, rule).union(
         hourly_digest(charges, PAYMENTS_TOPIC, rule)
     )
-
-
-def alert_messages_per_trigger(
-    spark: SparkSession, data_dir: str, rule: AlertRule = AlertRule(), trigger_s: int = 10
-) -> DataFrame:
-    """Rebuild both live alerts' notification log from the times at which the records came in.
-
-    Shows how many messages a rule would have sent, before anybody has to receive them.
-    """
-    topics = ParquetTopics(Tables(spark, data_dir).location("topic_records"))
-    logs = [trigger_messages(topics.read(name, {}), name, rule, trigger_s) for name in SOURCE_NAMES]
-    return reduce(DataFrame.union, logs)

@@ -9,7 +9,8 @@ from coursepulse.operators.graphs import ancestors
 from coursepulse.operators.groups import top_per_group
 from coursepulse.plans.activity import course_views
 from coursepulse.plans.lookups import existing_categories, listed
-from coursepulse.plans.payments import read_payments, with_course
+from coursepulse.plans.payments import with_course
+from coursepulse.plans.warehouse.marts import read_payments
 from coursepulse.sources.tables import Tables
 
 # Stands in where a row's course or category is null or unknown.

@@ -18,8 +18,8 @@ from coursepulse.functions.times import (
 from coursepulse.operators.groups import first_per_group
 from coursepulse.plans.activity import named, timed_user_events
 from coursepulse.plans.lookups import not_deleted
-from coursepulse.plans.payments import read_payments
 from coursepulse.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, calendar
+from coursepulse.plans.warehouse.marts import read_payments
 from coursepulse.sources.tables import Tables
 
 ACTIVE_SPANS = (1, 7, 30)

@@ -8,7 +8,7 @@ from coursepulse.operators.baskets import shared_pairs
 from coursepulse.operators.groups import group_totals, with_keys_of
 from coursepulse.operators.recency import before_newest
 from coursepulse.plans.activity import course_views
-from coursepulse.plans.payments import read_course_payments
+from coursepulse.plans.warehouse.marts import read_course_payments
 from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.tables import Tables
 

@@ -1,4 +1,4 @@
-"""The last 24 hours' rankings and audience, computed from the raw tables."""
+"""The last 24 hours' rankings and audience."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from coursepulse.domain import COURSE_VIEW
 from coursepulse.functions.labels import ranking_label
 from coursepulse.functions.numbers import whole_number
-from coursepulse.functions.times import DAY
 from coursepulse.operators.groups import with_shared_place
-from coursepulse.operators.recency import before_newest, last_24_hours
 from coursepulse.plans.activity import course_views, discussion_views, named
 from coursepulse.plans.lookups import course_names, discussion_titles, rankable
-from coursepulse.plans.payments import course_purchases, flat_charges
+from coursepulse.plans.payments import course_purchases
+from coursepulse.plans.warehouse.marts import last_24_hours
 from coursepulse.sources.tables import Tables
 
 
@@ -37,21 +36,21 @@ def _view_ranking(views: DataFrame, names: DataFrame) -> DataFrame:
 def top_courses_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the listed courses by their views in the last 24 hours; ties share a place."""
     tables = Tables(spark, data_dir)
-    recent = last_24_hours(tables.read("learning_events"), "timecreated")
+    (recent,) = last_24_hours(tables, "learning_events")
     return _view_ranking(course_views(recent), course_names(tables))
 
 
 def top_discussions_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the discussions by their views in the last 24 hours; ties share a place."""
     tables = Tables(spark, data_dir)
-    recent = last_24_hours(tables.read("learning_events"), "timecreated")
+    (recent,) = last_24_hours(tables, "learning_events")
     return _view_ranking(discussion_views(recent), discussion_titles(tables))
 
 
 def top_purchased_courses_24h(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Name the courses bought most often in the last 24 hours; ties go by name, then by id."""
     tables = Tables(spark, data_dir)
-    recent = last_24_hours(flat_charges(tables.read("charge_events")), "created")
+    (recent,) = last_24_hours(tables, "charge_events")
     purchases = course_purchases(recent, tables.read("enrol_methods"))
     acts = purchases.select("metadata_userid", "course_id", "created")
     order = (F.desc("score"), "name", "item_id")
@@ -64,13 +63,10 @@ def top_purchased_courses_24h(spark: SparkSession, data_dir: str, count: int = 3
 
 def viewers_and_buyers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the last 24 hours' users into 'viewer_only', 'buyer_only' and 'both'."""
-    tables = Tables(spark, data_dir)
-    events, charges = tables.read("learning_events"), flat_charges(tables.read("charge_events"))
-    times = events.select("timecreated").union(charges.select("created"))
-    viewers = events.where(named(COURSE_VIEW)).select("userid", "timecreated", F.lit(False))
-    buyers = charges.where("paid").select(whole_number("metadata_userid"), "created", F.lit(True))
-    acts = viewers.union(buyers).toDF("user_id", "time", "bought")
-    recent = acts.where(F.col("time") > before_newest(times, "timecreated", DAY))
+    events, charges = last_24_hours(Tables(spark, data_dir), "learning_events", "charge_events")
+    viewers = events.where(named(COURSE_VIEW)).select("userid", F.lit(False))
+    buyers = charges.where("paid").select(whole_number("metadata_userid"), F.lit(True))
+    recent = viewers.union(buyers).toDF("user_id", "bought")
     audience = (
         F.when(F.bool_and("bought"), "buyer_only")
         .when(F.bool_or("bought"), "both")

@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from coursepulse.functions.labels import month_label, or_unknown
 from coursepulse.functions.times import HOUR, period, utc_date
 from coursepulse.operators.ordered import sliced_by_range, with_running_sums
-from coursepulse.plans.payments import (
-    currency_key,
-    flat_charges,
-    read_payments,
-    with_course_and_category,
-)
+from coursepulse.plans.payments import currency_key, flat_charges, with_course_and_category
 from coursepulse.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY
+from coursepulse.plans.warehouse.marts import read_payments
 from coursepulse.sources.tables import Tables
 
 _NET_COLUMNS = ("currency", "amount_captured", "amount_refunded")

@@ -10,7 +10,7 @@ from coursepulse.functions.labels import month_label
 from coursepulse.functions.times import utc_date
 from coursepulse.plans.activity import course_views, named
 from coursepulse.sources.folders import scratch_folder
-from coursepulse.sources.tables import Tables, overwrite
+from coursepulse.sources.tables import Tables, write_new
 
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -36,7 +36,7 @@ def monthly_viewers(sketches: DataFrame) -> DataFrame:
 def approx_course_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily viewer sketches, and estimate each course's monthly viewers from them alone."""
     sketches = daily_viewer_sketches(Tables(spark, data_dir).read("learning_events"))
-    return monthly_viewers(overwrite(sketches, scratch_folder(spark, "viewer_sketches")))
+    return monthly_viewers(write_new(sketches, scratch_folder(spark, "viewer_sketches")))
 
 
 def approx_hot_discussions(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

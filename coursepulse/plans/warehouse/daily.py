@@ -11,13 +11,16 @@ from coursepulse.plans.ingest.raw_load import RAW_TABLES, RawLoader
 from coursepulse.plans.ingest.snapshots import take_all_snapshots
 from coursepulse.plans.warehouse.dimensions import rebuild_dimensions
 from coursepulse.plans.warehouse.learning_fact import LearningFact
+from coursepulse.plans.warehouse.marts import Marts
 from coursepulse.plans.warehouse.payment_fact import PaymentFact
 from coursepulse.plans.warehouse.staging import Staging
 from coursepulse.session import in_parallel
 from coursepulse.sources.database import Database, ParquetDatabase
 from coursepulse.sources.dated import DatedTable
+from coursepulse.sources.folders import checkpointed
 from coursepulse.sources.lake import Lake
 from coursepulse.sources.tables import LOAD_RUN, Tables
+from coursepulse.sources.topics import ParquetTopics
 
 
 def run_daily_load(
@@ -51,21 +54,17 @@ def update_marts(lake: Lake, in_full: bool = False) -> DataFrame:
     """Rebuild the dimensions, bring both facts up to date with staging, and return their totals.
 
     Late rows are included, and dates without changes are left alone. Stored rows keep the course
-    and category that they were loaded with, until the facts are rebuilt `in_full`.
+    and category that they were loaded with, until the facts are restated or rebuilt `in_full`.
     """
     staging = Staging(lake.raw, lake.staging)
     events, charges = staging.events("learning_events"), staging.events("charge_events")
     if events.last_load() is None or charges.last_load() is None:
         raise ValueError(f"the staging tables under {lake.staging.path} are not complete")
-    courses = staging.read("courses")
-    learning = LearningFact(
-        lake.marts / "fact_learning_events", courses, staging.read("course_categories")
-    )
-    payments = PaymentFact(lake.marts / "fact_payments", staging.read("enrol_methods"), courses)
+    learning, payments = Marts(lake.marts).facts(staging)
     jobs = [
         partial(_catch_up, learning, events, in_full, learning.append, learning.add_missing),
         partial(_catch_up, payments, charges, in_full, payments.upsert, payments.upsert),
-        partial(rebuild_dimensions, staging, lake.marts),
+        partial(rebuild_dimensions, staging.read, events.dates() + charges.dates(), lake.marts),
     ]
     in_parallel(lake.spark, jobs)
     return fact_totals(learning.table.read(), payments.table.read())
@@ -108,3 +107,16 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily load into a new lake that starts from the given raw tables."""
     tables = Tables(spark, data_dir)
     return run_daily_load(scratch_landing(tables), ParquetDatabase(tables), history=tables)
+
+
+def daily_batch_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load, then again on the next delivery, and compare each date's totals."""
+    tables = Tables(spark, data_dir)
+    landing, later = scratch_landing(tables), tables.later()
+    first = run_daily_load(landing, ParquetDatabase(tables), history=tables)
+    before = checkpointed(first.selectExpr("fact", "date_key", "row_count as rows_before"))
+    next_landing = Landing(ParquetTopics(later.location("topic_records")), landing.lake)
+    after = run_daily_load(next_landing, ParquetDatabase(later))
+    both = before.unionByName(after, allowMissingColumns=True).fillna(0)
+    figures = ("rows_before", "row_count", "users", "amount_total", "categorised")
+    return both.groupBy("fact", "date_key").agg(*[F.sum(name).alias(name) for name in figures])

@@ -1,5 +1,6 @@
 """The dimensions of the star schema, rebuilt in full from staging."""
 
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from coursepulse.functions.labels import month_label
 from coursepulse.functions.times import utc_date
 from coursepulse.plans.lookups import listed, not_deleted
-from coursepulse.plans.warehouse.staging import EVENT_TABLES, Staging, staged
+from coursepulse.plans.warehouse.staging import EVENT_TABLES, staged
 from coursepulse.session import in_parallel
 from coursepulse.sources.dated import DATE_KEY
 from coursepulse.sources.folders import Folder, scratch_folder
-from coursepulse.sources.tables import Tables, literal_rows, overwrite
+from coursepulse.sources.partitions import replace_table
+from coursepulse.sources.tables import Tables, literal_rows
 
 # The days that the calendar covers unless told otherwise, both included.
 FIRST_DAY = date(2025, 1, 1)
@@ -82,18 +84,23 @@ def _labelled(days: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_dimensions(staging: Staging, marts: Folder) -> None:
-    """Overwrite the four dimensions and the calendar."""
-    years = {date(day.year, 1, 1) for name in EVENT_TABLES for day in staging.events(name).dates()}
-    first_days = literal_rows(marts.spark, [{"day": day} for day in years], "day date")
-    dimensions = {
-        "dim_user": user_dimension(staging.read("platform_users")),
-        "dim_course": course_dimension(staging.read("courses")),
-        "dim_course_categories": category_dimension(staging.read("course_categories")),
-        "dim_discussions": discussion_dimension(staging.read("forum_discussions")),
-        "dim_date": calendar_covering(first_days),
-    }
-    jobs = [partial(overwrite, rows, marts / name) for name, rows in dimensions.items()]
+# Each dimension, the staging table that it is made from, and how.
+DIMENSIONS = {
+    "dim_user": ("platform_users", user_dimension),
+    "dim_course": ("courses", course_dimension),
+    "dim_course_categories": ("course_categories", category_dimension),
+    "dim_discussions": ("forum_discussions", discussion_dimension),
+}
+
+
+def rebuild_dimensions(
+    read_staged: Callable[[str], DataFrame], fact_dates: Iterable[date], marts: Folder
+) -> None:
+    """Replace the four dimensions and the calendar, each in one step."""
+    years = [{"day": date(year, 1, 1)} for year in {day.year for day in fact_dates}]
+    tables = {name: build(read_staged(source)) for name, (source, build) in DIMENSIONS.items()}
+    tables["dim_date"] = calendar_covering(literal_rows(marts.spark, years, "day date"))
+    jobs = [partial(replace_table, rows, marts / name) for name, rows in tables.items()]
     in_parallel(marts.spark, jobs)
 
 
@@ -101,28 +108,29 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar dimension, wide enough for the dates of all events and charges."""
     tables = Tables(spark, data_dir)
     events, charges = (staged(tables, name).select(DATE_KEY) for name in EVENT_TABLES)
-    return overwrite(calendar_covering(events.union(charges)), scratch_folder(spark, "dim_date"))
+    days = calendar_covering(events.union(charges))
+    return replace_table(days, scratch_folder(spark, "dim_date"))
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the user dimension: accounts that are not deleted, with their last login date."""
     users = staged(Tables(spark, data_dir), "platform_users")
-    return overwrite(user_dimension(users), scratch_folder(spark, "dim_user"))
+    return replace_table(user_dimension(users), scratch_folder(spark, "dim_user"))
 
 
 def dim_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the course dimension: the listed courses, hidden ones included."""
     courses = staged(Tables(spark, data_dir), "courses")
-    return overwrite(course_dimension(courses), scratch_folder(spark, "dim_course"))
+    return replace_table(course_dimension(courses), scratch_folder(spark, "dim_course"))
 
 
 def dim_course_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the category dimension that both facts share."""
     categories = staged(Tables(spark, data_dir), "course_categories")
-    return overwrite(category_dimension(categories), scratch_folder(spark, "dim_course_categories"))
+    return replace_table(category_dimension(categories), scratch_folder(spark, "dim_categories"))
 
 
 def dim_discussions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the discussion dimension: each thread's course, creator and last change."""
-    discussions = staged(Tables(spark, data_dir), "forum_discussions")
-    return overwrite(discussion_dimension(discussions), scratch_folder(spark, "dim_discussions"))
+    threads = staged(Tables(spark, data_dir), "forum_discussions")
+    return replace_table(discussion_dimension(threads), scratch_folder(spark, "dim_discussions"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.domain import DISCUSSION_TABLE
 from coursepulse.operators.groups import repeated
+from coursepulse.operators.joins import with_lookup
 from coursepulse.plans.lookups import existing_categories
 from coursepulse.plans.warehouse.staging import staged
 from coursepulse.sources.dated import DATE_KEY, DatedTable, dates_of, later_than, on_dates
@@ -22,11 +23,15 @@ SCHEMA = """
 _CONTENT = (DATE_KEY, "user_id", "course_id", "discussion_id", "eventname", "created_at")
 
 
+def learning_table(folder: Folder) -> DatedTable:
+    return DatedTable(folder, SCHEMA, ("eventname", "user_id", "course_id"), "event_id")
+
+
 class LearningFact:
     """Maintains the fact from staged events. `run` is kept with each row as `load_run`."""
 
     def __init__(self, folder: Folder, courses: DataFrame, categories: DataFrame):
-        self.table = DatedTable(folder, SCHEMA, ("eventname", "user_id", "course_id"), "event_id")
+        self.table = learning_table(folder)
         self._categories = existing_categories(courses, categories)
 
     def rebuild(self, events: DataFrame, run: int = 1) -> None:
@@ -60,8 +65,18 @@ class LearningFact:
             missing = repeated(lacking, "missing", "_copy").select(*_CONTENT)
             self.table.append(self._fact_rows(missing, run))
 
+    def restate(self) -> None:
+        """Look every row's category up again, and rewrite the dates on which one differs."""
+        stored = self.table.read_for_update()
+        noted = stored.withColumnRenamed("category_id", "old_category")
+        restated = with_lookup(noted, self._categories, "course_id")
+        in_use = noted.select(DATE_KEY, "course_id", "old_category").distinct()
+        looked_up = in_use.join(self._categories, "course_id", "left")
+        dates = dates_of(looked_up.where("not category_id <=> old_category"))
+        self.table.replace_dates(restated.select(stored.columns), dates)
+
     def _fact_rows(self, content: DataFrame, run: int) -> DataFrame:
-        return content.join(self._categories, "course_id", "left").withColumn(LOAD_RUN, F.lit(run))
+        return with_lookup(content, self._categories, "course_id").withColumn(LOAD_RUN, F.lit(run))
 
 
 def _content(events: DataFrame) -> DataFrame:

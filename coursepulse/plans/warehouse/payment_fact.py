@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.operators.joins import narrowed_to
 from coursepulse.plans.payments import payments_of, with_course_and_category
 from coursepulse.plans.warehouse.staging import staged
-from coursepulse.sources.dated import DATE_KEY, DatedTable, dates_of, later_than, on_dates
+from coursepulse.sources.dated import DATE_KEY, DatedTable, dates_of, later_than
 from coursepulse.sources.folders import Folder, checkpointed, scratch_folder
 from coursepulse.sources.tables import Tables
 
@@ -14,7 +15,8 @@ SCHEMA = """
     amount bigint, amount_captured bigint, amount_refunded bigint, currency string,
     billing_country string, billing_email string, billing_name string, billing_phone string,
     card_brand string, card_last4 string, card_country string, card_funding string,
-    receipt_url string, created_at timestamp, arrived_at timestamp, first_run int, last_run int
+    receipt_url string, created_at timestamp, enrol_id bigint, arrived_at timestamp,
+    first_run int, last_run int
 """
 
 _CARRIED_OVER = (
@@ -34,11 +36,22 @@ _CARRIED_OVER = (
 )
 
 
+def payment_table(folder: Folder) -> DatedTable:
+    return DatedTable(folder, SCHEMA, ("user_id", "course_id"))
+
+
+def with_stored_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add what the fact holds of each payment as `stored`. The fact is scanned, not shuffled."""
+    version = F.struct(DATE_KEY, "arrived_at", "amount", "first_run", "last_run").alias("stored")
+    versions = narrowed_to(stored, incoming, ["payment_id"]).select("payment_id", version)
+    return incoming.join(versions, "payment_id", "left")
+
+
 class PaymentFact:
     """Maintains the fact from staged charges. A row notes the first and last run to write it."""
 
     def __init__(self, folder: Folder, enrol_methods: DataFrame, courses: DataFrame):
-        self.table = DatedTable(folder, SCHEMA, ("user_id", "course_id"))
+        self.table = payment_table(folder)
         self._lookups = (enrol_methods, courses)
 
     def rebuild(self, charges: DataFrame, run: int = 1) -> None:
@@ -55,36 +68,33 @@ class PaymentFact:
         is_later = F.struct("arrived_at", "amount") > F.struct("stored.arrived_at", "stored.amount")
         self._merge(charges, run, supersedes=is_later)
 
+    def restate(self) -> None:
+        """Look every row's course and category up again, and rewrite the dates with a change."""
+        stored, keys = self.table.read_for_update(), ("course_id", "category_id")
+        noted = stored.withColumn("old_keys", F.struct(*keys)).drop(*keys)
+        restated = with_course_and_category(noted, *self._lookups)
+        dates = dates_of(restated.where(F.col("old_keys") != F.struct(*keys)))
+        self.table.replace_dates(restated.select(stored.columns), dates)
+
     def _fact_rows(self, charges: DataFrame, run: int) -> DataFrame:
         payments = with_course_and_category(payments_of(charges, *_CARRIED_OVER), *self._lookups)
-        return payments.drop("enrol_id").withColumns(
-            {"first_run": F.lit(run), "last_run": F.lit(run)}
-        )
+        return payments.withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
 
     def _merge(self, charges: DataFrame, run: int, supersedes: Column) -> None:
-        """Rewrite just the dates that gain, lose or change a payment."""
+        """Rewrite, in one step, just the dates that gain, lose or change a payment."""
         if not self.table.folder.exists():
             self.rebuild(charges, run)
             return
-        incoming, stored = self._fact_rows(charges, run), self.table.read()
-        version = F.struct(DATE_KEY, "arrived_at", "amount", "first_run", "last_run")
-        versions = stored.select("payment_id", version.alias("stored"))
+        incoming, stored = checkpointed(self._fact_rows(charges, run)), self.table.read_for_update()
         changes = checkpointed(
-            incoming.join(versions, "payment_id", "left")
+            with_stored_versions(incoming, stored)
             .where(F.col("stored").isNull() | supersedes)
             .withColumn("first_run", F.coalesce("stored.first_run", "first_run"))
         )
-        gaining = dates_of(changes)
-        if not gaining:
-            return
-        losing = dates_of(changes.where("stored is not null").select("stored.*")) - gaining
-        kept = stored.where(on_dates(gaining | losing)).join(
-            changes.select("payment_id"), "payment_id", "anti"
-        )
-        emptied = losing and losing - dates_of(kept.where(on_dates(losing)))
-        # An interrupted run can leave a payment under two dates, which then shows as two changes.
-        written = changes.drop("stored").distinct()
-        self.table.replace_dates(kept.unionByName(written), emptied)
+        replaced = changes.where("stored is not null").select(f"stored.{DATE_KEY}", "payment_id")
+        dates = dates_of(changes.select(replaced.columns).union(replaced))
+        kept = stored.join(replaced.select("payment_id"), "payment_id", "anti")
+        self.table.replace_dates(kept.unionByName(changes.drop("stored")), dates)
 
 
 def scratch_payment_fact(tables: Tables) -> PaymentFact:
@@ -97,4 +107,4 @@ def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     fact = scratch_payment_fact(tables)
     fact.rebuild(staged(tables, "charge_events"))
-    return fact.table.read().drop("arrived_at", "first_run", "last_run")
+    return fact.table.read().drop("enrol_id", "arrived_at", "first_run", "last_run")

@@ -1,28 +1,7 @@
-WITH learning AS (
-    SELECT date_key, user_id, category_id FROM (${keyed_learning_events})
-    UNION ALL
-    SELECT e.timecreated::DATE, userid, k.id
-    FROM (${land_learning_events}) e
-    LEFT JOIN courses c ON c.id = courseid
-    LEFT JOIN course_categories k ON k.id = c.category
-),
-charges AS (
-    FROM (${paid_charges})
-    UNION ALL BY NAME
-    SELECT l.id AS payment_id, created AS created_at, created::DATE AS date_key, amount,
-           received_at AS arrived_at, e.id AS enrol_id, c.category AS category_id,
-           try_cast(regexp_extract(userid, ${whole_number}) AS BIGINT) AS user_id
-    FROM (${land_charge_events}) l
-    JOIN (FROM topic_records WHERE topic = 'payments') USING (partition_id, record_offset)
-    LEFT JOIN enrol_methods e ON e.id = try_cast(regexp_extract(itemid, ${whole_number}) AS BIGINT)
-    LEFT JOIN courses c ON c.id = e.courseid
-    WHERE paid AND l.id IS NOT NULL
-),
-facts AS (
-    SELECT 'learning' AS fact, date_key, user_id, category_id, 0 AS amount FROM learning
-    UNION ALL
-    SELECT 'payments', date_key, user_id, category_id, amount FROM charges
-    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY ${delivery_order}) = 1
+WITH facts AS (
+    FROM (${delivered_facts})
+    QUALIFY fact = 'learning'
+         OR row_number() OVER (PARTITION BY payment_id ORDER BY ${delivery_order}) = 1
 )
 SELECT fact, date_key, count(*) AS row_count, count(DISTINCT user_id) AS users,
        count(category_id) AS categorised, coalesce(sum(amount), 0)::BIGINT AS amount_total

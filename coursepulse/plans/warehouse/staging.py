@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.times import from_epoch, utc_date
@@ -12,7 +12,8 @@ from coursepulse.schemas import PLATFORM_TABLES, TABLES
 from coursepulse.session import in_parallel
 from coursepulse.sources.dated import DATE_KEY, DatedTable
 from coursepulse.sources.folders import Folder, scratch_folder
-from coursepulse.sources.tables import LOAD_RUN, Tables, no_rows, overwrite
+from coursepulse.sources.partitions import published_copy, replace_table
+from coursepulse.sources.tables import LOAD_RUN, Tables, no_rows
 
 # Epoch columns of the platform tables that become timestamps. Enrolment dates stay as they are.
 _EPOCH_COLUMNS = {"startdate", "enddate", "firstaccess", "lastlogin", "timecreated", "timemodified"}
@@ -53,10 +54,10 @@ class Staging:
     def rebuild(self, name: str) -> None:
         """Overwrite a table in full."""
         if name not in EVENT_TABLES:
-            overwrite(staged(self.raw, name), self.folder / name)
+            replace_table(staged(self.raw, name), self.folder / name)
             return
         table, last = self.events(name), self.raw.last_load(name)
-        table.overwrite(self._loads(name, 0, last))
+        table.overwrite(self._loads(name, F.col(LOAD_RUN) <= last))
         table.note_load(last)
 
     def refresh(self, name: str) -> None:
@@ -69,7 +70,7 @@ class Staging:
             return
         done, last = table.last_load(), self.raw.last_load(name)
         if done < last:
-            table.append(self._loads(name, done + 1, last))
+            table.append(self._loads(name, F.col(LOAD_RUN).between(done + 1, last)))
             table.note_load(last)
 
     def refresh_all(self, in_full: bool = False) -> None:
@@ -86,11 +87,11 @@ class Staging:
         if name in EVENT_TABLES:
             return self.events(name).read().drop(LOAD_RUN)
         schema = stage_platform_table(no_rows(self.raw.spark, TABLES[name])).schema
-        return self.raw.spark.read.schema(schema).parquet((self.folder / name).literal)
+        files = published_copy(self.folder / name)
+        return self.raw.spark.read.schema(schema).parquet(files.literal)
 
-    def _loads(self, name: str, first: int, last: int) -> DataFrame:
-        rows = self.raw.read_by_load(name).where(F.col(LOAD_RUN).between(first, last))
-        return _EVENT_STAGES[name](rows, LOAD_RUN)
+    def _loads(self, name: str, wanted: Column) -> DataFrame:
+        return _EVENT_STAGES[name](self.raw.read_by_load(name).where(wanted), LOAD_RUN)
 
 
 def _is_intact(table: DatedTable) -> bool:

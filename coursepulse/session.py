@@ -35,8 +35,12 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Spark's defaults for these are meant for clusters. A single machine needs one task per core.
+# Over how many tasks records are dealt before their JSON is parsed. Unset or 0, they stay as read.
+PARSING_TASKS = "coursepulse.parsing.tasks"
+
+# The defaults for these are meant for clusters. A single machine needs one task per core.
 _TASK_COUNTS = (
+    PARSING_TASKS,
     "spark.sql.shuffle.partitions",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )

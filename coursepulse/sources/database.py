@@ -6,14 +6,43 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from coursepulse.schemas import PLATFORM_TABLES
 from coursepulse.sources.tables import Tables
 
+# Raw tables hold flags and integers of every width in 64 bits.
+_WIDENED = dict.fromkeys(["boolean", "tinyint", "smallint", "int"], "bigint") | {"float": "double"}
+
 
 class Database(Protocol):
     def read(self, name: str) -> DataFrame:
         """The current rows of a platform table."""
 
 
+def _declared_types(name: str) -> dict[str, str]:
+    return dict(column.split() for column in PLATFORM_TABLES.get(name, "id bigint").split(","))
+
+
+def with_fixed_types(rows: DataFrame, name: str) -> DataFrame:
+    """All columns of a platform table in its raw table's types; booleans become 1 and 0."""
+    declared = _declared_types(name)
+    types = {column: declared.get(column, _WIDENED.get(kind, kind)) for column, kind in rows.dtypes}
+    return _cast(rows, types)
+
+
+def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*[f"cast(`{name}` as {kind}) `{name}`" for name, kind in types.items()])
+
+
+@dataclass(frozen=True)
+class TypedDatabase:
+    """Any database as the jobs expect it: the columns that they read, in their fixed types."""
+
+    source: Database
+
+    def read(self, name: str) -> DataFrame:
+        return _cast(self.source.read(name), _declared_types(name))
+
+
 @dataclass(frozen=True)
 class ParquetDatabase:
     """Exported tables, read with all the columns that their files have."""
@@ -22,7 +51,7 @@ class ParquetDatabase:
 
     def read(self, name: str) -> DataFrame:
         reader = self.tables.spark.read.option("recursiveFileLookup", True)
-        return reader.parquet(self.tables.location(name).literal)
+        return reader.parquet(*[place.literal for place in self.tables.places(name)])
 
 
 @dataclass(frozen=True)

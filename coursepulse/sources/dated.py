@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.times import utc_date
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import no_rows, read_parts, swap_partitions, write_whole
+from coursepulse.sources.partitions import NULL_PARTITION, Partitions, write_whole
+from coursepulse.sources.tables import no_rows
 
 DATE_KEY = "date_key"
 
-# The folder name that Spark gives to the rows without a date.
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-
 # Notes are empty files whose names end in the number of a raw load.
 _COMPLETE_NOTE = "_complete_through_load_"
 _CHANGED_NOTE = "_changed_after_load_"
@@ -42,11 +40,15 @@ def dates_of(rows: DataFrame) -> set[date | None]:
     return {row[DATE_KEY] for row in rows.select(DATE_KEY).distinct().collect()}
 
 
+def _folder_values(dates: Collection[date | None]) -> set[str]:
+    return {str(day or NULL_PARTITION) for day in dates}
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table partitioned by `date_key` whose files are sorted by `cluster_by`.
 
-    If `generated_key` names a column, every written row gets a new unique value in it.
+    If `generated_key` names a column, every row written without it gets a new unique value.
     """
 
     folder: Folder
@@ -59,25 +61,29 @@ class DatedTable:
         empty = no_rows(self.folder.spark, self.schema)
         if not self.folder.exists():
             return empty
-        stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.literal)
-        return stored.select(empty.columns)
+        return self._partitions.read(self.schema).select(empty.columns)
+
+    def read_for_update(self) -> DataFrame:
+        """The same rows, from files that stay in place until the next replacement is done."""
+        self._partitions.restore()
+        return self.read()
 
     def dates(self) -> list[date]:
         """The dates that have a folder, oldest first."""
-        names = [name.partition("=")[2] for name in self.folder.find(f"{DATE_KEY}=*")]
-        return [date.fromisoformat(name) for name in names if name != _NO_DATE]
+        return sorted(map(date.fromisoformat, self._partitions.values() - {NULL_PARTITION}))
 
     def high_water_mark(self, time: str) -> Column | None:
         """The greatest stored event time as a literal. Only the newest date is read for it."""
         for day in reversed(self.dates()):
-            rows = read_parts(self.folder, [f"{DATE_KEY}={day}"], f"{time} timestamp")
+            reader = self.folder.spark.read.schema(f"{time} timestamp")
+            rows = reader.parquet(self._partitions.place_of(str(day)).literal)
             micros = rows.select(F.unix_micros(F.max(time))).first()[0]
             if micros is not None:
                 return F.timestamp_micros(F.lit(micros))
         return None
 
     def last_load(self) -> int | None:
-        """The raw load up to which the table was noted as complete. An overwrite forgets it."""
+        """The raw load up to which the table was noted as complete."""
         notes = self.folder.find(f"{_COMPLETE_NOTE}*")
         return max((int(note.removeprefix(_COMPLETE_NOTE)) for note in notes), default=None)
 
@@ -90,21 +96,29 @@ class DatedTable:
         return self.folder.exists(f"{_CHANGED_NOTE}{self.last_load()}")
 
     def overwrite(self, rows: DataFrame) -> None:
-        write_whole(self._arranged(rows), self.folder, [DATE_KEY])
+        """Replace all rows. Readers keep the old ones until all the new ones are in place."""
+        self._note_change()
+        if old := self._partitions.values():
+            self._partitions.replace(self._arranged(rows), old | _folder_values(dates_of(rows)))
+        else:
+            write_whole(self._arranged(rows), self.folder, [DATE_KEY])
 
     def append(self, rows: DataFrame) -> None:
+        self._partitions.restore()
         self._note_change()
         # In the usual subfolder, the files left by a killed write would be committed with these.
         writer = self._arranged(rows).write.option(_WRITE_ATTEMPT, secrets.randbits(31))
         writer.mode("append").partitionBy(DATE_KEY).parquet(self.folder.path)
 
-    def replace_dates(self, rows: DataFrame, emptied: Collection[date | None] = ()) -> None:
-        """Give the dates in `rows` those rows and the `emptied` dates none; leave the others."""
-        self._note_change()
-        swap_partitions(self._arranged(rows), self.folder, DATE_KEY)
-        for day in emptied:
-            partition = self.folder / f"{DATE_KEY}={day or _NO_DATE}"
-            write_whole(no_rows(self.folder.spark, self.schema).drop(DATE_KEY), partition)
+    def replace_dates(self, rows: DataFrame, dates: Collection[date | None]) -> None:
+        """In one step, give these dates just their share of the rows; leave the other dates."""
+        if dates:
+            arranged = self._arranged(rows.where(on_dates(dates)))
+            self._partitions.replace(arranged, _folder_values(dates))
+
+    @property
+    def _partitions(self) -> Partitions:
+        return Partitions(self.folder, DATE_KEY)
 
     def _note_change(self) -> None:
         if self.last_load() is not None and not self.changed_after_last_load():
@@ -113,7 +127,7 @@ class DatedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
         arranged = rows.hint("rebalance", DATE_KEY).sortWithinPartitions(DATE_KEY, *self.cluster_by)
-        if self.generated_key is None:
+        if self.generated_key in (None, *rows.columns):
             return arranged
         # Drawn after the last shuffle, so a retried task cannot hand out another task's keys.
         return arranged.select(F.expr("uuid()").alias(self.generated_key), "*")

@@ -18,3 +18,10 @@ class Lake:
         self.raw = Tables(root.spark, (root / "raw").path)
         self.staging = root / "staging"
         self.marts = root / "marts"
+        self.change_log = root / "change_log"
+
+
+def lake_of(raw: Tables) -> Lake | None:
+    """The lake whose raw layer the tables are, if they lie in such a place."""
+    root, _, name = raw.folder.path.rpartition("/")
+    return Lake(Folder(raw.spark, f"{root}/")) if name == "raw" else None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coursepulse import schemas
 from coursepulse.session import apply_defaults
 from coursepulse.sources.folders import Folder
+from coursepulse.sources.partitions import PREVIOUS
 
 # Numbers the raw loads. Each has a subfolder `load_run=<n>` in its raw table.
 LOAD_RUN = "load_run"
@@ -19,6 +20,9 @@ LOAD_RUN = "load_run"
 # A file in a table's folder that lists where its earlier rows lie.
 _HISTORY = "_history"
 
+# The subfolder that takes the place of that list once the rows have been copied into the table.
+COPIED_HISTORY = f"{LOAD_RUN}=-1"
+
 
 class Tables:
     """The raw tables in one folder, each a file or a folder named `<table>.parquet`.
@@ -26,35 +30,40 @@ class Tables:
     Every query starts here, so this is also where the session gets the library's defaults.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = ""):
         self.spark = apply_defaults(spark)
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
+        self._prefix = prefix
+
+    def later(self) -> Tables:
+        """The next delivery, which lies beside these tables as `later_<table>.parquet`."""
+        return Tables(self.spark, self.folder.path, "later_")
 
     def location(self, name: str) -> Folder:
-        return self._folder / f"{name}.parquet"
+        return self.folder / f"{self._prefix}{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now: every call lists its files anew."""
-        return _read_all(self.spark, self._places(name), schemas.TABLES[name])
+        return _read_all(self.spark, self.places(name), schemas.TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up files as they are added."""
         streams = [
             stream_parquet(place, schemas.TABLES[name], recursiveFileLookup=True)
-            for place in self._places(name)
+            for place in self.places(name)
         ]
         return reduce(DataFrame.union, streams)
 
     def last_load(self, name: str) -> int:
         """The number of the table's newest load; 0 before the first."""
         folders = self.location(name).find(f"{LOAD_RUN}=*")
-        return max((int(folder.partition("=")[2]) for folder in folders), default=0)
+        return max([0, *[int(folder.partition("=")[2]) for folder in folders]])
 
     def read_by_load(self, name: str) -> DataFrame:
-        """The table with each row's `load_run` and `source_file`; history counts as load 0."""
+        """The table with each row's `load_run` and `source_file`; history has a load below 1."""
         schema = f"{schemas.TABLES[name]}, source_file string"
-        own, *history = self._places(name)
-        if self.last_load(name) == 0:
+        own, *history = self.places(name)
+        if not own.find(f"{LOAD_RUN}=*"):
             return _read_all(self.spark, [own, *history], schema).withColumn(LOAD_RUN, F.lit(0))
         loads = self.spark.read.schema(f"{schema}, {LOAD_RUN} int").parquet(own.literal)
         return loads.union(_read_all(self.spark, history, schema).withColumn(LOAD_RUN, F.lit(0)))
@@ -65,17 +74,23 @@ class Tables:
         They are read where they lie, so that years of events need no copying.
         """
         if not self.location(name).exists(_HISTORY):
-            paths = [place.path for place in history._places(name)]
+            paths = [place.path for place in history.places(name)]
             self.location(name).write_text(_HISTORY, "\n".join(paths))
 
-    def _places(self, name: str) -> list[Folder]:
+    def has_history(self, name: str) -> bool:
+        """Whether the table's earlier rows are read where they lie, and were not copied in."""
         own = self.location(name)
-        if own.is_file() or not own.exists(_HISTORY):
-            return [own]
+        return not own.is_file() and own.exists(_HISTORY) and not own.exists(COPIED_HISTORY)
+
+    def places(self, name: str) -> list[Folder]:
+        """Where the table's files lie, its own folder first."""
+        own = self.location(name)
+        if not self.has_history(name):
+            return [own / PREVIOUS if not own.is_file() and own.exists(PREVIOUS) else own]
         return [own, *[Folder(self.spark, path) for path in own.read_text(_HISTORY).splitlines()]]
 
 
-def stream_parquet(location: Folder, schema: str, **options: bool) -> DataFrame:
+def stream_parquet(location: Folder, schema: str, **options: str | bool) -> DataFrame:
     # A file stream accepts a single file only in the form of a glob pattern.
     path = f"{location.literal}{{,}}" if location.is_file() else location.literal
     return location.spark.readStream.schema(schema).options(**options).parquet(path)
@@ -111,23 +126,7 @@ def _read_all(spark: SparkSession, places: Sequence[Folder], schema: str) -> Dat
     return reader.parquet(*[place.literal for place in places])
 
 
-def write_whole(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table in full, also in a session that is set to overwrite single partitions."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder.path)
-
-
-def overwrite(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table in full and return what it now holds."""
-    write_whole(rows, folder, partition_by)
+def write_new(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table that does not exist yet, and return what it holds."""
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.literal)
-
-
-def swap_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
-    """Replace the partitions that occur in `rows`, and no others.
-
-    Spark writes the new files aside and moves them into place only when every task has
-    succeeded, so a failed job leaves the table as it was and `rows` may be read from it.
-    """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(folder.path)

@@ -3,13 +3,16 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from coursepulse import schemas
+from coursepulse.session import PARSING_TASKS
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables, stream_parquet
 
@@ -20,7 +23,9 @@ Offsets = Mapping[int, int]
 _EARLIEST = -2
 
 _POSTS = "inbound_messages"
-_BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
+
+# A file sink keeps a log of its own in its folder, so the two writers need a folder each.
+_LIVE, _REPLAYED = "live", "replayed"
 
 
 class Topics(Protocol):
@@ -35,56 +40,69 @@ class Topics(Protocol):
     def stream(self, topic: str, start: Offsets) -> DataFrame:
         """The records from `start` on, as they arrive."""
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink that sends each record's `payload` to the record's `topic`."""
+    def writer(self, records: DataFrame, replayed: bool = False) -> DataStreamWriter:
+        """A sink that sends each record's `payload` to the record's `topic`.
+
+        One stream of live records and one of `replayed` ones may write side by side.
+        """
 
 
 @dataclass(frozen=True)
 class ParquetTopics:
-    """All topics in one Parquet table. Its sink writes every record exactly once."""
+    """All topics in one Parquet table. Its sink writes every record exactly once.
+
+    `options` go to Spark's file stream; `maxBytesPerTrigger` divides a backlog among triggers.
+    """
 
     location: Folder
+    options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def read(self, topic: str, start: Offsets, end: Offsets | None = None) -> DataFrame:
         records = self._records(topic, start)
         if end is not None:
             records = records.where(F.col("record_offset") < _offset_of_partition(end))
-        return _spread_for_parsing(records, self.location)
+        return _spread_for_parsing(records)
+
+    def read_all(self, schema: StructType | str = schemas.TOPIC_RECORD) -> DataFrame:
+        """The records of all topics, if need be with further columns that their writer stored."""
+        reader = self.location.spark.read.schema(schema)
+        return reduce(DataFrame.unionByName, [reader.parquet(at.literal) for at in self._places()])
 
     def end(self, topic: str, start: Offsets) -> Offsets:
         return _offsets_after(self._records(topic, start))
 
     def stream(self, topic: str, start: Offsets) -> DataFrame:
-        records = stream_parquet(self.location, schemas.TOPIC_RECORD)
-        return _spread_for_parsing(records.where(_unread(topic, start)), self.location)
+        parts = [stream_parquet(at, schemas.TOPIC_RECORD, **self.options) for at in self._places()]
+        return _spread_for_parsing(reduce(DataFrame.union, parts).where(_unread(topic, start)))
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
+    def writer(self, records: DataFrame, replayed: bool = False) -> DataStreamWriter:
+        for name in (_REPLAYED, _LIVE):
+            (self.location / name).create()
         writer = records.writeStream.format("parquet").partitionBy("topic")
-        return writer.option("path", self.location.path)
+        return writer.option("path", (self.location / (_REPLAYED if replayed else _LIVE)).path)
+
+    def _places(self) -> list[Folder]:
+        if self.location.is_file() or not self.location.exists(_LIVE):
+            return [self.location]
+        return [self.location / _LIVE, self.location / _REPLAYED]
 
     def _records(self, topic: str, start: Offsets) -> DataFrame:
-        reader = self.location.spark.read.schema(schemas.TOPIC_RECORD)
-        return reader.parquet(self.location.literal).where(_unread(topic, start))
+        return self.read_all().where(_unread(topic, start))
 
 
 def read_posts(tables: Tables) -> DataFrame:
     """What the webhooks posted, unchecked and unrouted."""
-    return _spread_for_parsing(tables.read(_POSTS), tables.location(_POSTS))
+    return _spread_for_parsing(tables.read(_POSTS))
 
 
 def stream_posts(tables: Tables) -> DataFrame:
-    return _spread_for_parsing(tables.stream(_POSTS), tables.location(_POSTS))
+    return _spread_for_parsing(tables.stream(_POSTS))
 
 
-def _spread_for_parsing(records: DataFrame, location: Folder) -> DataFrame:
-    """Deal the records out to all cores if their files are too small to occupy them.
-
-    JSON compresses so well that one row group can hold minutes of parsing.
-    """
-    cores = location.spark.sparkContext.defaultParallelism
-    if location.size_in_bytes() >= cores * _BYTES_PER_SCAN_TASK:
-        return records
-    return records.repartition(cores, "partition_id", "record_offset")
+def _spread_for_parsing(records: DataFrame) -> DataFrame:
+    """JSON compresses so well that one row group can hold minutes of parsing."""
+    tasks = int(records.sparkSession.conf.get(PARSING_TASKS, "0"))
+    return records.repartition(tasks, "partition_id", "record_offset") if tasks else records
 
 
 def _offsets_after(records: DataFrame) -> Offsets:
@@ -125,7 +143,7 @@ class KafkaTopics:
         options = self.read_options(topic, start)
         return _from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
+    def writer(self, records: DataFrame, replayed: bool = False) -> DataStreamWriter:
         messages = records.select("topic", F.col("payload").alias("value"))
         return messages.writeStream.format("kafka").options(**self.options)
 

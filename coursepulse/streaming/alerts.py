@@ -26,6 +26,8 @@ Notifier = Callable[[str], None]
 
 ALERT_INTERVAL = "10 seconds"
 
+_MESSAGES = "batch_id bigint, alerts bigint, message string, delivered boolean"
+
 
 def log_message(message: str) -> None:
     log.info("%s", message)
@@ -78,21 +80,21 @@ class SlidingAlert:
 
     def messages(self) -> DataFrame:
         """The log of notifications: one per trigger that had alerts."""
-        return read_log(self._sent, "batch_id bigint, message string, delivered boolean")
+        return read_log(self._sent, _MESSAGES)
 
     def _process(self, counts: DataFrame, batch_id: int) -> None:
         with cached(self._rule.alerts(counts)) as changed:
             alerts, message = changed.select(F.count("*"), alert_message(self.topic)).first()
             if alerts:
                 self.alerts.add(changed, batch_id)
-                self._send(message, batch_id)
+                self._send(message, alerts, batch_id)
 
-    def _send(self, message: str, batch_id: int) -> None:
+    def _send(self, message: str, alerts: int, batch_id: int) -> None:
         """Notify unless this batch already did. A failing notifier is noted and nothing more."""
         name = f"{batch_id:012d}.json"
         if self._sent.exists(name):
             return
-        entry = {"batch_id": batch_id, "message": message, "delivered": True}
+        entry = {"batch_id": batch_id, "alerts": alerts, "message": message, "delivered": True}
         try:
             self._notify(message)
         except Exception:

@@ -54,11 +54,16 @@ def _summed(progress: DataFrame) -> DataFrame:
 class Consumer:
     """Hands the usable events of every batch to `handle`, which must tolerate a replayed batch.
 
+    A batch without records of the topic is skipped, unless `also_empty` is set.
     All that it writes lies in its own folder, so consumers cannot disturb each other's position.
     """
 
     def __init__(
-        self, topic: str, folder: Folder, handle: Callable[[DataFrame, int], None] | None = None
+        self,
+        topic: str,
+        folder: Folder,
+        handle: Callable[[DataFrame, int], None] | None = None,
+        also_empty: bool = False,
     ):
         self.topic = topic
         self._progress = BatchTable(
@@ -72,6 +77,7 @@ class Consumer:
         )
         self._folder = folder
         self._handle = handle
+        self._also_empty = also_empty
 
     def start(
         self, source: Topics, start: Offsets, interval: str = TRIGGER_INTERVAL
@@ -94,7 +100,7 @@ class Consumer:
                 bad = batch.where("not usable").select("partition_id", "record_offset", "payload")
                 jobs.append(partial(self.quarantine.add, bad, batch_id))
             # Even an empty first batch is handled, so that a new dashboard starts from zeros.
-            if self._handle and (records or batch_id == 0):
+            if self._handle and (records or batch_id == 0 or self._also_empty):
                 jobs.append(partial(self._handle, batch.where("usable"), batch_id))
             in_parallel(batch.sparkSession, jobs)
 

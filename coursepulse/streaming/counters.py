@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from coursepulse.domain import COURSE_VIEW
 from coursepulse.functions.labels import hour_label
 from coursepulse.functions.times import DAY, HOUR, period, period_start, shifted
-from coursepulse.operators.groups import first_per_group
+from coursepulse.operators.joins import not_among
 from coursepulse.operators.recency import before_newest
-from coursepulse.plans.activity import course_views, named, timed_user_events
+from coursepulse.plans.activity import named, timed_user_events
 from coursepulse.plans.lookups import course_names, rankable
 from coursepulse.plans.reports.sketches import SKETCH_BITS
+from coursepulse.session import cached
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, small_state, start_batches
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
+from coursepulse.streaming.spans import spans_of, within
 from coursepulse.streaming.tables import BatchTable
-from coursepulse.streaming.watermarks import STREAM_TIME, real_window, with_watermark
 
 
 def _summed_by_hour(counts: DataFrame) -> DataFrame:
@@ -50,11 +51,7 @@ class ViewTrend(TableStream):
 
 
 def _summed_by_day(views: DataFrame) -> DataFrame:
-    return (
-        views.groupBy("course_id", period("first_view", DAY).alias("day"))
-        .agg(*_span_of_views())
-        .drop("day")
-    )
+    return views.groupBy("course_id", "day").agg(*_span_of_views())
 
 
 def _span_of_views() -> list[Column]:
@@ -68,37 +65,44 @@ def _span_of_views() -> list[Column]:
 class RenewedViewCounters(TableStream):
     """View counters that every view renews, and that start over after 24 idle hours.
 
-    Spark's state remembers which views were counted, and the counts are kept per course and day.
-    No day can hold a 24-hour gap, so the runs follow from the days, also when a late view joins
-    two of them. `lateness` bounds the state, at the price of ignoring views that come later.
+    A log in time order remembers which views were counted; a batch reads it only at the times of
+    its own views. The counts are kept per course and day. No day can hold a 24-hour gap, so the
+    runs follow from the days, also when a late view joins two of them.
     """
 
-    def __init__(self, tables: Tables, folder: Folder, lateness: str | None = None):
+    def __init__(self, tables: Tables, folder: Folder):
         super().__init__(tables, folder)
         self._days = BatchTable(
             folder / "days",
-            "course_id bigint, first_view timestamp, last_view timestamp, views bigint",
+            "course_id bigint, day bigint, first_view timestamp, last_view timestamp, views bigint",
             _summed_by_day,
         )
-        self._lateness = lateness
+        self._counted = BatchTable(
+            folder / "counted",
+            "course_id bigint, user_id bigint, second bigint",
+            tidy=lambda views: views.orderBy("second"),
+        )
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
-        events = self._tables.stream("learning_events")
-        views = course_views(events).withColumn(STREAM_TIME, period_start("viewed_at", 1))
-        if self._lateness:
-            views = with_watermark(views, STREAM_TIME, self._lateness)
-        counted = views.dropDuplicates(["course_id", "user_id", STREAM_TIME])
-        # Repeats still renew their counter, and all other events, without a course, move the clock.
+        # All other events, without a course, still move the clock.
         is_view = named(COURSE_VIEW) & F.col("userid").isNotNull()
-        sightings = events.where("timecreated is not null").select(
-            F.when(is_view, F.col("courseid")), "timecreated", F.lit(0)
-        )
-        rows = (
-            counted.select("course_id", "viewed_at", F.lit(1).alias("views"))
-            .union(sightings)
-            .selectExpr("course_id", "viewed_at as first_view", "viewed_at as last_view", "views")
-        )
-        return [start_batches(rows, self._days.add, self._folder, interval)]
+        events = self._tables.stream("learning_events").where("timecreated is not null")
+        sightings = events.select(F.when(is_view, F.col("courseid")), "userid", "timecreated")
+        rows = sightings.toDF("course_id", "user_id", "time")
+        return [start_batches(rows, self._process, self._folder, interval)]
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            second = F.unix_seconds("time").alias("second")
+            views = batch.dropna().select("course_id", "user_id", second)
+            known = self._counted.read(before=batch_id).where(within(spans_of(views)))
+            with cached(not_among(views, known)) as new:
+                self._counted.add(new, batch_id)
+                # A repeat is not counted, but renews its counter.
+                renewals = batch.selectExpr("course_id", "time as first_view", "time as last_view")
+                renewals = renewals.withColumn("day", period("first_view", DAY))
+                counts = new.selectExpr("course_id", f"floor(second / {DAY}) as day", "1 as views")
+                self._days.add(renewals.unionByName(counts, allowMissingColumns=True), batch_id)
 
     def read(self) -> DataFrame:
         """The counters that have not expired, with the bounds of their current run of views."""
@@ -117,36 +121,32 @@ class RenewedViewCounters(TableStream):
         )
 
 
-def _fullest_per_hour(hours: DataFrame) -> DataFrame:
-    return first_per_group(hours, ["hour"], [F.desc("events")])
+def _merged_by_hour(hours: DataFrame) -> DataFrame:
+    sketch = F.hll_union_agg("sketch").alias("sketch")
+    return hours.groupBy("hour").agg(F.sum("events").alias("events"), sketch)
 
 
 class ActiveUsers(TableStream):
     """Estimated distinct users of every sliding 24-hour window.
 
-    The state is one fixed-size sketch per hour. An event updates that one sketch and not those
-    of 24 windows; a window is the union of its hours.
+    Each batch adds a count and a fixed-size sketch for every hour that it touches. Both merge, so
+    no event is ever too late, and a window is the union of its hours.
     """
 
-    def __init__(self, tables: Tables, folder: Folder, lateness: str = "7 days"):
+    def __init__(self, tables: Tables, folder: Folder):
         super().__init__(tables, folder)
         self._hours = BatchTable(
-            folder / "hours", "hour timestamp, events bigint, sketch binary", _fullest_per_hour
+            folder / "hours", "hour timestamp, events bigint, sketch binary", _merged_by_hour
         )
-        self._lateness = lateness
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
-        events = self._tables.stream("learning_events")
-        sketch = F.hll_sketch_agg("userid", SKETCH_BITS)
-        hours = (
-            timed_user_events(events.select("userid", "timecreated"))
-            .transform(with_watermark, "timecreated", self._lateness)
-            .groupBy(F.window(STREAM_TIME, "1 hour"))
-            .agg(F.count("*").alias("events"), sketch.alias("sketch"))
-            .select(real_window()["start"].alias("hour"), "events", "sketch")
-        )
-        with small_state(hours.sparkSession):
-            return [start_batches(hours, self._hours.add, self._folder, interval)]
+        events = self._tables.stream("learning_events").select("userid", "timecreated")
+        return [start_batches(timed_user_events(events), self._process, self._folder, interval)]
+
+    def _process(self, events: DataFrame, batch_id: int) -> None:
+        sketch = F.hll_sketch_agg("userid", SKETCH_BITS).alias("sketch")
+        hours = events.groupBy(period_start("timecreated", HOUR).alias("hour"))
+        self._hours.add(hours.agg(F.count("*").alias("events"), sketch), batch_id)
 
     def read(self) -> DataFrame:
         users = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

@@ -1,31 +1,30 @@
 """The live dashboards: rankings and totals of the last 24 hours, refreshed after every batch.
 
-Every batch reads the lookups anew, so a renamed or delisted course shows in the rankings at once.
+Every batch reads the platform's database anew, and that alone decides which items count and what
+they are called, for earlier events too.
 """
 
 import time
 from abc import ABC, abstractmethod
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.domain import COURSE_VIEW, DISCUSSION_VIEW, LEARNING_TOPIC, PAYMENTS_TOPIC
 from coursepulse.functions.labels import ranking_label
+from coursepulse.functions.numbers import whole_number
 from coursepulse.plans.activity import named, presence_changes
 from coursepulse.plans.lookups import course_names, discussion_titles, rankable
-from coursepulse.plans.payments import course_purchases
-from coursepulse.session import in_parallel
+from coursepulse.session import cached, in_parallel
+from coursepulse.sources.database import Database, TypedDatabase
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import Tables
 from coursepulse.streaming.presence import Presence
-from coursepulse.streaming.rolling import RollingScores
-from coursepulse.streaming.tables import Clock, ServedTable
+from coursepulse.streaming.rolling import Grouping, RollingScores
+from coursepulse.streaming.tables import BatchTable, Clock, ServedTable
 
-_SERVED_SCHEMAS = {
-    "rankings": "metric string, item_id bigint, score bigint, label string",
-    "totals": "metric string, score bigint",
-}
+_RANKINGS = "metric string, item_id bigint, score bigint, label string, name string"
+_TOTALS = "metric string, score bigint, as_of timestamp"
 
 # Stands in for the item of a total.
 _NO_ITEM = "0L"
@@ -38,75 +37,92 @@ class Dashboard(ABC):
     _unit: str
     _total_metrics: tuple[str, ...]
 
-    def __init__(self, lookups: Tables, folder: Folder, clock: Clock = time.time):
-        self._lookups = lookups
+    def __init__(self, database: Database, folder: Folder, clock: Clock = time.time):
+        self._database = TypedDatabase(database)
         self._scores = RollingScores(folder / "state")
         self.served = {
-            name: ServedTable(folder / "served" / name, schema, clock)
-            for name, schema in _SERVED_SCHEMAS.items()
+            "rankings": ServedTable(folder / "served/rankings", _RANKINGS, clock),
+            "totals": ServedTable(folder / "served/totals", _TOTALS, clock),
         }
+        self.history = BatchTable(folder / "history", f"{_RANKINGS}, batch_id bigint")
 
     @abstractmethod
-    def _sightings(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """What the batch's events contribute to each metric."""
+    def _sightings(self, batch: DataFrame) -> DataFrame:
+        """What the batch's events contribute to the metrics that need no lookup."""
 
     @abstractmethod
-    def _names(self) -> dict[str, DataFrame]:
-        """The items that each ranked metric may show."""
+    def _lookups(self) -> tuple[Grouping, dict[str, DataFrame]]:
+        """The metric that does need one, and the items that each ranked metric may show."""
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a consumer's batch of events and replace the served tables."""
-        self._scores.update(_by_metric(self._sightings(batch)), batch_id)
+        """Take in a consumer's batch of events and replace the served tables.
+
+        Once those have expired, the counting starts over.
+        """
+        grouping, names = self._lookups()
+        has_expired = self.served["totals"].has_expired(before=batch_id)
+        with cached(grouping.groups):
+            self._scores.update(self._sightings(batch), batch_id, grouping, forget=has_expired)
         scores = self._scores.read()
         jobs = [
-            partial(self.served["rankings"].publish, self._rankings_of(scores), batch_id),
+            partial(self.served["rankings"].publish, self._rankings_of(scores, names), batch_id),
             partial(self.served["totals"].publish, self._totals_of(scores), batch_id),
         ]
-        in_parallel(self._lookups.spark, jobs)
+        in_parallel(batch.sparkSession, jobs)
+
+    def update_and_record(self, batch: DataFrame, batch_id: int) -> None:
+        """Like `update`, and add the figures that are then served to the `history`."""
+        self.update(batch, batch_id)
+        self.history.add(self._figures().selectExpr("*", f"{batch_id}L as batch_id"), batch_id)
 
     def metrics(self) -> DataFrame:
         """All served figures as `metric`, `item_id`, `score`, `label`; totals have item 0."""
-        totals = self._served_totals().selectExpr("metric", _NO_ITEM, "score", "null")
+        return self._figures().drop("name")
+
+    def _figures(self) -> DataFrame:
+        totals = self._served_totals().selectExpr("metric", _NO_ITEM, "score", "null", "null")
         return self.served["rankings"].read().union(totals)
 
     def _served_totals(self) -> DataFrame:
-        return self.served["totals"].read()
+        return self.served["totals"].read().drop("as_of")
 
-    def _rankings_of(self, scores: DataFrame) -> DataFrame:
-        shown = scores.join(_by_metric(self._names()), ["metric", "item_id"])
-        return shown.withColumn("label", ranking_label("name", "score", self._unit)).drop("name")
+    def _rankings_of(self, scores: DataFrame, names: dict[str, DataFrame]) -> DataFrame:
+        tagged = [rows.withColumn("metric", F.lit(metric)) for metric, rows in names.items()]
+        shown = scores.join(reduce(DataFrame.union, tagged), ["metric", "item_id"])
+        label = ranking_label("name", "score", self._unit).alias("label")
+        return shown.select("metric", "item_id", "score", label, "name")
 
     def _totals_of(self, scores: DataFrame) -> DataFrame:
         metrics = list(self._total_metrics)
         wanted = scores.sparkSession.tvf.explode(F.lit(metrics)).toDF("metric")
         totals = wanted.join(scores.where(F.col("metric").isin(metrics)), "metric", "left")
-        return totals.selectExpr("metric", "if(item_id is null, 0L, score) as score")
-
+        score = "if(item_id is null, 0L, score) as score"
+        return totals.selectExpr("metric", score, "timestamp_seconds(last_second) as as_of")
 
-def _by_metric(parts: dict[str, DataFrame]) -> DataFrame:
-    tagged = [rows.select(F.lit(metric).alias("metric"), "*") for metric, rows in parts.items()]
-    return reduce(DataFrame.union, tagged)
 
+def _sighted(events: DataFrame, **metrics: tuple[str, str, str]) -> DataFrame:
+    """The events as sightings, by each metric's item, member and points; none without an item.
 
-def _sighted(events: DataFrame, item: str, member: Column, points: str = "1L") -> DataFrame:
-    """The events as sightings: a member scores once per item and second."""
-    second = F.unix_seconds("event_time")
-    return events.where(f"{item} is not null").select(F.expr(item), member, second, F.expr(points))
+    A member scores once per item and second.
+    """
+    rows = [
+        f"'{metric}', {item}, {member}, unix_seconds(event_time), {points}"
+        for metric, (item, member, points) in metrics.items()
+    ]
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) as (metric, item_id, member, second, points)"
+    return events.selectExpr(stacked).where("item_id is not null")
 
 
 class LearningDashboard(Dashboard):
-    """Views per course and discussion, totals of views and events, and who is online.
-
-    A view counts towards the total if its course could be ranked when the view came in.
-    """
+    """Views per course and discussion, totals of views and events, and who is online."""
 
     topic = LEARNING_TOPIC
     _unit = "views"
     _total_metrics = ("course_views_total", "events_total")
 
-    def __init__(self, lookups: Tables, folder: Folder, clock: Clock = time.time):
-        super().__init__(lookups, folder, clock)
-        self._presence = Presence(lookups, folder, clock)
+    def __init__(self, database: Database, folder: Folder, clock: Clock = time.time):
+        super().__init__(database, folder, clock)
+        self._presence = Presence(self._database, folder, clock)
         self.served |= self._presence.served
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -115,28 +131,30 @@ class LearningDashboard(Dashboard):
             partial(super().update, batch, batch_id),
             partial(self._presence.update, changes, batch_id),
         ]
-        in_parallel(self._lookups.spark, jobs)
-
-    def _sightings(self, batch: DataFrame) -> dict[str, DataFrame]:
-        user, views = F.col("userid").cast("string"), batch.where(named(COURSE_VIEW))
-        courses = rankable(course_names(self._lookups))
-        ranked_views = views.join(courses, F.col("courseid") == F.col("item_id"), "semi")
-        return {
-            "course_views": _sighted(views, "courseid", user),
-            "discussion_views": _sighted(batch.where(named(DISCUSSION_VIEW)), "objectid", user),
-            "course_views_total": _sighted(ranked_views, _NO_ITEM, user),
-            "events_total": _sighted(batch, _NO_ITEM, F.concat_ws(":", user, "eventname")),
-        }
-
-    def _names(self) -> dict[str, DataFrame]:
-        return {
-            "course_views": rankable(course_names(self._lookups)),
-            "discussion_views": rankable(discussion_titles(self._lookups)),
-        }
+        in_parallel(batch.sparkSession, jobs)
+
+    def _sightings(self, batch: DataFrame) -> DataFrame:
+        kinds = {"is_course": named(COURSE_VIEW), "is_discussion": named(DISCUSSION_VIEW)}
+        return _sighted(
+            batch.withColumns(kinds),
+            course_views=("if(is_course, courseid, null)", "string(userid)", "1L"),
+            discussion_views=("if(is_discussion, objectid, null)", "string(userid)", "1L"),
+            events_total=(_NO_ITEM, "concat_ws(':', userid, eventname)", "1L"),
+        )
+
+    def _lookups(self) -> tuple[Grouping, dict[str, DataFrame]]:
+        courses = rankable(course_names(self._database))
+        discussions = rankable(discussion_titles(self._database))
+        all_in_one = courses.selectExpr("item_id", f"{_NO_ITEM} as group_id")
+        grouping = Grouping("course_views", "course_views_total", all_in_one)
+        return grouping, {"course_views": courses, "discussion_views": discussions}
 
     def _served_totals(self) -> DataFrame:
-        online = self.served["online_count"].read().selectExpr("'online_users'", "users")
-        return super()._served_totals().union(online)
+        """Once the flags have expired, nobody is online for as long as the totals are served."""
+        totals = super()._served_totals()
+        online = F.coalesce(self.served["online_count"].read().scalar(), F.lit(0))
+        once = totals.where("metric = 'events_total'")
+        return totals.union(once.select(F.lit("online_users"), online))
 
 
 class PaymentDashboard(Dashboard):
@@ -146,13 +164,15 @@ class PaymentDashboard(Dashboard):
     _unit = "purchases"
     _total_metrics = ("revenue",)
 
-    def _sightings(self, batch: DataFrame) -> dict[str, DataFrame]:
-        purchases = course_purchases(batch, self._lookups.read("enrol_methods"))
-        message = F.concat_ws(":", "partition_id", "record_offset")
-        return {
-            "course_purchases": _sighted(purchases, "course_id", F.col("metadata_userid")),
-            "revenue": _sighted(batch, _NO_ITEM, message, "coalesce(amount, 0L)"),
-        }
-
-    def _names(self) -> dict[str, DataFrame]:
-        return {"course_purchases": rankable(course_names(self._lookups))}
+    def _sightings(self, batch: DataFrame) -> DataFrame:
+        return _sighted(
+            batch.withColumn("enrol_id", whole_number("metadata_itemid")),
+            item_purchases=("if(metadata_userid != '', enrol_id, null)", "metadata_userid", "1L"),
+            revenue=(_NO_ITEM, "concat_ws(':', partition_id, record_offset)", "nvl(amount, 0L)"),
+        )
+
+    def _lookups(self) -> tuple[Grouping, dict[str, DataFrame]]:
+        items = self._database.read("enrol_methods")
+        courses = items.selectExpr("id as item_id", "courseid as group_id")
+        grouping = Grouping("item_purchases", "course_purchases", courses)
+        return grouping, {"course_purchases": rankable(course_names(self._database))}

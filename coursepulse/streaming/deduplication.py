@@ -11,29 +11,22 @@ from coursepulse.sources.tables import Tables
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable
 
+_DELIVERY = ("arrived_at", "created", "amount", "paid")
 
-def first_deliveries(charges: DataFrame) -> DataFrame:
-    """Of a stream of flat charges in arrival order, each id's first; a greater amount wins a tie.
 
-    `dropDuplicates` would keep any one of a batch's deliveries. An aggregation chooses among
-    them, and the batch's own timestamp tells the ids that are new in it from those seen before.
-    """
-    delivery = F.struct(
-        "arrived_at",
-        F.isnull("amount").alias("no_amount"),
-        F.bitwise_not("amount").alias("descending_amount"),
-        "created",
-        "amount",
-        "paid",
-    )
-    return (
-        charges.where("id is not null")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("id")
-        .agg(F.min(delivery).alias("first"), F.min("batch_time").alias("first_seen"))
-        .where(F.col("first_seen") == F.current_timestamp())
-        .select("id", "first.arrived_at", "first.created", "first.amount", "first.paid")
-    )
+def with_new_ids(charges: DataFrame) -> DataFrame:
+    """A stream of flat charges, plus a row that `is_new` in the first batch with an id."""
+    deliveries = charges.where("id is not null").select("id", *_DELIVERY)
+    new_ids = deliveries.select("id").dropDuplicates().withColumn("is_new", F.lit(True))
+    return deliveries.unionByName(new_ids, allowMissingColumns=True)
+
+
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """Of one such batch, the earliest delivery of each new id; a greater amount wins a tie."""
+    order = F.struct("arrived_at", F.isnull("amount"), F.bitwise_not("amount"), "created", "paid")
+    first = F.min_by(F.struct(*_DELIVERY), F.when(F.isnull("is_new"), order)).alias("first")
+    ids = batch.groupBy("id").agg(first, F.bool_or("is_new").alias("is_new"))
+    return ids.where("is_new").select("id", "first.*")
 
 
 class UniqueCharges(TableStream):
@@ -52,15 +45,18 @@ class UniqueCharges(TableStream):
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         charges = self._tables.stream("charge_events")
-        firsts, without_id = first_deliveries(flat_charges(charges)), charges.where("id is null")
+        marked, without_id = with_new_ids(flat_charges(charges)), charges.where("id is null")
         return [
-            start_batches(firsts, self._output.add, self._folder, interval),
+            start_batches(marked, self._process, self._folder, interval),
             start_batches(without_id, self.quarantine.add, self._folder / "quarantine", interval),
         ]
 
     def read(self) -> DataFrame:
         return self._output.read()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self._output.add(first_deliveries(batch), batch_id)
+
 
 def charges_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the charge events and return the first delivery of each id."""

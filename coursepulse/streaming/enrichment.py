@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.domain import DISCUSSION_TABLE
 from coursepulse.functions.numbers import whole_number
+from coursepulse.operators.joins import with_lookup
 from coursepulse.plans.lookups import course_names, discussion_titles, item_courses, user_names
 from coursepulse.plans.payments import flat_charges
 from coursepulse.sources.folders import Folder
@@ -56,11 +57,13 @@ class NamedEvents(Enrichment):
 
     def _enriched(self, rows: DataFrame) -> DataFrame:
         discussion = F.when(F.col("objecttable") == DISCUSSION_TABLE, F.col("objectid"))
+        keys = {"user_id": rows.userid, "course_id": rows.courseid, "discussion_id": discussion}
         return (
-            rows.join(user_names(self._tables), F.col("userid") == F.col("user_id"), "left")
-            .join(course_names(self._tables), F.col("courseid") == F.col("course_id"), "left")
-            .join(discussion_titles(self._tables), discussion == F.col("discussion_id"), "left")
-            .drop("objecttable", "user_id", "course_id", "discussion_id")
+            rows.withColumns(keys)
+            .transform(with_lookup, user_names(self._tables), "user_id")
+            .transform(with_lookup, course_names(self._tables), "course_id")
+            .transform(with_lookup, discussion_titles(self._tables), "discussion_id")
+            .drop("objecttable", *keys)
         )
 
 

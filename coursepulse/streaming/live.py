@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.functions.times import HOUR
 from coursepulse.plans.alert_rule import AlertRule
+from coursepulse.sources.database import Database
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
 from coursepulse.sources.topics import Offsets, ParquetTopics, Topics
@@ -22,10 +23,22 @@ from coursepulse.streaming.tables import Clock
 DASHBOARDS = {kind.topic: kind for kind in (LearningDashboard, PaymentDashboard)}
 
 
+def dashboard_at(topic: str, database: Database, folder: Folder) -> Dashboard:
+    """The topic's dashboard in a folder of live jobs."""
+    return DASHBOARDS[topic](database, folder / topic / "dashboard")
+
+
+def alert_at(
+    topic: str, folder: Folder, rule: AlertRule = AlertRule(), notify: Notifier = log_message
+) -> SlidingAlert:
+    """The topic's alert in a folder of live jobs."""
+    return SlidingAlert(topic, folder / topic / "alert", rule, notify)
+
+
 def start_live(
     topic: str,
     source: Topics,
-    lookups: Tables,
+    database: Database,
     folder: Folder,
     *,
     start: Offsets | None = None,
@@ -33,13 +46,19 @@ def start_live(
     notify: Notifier = log_message,
     interval: str = TRIGGER_INTERVAL,
     alert_interval: str = ALERT_INTERVAL,
+    keep_history: bool = False,
 ) -> list[StreamingQuery]:
-    """Start a topic's dashboard and alert. Each keeps a position of its own under `folder`."""
-    start, folder = start or {}, folder / topic
-    dashboard = DASHBOARDS[topic](lookups, folder / "dashboard")
+    """Start a topic's dashboard and alert. Each keeps a position of its own under `folder`.
+
+    Names come from `database` in every batch: the platform's own, or a lake's snapshots of it. With
+    `keep_history`, every trigger refreshes the dashboard and records what it served.
+    """
+    start, dashboard = start or {}, dashboard_at(topic, database, folder)
+    handle = dashboard.update_and_record if keep_history else dashboard.update
+    consumer = Consumer(topic, folder / topic / "dashboard", handle, also_empty=keep_history)
     return [
-        Consumer(topic, folder / "dashboard", dashboard.update).start(source, start, interval),
-        SlidingAlert(topic, folder / "alert", rule, notify).start(source, start, alert_interval),
+        consumer.start(source, start, interval),
+        alert_at(topic, folder, rule, notify).start(source, start, alert_interval),
     ]
 
 

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.functions.numbers import whole_number
-from coursepulse.functions.times import DAY, MICROS, MINUTE, period
+from coursepulse.functions.times import MICROS, MINUTE, period
 from coursepulse.operators.groups import with_keys_of
-from coursepulse.operators.recency import before_newest
+from coursepulse.operators.joins import narrowed_to
 from coursepulse.plans.activity import course_views
 from coursepulse.plans.payments import flat_charges, with_course
 from coursepulse.session import cached
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
+from coursepulse.streaming.spans import spans_of, within
 from coursepulse.streaming.tables import BatchTable
 
 LEAD_S = 30 * MINUTE
@@ -71,9 +72,13 @@ def _best_known(matches: DataFrame) -> DataFrame:
 
 
 class PurchaseMatches(TableStream):
-    """One row per purchase. Rows up to `lateness_s` behind the newest one match in full."""
+    """One row per purchase, however late it or its views come.
 
-    def __init__(self, tables: Tables, folder: Folder, lateness_s: int = DAY):
+    All views and purchases are logged in time order. A batch reads back only the half hours around
+    its own rows, and of those only the rows of its own learners.
+    """
+
+    def __init__(self, tables: Tables, folder: Folder):
         super().__init__(tables, folder)
         self._matches = BatchTable(
             folder / "matches",
@@ -81,12 +86,11 @@ class PurchaseMatches(TableStream):
             " last_view_at timestamp",
             _best_known,
         )
-        self._recent = BatchTable(
-            folder / "recent",
-            "user_id bigint, course_id bigint, time timestamp, payment_id string",
-            tidy=self._still_needed,
+        self._log = BatchTable(
+            folder / "acts",
+            "user_id bigint, course_id bigint, time timestamp, payment_id string, second bigint",
+            tidy=lambda acts: acts.orderBy("second"),
         )
-        self._lateness_s = lateness_s
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         views = course_views(self._tables.stream("learning_events")).toDF(*_LEARNER, "time")
@@ -104,17 +108,14 @@ class PurchaseMatches(TableStream):
         return self._matches.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            charges = batch.where("payment_id is not null").drop("course_id")
-            purchases = with_course(charges, self._tables.read("enrol_methods")).dropna()
-            acts = batch.where("payment_id is null").unionByName(purchases).drop("enrol_id")
-            self._recent.add(self._still_needed(acts), batch_id)
-            earlier = with_keys_of(self._recent.read(before=batch_id), acts, _LEARNER)
-            self._matches.add(views_before_purchases(earlier.unionByName(acts)), batch_id)
-
-    def _still_needed(self, acts: DataFrame) -> DataFrame:
-        horizon = before_newest(acts, "time", self._lateness_s + LEAD_S)
-        return acts.where(F.col("time") >= horizon)
+        charges = batch.where("payment_id is not null").drop("course_id")
+        purchases = with_course(charges, self._tables.read("enrol_methods")).dropna()
+        acts = batch.where("payment_id is null").unionByName(purchases).drop("enrol_id")
+        with cached(batch), cached(acts.withColumn("second", F.unix_seconds("time"))) as acts:
+            nearby = self._log.read(before=batch_id).where(within(spans_of(acts), LEAD_S))
+            related = narrowed_to(nearby, acts, _LEARNER).unionByName(acts).drop("second")
+            self._log.add(acts, batch_id)
+            self._matches.add(views_before_purchases(related), batch_id)
 
 
 def view_purchase_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,69 +4,87 @@ import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coursepulse.operators.joins import narrowed_to
 from coursepulse.plans.activity import latest_presence, presence_changes
 from coursepulse.plans.lookups import user_names
-from coursepulse.session import in_parallel
+from coursepulse.session import cached, in_parallel
+from coursepulse.sources.database import Database
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
-from coursepulse.streaming.tables import Clock, ServedTable
-
-_SERVED_SCHEMAS = {
-    "online_flags": "user_id bigint, online boolean, changed_at timestamp, full_name string",
-    "online_names": "full_name string",
-    "online_count": "users bigint",
-}
+from coursepulse.streaming.tables import BatchTable, Clock, ServedTable, ServedView
 
 
 class Presence:
     """Serves each user's flag, the names of those online and their number.
 
-    Event time decides, so a late or repeated event never overrides a newer one.
+    Event time decides, so a late or repeated event never overrides a newer one. A batch writes the
+    flags of its own users and corrects the number by their changes. Names are looked up when they
+    are read. All three expire together, a day after the last batch with a login or a logout.
     """
 
-    def __init__(self, lookups: Tables, folder: Folder, clock: Clock = time.time):
+    def __init__(self, lookups: Database, folder: Folder, clock: Clock = time.time):
         self._lookups = lookups
+        self._flags = BatchTable(
+            folder / "served/online_flags",
+            "user_id bigint, changed_at timestamp, is_logout boolean",
+            latest_presence,
+        )
+        self._count = ServedTable(folder / "served/online_count", "users bigint", clock)
         self.served = {
-            name: ServedTable(folder / "served" / name, schema, clock)
-            for name, schema in _SERVED_SCHEMAS.items()
+            "online_flags": ServedView(self._named_flags, self._count),
+            "online_names": ServedView(self._online_names, self._count),
+            "online_count": self._count,
         }
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
-        # The served flags are also the state that the next batch starts from.
-        served = self.served["online_flags"]
-        known = served.last_published(before=batch_id).withColumn("is_logout", ~F.col("online"))
-        latest = latest_presence(changes.union(known.select(changes.columns)))
-        named = latest.join(user_names(self._lookups), "user_id", "left").selectExpr(
+        if batch_id > 0 and changes.isEmpty():
+            return
+        has_expired = self._count.has_expired(before=batch_id)
+        before = 0 if has_expired else batch_id
+        known = self._flags.read(before, only=partial(narrowed_to, others=changes, by=["user_id"]))
+        now = latest_presence(changes.union(known))
+        count = (
+            self._count.last_published(before)
+            .union(known.where("not is_logout").selectExpr("-1L"))
+            .union(now.where("not is_logout").selectExpr("1L"))
+            .selectExpr("coalesce(sum(users), 0) as users")
+        )
+        write_flags = self._flags.replace if has_expired else self._flags.add
+        writes = [(write_flags, changes), (self._count.publish, count)]
+        jobs = [partial(write, rows, batch_id) for write, rows in writes]
+        in_parallel(changes.sparkSession, jobs)
+
+    def _named_flags(self) -> DataFrame:
+        named = self._flags.read().join(user_names(self._lookups), "user_id", "left")
+        return named.selectExpr(
             "user_id", "not is_logout as online", "changed_at", "user_name as full_name"
         )
-        served.publish(named, batch_id)
 
-        online = served.last_published().where("online")
-        contents = {
-            "online_names": online.select("full_name").dropna().distinct(),
-            "online_count": online.selectExpr("count(*) as users"),
-        }
-        jobs = [partial(self.served[name].publish, contents[name], batch_id) for name in contents]
-        in_parallel(self._lookups.spark, jobs)
+    def _online_names(self) -> DataFrame:
+        return self._named_flags().where("online").select("full_name").dropna().distinct()
 
 
 class OnlineUsers(TableStream):
-    """Presence as a job of its own, fed from the raw learning table. Its flags never expire."""
+    """Presence as a job of its own, fed from the raw learning table."""
 
     def __init__(self, tables: Tables, folder: Folder):
         super().__init__(tables, folder)
-        self.presence = Presence(tables, folder)
+        # By a clock that stands still, its flags never expire.
+        self.presence = Presence(tables, folder, clock=lambda: 0)
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
         changes = presence_changes(self._tables.stream("learning_events"))
-        return [start_batches(changes, self.presence.update, self._folder, interval)]
+        return [start_batches(changes, self._process, self._folder, interval)]
 
     def read(self) -> DataFrame:
-        return self.presence.served["online_flags"].last_published()
+        return self.presence.served["online_flags"].read()
+
+    def _process(self, changes: DataFrame, batch_id: int) -> None:
+        with cached(latest_presence(changes)) as latest:
+            self.presence.update(latest, batch_id)
 
 
 def online_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:

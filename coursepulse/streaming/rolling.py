@@ -1,18 +1,30 @@
 """Scores over the last 24 hours, kept current without adding up the whole day in every batch."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.numbers import WIDE_SUM
 from coursepulse.functions.times import DAY
-from coursepulse.operators.joins import broadcast_if_few
-from coursepulse.session import cached
+from coursepulse.operators.joins import not_among
+from coursepulse.session import cached, in_parallel
 from coursepulse.sources.folders import Folder
+from coursepulse.streaming.spans import spans_of, within
 from coursepulse.streaming.tables import BatchTable
 
 _SIGHTING = ["metric", "item_id", "member", "second", "points"]
 
 
+class Grouping(NamedTuple):
+    """Makes the metric `derived` from the sightings of `base`, by their `item_id`'s `group_id`."""
+
+    base: str
+    derived: str
+    groups: DataFrame
+
+
 def _last_day(log: DataFrame) -> DataFrame:
     """In time order, so that a look at a few seconds skips nearly all row groups."""
     newest = log.select(F.max("second")).scalar()
@@ -24,7 +36,8 @@ class RollingScores:
 
     The 24 hours end at the newest sighting, so arrival order and batch borders do not matter. A
     batch adds the sightings that the log does not have yet, and takes off those that have just
-    become too old. The log is only scanned for these two; it is not shuffled or counted again.
+    become too old. It reads the log only at those times. The whole day is counted again just when
+    an item that was sighted in it has moved to another group.
     """
 
     def __init__(self, folder: Folder):
@@ -35,53 +48,73 @@ class RollingScores:
         )
         self._scores = BatchTable(
             folder / "scores",
-            f"metric string, item_id bigint, last_second bigint, score {WIDE_SUM}",
+            f"metric string, item_id bigint, last_second bigint, score {WIDE_SUM},"
+            " counted_in bigint",
         )
 
     def read(self) -> DataFrame:
-        """`metric`, `item_id` and `score` of all that was sighted; null while beyond 64 bits."""
-        score = F.col("score").try_cast("bigint").alias("score")
-        return self._scores.read().select("metric", "item_id", score)
+        """Each `metric` and `item_id` with `score` (null beyond 64 bits) and `last_second`."""
+        score = "try_cast(score as bigint) as score"
+        return self._scores.read().selectExpr("metric", "item_id", score, "last_second")
+
+    def update(
+        self,
+        sightings: DataFrame,
+        batch_id: int,
+        grouping: Grouping | None = None,
+        forget: bool = False,
+    ) -> None:
+        """Take in (metric, item, member, epoch second, points) rows without nulls.
 
-    def update(self, sightings: DataFrame, batch_id: int) -> None:
-        """Take in (metric, item, member, epoch second, points) rows without nulls."""
-        scores, log = self._scores.read(before=batch_id), self._log.read(before=batch_id)
+        With `forget`, all earlier sightings are dropped first.
+        """
+        spark, before = sightings.sparkSession, 0 if forget else batch_id
+        scores, log = self._scores.read(before), self._log.read(before)
         sightings = sightings.toDF(*_SIGHTING).to(log.schema)
-        count, oldest, was_newest, newest = (
-            sightings.unionByName(scores, allowMissingColumns=True)
-            .select(
-                F.count("second"),
-                F.min("second"),
-                F.max("last_second"),
-                F.max(F.coalesce("second", "last_second")),
-            )
-            .first()
+        state = _with_group(scores, grouping).selectExpr(
+            "max(last_second)", "count_if(not group_id <=> counted_in)"
         )
-        if not count:
+        spans, (was_newest, moved) = in_parallel(spark, [partial(spans_of, sightings), state.first])
+        if not (spans or moved or forget):
             return
-        second, cut = F.col("second"), newest - DAY
+
+        ends = [end for _, end in [*spans, (None, was_newest)] if end is not None]
+        second, cut = F.col("second"), max(ends, default=0) - DAY
+        if moved:
+            sightings = sightings.union(log.where(F.col("metric") != grouping.derived))
+            scores, log = scores.limit(0), log.limit(0)
+        recent = _with_derived(sightings.where(second > cut), grouping)
         expired = log.where((second > F.lit(was_newest) - DAY) & (second <= cut))
-        recent = sightings.where(second > cut)
-        comparable = log.where(second >= max(oldest, cut + 1))
-        with cached(_unseen(recent, count, comparable)) as unseen:
-            self._log.add(unseen, batch_id)
+        with cached(not_among(recent, log.where(within(spans) & (second > cut)))) as unseen:
             updated = (
-                scores.union(_score_changes(unseen, +1))
-                .union(_score_changes(expired, -1))
+                scores.drop("counted_in")
+                .union(_score_changes(unseen, "+"))
+                .union(_score_changes(expired, "-"))
                 .groupBy("metric", "item_id")
                 .agg(F.max("last_second").alias("last_second"), F.sum("score").alias("score"))
+                .where(F.col("last_second") > cut)
+                .transform(_with_group, grouping)
+                .withColumnRenamed("group_id", "counted_in")
             )
-            self._scores.replace(updated.where(F.col("last_second") > cut), batch_id)
+            write_log = self._log.replace if moved or forget else self._log.add
+            writes = [(write_log, unseen), (self._scores.replace, updated)]
+            in_parallel(spark, [partial(write, rows, batch_id) for write, rows in writes])
+
+
+def _with_group(rows: DataFrame, grouping: Grouping | None) -> DataFrame:
+    if grouping is None:
+        return rows.withColumn("group_id", F.lit(None).cast("bigint"))
+    groups = grouping.groups.withColumn("metric", F.lit(grouping.base))
+    return rows.join(groups, ["metric", "item_id"], "left")
 
 
-def _score_changes(sightings: DataFrame, sign: int) -> DataFrame:
-    points = F.col("points").cast(WIDE_SUM)
-    return sightings.select("metric", "item_id", "second", points if sign > 0 else -points)
+def _with_derived(sightings: DataFrame, grouping: Grouping | None) -> DataFrame:
+    if grouping is None:
+        return sightings
+    both = f"stack(2, metric, item_id, '{grouping.derived}', group_id) as (metric, item_id)"
+    stacked = _with_group(sightings, grouping).selectExpr(both, *_SIGHTING[2:])
+    return stacked.where("item_id is not null")
 
 
-def _unseen(sightings: DataFrame, count: int, log: DataFrame) -> DataFrame:
-    """The distinct sightings that the log lacks. Hashes only narrow down what is compared."""
-    fingerprint = F.xxhash64(*_SIGHTING)
-    wanted = broadcast_if_few(sightings.select(fingerprint.alias("wanted")).distinct(), count)
-    alike = log.join(wanted, fingerprint == F.col("wanted"), "semi")
-    return sightings.distinct().join(alike, _SIGHTING, "anti")
+def _score_changes(sightings: DataFrame, sign: str) -> DataFrame:
+    return sightings.selectExpr("metric", "item_id", "second", f"{sign}cast(points as {WIDE_SUM})")

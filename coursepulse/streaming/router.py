@@ -1,10 +1,14 @@
 """The gate and the router as streams: from the webhooks' posts to the topics."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coursepulse.domain import ERRORS_TOPIC
+from coursepulse.functions.payloads import field, with_document
 from coursepulse.plans.ingest.gate import admit
-from coursepulse.plans.ingest.routing import route
+from coursepulse.plans.ingest.routing import ROUTES, rerouted, route
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
 from coursepulse.sources.topics import ParquetTopics, Topics, stream_posts
@@ -25,10 +29,34 @@ def start_router(
     return start_query(target.writer(route(messages)), folder, interval)
 
 
+def start_replay(
+    source: Topics,
+    target: Topics,
+    folder: Folder,
+    routes: Mapping[str, str] = ROUTES,
+    interval: str = CATCH_UP,
+) -> StreamingQuery:
+    """Send the recoverable events of the error topic on to their topics, each of them once."""
+    recovered = rerouted(source.stream(ERRORS_TOPIC, {}), routes)
+    return start_query(target.writer(recovered, replayed=True), folder, interval)
+
+
 def route_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all inbound messages through the router and return what it sent to the topics."""
     work = scratch_folder(spark, "router")
     routed, topics = route(stream_posts(Tables(spark, data_dir))), ParquetTopics(work / "topics")
     wait_for(start_query(topics.writer(routed), work, CATCH_UP))
-    sent = spark.read.schema(routed.schema).parquet(topics.location.literal).select(routed.columns)
+    sent = topics.read_all(routed.schema).select(routed.columns)
     return sent.drop("received_at", "sender").withColumnRenamed("payload", "message")
+
+
+def replay_unrouted_events(
+    spark: SparkSession, data_dir: str, routes: Mapping[str, str] = ROUTES
+) -> DataFrame:
+    """Recover the error topic's events that had a misspelt name, or have been given a route."""
+    source = ParquetTopics(Tables(spark, data_dir).location("topic_records"))
+    work = scratch_folder(spark, "replay")
+    target = ParquetTopics(work / "topics")
+    wait_for(start_replay(source, target, work, routes))
+    sent = with_document(target.read_all(), "eventname string")
+    return sent.select("partition_id", "record_offset", "topic", field("eventname"))

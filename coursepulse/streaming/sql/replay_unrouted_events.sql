@@ -1,4 +1,4 @@
-SELECT partition_id, record_offset,
+SELECT -1 - partition_id AS partition_id, record_offset,
        if(eventname = 'charge.succeeded', 'payments', 'learning') AS topic, eventname
 FROM (
     SELECT partition_id, record_offset,

@@ -4,6 +4,7 @@ Every batch writes a folder named after its number. A replayed batch overwrites
 and so counts nothing twice, and readers only ever see folders that are complete.
 """
 
+import math
 import time
 from collections import deque
 from collections.abc import Callable
@@ -26,6 +27,9 @@ SERVED_FOR_S = DAY
 # So many parts of one size are folded into one of the next size.
 PARTS_PER_FOLD = 10
 
+# Where no row ever goes, folding stops at so many: a trigger would otherwise rewrite all history.
+MAX_FOLDS_OF_A_LOG = 3
+
 # Superseded folders stay for so many batches, for the readers that are still at work on them.
 KEPT_VERSIONS = 12
 
@@ -46,7 +50,7 @@ class BatchTable:
     """A table that batches add to or replace.
 
     `combine` reduces any mix of batches to the table's current rows, by summing or by keeping
-    the latest, say. `tidy` drops the rows that nobody will ask for again. With either, small
+    the latest, say. `tidy` sorts or thins out the rows of a table that has no such rule. Small
     parts are folded into ever larger ones, so that a reader opens few folders while a row is
     rewritten only a few times in its life.
     """
@@ -57,36 +61,43 @@ class BatchTable:
         self._folder = folder
         self._schema = schema
         self._combine = combine
-        self._fold = combine or tidy
+        self._fold = combine or tidy or (lambda rows: rows.hint("rebalance"))
+        self._max_folds = math.inf if combine else MAX_FOLDS_OF_A_LOG
         self._own = OwnFolders(folder)
         self._versions: deque[list[_Part]] = deque(maxlen=KEPT_VERSIONS)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        part = _Part(batch_id, batch_id, 0)
-        if self._fold is None:
-            rows.write.mode("overwrite").parquet((self._folder / part.name).path)
-            return
-        kept = self._parts(before=batch_id)
-        while len(alike := [p for p in kept if p.folds == part.folds]) >= PARTS_PER_FOLD - 1:
+        part, kept = _Part(batch_id, batch_id, 0), self._parts(before=batch_id)
+        while part.folds < self._max_folds:
+            alike = [other for other in kept if other.folds == part.folds]
+            if len(alike) < PARTS_PER_FOLD - 1:
+                break
             rows = self._rows_of(alike).unionByName(rows)
             part = _Part(batch_id, alike[0].first, part.folds + 1)
             kept = kept[: -len(alike)]
         self._write(self._fold(rows) if self._combine or part.folds else rows, part, kept)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, _Part(batch_id, 0, 0), [])
+        self._write(self._combine(rows) if self._combine else rows, _Part(batch_id, 0, 0), [])
+
+    def read(self, before: int | None = None, only: Step | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given batch.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch."""
+        `only` picks stored rows before they are combined; it must keep or drop a key as a whole.
+        """
         parts = self._parts(before)
-        rows = self._rows_of(parts)
+        rows = only(self._rows_of(parts)) if only and parts else self._rows_of(parts)
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
+    def last_batch(self, before: int | None = None) -> int | None:
+        return max((part.last for part in self._parts(before)), default=None)
+
     def _parts(self, before: int | None) -> list[_Part]:
-        """The complete parts that no later one stands for, oldest first."""
+        """The complete parts that no later or wider one stands for, oldest first."""
+        markers = self._folder.find(f"*/{COMPLETE_MARKER}")
+        found = [_Part(*map(int, marker.partition("/")[0].split("-"))) for marker in markers]
         parts: list[_Part] = []
-        for marker in self._folder.find(f"*/{COMPLETE_MARKER}"):
-            part = _Part(*map(int, marker.partition("/")[0].split("-")))
+        for part in sorted(found, key=lambda part: (part.last, -part.first)):
             if before is None or part.last < before:
                 while parts and parts[-1].last >= part.first:
                     parts.pop()
@@ -111,10 +122,20 @@ class ServedTable:
     def __init__(self, folder: Folder, schema: str, clock: Clock = time.time):
         self._table = BatchTable(folder, f"{schema}, expires_at timestamp")
         self._clock = clock
+        self._expiry_of_batch: dict[int | None, float] = {None: math.inf}
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        expiry = F.timestamp_seconds(F.lit(int(self._clock()) + SERVED_FOR_S))
-        self._table.replace(rows.withColumn("expires_at", expiry), batch_id)
+        expiry = int(self._clock()) + SERVED_FOR_S
+        stamped = rows.withColumn("expires_at", F.timestamp_seconds(F.lit(expiry)))
+        self._table.replace(stamped, batch_id)
+        self._expiry_of_batch = {None: math.inf, batch_id: expiry}
+
+    def has_expired(self, before: int | None = None, now: float | None = None) -> bool:
+        """Whether the newest rows, or the newest before a given batch, are no longer served."""
+        expiry = self._expiry_of_batch.get(self._table.last_batch(before))
+        if expiry is None:
+            expiry = self._table.read(before).select(F.unix_seconds(F.max("expires_at"))).first()[0]
+        return expiry is not None and expiry <= (self._clock() if now is None else now)
 
     def last_published(self, before: int | None = None) -> DataFrame:
         """The newest rows, or the newest before a given batch, whether expired or not."""
@@ -124,3 +145,13 @@ class ServedTable:
         """The rows that are being served now, or at the given epoch second."""
         instant = F.timestamp_seconds(F.lit(int(self._clock() if now is None else now)))
         return self._table.read().where(F.col("expires_at") > instant).drop("expires_at")
+
+
+class ServedView(NamedTuple):
+    """Rows that are worked out when they are read, for as long as a table is being served."""
+
+    rows: Callable[[], DataFrame]
+    table: ServedTable
+
+    def read(self, now: float | None = None) -> DataFrame:
+        return self.rows().limit(0) if self.table.has_expired(now=now) else self.rows()

@@ -1,61 +1,70 @@
 """Visits: each user's events cut by idle time, since many learners never log out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.domain import COURSE_VIEW
+from coursepulse.functions.times import period, shifted
 from coursepulse.plans.activity import VISIT_GAP, named, timed_user_events
 from coursepulse.sources.folders import Folder
-from coursepulse.sources.tables import Tables, no_rows
-from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_query
+from coursepulse.sources.tables import Tables
+from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable
-from coursepulse.streaming.watermarks import STREAM_TIME, with_watermark
 
 _SCHEMA = """
     user_id bigint, first_event timestamp, last_event timestamp, events bigint, course_views bigint
 """
 
 
+def merged_visits(parts: DataFrame) -> DataFrame:
+    """Join the parts of visits that overlap, or lie no more than the idle time apart.
+
+    Parts that begin in the same period of that length always belong together. They are merged
+    before the shuffle, so even the busiest account sorts only one row per period.
+    """
+    history = Window.partitionBy("user_id").orderBy("first_event")
+    reach = F.max("last_event").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (
+        _merged_by(parts, period("first_event", VISIT_GAP))
+        .withColumn("after_gap", F.col("first_event") > shifted(reach, VISIT_GAP))
+        .withColumn("visit", F.count_if("after_gap").over(history))
+    )
+    return _merged_by(numbered, F.col("visit"))
+
+
+def _merged_by(parts: DataFrame, key: Column) -> DataFrame:
+    merged = parts.groupBy("user_id", key.alias("key")).agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.sum("events").alias("events"),
+        F.sum("course_views").alias("course_views"),
+    )
+    return merged.drop("key")
+
+
 class Visits(TableStream):
-    """Session windows per user. Open visits live in the state store, and so survive a restart.
+    """Each batch stores the visits that its own events make up, and reading merges them.
 
-    A visit is closed and written out once the newest event is `lateness` past its idle time.
+    So no event is ever too late: it extends its visit, or joins two, however old they are.
     """
 
-    def __init__(self, tables: Tables, folder: Folder, lateness: str = "1 day"):
+    def __init__(self, tables: Tables, folder: Folder):
         super().__init__(tables, folder)
-        self.closed = BatchTable(folder / "closed", _SCHEMA)
-        self._lateness = lateness
+        self._visits = BatchTable(folder / "visits", _SCHEMA, merged_visits)
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:
-        visits = (
-            timed_user_events(self._tables.stream("learning_events"))
-            .select("userid", "timecreated", F.when(named(COURSE_VIEW), 1).otherwise(0))
-            .toDF("user_id", "time", "course_views")
-            .transform(with_watermark, "time", self._lateness)
-            .groupBy("user_id", F.session_window(STREAM_TIME, f"{VISIT_GAP} seconds"))
-            .agg(
-                F.min("time").alias("first_event"),
-                F.max("time").alias("last_event"),
-                F.count("*").alias("events"),
-                F.sum("course_views").alias("course_views"),
-            )
-            .drop("session_window")
+        parts = timed_user_events(self._tables.stream("learning_events")).select(
+            F.col("userid").alias("user_id"),
+            F.col("timecreated").alias("first_event"),
+            F.col("timecreated").alias("last_event"),
+            F.lit(1).alias("events"),
+            F.when(named(COURSE_VIEW), 1).otherwise(0).alias("course_views"),
         )
-        writer = visits.writeStream.outputMode("append").foreachBatch(self.closed.add)
-        return [start_query(writer, self._folder, interval)]
+        return [start_batches(parts, self._visits.add, self._folder, interval)]
 
     def read(self) -> DataFrame:
-        """The closed visits and the open ones, both as of the last committed batch."""
-        spark, checkpoint = self._folder.spark, self._folder / "checkpoint"
-        batches = [int(name) for name in (checkpoint / "commits").find("[0-9]*")]
-        if not batches:
-            return no_rows(spark, _SCHEMA)
-        state = spark.read.format("statestore").load(checkpoint.path, batchId=max(batches))
-        # The state names its columns after the aggregate functions.
-        running = state.select("key.user_id", "value.min", "value.max", "value.count", "value.sum")
-        return self.closed.read(before=max(batches) + 1).union(running)
+        return self._visits.read()
 
 
 def visit_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small raw tables for tests. All people, cards and tokens in them are made up."""
 
 import json
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coursepulse.schemas import TABLES
+from coursepulse.schemas import PLATFORM_TABLES, TABLES
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
 from coursepulse.sources.topics import ParquetTopics
@@ -20,6 +21,12 @@ from coursepulse.sources.topics import ParquetTopics
 # The Friday before the test session's zone changes to summer time.
 START = datetime(2025, 3, 7)
 
+# The next delivery comes with the boolean flags of a real database.
+SITE_TABLES = TABLES | {
+    f"later_{name}": re.sub("(deleted|emailstop|visible) bigint", r"\1 boolean", TABLES[name])
+    for name in ("topic_records", *PLATFORM_TABLES)
+}
+
 
 def at(seconds: float | None) -> datetime | None:
     """The naive UTC time that many seconds after `START`."""
@@ -55,7 +62,7 @@ def charge_json(event_id, time, amount=1000, *, user="1", item="1", **more) -> s
 
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(TABLES[table]))
+    return to_arrow_schema(StructType.fromDDL(SITE_TABLES[table]))
 
 
 def write_rows(path: Path, table: str, rows: list[dict], **options) -> None:
@@ -84,7 +91,7 @@ class Site:
         self.tables = Tables(spark, self.path)
         self.topics = ParquetTopics(self.tables.location("topic_records"))
         self._counts = Counter()
-        for table in TABLES:
+        for table in SITE_TABLES:
             self.add(table)
 
     def add(self, table: str, *rows: dict) -> None:
@@ -96,10 +103,10 @@ class Site:
         path = Path(self.path, f"{table}.parquet", f"part-{self._counts[table]}.parquet")
         write_rows(path, table, list(rows))
 
-    def send(self, topic: str, *payloads: str | None, partition: int = 0, time: float = 0) -> None:
+    def send(self, topic: str, *payloads: str | None, partition=0, time=0, prefix="") -> None:
         """Append payloads to a topic partition, at its next offsets."""
         records = self._records((topic, partition), payloads, time)
-        self.add("topic_records", *[{**record, "topic": topic} for record in records])
+        self.add(f"{prefix}topic_records", *[{**record, "topic": topic} for record in records])
 
     def post(self, sender: str, *payloads: str | None) -> None:
         records = self._records(("inbound", 0), payloads, 0)

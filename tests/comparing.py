@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coursepulse.definitions import expand
-from coursepulse.schemas import TABLES
+from tests.building import SITE_TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in SITE_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "**/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")

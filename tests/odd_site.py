@@ -59,16 +59,27 @@ def fill_with_odd_rows(site: Site, seed: int) -> None:
     site.add("stored_offsets", *[dict(zip(keys, entry)) for entry in stored])
     site.post("learning", *[_payload(dice, _event_json) for _ in range(150)], *_NOT_OBJECTS, "{}")
     site.post("payments", *[_payload(dice, _charge_json) for _ in range(60)])
+    site.post("other", _event_json(dice).replace("eventname", "type"), _charge_json(dice))
 
+    _fill_platform(site, dice, "later_")
+    for topic, make in (("learning", _event_json), ("payments", _charge_json)):
+        for partition in range(4):
+            payloads = [_payload(dice, make) for _ in range(30)]
+            time = 9 * DAY + partition
+            site.send(topic, *payloads, partition=partition, time=time, prefix="later_")
+
+
+def _fill_platform(site: Site, dice: _Dice, prefix: str = "") -> None:
+    flag = bool if prefix else int
 
-def _fill_platform(site: Site, dice: _Dice) -> None:
     def epochs(*names):
         return {name: dice.mostly([epoch(dice.time())], _EPOCHS, 0.3) for name in names}
 
     users = [
         {
             "id": number,
-            "deleted": dice.mostly([0], [1, None], 0.2),
+            "deleted": dice.mostly([flag(0)], [flag(1), None], 0.2),
+            "institution": _TEXTS[number % len(_TEXTS)],
             "firstname": dice.choice(_TEXTS),
             "lastname": dice.choice(_TEXTS),
             "country": dice.choice(["VN", " vn ", "NA", " ", "", None]),
@@ -113,11 +124,11 @@ def _fill_platform(site: Site, dice: _Dice) -> None:
         }
         for number in range(9)
     ]
-    site.add("platform_users", *users)
-    site.add("courses", *courses)
-    site.add("course_categories", *categories)
-    site.add("enrol_methods", *items)
-    site.add("forum_discussions", *discussions)
+    site.add(f"{prefix}platform_users", *users)
+    site.add(f"{prefix}courses", *courses)
+    site.add(f"{prefix}course_categories", *categories)
+    site.add(f"{prefix}enrol_methods", *items)
+    site.add(f"{prefix}forum_discussions", *discussions)
 
 
 def _event(dice: _Dice) -> dict:

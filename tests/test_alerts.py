@@ -1,9 +1,9 @@
+from dataclasses import replace
 from unittest.mock import Mock
 
 from coursepulse.domain import LOGIN
 from coursepulse.functions.times import DAY, HOUR
 from coursepulse.plans.alert_rule import AlertRule
-from coursepulse.plans.reports.alert_history import trigger_messages
 from coursepulse.session import overridden
 from coursepulse.streaming.alerts import SlidingAlert
 from coursepulse.streaming.running import CATCH_UP, wait_for
@@ -61,14 +61,14 @@ def test_the_windows_use_few_stores_whatever_the_sessions_partitions(spark, site
     assert query.lastProgress.stateOperators[0].numShufflePartitions < 50
 
 
-def test_the_rebuilt_log_equals_what_the_live_alert_sends(site, folder):
-    sent = []
-    alert = SlidingAlert("learning", folder, notify=sent.append)
-    for number, times in enumerate([(0, 70), (130, 500), (60, 200), (2000,)]):
-        trigger(site, alert, *times, received=10 * number + 3)
-    rebuilt = trigger_messages(site.topics.read("learning", {}), "learning", AlertRule(), 10)
-    assert rows_of(rebuilt.select("sent_at", "message")) == list(zip(map(at, (10, 20, 30)), sent))
-    assert len(sent) == 3
+def test_a_rate_limit_divides_a_backlog_among_consecutive_triggers(site, folder):
+    for times in [(0, 0), (0, 60, 60), (60,)]:
+        site.send("learning", *[event_json(LOGIN, 1, time) for time in times])
+    alert = SlidingAlert("learning", folder, ONE_WINDOW)
+    wait_for(alert.start(replace(site.topics, options={"maxBytesPerTrigger": "1"}), {}, CATCH_UP))
+    sent = rows_of(alert.messages().select("batch_id", "alerts"))
+    assert [alerts for _, alerts in sent] == [1, 2, 1]
+    assert counts(alert) == [(at(0), 3), (at(60), 3)]
 
 
 def test_times_before_1970_count_in_the_first_trigger(site, folder):

@@ -53,3 +53,12 @@ def test_a_failed_write_is_invisible(spark, folder):
     with pytest.raises(Exception, match="lost"):
         table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) as id"), 1)
     assert rows_of(table.read()) == [(0,)]
+
+
+def test_an_append_only_table_is_folded_too_but_not_without_end(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDS_OF_A_LOG", 1)
+    table = BatchTable(folder, "id bigint")
+    for batch in range(10):
+        table.add(spark.range(batch, batch + 1), batch)
+    assert rows_of(table.read()) == [(batch,) for batch in range(10)]
+    assert len(folder.find("*")) == 4

@@ -49,10 +49,25 @@ def test_from_webhook_posts_to_marts_dashboard_and_report(spark, site, tmp_path,
     with pytest.raises(FileExistsError):
         run(compaction)
 
-    places = "--data {work}/lake/raw --state {work}/live"
+    places = "--database {site} --state {work}/live"
     notifier = f"--notifier {__name__}:NOTIFICATIONS.append"
     run(f"live learning --topics {{work}}/topics {places} {notifier} --once")
     assert len(NOTIFICATIONS) == 1
     assert "Algebra (2 views)" in run(f"dashboard learning {places}")
-    assert "2025-03-07-00" in run(f"stream view_trend {places} --once")
+    trend = run("stream view_trend --data {work}/lake/raw --state {work}/trend --once")
+    assert "2025-03-07-00" in trend
     assert "Algebra (2 views)" in run("query top_courses_24h --data {work}/lake/raw")
+
+    flow = "--database {site} --state {work}/flow"
+    for _ in range(2):
+        run(f"flow --data {{site}} --to {{work}}/routed --token-file {{work}}/token {flow} --once")
+    assert "Algebra (2 views)" in run(f"dashboard learning {flow}")
+    assert "1000" in run(f"dashboard payments {flow}")
+
+    member = {"id": 2, "deleted": 0, "institution": "Hue"}
+    site.add("platform_users", {"id": 1, "deleted": 1}, member)
+    assert "inserted" in run("changes --lake {work}/lake --database {site}")
+    assert "payments" in run("erase --lake {work}/lake --database {site}")
+    run("reload --lake {work}/lake --database {site}")
+    run("restate --lake {work}/lake")
+    assert "Hue" in run("institutions --lake {work}/lake")

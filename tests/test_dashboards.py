@@ -6,6 +6,7 @@ import pytest
 from coursepulse.definitions import statement
 from coursepulse.domain import COURSE_VIEW, LOGIN, LOGOUT
 from coursepulse.functions.times import DAY
+from coursepulse.sources.database import ParquetDatabase
 from coursepulse.sources.tables import Tables
 from coursepulse.streaming import tables
 from coursepulse.streaming.consumer import Consumer
@@ -113,3 +114,37 @@ def test_figures_expire_a_day_after_their_last_write(site, folder):
     assert scores(dashboard) == {"revenue": 20}
     clock[0] += 1
     assert scores(dashboard) == {}
+
+
+def test_expired_flags_and_counts_stay_gone_and_only_logins_renew_flags(site, folder):
+    def after(seconds, *payloads):
+        site.send("learning", *payloads)
+        dashboard = LearningDashboard(site.tables, folder, clock=lambda: seconds)
+        consume(site, folder, dashboard)
+        flags = rows_of(dashboard.served["online_flags"].read().select("user_id"))
+        return scores(dashboard)["events_total"], scores(dashboard)["online_users"], flags
+
+    assert after(0, event_json(LOGIN, 1, 0)) == (1, 1, [(1,)])
+    assert after(DAY - 1, event_json(COURSE_VIEW, 3, 1)) == (2, 1, [(1,)])
+    assert after(DAY, event_json(COURSE_VIEW, 3, 2)) == (3, 0, [])
+    assert after(4 * DAY, event_json(LOGIN, 2, 3)) == (1, 1, [(2,)])
+
+
+def test_totals_and_rankings_follow_the_database_also_for_earlier_events(site, folder):
+    def with_catalogue(listed, bought):
+        courses = [{"id": n, "format": "topics", "fullname": "A", "visible": True} for n in listed]
+        site.change_last("later_courses", *courses)
+        site.change_last("later_enrol_methods", *[{"id": n, "courseid": c} for n, c in bought])
+        for kind in (LearningDashboard, PaymentDashboard):
+            site.send(kind.topic, "no event")
+            dashboard = kind(ParquetDatabase(site.tables.later()), folder / kind.topic)
+            consume(site, folder / kind.topic, dashboard)
+            shown = dashboard.metrics().where("metric like 'course%'")
+            yield dict(rows_of(shown.select("item_id", "score")))
+
+    views = [(1, 5), (1, 6), (2, 6), (3, 6)]
+    site.send("learning", *[event_json(COURSE_VIEW, user, 0, course) for user, course in views])
+    site.send("payments", charge_json("a", 0, item="1"), charge_json("b", 0, item="2"))
+    assert list(with_catalogue([5], [(1, 5)])) == [{0: 1, 5: 1}, {5: 1}]
+    assert list(with_catalogue([5, 6], [(1, 6), (2, 6)])) == [{0: 3, 5: 1, 6: 3}, {6: 1}]
+    assert list(with_catalogue([], [])) == [{0: 0}, {}]

@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.payloads import field, with_document
 from coursepulse.operators.groups import with_group_totals, with_keys_of
-from coursepulse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
+from coursepulse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, with_lookup
 from coursepulse.plans.audits.charges import price_mismatch_audit
 from coursepulse.plans.audits.deliveries import late_event_audit
-from coursepulse.plans.payments import read_payments
-from coursepulse.plans.reports.rankings import top_courses_24h
+from coursepulse.plans.ingest.landing import Landing
+from coursepulse.plans.reports.rankings import top_courses_24h, viewers_and_buyers_24h
+from coursepulse.plans.reports.revenue import revenue_rollup
+from coursepulse.plans.warehouse.daily import run_daily_load
+from coursepulse.plans.warehouse.marts import read_payments
+from coursepulse.plans.warehouse.payment_fact import with_stored_versions
 from coursepulse.plans.warehouse.staging import Staging
 from coursepulse.session import overridden
+from coursepulse.sources.database import ParquetDatabase
 from coursepulse.sources.dated import later_than
+from coursepulse.sources.lake import Lake
 from coursepulse.sources.tables import Tables
+from tests.comparing import rows_of
 
 # Makes Spark treat the test's rows as it would treat large tables.
 AS_IF_LARGE = {
@@ -62,12 +69,12 @@ def test_redeliveries_are_thinned_out_before_the_shuffle(spark, sample_dir, plan
     assert re.search(r"Exchange hashpartitioning\(payment_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_a_payload_is_checked_and_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
+def test_filters_repeat_neither_the_quick_nor_the_careful_parse(spark, sample_dir, plan_of):
     records = Tables(spark, sample_dir).read("topic_records")
     documents = with_document(records, "userid bigint, host string")
     users = documents.select(field("userid").alias("user"), field("host"))
     plan = plan_of(users.where("user > 1").distinct())
-    assert (plan.count("from_json(ArrayType"), plan.count("from_json(StructField")) == (1, 1)
+    assert (plan.count("from_json(ArrayType"), plan.count("from_json(StructField")) == (1, 2)
 
 
 def test_the_high_water_mark_prunes_dates(spark, odd_dir, folder, scans_of):
@@ -104,3 +111,35 @@ def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, plan_of):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
     with overridden(spark, AS_IF_LARGE):
         assert "skew=true" in plan_of(with_group_totals(rows, ["key"], total=F.sum("id")))
+
+
+def test_a_merge_shuffles_only_the_stored_payments_that_it_may_replace(spark, plan_of):
+    version = [f"id as {name}" for name in "date_key arrived_at amount first_run last_run".split()]
+    stored = spark.range(50_000).selectExpr("string(id) as payment_id", *version)
+    incoming = spark.range(49_990, 50_010).selectExpr("string(id) as payment_id")
+    with overridden(spark, AS_IF_LARGE):
+        versions = with_stored_versions(incoming, stored)
+        filtered_scan = plan_of(versions).partition("Range (0, 50000")[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", filtered_scan)
+    assert versions.where("stored is not null").count() == 10
+
+
+def test_null_and_zero_ids_are_spread_over_all_tasks(spark):
+    rows = spark.range(9000).selectExpr("id", "elt(id % 3 + 1, null, 0, id)::bigint as key")
+    lookup = spark.range(6).selectExpr("id as key", "-id as value")
+    with overridden(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = with_lookup(rows, lookup, "key")
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(size for _, size in tasks) < 2500
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left").select(joined.columns))
+
+
+def test_reports_on_a_lake_read_its_last_dates_and_its_fact(spark, odd_dir, site, folder, scans_of):
+    tables, lake = Tables(spark, odd_dir), Lake(folder)
+    run_daily_load(Landing(site.topics, lake), ParquetDatabase(tables), history=tables)
+    pruned = r"PartitionFilters: \[[^\]]*date_key#\d+ >= 2025-03-20"
+    wanted = {top_courses_24h: pruned, viewers_and_buyers_24h: pruned, revenue_rollup: "fact_pay"}
+    for query, pattern in wanted.items():
+        on_lake = query(spark, lake.raw.folder.path)
+        assert re.search(pattern, scans_of(on_lake)) and "_events.parquet" not in scans_of(on_lake)
+        assert rows_of(on_lake) == rows_of(query(spark, odd_dir))

@@ -4,8 +4,7 @@ from collections import Counter
 import pytest
 
 from coursepulse.functions.times import DAY
-from coursepulse.operators import joins
-from coursepulse.streaming import tables
+from coursepulse.streaming import spans, tables
 from coursepulse.streaming.rolling import RollingScores
 from tests.comparing import rows_of
 
@@ -21,10 +20,10 @@ def recount(sightings):
     return sorted((*key, score) for key, score in scores.items())
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_ROWS])
-def test_scores_equal_a_recount_after_every_batch(spark, folder, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize("max_spans", [2, spans.MAX_SPANS])
+def test_scores_equal_a_recount_after_every_batch(spark, folder, monkeypatch, max_spans):
     monkeypatch.setattr(tables, "PARTS_PER_FOLD", 2)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(spans, "MAX_SPANS", max_spans)
     dice, seen = random.Random(4), []
     # Time stands still, advances by exactly a day, falls back, and finally jumps past everything.
     for batch, (day, size) in enumerate([(0, 40), (0, 40), (0, 0), (1, 40), (0, 40), (9, 2)]):
@@ -37,4 +36,11 @@ def test_scores_equal_a_recount_after_every_batch(spark, folder, monkeypatch, br
         for _ in range(2 if batch == 3 else 1):
             scores = RollingScores(folder)
             scores.update(spark.createDataFrame(rows, SCHEMA), batch)
-        assert rows_of(scores.read()) == recount(seen)
+        assert rows_of(scores.read().drop("last_second")) == recount(seen)
+
+
+def test_a_late_row_adds_its_own_span_and_not_the_time_in_between(spark, monkeypatch):
+    rows = spark.createDataFrame([(-DAY,), (0,), (5,), (700,), (DAY,)], "second bigint")
+    assert spans.spans_of(rows) == [(-DAY, -DAY), (0, 5), (700, 700), (DAY, DAY)]
+    monkeypatch.setattr(spans, "MAX_SPANS", 3)
+    assert spans.spans_of(rows) == [(-DAY, -DAY), (0, 700), (DAY, DAY)]

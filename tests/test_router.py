@@ -1,9 +1,11 @@
 import json
 
 from coursepulse.domain import CHARGE_SUCCEEDED, LOGIN
+from coursepulse.plans.ingest.landing import Landing
 from coursepulse.plans.ingest.routing import ROUTES, rerouted, route
+from coursepulse.sources.lake import Lake
 from coursepulse.sources.topics import ParquetTopics
-from coursepulse.streaming.router import start_router
+from coursepulse.streaming.router import start_replay, start_router
 from coursepulse.streaming.running import CATCH_UP, wait_for
 from tests.building import event_json, forget_last_commit
 from tests.comparing import rows_of
@@ -60,3 +62,37 @@ def test_a_crash_and_restart_neither_lose_nor_repeat_a_message(site, folder):
         forget_last_commit(folder)
     assert rows_of(topics.read("learning", {}).select("record_offset")) == [(1,), (3,)]
     assert rows_of(topics.read("errors", {}).select("record_offset")) == [(0,), (2,)]
+
+
+def test_foreign_values_keep_their_text(site):
+    kept = r'"big": ' + "1234567" * 6 + r', "far": 1e400, "half": "\ud800", "o": {"token": [1.10]}'
+    site.post("learning", f'{{ "token" : "a,\\"}}", {kept}}} ', f'{{{kept},"type":"x"}}', "{ }")
+    routed = route(site.tables.read("inbound_messages")).select("record_offset", "payload")
+    sent = [payload for _, payload in rows_of(routed)]
+    assert sent == [f"{{ {kept}}}", f'{{{kept},"eventname":"x"}}', "{ }"]
+
+
+def test_no_token_hides_behind_escapes_repeats_or_deep_values(site):
+    deep, long = "[" * 40 + "]" * 40, json.dumps(['"{\\'] * 50_000)
+    payloads = {
+        r'{"tok\u0065n": 1, "userid": "5"}': {"userid": 5},
+        '{"token": 1, "userid": null, "token": null, "userid": "5"}': {"userid": 5},
+        '{"userid": "5", "userid": null, "courseid": {}}': {"userid": None, "courseid": None},
+        f'{{"a": {deep}, "token": 1, "userid": null}}': {"a": json.loads(deep), "userid": None},
+        f'{{"token": {deep}}}': {},
+        f'{{"long": {long}, "token": 1}}': {"long": json.loads(long)},
+    }
+    assert [message for _, message in sent_for(site, *payloads)] == list(payloads.values())
+
+
+def test_replayed_events_land_once_and_a_second_replay_adds_nothing(site, folder):
+    topics, lake = ParquetTopics(folder / "topics"), Lake(folder / "lake")
+    site.post("learning", event_json(LOGIN.upper(), 1, 0), event_json(LOGIN, 2, 0))
+    wait_for(start_router(site.tables.stream("inbound_messages"), topics, folder, CATCH_UP))
+    landing = Landing(topics, lake)
+    landing.land("learning")
+    for _ in range(2):
+        wait_for(start_replay(topics, topics, folder / "replay"))
+        landing.land("learning")
+    landed = landing.landed("learning").select("userid", "eventname", "landing_run")
+    assert rows_of(landed) == [(1, LOGIN, 2), (2, LOGIN, 1)]

@@ -11,7 +11,7 @@ from coursepulse.sources.folders import (
     scratch_folder,
     shared_checkpoint_dir,
 )
-from coursepulse.sources.tables import overwrite
+from coursepulse.sources.tables import write_new
 from coursepulse.sources.topics import KafkaTopics
 from tests.building import at
 from tests.comparing import rows_of
@@ -60,7 +60,7 @@ def test_parallel_jobs_all_finish_before_a_failure_is_raised(spark):
 
 def test_folders_with_glob_characters_and_spaces(spark, folder):
     odd = folder / "a [b] {c}"
-    assert overwrite(spark.range(3), odd).count() == 3
+    assert write_new(spark.range(3), odd).count() == 3
     odd.write_text("note.txt", "é")
     assert (odd.find("*.txt"), odd.read_text("note.txt")) == (["note.txt"], "é")
     with pytest.raises(FileExistsError):

@@ -1,6 +1,5 @@
 """The jobs that follow the raw tables, over several batches, restarts and a crash."""
 
-from functools import partial
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -12,7 +11,8 @@ from coursepulse.domain import COURSE_VIEW, LOGIN, LOGOUT
 from coursepulse.functions.times import DAY, HOUR
 from coursepulse.plans.ingest.snapshots import take_snapshot
 from coursepulse.schemas import PLATFORM_TABLES
-from coursepulse.sources.tables import Tables, overwrite
+from coursepulse.sources.partitions import replace_table
+from coursepulse.sources.tables import Tables
 from coursepulse.streaming import tables
 from coursepulse.streaming.counters import ActiveUsers, RenewedViewCounters, ViewTrend
 from coursepulse.streaming.deduplication import UniqueCharges
@@ -21,7 +21,7 @@ from coursepulse.streaming.matching import PurchaseMatches
 from coursepulse.streaming.presence import OnlineUsers
 from coursepulse.streaming.running import CATCH_UP, start_batches, wait_for
 from coursepulse.streaming.visits import Visits
-from tests.building import at, charge, event, forget_last_commit
+from tests.building import at, charge, data_files, event, forget_last_commit, local
 from tests.comparing import assert_same, rows_of, run_sql
 
 
@@ -34,8 +34,8 @@ from tests.comparing import assert_same, rows_of, run_sql
         (ViewTrend, "course_view_trend_hourly"),
         (RenewedViewCounters, "course_views_refreshed_expiry"),
         (UniqueCharges, "charges_dedup_stream"),
-        (partial(Visits, lateness="365 days"), "visit_sessions_stream"),
-        (partial(PurchaseMatches, lateness_s=365 * DAY), "view_purchase_match_stream"),
+        (Visits, "visit_sessions_stream"),
+        (PurchaseMatches, "view_purchase_match_stream"),
     ],
 )
 def test_batches_in_arrival_order_add_up_to_the_whole(
@@ -88,7 +88,7 @@ def test_a_snapshot_taken_in_the_middle_of_a_batch_does_not_stop_it(spark, site,
         while pending:
             snapshot(pending.pop())
         named = batch.join(courses, F.col("courseid") == F.col("id")).select("fullname")
-        names.extend(rows_of(overwrite(named, folder / "output")))
+        names.extend(rows_of(replace_table(named, folder / "output")))
 
     site.add("learning_events", event(COURSE_VIEW, 1, 0, 0))
     snapshot("Old")
@@ -110,7 +110,7 @@ def test_a_late_login_does_not_undo_a_logout(site, folder):
 
 def test_a_late_view_joins_two_runs_of_a_counter(site, folder):
     site.add("courses", {"id": 5, "format": "topics", "fullname": "Algebra"})
-    job = RenewedViewCounters(site.tables, folder, lateness="2 days")
+    job = RenewedViewCounters(site.tables, folder)
     site.add("learning_events", event(COURSE_VIEW, 1, 0, 5), event(COURSE_VIEW, 1, DAY, 5))
     assert rows_of(job.catch_up()) == [(5, at(DAY), at(DAY), 1)]
     site.add("learning_events", event(COURSE_VIEW, 1, HOUR, 5), event(COURSE_VIEW, 1, 0, 5))
@@ -128,34 +128,50 @@ def test_redeliveries_are_dropped_and_charges_without_id_quarantined(site, folde
     assert rows_of(job.quarantine.read().select("data.object.amount")) == [(7,)]
 
 
-def test_a_visit_stays_open_across_restarts_and_is_closed_once(site, folder):
-    job = Visits(site.tables, folder, lateness="1 minute")
-    assert job.read().isEmpty()
-    for time in (0, 1800):
-        site.add("learning_events", event(COURSE_VIEW, 1, time))
-        assert job.catch_up().count() == 1 and job.closed.read().isEmpty()
-    site.add("learning_events", event(LOGIN, 1, 2 * HOUR))
-    closed = (1, at(0), at(1800), 2, 2)
-    assert rows_of(job.catch_up()) == [closed, (1, at(2 * HOUR), at(2 * HOUR), 1, 0)]
-    assert rows_of(job.closed.read()) == [closed]
+def test_a_visit_stays_open_across_restarts_and_a_late_event_joins_two(site, folder):
+    def visits_after(*times):
+        site.add("learning_events", *[event(COURSE_VIEW, 1, time) for time in times])
+        return rows_of(Visits(site.tables, folder).catch_up())
+
+    assert Visits(site.tables, folder).read().isEmpty()
+    assert [len(visits_after(time)) for time in (0, 1800, 5400, 90 * DAY)] == [1, 1, 2, 3]
+    assert visits_after(3600)[:-1] == [(1, at(0), at(5400), 4, 4)]
+
+
+@pytest.mark.parametrize("kind", [OnlineUsers, PurchaseMatches, RenewedViewCounters, Visits])
+def test_a_trigger_writes_rows_for_its_own_events_only(site, folder, kind):
+    def activity(user, time):
+        site.add("charge_events", *[charge(str(n), time, user=str(n)) for n in user])
+        rows = [event(name, n, time, n) for n in user for name in (LOGIN, COURSE_VIEW)]
+        site.add("learning_events", *rows)
+        kind(site.tables, folder).catch_up()
+        return data_files(folder)
+
+    site.add("enrol_methods", {"id": 1, "courseid": 5})
+    stored = activity(range(2000), 0)
+    written = activity([5], 60) - stored
+    assert 0 < sum(pq.read_metadata(local(folder) / name).num_rows for name in written) < 10
 
 
 def test_a_purchase_is_reported_at_once_and_corrected_by_late_views(site, folder):
     site.add("enrol_methods", {"id": 1, "courseid": 5})
     job = PurchaseMatches(site.tables, folder)
     site.add("charge_events", charge("a", 2000))
+    site.add("learning_events", event(COURSE_VIEW, 1, 90 * DAY, 5))
     assert rows_of(job.catch_up().select("views", "last_view_at")) == [(0, None)]
     times = (199, 200, 200, 1900, 2000, 2001)
     site.add("learning_events", *[event(COURSE_VIEW, 1, time, 5) for time in times])
     assert rows_of(job.catch_up().select("views", "last_view_at")) == [(3, at(2000))]
 
 
-def test_active_users_are_merged_over_batches(site, folder):
+def test_active_users_are_merged_over_batches_however_late(site, folder):
     job = ActiveUsers(site.tables, folder)
+    site.add("learning_events", event(LOGIN, 1, 90 * DAY))
+    job.catch_up()
     for users in ((1, 2), (2, 3)):
         site.add("learning_events", *[event(LOGIN, user, 0) for user in users])
         windows = job.catch_up()
-    assert rows_of(windows.select("events", "users")) == [(4, 3)] * 24
+    assert rows_of(windows.select("events", "users")) == [(1, 1)] * 24 + [(4, 3)] * 24
 
 
 def test_no_time_is_too_early_for_the_first_batch(site, folder):

@@ -1,3 +1,5 @@
+import contextlib
+import itertools
 import shutil
 from datetime import date
 from unittest.mock import patch
@@ -17,16 +19,17 @@ from coursepulse.plans.warehouse.dimensions import calendar
 from coursepulse.plans.warehouse.learning_fact import LearningFact
 from coursepulse.plans.warehouse.payment_fact import PaymentFact
 from coursepulse.plans.warehouse.staging import STAGED_TABLES, staged
-from coursepulse.sources import dated
+from coursepulse.sources import partitions
 from coursepulse.sources.database import ParquetDatabase
 from coursepulse.sources.dated import DatedTable
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.lake import Lake
-from coursepulse.sources.tables import swap_partitions
+from coursepulse.sources.partitions import swap_partitions
 from tests.building import charge, charge_json, data_files, event, event_json, local
 from tests.comparing import assert_same, rows_of, run_sql
 
 FRIDAY, SATURDAY, SUNDAY = (date(2025, 3, day) for day in (7, 8, 9))
+WRITES = ("swap_partitions", "write_whole")
 
 
 @pytest.fixture
@@ -160,23 +163,34 @@ def test_an_upsert_that_fails_while_writing_leaves_the_table(site, payments):
 
     payments.upsert(charges_with(site, charge("a", 0)), 1)
     charges = charges_with(site, charge("a", 0, 700, arrived=DAY))
-    with patch.object(dated, "swap_partitions", swap_with_failing_task):
+    with patch.object(partitions, "swap_partitions", swap_with_failing_task):
         with pytest.raises(PySparkException, match="lost"):
             payments.upsert(charges, 2)
     assert stored(payments, "amount") == [(1000,)]
 
 
-def test_an_upsert_that_stopped_before_emptying_a_date_is_healed(site, payments):
-    def swap_and_stop(*arguments):
-        swap_partitions(*arguments)
-        raise OSError
+@pytest.mark.parametrize("merge", [PaymentFact.upsert, PaymentFact.merge_newer])
+def test_a_stop_after_any_write_of_a_merge_leaves_the_previous_table(site, payments, merge):
+    def stopping_after(write):
+        def run(*arguments):
+            write(*arguments)
+            next(writes_left)
 
-    payments.upsert(charges_with(site, charge("a", 0)), 1)
-    charges = charges_with(site, charge("a", DAY))
-    with patch.object(dated, "swap_partitions", swap_and_stop), pytest.raises(OSError):
-        payments.upsert(charges, 2)
-    payments.upsert(charges_with(site, charge("a", 2 * DAY)), 3)
-    assert stored(payments, "payment_id", "date_key", "first_run") == [("a", SUNDAY, 1)]
+        return run
+
+    merge(payments, charges_with(site, charge("a", 0), charge("b", None)), 1)
+    before, charges = rows_of(payments.table.read()), charges_with(site, charge("a", DAY))
+    writes = {name: stopping_after(getattr(partitions, name)) for name in WRITES}
+    # Each attempt gets further than the last, and first has to undo what that one left.
+    for allowed in itertools.count():
+        writes_left = iter(range(allowed))
+        with patch.multiple(partitions, **writes), contextlib.suppress(StopIteration):
+            merge(payments, charges, 2)
+            break
+        assert rows_of(payments.table.read()) == before
+    assert allowed >= 3
+    expected = [("a", SATURDAY, 1), ("b", None, 1)]
+    assert stored(payments, "payment_id", "date_key", "first_run") == expected
 
 
 def test_compaction_keeps_all_columns_in_one_file_per_date(site, folder):
@@ -271,12 +285,14 @@ def test_a_run_that_stops_between_writing_and_noting_a_load_repeats_nothing(site
 
 def test_a_date_lost_in_the_middle_of_a_swap_is_restored(site, daily):
     def lose_friday(rows, table_folder, column):
+        if column != "date_key":
+            return swap_partitions(rows, table_folder, column)
         shutil.rmtree(local(table_folder) / f"{column}={FRIDAY}")
         raise OSError
 
     daily()
     site.send("payments", charge_json("b", 60), time=60)
-    with patch.object(dated, "swap_partitions", lose_friday), pytest.raises(OSError):
+    with patch.object(partitions, "swap_partitions", lose_friday), pytest.raises(OSError):
         daily()
     totals, expected = daily()
     assert totals == expected
