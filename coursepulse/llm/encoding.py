@@ -13,16 +13,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from coursepulse.llm.arrays import Ragged, from_binary
 
-_REMEMBERED_SEGMENTS = 400_000
-_SEGMENTS_PER_CALL = 2048
+_REMEMBERED_BYTES = 12 << 20
+_SEGMENTS_PER_CALL = 256
+
+# The usual segment, and a sign that is a token of its own between any two of them.
+_WORD, _SIGN = r"\A[ \n][a-zA-ZÀ-ÖØ-öø-ÿ]+\z", "~"
 
 # All that a tokenizer may take for white space.
-_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\N{MONGOLIAN VOWEL SEPARATOR}"]
+_SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
 
 # Has every kind of border, to find out whether a tokenizer respects them.
 _PROBE = "It's 12,5%  of\tthe A.B. café's\n\nprice (net); I'll pay_it: x-y=3!\r\n ok "
@@ -42,7 +46,7 @@ class Encoder:
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._is_border = _border_table(added)
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(from_binary(pa.array([_PROBE]))).values.tolist() != whole:
             raise ValueError("this tokenizer does not split at white space and punctuation")
@@ -58,15 +62,26 @@ class Encoder:
     def encode_segments(self, segments: Ragged) -> Ragged:
         """The ids of each segment, as unsigned 32-bit integers."""
         encoded = segments.to_binary().view(pa.string()).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, distinct)), object)
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            part = unknown[first : first + _SEGMENTS_PER_CALL]
-            ids[part] = self._encode_apart(distinct[part].tolist())
-        room = unknown[: _REMEMBERED_SEGMENTS - len(self._known)]
-        self._known.update(zip(distinct[room], ids[room]))
-        return from_binary(pa.array(ids, pa.large_binary()).take(encoded.indices), np.uint32)
+        distinct = encoded.dictionary
+        # Hashing the few segments at hand is cheaper than hashing all that are remembered.
+        numbers = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(numbers >= 0)
+        place = np.full(len(distinct), -1)
+        place[numbers[remembered]] = remembered
+
+        is_word = pc.match_substring_regex(distinct, _WORD).to_numpy(zero_copy_only=False)
+        words, others = (np.flatnonzero((place < 0) & kind) for kind in (is_word, ~is_word))
+        new = np.concatenate([words, others])
+        place[new] = len(self._known) + np.arange(len(new))
+        parts = [self._known_ids]
+        for encode, chosen in ((self._encode_words, words), (self._encode_apart, others)):
+            texts = distinct.take(chosen).to_numpy(zero_copy_only=False).tolist()
+            starts = range(0, len(texts), _SEGMENTS_PER_CALL)
+            parts += [encode(texts[start : start + _SEGMENTS_PER_CALL]) for start in starts]
+        known, ids = pa.concat_arrays([self._known, distinct.take(new)]), pa.concat_arrays(parts)
+        if known.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = known, ids
+        return from_binary(ids.take(place).take(encoded.indices), np.uint32)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
@@ -74,11 +89,18 @@ class Encoder:
         ids = self.encode_segments(Ragged(texts.values, borders))
         return Ragged(ids.values, ids.offsets[np.searchsorted(borders, texts.offsets)])
 
-    def _encode_apart(self, segments: list[str]) -> np.ndarray:
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Much faster than one by one: as a single text, with a sign after each word."""
+        joined = _SIGN.join([*words, ""])
+        (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        is_sign = ids == ids[-1]
+        return Ragged(ids, np.append(0, np.flatnonzero(is_sign))).where(~is_sign).to_binary()
+
+    def _encode_apart(self, segments: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
-        ids = Ragged(np.array(encoding.ids, "<u4"), offsets)
-        return ids.to_binary().to_numpy(zero_copy_only=False)
+        return Ragged(np.array(encoding.ids, "<u4"), offsets).to_binary()
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
