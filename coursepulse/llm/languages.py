@@ -14,6 +14,7 @@ from coursepulse.llm.arrays import from_binary
 from coursepulse.llm.ppm import MAX_ORDER, ContextTree, grams_of
 from coursepulse.llm.tasks import MEGABYTE, read_table, spark_schema, text_function
 from coursepulse.operators.groups import with_group_totals
+from coursepulse.sources.folders import checkpointed
 
 UNDETERMINED = "und"
 MAX_MODEL_GRAMS = 5_000_000
@@ -54,7 +55,7 @@ def train_language_models(
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = docs.select("lang", "text").dropna()
     partial_counts = labelled.mapInArrow(partial(_count_grams, order), spark_schema(_GRAM_COUNTS))
-    counts = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")).dropna()
+    counts = checkpointed(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     shares = with_group_totals(counts, ["lang"], total=F.sum("count"))
     kept = shares.where(F.col("count") >= F.col("total") / grams_per_language)
     table = kept.select(*_GRAM_COUNTS.names).limit(MAX_MODEL_GRAMS + 1).toArrow()
