@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.arrays import Ragged, run_offsets
 from coursepulse.llm.tasks import read_table, text_function, valid_text
-from coursepulse.llm.words import plain_words, shingle_sets
+from coursepulse.llm.words import plain_words, shingle_sets, words_and_stems
 from coursepulse.operators.groups import first_per_group, top_per_group
 from coursepulse.operators.joins import broadcast_if_few
 from coursepulse.sources.folders import checkpointed
@@ -28,6 +28,9 @@ CATEGORY_CUES = {
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
+# A word's beginnings count as words too, so that its inflections are learned together.
+STEM_BYTES = (5, 7)
+
 # The value of the G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 
@@ -50,7 +53,7 @@ class Chain:
     links: dict[str, Link]
 
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
-        words = plain_words(texts)
+        words = words_and_stems(texts, STEM_BYTES)
         ones = np.ones(len(words.values))
         features = _features(self.vocabulary, len(texts), words.row_numbers(), words.values, ones)
         predicted = []
@@ -80,7 +83,7 @@ def train_chain(
     labelled: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
-    words_per_category: int = 128,
+    words_per_category: int = 256,
     folds: int = 5,
     ridge: float = 0.1,
 ) -> Chain:
@@ -92,8 +95,8 @@ def train_chain(
     """
     labels = F.array(*[F.col(name).cast("boolean").cast("int") for name in categories])
     rows = labelled.dropna(subset=list(categories))
-    bags = rows.select(text_function(_bags, _BAG)(valid_text()).alias("bag"), labels.alias("labels"))
-    bags = bags.select("bag.*", "labels")
+    bag = text_function(_bags, _BAG)(valid_text())
+    bags = rows.select(bag.alias("bag"), labels.alias("labels")).select("bag.*", "labels")
     distinct = checkpointed(first_per_group(bags, ["family"], [F.xxhash64("terms", "labels")]))
     chosen = distinct.select("family").orderBy(F.xxhash64("family")).limit(max_rows)
     sample = distinct.join(broadcast_if_few(checkpointed(chosen), max_rows), "family")
@@ -169,8 +172,7 @@ def predict_out_of_fold(
 
 def _bags(texts: pa.Array) -> list:
     """Each text's word counts, and a min-hash that its copies and near copies mostly share."""
-    words = plain_words(texts)
-    shingles = shingle_sets(words, 8)
+    words, shingles = words_and_stems(texts, STEM_BYTES), shingle_sets(plain_words(texts), 8)
     families = [shingles.row(number)[:1].sum() for number in range(len(texts))]
     for number in range(len(texts)):
         words.row(number).sort()

@@ -1,5 +1,8 @@
 """Words and word n-grams as 64-bit hashes, for many texts at once."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,13 +25,21 @@ _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 def spaced_words(texts: pa.Array) -> Ragged:
     """Each text's runs of anything but ASCII white space, with A to Z in lower case."""
-    return _hash_runs(from_binary(pc.ascii_lower(texts)), _NOT_SPACE)
+    return _hashes(_split(from_binary(pc.ascii_lower(texts)), _NOT_SPACE))
 
 
 def plain_words(texts: pa.Array) -> Ragged:
     """Each text's runs of letters and digits of any script, in lower case."""
-    cleared = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
-    return _hash_runs(from_binary(pc.utf8_lower(cleared)), _NOT_ASCII_SIGN)
+    return _hashes(_split_plainly(texts))
+
+
+def words_and_stems(texts: pa.Array, stem_bytes: Sequence[int]) -> Ragged:
+    """Each text's plain words, and the first so many bytes (at most 8) of those that have them."""
+    words = _split_plainly(texts)
+    whole, heads = _hashes(words), windows(words.texts.values, "<u8")[words.starts]
+    terms = np.column_stack([whole.values, *[mix(heads & _FIRST_BYTES[n]) for n in stem_bytes]])
+    exists = words.lengths[:, None] >= [0, *stem_bytes]
+    return Ragged(terms.ravel(), whole.offsets * terms.shape[1]).where(exists.ravel())
 
 
 def shingle_sets(words: Ragged, width: int) -> Ragged:
@@ -49,15 +60,29 @@ def shingle_sets(words: Ragged, width: int) -> Ragged:
     return shingles.where(is_first[:-1])
 
 
-def _hash_runs(texts: Ragged, is_word_byte: np.ndarray) -> Ragged:
-    """Hash every word eight bytes at a time, so that the cost of a word follows its length."""
+class _Words(NamedTuple):
+    texts: Ragged
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+def _split_plainly(texts: pa.Array) -> _Words:
+    cleared = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
+    return _split(from_binary(pc.utf8_lower(cleared)), _NOT_ASCII_SIGN)
+
+
+def _split(texts: Ragged, is_word_byte: np.ndarray) -> _Words:
     inside = is_word_byte[texts.values]
     continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[texts.offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
-    lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    return _Words(texts, starts, np.flatnonzero(inside & ~continues[1:]) + 1 - starts)
+
 
+def _hashes(words: _Words) -> Ragged:
+    """Hash every word eight bytes at a time, so that the cost of a word follows its length."""
+    texts, starts, lengths = words
     eight_bytes = windows(texts.values, "<u8")
     hashes = mix(eight_bytes[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
