@@ -8,28 +8,13 @@ import json
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.llm.tasks import read_table
 from coursepulse.sources.folders import checkpointed
-from coursepulse.sources.tables import literal_rows
 
 ALLOW, BLOCK = "allow", "block"
 
-# A host, which includes its subdomains, and the start of a path.
-RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
-
-# Subjects from which the starter table of labelled URLs is put together.
-UNWANTED_SUBJECTS = (
-    "ads adult bets betting bonus casino cheap clicks escort jackpot loans lottery pharmacy pills "
-    "poker porn replica slots spam track viagra warez xxx"
-).split()
-WANTED_SUBJECTS = (
-    "archive articles biology books campus courses docs forum garden history journal lessons "
-    "library manual museum news physics recipes research school theatre weather wiki"
-).split()
-
 GRAM_LENGTHS = (3, 4, 5)
 FEATURES = 1 << 14
 
@@ -49,37 +34,36 @@ def train_url_model(
     """The weights that predict `blocked` from `url`, by gradient descent with momentum.
 
     Learns from at most `max_rows` distinct rows, chosen by hash; rows with a null are left out.
-    Without any, all weights are 0 and the model blocks nothing.
+    Both classes weigh the same. Without any rows, all weights are 0 and the model blocks nothing.
     """
     rows = labelled.select("url", F.col("blocked").cast("double")).dropna().distinct()
     sample = rows.orderBy(F.xxhash64("url", "blocked")).limit(max_rows)
     host, path = host_and_path(F.col("url"))
     parsed = sample.select("blocked", host.alias("host"), path.alias("path"))
     examples = checkpointed(parsed.select("blocked", _features().alias("features"))).coalesce(1)
-    count = max(examples.count(), 1)
+    blocked, allowed = examples.selectExpr("count_if(blocked = 1)", "count_if(blocked = 0)").first()
+    share = 0.5 / F.when(F.col("blocked") == 1, max(blocked, 1)).otherwise(max(allowed, 1))
 
     # Feature vectors have about unit length, so the loss curves by at most a quarter.
     rate, momentum = 4.0, 0.9
     weights, velocity = [0.0] * FEATURES, [0.0] * FEATURES
     for _ in range(steps):
-        error = _probability(F.col("features"), weights) - F.col("blocked")
+        error = share * (_probability(F.col("features"), weights) - F.col("blocked"))
         errors = examples.select("features", (error / F.sqrt(F.size("features"))).alias("error"))
         by_feature = errors.select(F.explode("features").alias("feature"), "error")
         for feature, total in by_feature.groupBy("feature").sum("error").collect():
-            gradient = total / count + ridge * weights[feature]
+            gradient = total + ridge * weights[feature]
             velocity[feature] = momentum * velocity[feature] - rate * gradient
             weights[feature] = round(weights[feature] + velocity[feature], 5)
     return weights
 
 
 def judge_urls(
-    pages: DataFrame,
-    weights: Sequence[float],
-    rules: Mapping[str, str] = RULES,
-    threshold: float = 0.6,
+    pages: DataFrame, weights: Sequence[float], rules: Mapping[str, str], threshold: float = 0.5
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `block_score` and `verdict`, in place of any such columns.
 
+    A rule like "example.org/news/" names a host, with all its subdomains, and the start of a path.
     The longest rule that fits a `url` decides, of equally long ones the first in the alphabet.
     Without one, `rule` is null and a score above the threshold blocks. A null URL is judged as one
     with an empty host and path.
@@ -98,32 +82,6 @@ def judge_urls(
     )
 
 
-def starter_labels(spark: SparkSession) -> DataFrame:
-    """A small table of `url` and `blocked` for those who have no reviewed URLs yet.
-
-    Both classes get the same frames, so that only the subjects tell them apart.
-    """
-    frames = (
-        "https://www.{0}.example.com/",
-        "http://{0}-{1}.example.org/en/1",
-        "https://blog.{1}-{0}.example.net/index.html",
-        "https://m.example.org/{0}/{1}",
-    )
-    rows = [
-        {"url": frame.format(subject, subjects[number - shift]), "blocked": blocked}
-        for subjects, blocked in ((UNWANTED_SUBJECTS, True), (WANTED_SUBJECTS, False))
-        for number, subject in enumerate(subjects)
-        for shift, frame in enumerate(frames)
-    ]
-    return literal_rows(spark, rows, "url string, blocked boolean")
-
-
-def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and which rule or score says so."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), train_url_model(starter_labels(spark)))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
-
-
 def _fits(rule: str) -> Column:
     host, slash, path = rule.partition("/")
     is_within = (F.col("host") == host) | F.col("host").endswith(f".{host}")

@@ -2,11 +2,11 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from coursepulse.llm.urls import judge_urls, page_verdicts, train_url_model
-from tests.comparing import assert_same
-from tests.llm.corpora import final_plan, sql_result, words
+from coursepulse.llm.urls import judge_urls, train_url_model
+from tests.llm.corpora import final_plan, words
+
+RULES = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
 
 
 def labelled_urls(spark, seed):
@@ -30,11 +30,8 @@ def test_held_out_accuracy(spark, weights):
     assert judged.where("blocked = (verdict = 'block')").count() >= 0.97 * 300
 
 
-def test_rules_equal_sql_and_judging_is_one_native_scan(spark, sample_dir):
-    verdicts = page_verdicts(spark, sample_dir)
-    by_rule = verdicts.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict")))
-    assert_same(by_rule.drop("block_score"), sql_result("page_rules", "pages", sample_dir))
-    assert {row.verdict for row in verdicts.where("rule is null").collect()} == {"allow", "block"}
+def test_judging_is_one_native_scan(spark, sample_dir, weights):
+    verdicts = judge_urls(spark.read.parquet(f"{sample_dir}/pages.parquet"), weights, RULES)
     assert not re.search("Python|Arrow|Pandas|Exchange", final_plan(verdicts))
 
 
@@ -53,8 +50,9 @@ def test_odd_urls(spark, weights):
         "x://É.org/fr/a\nb://c#d": ("É.org", "/fr/a\nb://c", "org/fr/"),
         "://" + "a" * 200_000: ("a" * 200_000, "", None),
     }
-    pages = spark.createDataFrame([(url, 1, 2) for url in expected] * 2, "url string, host int, rule int")
-    judged = judge_urls(pages, weights).collect()
+    rows = [(url, 1, 2) for url in expected] * 2
+    pages = spark.createDataFrame(rows, "url string, host int, rule int")
+    judged = judge_urls(pages, weights, RULES).collect()
     assert len(judged) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule) for row in judged} == expected
     assert {row.verdict for row in judged} == {"allow", "block"}
@@ -62,6 +60,6 @@ def test_odd_urls(spark, weights):
 
 def test_empty_tables(spark, weights):
     nothing = labelled_urls(spark, 1).limit(0)
-    assert judge_urls(nothing, weights).isEmpty()
-    judged = judge_urls(labelled_urls(spark, 1), train_url_model(nothing, steps=1))
+    assert judge_urls(nothing, weights, RULES).isEmpty()
+    judged = judge_urls(labelled_urls(spark, 1), train_url_model(nothing, steps=1), RULES)
     assert judged.where("verdict != 'allow'").isEmpty()
