@@ -34,7 +34,7 @@ from coursepulse.sources.folders import checkpointed
 SEED_WORDS = range(3, 9)
 PART_BYTES = 8 * MEGABYTE
 
-# Word frequencies are taken as if the corpus had so many more words, lest all be common in a tiny one.
+# Frequencies are taken as if the corpus had so many more words, or all were common in a tiny one.
 _PRIOR_WORDS = 100_000
 
 _WORD_COUNTS = pa.schema({"word": pa.int64(), "count": pa.int64()})
@@ -129,7 +129,8 @@ def find_leaks(
         words = plain_words(own["text"])
         index = SeedIndex(words, _surprisal(texts, words.values), min_seed_bits)
         search = partial(_align_all, index, own["item_id"].to_pylist())
-        found.append(checkpointed(texts.mapInArrow(search, spark_schema(_ALIGNMENTS)).where(is_leak)))
+        alignments = texts.mapInArrow(search, spark_schema(_ALIGNMENTS))
+        found.append(checkpointed(alignments.where(is_leak)))
     return reduce(DataFrame.union, found)
 
 

@@ -198,7 +198,8 @@ def _pack_pool(
     bears_loss = pc.struct_field(parts, "bears_loss").fill_null(False).to_numpy()
     mask = np.repeat(bears_loss, encoded.lengths + 1)
     part_counts = pc.list_value_length(pool["parts"]).fill_null(0).to_numpy()
-    borders, loss_before = offsets_of(encoded.lengths + 1)[offsets_of(part_counts)], offsets_of(mask)
+    borders = offsets_of(encoded.lengths + 1)[offsets_of(part_counts)]
+    loss_before = offsets_of(mask)
 
     start, end, sequence, offset = np.array(list(place(borders, loss_before, limits, min_cut))).T
     example = Ragged(ids, borders).rows_at(start)

@@ -88,7 +88,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """The vectors grouped by tile: each is in one part of its own side, and meets all the other's."""
+    """The vectors by tile: each is in one part of its own side, and meets all of the other's."""
     dealt = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
     copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
     tiled = copied.withColumn(other, F.col(other).cast("long"))

@@ -110,6 +110,5 @@ def _slots(rows: DataFrame, full_bits: int, bits: int, max_bytes: int) -> DataFr
     )
     is_settled = (F.sum("bytes") <= max_bytes) | (F.min("low") == F.max("high"))
     buckets = with_group_totals(ancestors, ["shard"], is_settled=is_settled)
-    return buckets.groupBy("slot", "bytes").agg(
-        *[F.min(F.when(F.col("is_settled"), F.col(name))).alias(name) for name in ("shard", "depth")]
-    )
+    shallowest = [F.expr(f"min(if(is_settled, {x}, null)) as {x}") for x in ("shard", "depth")]
+    return buckets.groupBy("slot", "bytes").agg(*shallowest)

@@ -56,7 +56,7 @@ def test_sample_leaks_equal_a_plain_search(spark, sample_dir, sample_texts):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
 
-    items = [plain(row["text"]) for row in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
+    items = list(map(plain, pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()))
     texts = {doc_id: plain(text) for doc_id, text in sample_texts}
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     result = benchmark_contamination(spark, sample_dir).collect()
@@ -71,7 +71,8 @@ def test_odd_rows_a_common_leak_and_a_common_phrase(spark):
     rows = [(1, None), (2, ""), (3, f"{long} {item}"), (4, long), (5, "of the and " * 20_000)]
     rows += [(None, item), (3, f"{long} {item}"), *[(key, item) for key in range(10, 300)]]
     docs = documents(spark, rows).withColumns({"item_id": F.lit("x"), "score": F.lit("y")})
-    table = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "of the and")])
+    items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "of the and")]
+    table = benchmark(spark, items)
     kept = drop_contaminated(docs, table)
     assert kept.dtypes == docs.dtypes
     assert {row.doc_id for row in kept.select("doc_id").collect()} == {1, 2, 4, 5, None}

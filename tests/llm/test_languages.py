@@ -83,7 +83,8 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark, models):
     long = "the cat sat " * 90_000 + "der Hund saß " * 200_000
     rows = [(1, None), (2, ""), (3, "12 + 3!"), (4, long), (None, "the cat"), (6, "日本語")]
     docs = documents(spark, [*rows, rows[4]]).withColumn("score", F.lit("mine"))
-    found = {row.doc_id: (row.lang_pred, row.score) for row in identify_languages(docs, models).collect()}
+    identified = identify_languages(docs, models).collect()
+    found = {row.doc_id: (row.lang_pred, row.score) for row in identified}
     assert [found[doc_id] for doc_id in (1, 2, 3, 4)] == [("und", 0)] * 3 + [("de", 1)]
     kept = keep_identified(docs, models).select("doc_id", "score").collect()
     assert Counter(map(tuple, kept)) == {(4, "mine"): 1, (None, "mine"): 2}

@@ -52,7 +52,8 @@ def test_large_groups_chains_and_odd_texts_equal_brute_force(spark, width, perce
     texts += [drifting := edited(chance, drifting, 1) for _ in range(40)]
     texts += [long, edited(chance, long, 200), long[:12], long[:14], long[:15]]
     texts = [" ".join(text) for text in texts]
-    texts += [None, None, "", " \t\n", "a b", "A\x0bB", "b a", "É", "é", "a\xa0b", "a " * 9, "a " * 5]
+    texts += [None, None, "", " \t\n", "a b", "A\x0bB", "b a", "É", "é", "a\xa0b"]
+    texts += ["a " * 9, "a " * 5]
     chance.shuffle(texts)
     rows = [(7 * number - 500, text) for number, text in enumerate(texts)]
     docs = documents(spark, [*rows, *rows[:20], (None, "a b")])
@@ -80,7 +81,7 @@ def test_tree_prunes_but_loses_no_similar_pair():
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
-    rows = [(5, "one two three"), (2, "One  two three"), (3, None), (4, None), (None, "x"), (9, "x")]
+    rows = [(5, "one two"), (2, "One  two"), (3, None), (4, None), (None, "x"), (9, "x")]
     clashing = {name: F.lit(name) for name in ("group", "copies", "component_id")}
     docs = documents(spark, rows).withColumns(clashing).select(*clashing, "text", "doc_id")
     kept = drop_near_duplicates(docs)

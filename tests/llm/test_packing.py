@@ -85,7 +85,8 @@ def test_conversations_stay_whole_and_only_answers_bear_loss(spark, path, ids_of
         for conv_id in range(80)
         for turn, role in enumerate(roles[: chance.randint(1, 4)])
     ]
-    table = spark.createDataFrame(turns[::-1] + turns[:9], "conv_id long, turn long, role string, text string")
+    schema = "conv_id long, turn long, role string, text string"
+    table = spark.createDataFrame(turns[::-1] + turns[:9], schema)
     limits = Limits(tokens=256, segments=6, loss_tokens=90)
     pieces = pack_conversations(table, path, limits).collect()
     assert_within(pieces, limits)
@@ -101,7 +102,8 @@ def test_heuristic_pairs_examples_whose_demands_complement_each_other():
     masks = [[1, 1, 1, 1, 0]] * 2 + [[1, 0, 0, 0, 0]] * 2
     loss_before = offsets_of(np.concatenate(masks))
     placed = place(np.arange(0, 21, 5), loss_before, Limits(10, 4, 5), min_cut=None)
-    assert [(piece.start // 5, piece.sequence) for piece in placed] == [(0, 0), (2, 0), (1, 1), (3, 1)]
+    sequence_of_example = {piece.start // 5: piece.sequence for piece in placed}
+    assert sequence_of_example == {0: 0, 2: 0, 1: 1, 3: 1}
 
 
 def test_repeated_rows_and_empty_table(spark, path):

@@ -8,7 +8,8 @@ import corpus_pipeline
 
 def write_corpus(folder: Path, sample_dir: str, rows: list[dict]) -> str:
     folder.mkdir()
-    schema = pq.read_schema(f"{sample_dir}/documents.parquet").append(pa.field("score", pa.string()))
+    clashing = pa.field("score", pa.string())
+    schema = pq.read_schema(f"{sample_dir}/documents.parquet").append(clashing)
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / "documents.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/benchmark.parquet"), folder / "benchmark.parquet")
     return str(folder)

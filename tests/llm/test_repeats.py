@@ -76,7 +76,8 @@ def test_very_long_and_periodic_texts(spark):
 
 def test_matches_never_cross_documents(spark):
     head, tail = "abcdefghijklmnopqrstuvwxyz0123", "ABCDEFGHIJKLMNOPQRSTUVWXYZ4567"
-    assert not any(spans for _, spans, _ in cut(spark, [(1, head), (2, tail), (3, head + tail)], 50))
+    rows = [(1, head), (2, tail), (3, head + tail)]
+    assert not any(spans for _, spans, _ in cut(spark, rows, 50))
 
 
 def test_shortened_documents_keep_their_columns_and_whole_characters(spark):

@@ -51,8 +51,8 @@ def test_scores_stay_exact_beyond_doubles(spark):
 
 
 def test_vectors_with_null_or_infinite_components_take_no_part(spark):
-    rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (3, [None, 1.0]), (4, [math.nan]), (5, [-math.inf])]
-    vectors = table(spark, [*rows, (6, None)], "double")
+    rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (3, [None, 1.0]), (4, [math.nan])]
+    vectors = table(spark, [*rows, (5, [-math.inf]), (6, None)], "double")
     assert searched(quantized(vectors)) == brute_force({1: [128, -1], 2: [256, 256]}, 5)
     assert searched(vectors) == [(1, 1, 2, 0.499), (2, 1, 1, 0.499)]
 

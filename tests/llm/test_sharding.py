@@ -19,11 +19,8 @@ def split_recursively(rows, limit, shard=1):
     if sum(size for _, size in rows) <= limit or len(dict(rows)) == 1:
         return dict.fromkeys(dict(rows), shard)
     shift = HASH_BITS - shard.bit_length()
-    low, high = (
-        split_recursively([row for row in rows if row[0] >> shift & 1 == bit], limit, 2 * shard + bit)
-        for bit in (0, 1)
-    )
-    return low | high
+    low, high = ([row for row in rows if row[0] >> shift & 1 == bit] for bit in (0, 1))
+    return split_recursively(low, limit, 2 * shard) | split_recursively(high, limit, 2 * shard + 1)
 
 
 def test_only_oversized_buckets_split(spark):
@@ -34,9 +31,9 @@ def test_only_oversized_buckets_split(spark):
     sharded = assign_shards(docs, 1000)
     assert sharded.columns == ["doc_id", "text", "entry", "shard"]
     found = sharded.withColumn("hash", key_hash(["doc_id"])).collect()
-    expected = split_recursively([(row.hash, len((row.text or "").encode())) for row in found], 1000)
+    sizes = [(row.hash, len((row.text or "").encode())) for row in found]
     assert len(found) == len(rows)
-    assert {row.hash: row.shard for row in found} == expected
+    assert {row.hash: row.shard for row in found} == split_recursively(sizes, 1000)
 
 
 def test_growth_only_splits_shards_and_each_is_one_file(spark, tmp_path):

@@ -31,14 +31,17 @@ def awkward_text(chance, most):
 
 
 def whole_ids(path, texts):
-    return [one.ids for one in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 def test_encoding_by_segments_equals_encoding_whole_texts(path, sample_texts):
     chance, encoder = random.Random(1), Encoder(Path(path).read_text())
-    texts = [awkward_text(chance, 30) for _ in range(4000)] + [text for _, text in sample_texts[:99]]
+    texts = [awkward_text(chance, 30) for _ in range(4000)]
+    texts += [text for _, text in sample_texts[:99]]
     for part in (texts[::2], texts, [""]):
-        assert encoder.encode(from_binary(pa.array(part))).to_lists().to_pylist() == whole_ids(path, part)
+        ids = encoder.encode(from_binary(pa.array(part)))
+        assert ids.to_lists().to_pylist() == whole_ids(path, part)
 
 
 def test_tokenizer_that_joins_segments_is_refused():
@@ -55,12 +58,14 @@ def test_counts_follow_successive_edits(spark, path):
     for _ in range(4):
         log = []
         for doc_id, text in enumerate(texts):
-            starts = sorted(chance.sample(range(len(text) + 1), min(chance.randrange(4), len(text) + 1)))
+            positions = range(len(text) + 1)
+            starts = sorted(chance.sample(positions, min(chance.randrange(4), len(positions))))
             for start, limit in reversed(list(zip(starts, [*starts[1:], len(text)]))):
                 length = min(chance.choice([0, 1, 3, 500]), limit - start)
                 replacement = awkward_text(chance, chance.choice([0, 2, 300]))
                 log.append((doc_id, start, length, replacement))
-                texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][start + length :]
+                head, tail = texts[doc_id][:start], texts[doc_id][start + length :]
+                texts[doc_id] = head + replacement + tail
         counted = checkpointed(apply_edit_log(counted, spark.createDataFrame(log, LOG), path))
         found = [(row.text, row.n_tokens) for row in counted.orderBy("doc_id").collect()]
         assert found == list(zip(texts, map(len, whole_ids(path, texts))))

@@ -27,7 +27,8 @@ def chain(spark):
         chance.shuffle(text)
         rows.append((" ".join(text), insult, threat, insult or threat))
     rows += [(None, False, False, False), ("grobnik", None, False, True), *[rows[1]] * 100]
-    labelled = spark.createDataFrame(rows, "text string, insult boolean, threat boolean, toxic boolean")
+    schema = "text string, insult boolean, threat boolean, toxic boolean"
+    labelled = spark.createDataFrame(rows, schema)
     return train_chain(labelled, ["insult", "threat", "toxic"])
 
 
