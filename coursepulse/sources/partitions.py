@@ -71,7 +71,7 @@ class Partitions:
         self.restore()
         own, name = OwnFolders(self.folder), f"_copy-{uuid.uuid4().hex}"
         copy = own.claim(name)
-        if existing := self.values() & set(values):
+        if existing := list(filter(self._files, values)):
             write_whole(self._stored(self.folder, existing), copy, [self.column])
         copy.write_text(_AFFECTED, json.dumps(sorted(values)))
         self.folder.move(name, self.folder / PREVIOUS)
@@ -86,22 +86,21 @@ class Partitions:
         previous = self.folder / PREVIOUS
         if saved := self._values_in(previous):
             self._swap(self._stored(previous, saved), self._affected())
-        elif added := self._values_in(self.folder) & self._affected():
+        elif added := list(filter(self._files, self._affected())):
             self._swap(self._stored(self.folder, added).limit(0), added)
         self.folder.move(PREVIOUS, self.folder / f"_restored-{uuid.uuid4().hex}")
 
     def _swap(self, rows: DataFrame, values: Collection[str]) -> None:
         """Swap in the rows, and empty those of the partitions that they left as they were."""
-
-        def files(value: str) -> list[str]:
-            return (self.folder / f"{self.column}={value}").find("part-*")
-
-        before = {value: files(value) for value in values}
+        before = {value: self._files(value) for value in values}
         swap_partitions(rows, self.folder, self.column)
         for value, old in before.items():
-            if files(value) == old:
+            if self._files(value) == old:
                 write_whole(rows.drop(self.column).limit(0), self.folder / f"{self.column}={value}")
 
+    def _files(self, value: str) -> list[str]:
+        return (self.folder / f"{self.column}={value}").find("part-*")
+
     def _stored(self, root: Folder, values: Collection[str]) -> DataFrame:
         """The partitions with whatever columns their files have."""
         paths = [(root / f"{self.column}={value}").literal for value in values]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coursepulse.operators import graphs, groups, ordered
+from coursepulse.operators import graphs, groups, joins, ordered
 from coursepulse.operators.baskets import shared_pairs
 from coursepulse.session import overridden
 from tests.comparing import rows_of
@@ -143,3 +143,10 @@ def test_an_owner_of_everything_is_never_expanded_into_pairs(spark):
     everything = spark.range(500_000).selectExpr("0L as owner", "id as item")
     holdings = everything.union(spark.createDataFrame([(1, 5), (1, 6)], everything.schema))
     assert rows_of(shared_pairs(holdings)) == [(5, 6, 2)]
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    rows, wanted = spark.range(300_000), spark.range(0, 600_000, 3)
+    kept = joins.narrowed_to(rows, wanted, ["id"])
+    matches, others = kept.selectExpr("count_if(id % 3 = 0)", "count_if(id % 3 > 0)").first()
+    assert matches == 100_000 and others < 100

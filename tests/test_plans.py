@@ -5,12 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from coursepulse.definitions import statement
+from coursepulse.domain import COURSE_VIEW
 from coursepulse.functions.payloads import field, with_document
 from coursepulse.operators.groups import with_group_totals, with_keys_of
 from coursepulse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, with_lookup
+from coursepulse.operators.ordered import sliced_by_range
+from coursepulse.plans.audits import deliveries
 from coursepulse.plans.audits.charges import price_mismatch_audit
 from coursepulse.plans.audits.deliveries import late_event_audit
 from coursepulse.plans.ingest.landing import Landing
+from coursepulse.plans.reports import courses
+from coursepulse.plans.reports.courses import view_log
 from coursepulse.plans.reports.rankings import top_courses_24h, viewers_and_buyers_24h
 from coursepulse.plans.reports.revenue import revenue_rollup
 from coursepulse.plans.warehouse.daily import run_daily_load
@@ -22,7 +28,8 @@ from coursepulse.sources.database import ParquetDatabase
 from coursepulse.sources.dated import later_than
 from coursepulse.sources.lake import Lake
 from coursepulse.sources.tables import Tables
-from tests.comparing import rows_of
+from tests.building import event
+from tests.comparing import assert_same, rows_of, run_sql
 
 # Makes Spark treat the test's rows as it would treat large tables.
 AS_IF_LARGE = {
@@ -143,3 +150,18 @@ def test_reports_on_a_lake_read_its_last_dates_and_its_fact(spark, odd_dir, site
         on_lake = query(spark, lake.raw.folder.path)
         assert re.search(pattern, scans_of(on_lake)) and "_events.parquet" not in scans_of(on_lake)
         assert rows_of(on_lake) == rows_of(query(spark, odd_dir))
+
+
+@pytest.mark.parametrize(("module", "query"), [(deliveries, late_event_audit), (courses, view_log)])
+def test_a_burst_of_ten_minutes_is_sorted_by_many_tasks(spark, site, monkeypatch, module, query):
+    def recorded(*arguments):
+        sliced.append(sliced_by_range(*arguments))
+        return sliced[-1]
+
+    sliced = []
+    monkeypatch.setattr(module, "sliced_by_range", recorded)
+    burst = [event(COURSE_VIEW, 1, n % 599, n, arrived=n % 3) for n in range(3000)]
+    site.add("learning_events", *burst)
+    with overridden(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_same(query(spark, site.path), run_sql(statement(query.__name__), site.path))
+    assert sliced[0].select("_slice").distinct().count() >= 8

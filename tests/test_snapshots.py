@@ -51,6 +51,19 @@ def test_a_copy_that_keeps_failing_leaves_the_previous_snapshot(spark, raw):
     assert copied_ids(raw) == [(0,)]
 
 
+def test_a_first_copy_that_breaks_midway_is_no_obstacle_to_the_next(spark, raw):
+    breaks_midway = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) as id")
+    take_snapshot(database(breaks_midway, spark.range(1)), "courses", raw, delay_s=0)
+    assert copied_ids(raw) == [(0,)]
+
+
+def test_booleans_and_numbers_of_any_width_get_the_fixed_types(spark, raw):
+    columns = "7bd as id, true as visible, 3S as category, 1Y as marker, false as requested"
+    copy = take_snapshot(database(spark.sql(f"select {columns}")), "courses", raw)
+    assert {kind for _, kind in copy.dtypes} == {"bigint"}
+    assert rows_of(raw.read("courses").select("id", "visible", "category")) == [(7, 1, 3)]
+
+
 def test_a_snapshot_needs_a_table_name(raw):
     with pytest.raises(ValueError, match="name"):
         take_snapshot(database(), "", raw)
