@@ -45,6 +45,14 @@ _TASK_COUNTS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
+# On a local disk, Spark's usual manager of stream checkpoints starts several processes per file.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Settings that can only be given when a session starts.
 START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -62,8 +70,8 @@ def is_local(spark: SparkSession) -> bool:
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session those of the library's settings that its owner has not set."""
     cores = spark.sparkContext.defaultParallelism
-    task_counts = dict.fromkeys(_TASK_COUNTS, cores) if is_local(spark) else {}
-    for key, value in (DEFAULTS | task_counts).items():
+    local = _LOCAL_DEFAULTS | dict.fromkeys(_TASK_COUNTS, cores) if is_local(spark) else {}
+    for key, value in (DEFAULTS | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
