@@ -25,6 +25,9 @@ POOL_BYTES = 4 * MEGABYTE
 END_ID = 1
 TURNS_PER_EXAMPLE = 256
 
+# Every placement looks at the whole pool, so short examples must not make it too numerous.
+_LEAST_EXAMPLE_BYTES = 1024
+
 
 class Limits(NamedTuple):
     """What one sequence may hold."""
@@ -81,7 +84,8 @@ def pack_examples(
         raise ValueError("the limits and min_cut must be at least 1")
     encoder = shared_encoder(examples.sparkSession, tokenizer_file)
     sizes = F.transform("parts", lambda part: F.coalesce(F.octet_length(part["text"]), F.lit(0)))
-    pools = group_count(examples, F.reduce(sizes, F.lit(0), lambda a, b: a + b), pool_bytes)
+    size = F.greatest(F.reduce(sizes, F.lit(0), lambda a, b: a + b), F.lit(_LEAST_EXAMPLE_BYTES))
+    pools = group_count(examples, size, pool_bytes)
     # The content is part of the key, so that a retried task puts equal ids in the same order.
     key = F.xxhash64("example_id", "excerpt", "parts")
     keyed = examples.select("example_id", "excerpt", "parts", key.alias("key"))

@@ -14,9 +14,6 @@ from coursepulse.llm.arrays import Ragged, find, run_offsets, windows
 
 MAX_ORDER = 6
 
-# Stands for the bytes before a text's first. UTF-8 never uses it.
-BEFORE_TEXT = 0xFF
-
 _GRAMS_AT_ONCE = 1 << 20
 
 
@@ -75,7 +72,7 @@ def grams_of(texts: Ragged, order: int) -> Iterator[Ragged]:
         grams = windows(padded[first : first + count + 7], ">i8")[:count].astype(np.int64)
         for depth in range(order):
             near_start = texts.offsets[:-1][texts.lengths > depth] + depth - first
-            # Setting all higher bits turns the earlier bytes into BEFORE_TEXT.
+            # The bytes before a text's first become 0xFF, which UTF-8 never uses.
             grams[near_start[(near_start >= 0) & (near_start < count)]] |= -1 << 8 * (depth + 1)
         yield Ragged(_last_bytes(grams, order + 1), np.clip(texts.offsets - first, 0, count))
 

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -87,7 +87,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
-def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
+def _dealt(
+    vectors: DataFrame, own: str, own_count: int, other: str, other_count: int
+) -> GroupedData:
     """The vectors by tile: each is in one part of its own side, and meets all of the other's."""
     dealt = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
     copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))

@@ -30,6 +30,9 @@ class TokenTree:
     """A complete binary tree in an array: node 1 is the root, and n has the children 2n, 2n + 1."""
 
     def __init__(self, stored: bytes):
+        self._load(stored)
+
+    def _load(self, stored: bytes) -> None:
         self._nodes = np.frombuffer(stored, "<i4").reshape(-1, 2).copy()
         self._width = len(self._nodes) // 2
 
@@ -72,7 +75,7 @@ class TokenTree:
             for first, last, leaves in changes:
                 parts, done = [*parts, old[done:first], leaves], last + 1
             leaves = np.concatenate([*parts, old[done:]])
-            self.__init__(self.build(leaves[leaves[:, 0] > 0]))
+            self._load(self.build(leaves[leaves[:, 0] > 0]))
             return
         for first, last, leaves in changes:
             low, high = self._width + first, self._width + last + 1
