@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import fingerprints
@@ -40,6 +40,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 CHUNK_BYTES = 2 * MEGABYTE
 
+# Keeps short texts from making a chunk too numerous.
+_LEAST_MEMBER_BYTES = 1024
+
 _PROFILES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -58,6 +61,7 @@ def jaccard_groups(
     threshold: float = THRESHOLD,
     chunk_bytes: int = CHUNK_BYTES,
     group_bytes: int = fingerprints.GROUP_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each `doc_id` with `n_shingles`, `component_id` (the least id it reaches) and `n_links`.
 
@@ -66,7 +70,10 @@ def jaccard_groups(
     shingle; one without words, or null, links with nothing. Shingles are compared as 64-bit hashes.
 
     Rows with the same id are one document, with one of their texts. Rows without an id are left
-    out. The last two arguments only size the tasks.
+    out. `chunk_bytes` and `group_bytes` only size the tasks.
+
+    Counting the links of a group of different near copies takes quadratic work. Without
+    `count_links` there is no `n_links`, and a densely linked group takes linear work.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -85,13 +92,13 @@ def jaccard_groups(
             _PROFILES,
         )
     )
-    links = checkpointed(_links(_tiles(profiles, chunk_bytes), exact_threshold))
-    components = connected_components(links.selectExpr("doc_id as a", "root as b"))
+    links = _block_links(profiles, exact_threshold, chunk_bytes, count_links)
+    counted = links if count_links else links.limit(0)
 
     originals = (
         profiles.select("doc_id", "copies", "n_shingles")
-        .join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
+        .join(_components(links), "doc_id", "left")
+        .join(counted.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
     )
     later_copies = copies.where("doc_id != original").select("doc_id", "original")
     members = later_copies.union(profiles.select("doc_id", "doc_id"))
@@ -103,19 +110,20 @@ def jaccard_groups(
         n_links=F.first(F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1),
     )
     has_words = F.col("n_shingles") > 0
-    return members.join(described, "original").select(
+    result = members.join(described, "original").select(
         "doc_id",
         "n_shingles",
         F.when(has_words, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows of the document with the least id in each linked group, and those without an id."""
-    groups = jaccard_groups(docs, shingle_words, threshold)
+    groups = jaccard_groups(docs, shingle_words, threshold, count_links=False)
     return without_documents(docs, groups.where("doc_id != component_id"))
 
 
@@ -181,22 +189,64 @@ def _profiles(
     return pa.table(columns, schema=_PROFILES)
 
 
-def _tiles(profiles: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Each document in every tile (`block`, `low`, `high`) that its `chunk` of a block is in."""
+def _block_links(
+    profiles: DataFrame, threshold: Fraction, chunk_bytes: int, count_links: bool
+) -> DataFrame:
+    """The links of all blocks or, if they need not be counted, enough to connect their groups."""
     members = profiles.withColumn("block", F.explode("blocks"))
-    weight = F.sum(F.greatest(F.length("recurring"), F.lit(1024)))
-    blocks = members.groupBy("block").agg(
-        F.least(F.ceil(weight / chunk_bytes), F.count("*")).alias("chunks")
-    )
+    load = F.sum(F.greatest(F.length("recurring"), F.lit(_LEAST_MEMBER_BYTES))) / chunk_bytes
+    blocks = members.groupBy("block").agg(F.least(F.ceil(load), F.count("*")).alias("chunks"))
     crowded = checkpointed(blocks.where("chunks > 1"))
+    crowded_count = crowded.count()
+    members = members.join(broadcast_if_few(crowded, crowded_count), "block", "left")
     chunks = F.coalesce("chunks", F.lit(1))
-    return (
-        members.join(broadcast_if_few(crowded, crowded.count()), "block", "left")
-        .withColumn("chunk", F.pmod(F.xxhash64("doc_id", "block"), chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .drop("chunks", "other")
+    if count_links or crowded_count == 0:
+        return checkpointed(_links(_tiles(members, _one_of(chunks), _first(chunks)), threshold))
+
+    # At first a chunk meets only itself and its neighbours in a binary tree. The largest group that
+    # this connects, the block's core, need not be compared with itself again.
+    near = F.expr("array_distinct(array(chunk div 2, chunk, 2 * chunk, 2 * chunk + 1))")
+    first_tiles = _tiles(members, _one_of(chunks), F.filter(near, lambda other: other < chunks))
+    inner = checkpointed(_links(first_tiles, threshold))
+    grouped = (
+        members.where("chunks > 1")
+        .join(_components(inner), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
     )
+    loads = grouped.groupBy("block", "component").agg(load.alias("load"))
+    cores = loads.groupBy("block").agg(
+        F.max_by("component", "load").alias("core"),
+        F.ceil(F.max("load")).alias("core_chunks"),
+        F.ceil(F.sum("load") - F.max("load")).alias("other_chunks"),
+    )
+    cores = checkpointed(cores.where("other_chunks > 0"))
+    in_core, core, others = F.expr("component = core"), F.col("core_chunks"), F.col("other_chunks")
+    tiles = _tiles(
+        grouped.join(broadcast_if_few(cores, crowded_count), "block"),
+        F.when(in_core, others + _one_of(core)).otherwise(_one_of(others)),
+        _first(F.when(in_core, others).otherwise(others + core)),
+    )
+    return inner.union(_links(tiles, threshold))
+
+
+def _one_of(chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "block"), chunks)
+
+
+def _first(chunks: Column) -> Column:
+    return F.sequence(F.lit(0), chunks - 1)
+
+
+def _tiles(members: DataFrame, chunk: Column, partner_chunks: Column) -> DataFrame:
+    """Each member in the tile (`block`, `low`, `high`) of its `chunk` and every partner chunk."""
+    paired = members.withColumn("chunk", chunk).withColumn("other", F.explode(partner_chunks))
+    ends = [F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")]
+    return paired.select(*_PROFILES.names, "block", "chunk", *ends)
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.selectExpr("doc_id as a", "root as b")
+    return connected_components(edges).toDF("doc_id", "component")
 
 
 def _links(tiles: DataFrame, threshold: Fraction) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coursepulse.llm import near_duplicates
 from coursepulse.llm.arrays import Ragged, mix, offsets_of
 from coursepulse.llm.count_tree import CountIndex, overlaps
 from coursepulse.llm.near_duplicates import (
@@ -58,7 +59,23 @@ def test_large_groups_chains_and_odd_texts_equal_brute_force(spark, width, perce
     rows = [(7 * number - 500, text) for number, text in enumerate(texts)]
     docs = documents(spark, [*rows, *rows[:20], (None, "a b")])
     found = jaccard_groups(docs, width, percent / 100, chunk_bytes, group_bytes=100_000)
-    assert rows_of(found) == brute_force(rows, width, percent)
+    expected = brute_force(rows, width, percent)
+    assert rows_of(found) == expected
+    uncounted = jaccard_groups(docs, width, percent / 100, 30_000, count_links=False)
+    assert rows_of(uncounted) == [row[:-1] for row in expected]
+
+
+def test_a_huge_linked_group_meets_few_tiles_if_links_are_not_counted(spark, monkeypatch):
+    def counting(tiles, threshold, links=near_duplicates._links):
+        tile_rows.append(tiles.count())
+        return links(tiles, threshold)
+
+    tile_rows, original = [], " ".join(words(random.Random(1), 100))
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    docs = documents(spark, [(number, f"{original} {number}") for number in range(2000)])
+    groups = jaccard_groups(docs, chunk_bytes=30_000, count_links=False)
+    assert groups.where("component_id = 0").count() == 2000
+    assert sum(tile_rows) <= 4 * 2000
 
 
 def test_tree_prunes_but_loses_no_similar_pair():
