@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
@@ -137,7 +138,20 @@ class KafkaTopics:
         return _from_kafka(self.spark.read.format("kafka").options(**options).load())
 
     def end(self, topic: str, start: Offsets) -> Offsets:
-        return _offsets_after(self.read(topic, start))
+        """Asks the brokers through the connector's own client, so no record is downloaded."""
+        kafka = self.spark._jvm.org.apache.kafka
+        own = [key for key in self.options if key.startswith("kafka.")]
+        settings = {key.removeprefix("kafka."): self.options[key] for key in own}
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            numbers = [info.partition() for info in client.partitionsFor(topic)]
+            partitions = [kafka.common.TopicPartition(topic, number) for number in numbers]
+            oldest, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+        return {
+            number: ends[partition]
+            for number, partition in zip(numbers, partitions)
+            if ends[partition] > max(oldest[partition], start.get(number, 0))
+        }
 
     def stream(self, topic: str, start: Offsets) -> DataFrame:
         options = self.read_options(topic, start)

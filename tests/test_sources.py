@@ -99,6 +99,21 @@ def test_kafka_reads_a_fixed_range_of_the_partitions_with_an_end():
     }
 
 
+def test_kafka_learns_the_ends_of_unread_partitions_without_reading_them():
+    session = MagicMock()
+    classes = session._jvm.org.apache.kafka
+    classes.common.TopicPartition = lambda _, number: number
+    client = classes.clients.consumer.KafkaConsumer.return_value
+    client.partitionsFor.return_value = [MagicMock(partition=lambda n=n: n) for n in range(4)]
+    client.beginningOffsets.return_value = {0: 0, 1: 0, 2: 5, 3: 5}
+    client.endOffsets.return_value = {0: 4, 1: 9, 2: 5, 3: 6}
+    topics = KafkaTopics(session, SERVERS | {"minPartitions": "9"})
+    assert topics.end("learning", {0: 4, 1: 7}) == {1: 9, 3: 6}
+    settings = classes.clients.consumer.KafkaConsumer.call_args.args[0]
+    assert list(settings) == ["bootstrap.servers"]
+    assert client.close.called and not session.read.format.called
+
+
 def test_kafka_records_take_the_common_form(spark):
     session = MagicMock()
     session.read.format().options().load.return_value = spark.sql(
