@@ -80,7 +80,7 @@ class RenewedViewCounters(TableStream):
         self._counted = BatchTable(
             folder / "counted",
             "course_id bigint, user_id bigint, second bigint",
-            tidy=lambda views: views.orderBy("second"),
+            sort_by="second",
         )
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:

@@ -89,7 +89,7 @@ class PurchaseMatches(TableStream):
         self._log = BatchTable(
             folder / "acts",
             "user_id bigint, course_id bigint, time timestamp, payment_id string, second bigint",
-            tidy=lambda acts: acts.orderBy("second"),
+            sort_by="second",
         )
 
     def start(self, interval: str = TRIGGER_INTERVAL) -> list[StreamingQuery]:

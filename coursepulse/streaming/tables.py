@@ -50,19 +50,27 @@ class BatchTable:
     """A table that batches add to or replace.
 
     `combine` reduces any mix of batches to the table's current rows, by summing or by keeping
-    the latest, say. `tidy` sorts or thins out the rows of a table that has no such rule. Small
-    parts are folded into ever larger ones, so that a reader opens few folders while a row is
-    rewritten only a few times in its life.
+    the latest, say. `tidy` drops the rows that nobody will ask for again. A table with neither is
+    a log, which `sort_by` can keep in order. Small parts are folded into ever larger ones, so that
+    a reader opens few folders while a row is rewritten only a few times in its life.
     """
 
     def __init__(
-        self, folder: Folder, schema: str, combine: Step | None = None, tidy: Step | None = None
+        self,
+        folder: Folder,
+        schema: str,
+        combine: Step | None = None,
+        tidy: Step | None = None,
+        sort_by: str | None = None,
     ):
+        def compact(rows: DataFrame) -> DataFrame:
+            return rows.orderBy(sort_by) if sort_by else rows.hint("rebalance")
+
         self._folder = folder
         self._schema = schema
         self._combine = combine
-        self._fold = combine or tidy or (lambda rows: rows.hint("rebalance"))
-        self._max_folds = math.inf if combine else MAX_FOLDS_OF_A_LOG
+        self._fold = combine or tidy or compact
+        self._max_folds = math.inf if combine or tidy else MAX_FOLDS_OF_A_LOG
         self._own = OwnFolders(folder)
         self._versions: deque[list[_Part]] = deque(maxlen=KEPT_VERSIONS)
 
