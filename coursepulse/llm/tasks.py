@@ -17,13 +17,22 @@ from coursepulse.sources.folders import Folder, checkpointed
 
 MEGABYTE = 1 << 20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The settings that a session gets unless its owner has chosen others.
+WORKER_DEFAULTS = {
+    # Small batches keep a worker's memory low, and let its answer fit the socket's buffer.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * MEGABYTE,
+    # A socket that is full in both directions can stall for good. Spark then retries the task.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": 90,
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table. Unless its owner has chosen a size, the session gets small Arrow batches."""
-    if apply_defaults(spark).conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * MEGABYTE)
+    """A corpus table. This is also where the session gets the package's defaults."""
+    apply_defaults(spark)
+    for key, value in WORKER_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark.read.parquet((Folder(spark, data_dir) / f"{name}.parquet").literal)
 
 

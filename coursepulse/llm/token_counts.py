@@ -3,6 +3,8 @@
 Each document keeps a segment tree in the column `token_tree`. A leaf is a short run of whole
 pre-tokens; every node holds the characters and the tokens below it. An edit encodes the leaves that
 it touches, widened by a character on both sides, and corrects the sums on their paths to the root.
+
+Store the counted rows as a table, and apply each later set of edits to what was stored.
 """
 
 from collections.abc import Iterable, Mapping
