@@ -249,38 +249,61 @@ def _compared(stretches: DataFrame, length: int) -> DataFrame:
     return routed.mapInArrow(compare, spark_schema(_STRETCHES))
 
 
+class _Windows(NamedTuple):
+    """Each window's piece, its offset there, where its bytes lie, and its string's number."""
+
+    piece: np.ndarray
+    offset: np.ndarray
+    position: np.ndarray
+    string: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Windows":
+        return _Windows(*[column[chosen] for column in self])
+
+
 def _compare(pieces: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    """The repeats among the pieces, and those windows of salted pieces that are still open."""
+    """The repeats among the pieces, and those windows of salted pieces that are still open.
+
+    Pieces with the same bytes enter the suffix array only once.
+    """
     encoded = pieces["bytes"].combine_chunks().dictionary_encode()
     distinct, version = from_binary(encoded.dictionary), encoded.indices.to_numpy()
     counts = distinct.lengths[version] - length + 1
     piece, offset = np.repeat(np.arange(len(pieces)), counts), ranges(np.zeros_like(counts), counts)
     position = distinct.offsets[version][piece] + offset
-    string = string_numbers(distinct.values, length)[position]
+    found = _Windows(piece, offset, position, string_numbers(distinct.values, length)[position])
 
     doc_id = pieces["doc_id"].to_numpy()[piece]
     first_doc_id = np.full(len(distinct.values), np.iinfo(np.int64).max)
-    np.minimum.at(first_doc_id, string, doc_id)
-    is_repeat = first_doc_id[string] < doc_id
-
-    repeats = np.flatnonzero(is_repeat)
-    runs = run_offsets(piece[repeats], repeats - np.arange(len(repeats)))
-    first = repeats[runs[:-1]]
-    starts = _starts(pieces).take(piece[first])
-    starts = Ragged(starts.values + np.repeat(offset[first], starts.lengths), starts.offsets)
-    yield _stretches(pieces, piece[first], starts, np.diff(runs) + length - 1, [None] * len(first))
-
-    still_open = np.flatnonzero(pieces["salted"].to_numpy()[piece] & ~is_repeat)
-    row = pieces["row"].to_numpy()[piece[still_open]]
-    order = np.lexsort((row, string[still_open]))
-    still_open = still_open[order]
-    alike = run_offsets(string[still_open], row[order])
-    first = still_open[alike[:-1]]
+    np.minimum.at(first_doc_id, found.string, doc_id)
+    is_repeat = first_doc_id[found.string] < doc_id
+    is_open = pieces["salted"].to_numpy()[piece] & ~is_repeat
+    yield _as_repeats(pieces, found.take(is_repeat), length)
+    yield _as_pieces(pieces, found.take(is_open), distinct.values, length)
+
+
+def _as_repeats(pieces: pa.Table, repeated: _Windows, length: int) -> pa.RecordBatch:
+    """One stretch for each run of neighbouring windows."""
+    runs = run_offsets(repeated.piece, repeated.offset - np.arange(len(repeated.offset)))
+    first = repeated.take(runs[:-1])
+    starts = _starts(pieces).take(first.piece)
+    moved = Ragged(starts.values + np.repeat(first.offset, starts.lengths), starts.offsets)
+    sizes = np.diff(runs) + length - 1
+    return _stretches(pieces, first.piece, moved, sizes, [None] * len(sizes))
+
+
+def _as_pieces(pieces: pa.Table, chosen: _Windows, data: np.ndarray, length: int) -> pa.RecordBatch:
+    """One piece for each string and text, with all the places where the text has that string."""
+    row = pieces["row"].to_numpy()[chosen.piece]
+    order = np.lexsort((row, chosen.string))
+    chosen = chosen.take(order)
+    alike = run_offsets(chosen.string, row[order])
+    first = chosen.take(alike[:-1])
     # A salted piece comes straight from its text, and so has just one start.
-    starts = Ragged(_starts(pieces).take(piece[still_open]).values + offset[still_open], alike)
-    sizes = np.full(len(first), length)
-    texts = Ragged(distinct.values[ranges(position[first], sizes)], offsets_of(sizes))
-    yield _stretches(pieces, piece[first], starts, sizes, texts.to_binary())
+    starts = Ragged(_starts(pieces).take(chosen.piece).values + chosen.offset, alike)
+    sizes = np.full(len(first.piece), length)
+    texts = Ragged(data[ranges(first.position, sizes)], offsets_of(sizes))
+    return _stretches(pieces, first.piece, starts, sizes, texts.to_binary())
 
 
 def _starts(stretches: pa.Table) -> Ragged:
@@ -296,6 +319,7 @@ def _stretches(
 
 
 def _cut(rows: pa.Table, repeats: pa.Table, whole_characters: bool) -> pa.Table:
+    """Merge the repeats of a group's texts into spans, and take those out."""
     texts = from_binary(rows["text"])
     repeats = repeats.sort_by("row")
     starts = _starts(repeats)
