@@ -71,7 +71,7 @@ class Partitions:
         self.restore()
         own, name = OwnFolders(self.folder), f"_copy-{uuid.uuid4().hex}"
         copy = own.claim(name)
-        if existing := list(filter(self._files, values)):
+        if existing := set(map(_value_of, self._files())) & set(values):
             write_whole(self._stored(self.folder, existing), copy, [self.column])
         copy.write_text(_AFFECTED, json.dumps(sorted(values)))
         self.folder.move(name, self.folder / PREVIOUS)
@@ -86,20 +86,19 @@ class Partitions:
         previous = self.folder / PREVIOUS
         if saved := self._values_in(previous):
             self._swap(self._stored(previous, saved), self._affected())
-        elif added := list(filter(self._files, self._affected())):
+        elif added := set(map(_value_of, self._files())) & self._affected():
             self._swap(self._stored(self.folder, added).limit(0), added)
         self.folder.move(PREVIOUS, self.folder / f"_restored-{uuid.uuid4().hex}")
 
     def _swap(self, rows: DataFrame, values: Collection[str]) -> None:
         """Swap in the rows, and empty those of the partitions that they left as they were."""
-        before = {value: self._files(value) for value in values}
+        before = self._files()
         swap_partitions(rows, self.folder, self.column)
-        for value, old in before.items():
-            if self._files(value) == old:
-                write_whole(rows.drop(self.column).limit(0), self.folder / f"{self.column}={value}")
+        for value in set(values) - set(map(_value_of, self._files() - before)):
+            write_whole(rows.drop(self.column).limit(0), self.folder / f"{self.column}={value}")
 
-    def _files(self, value: str) -> list[str]:
-        return (self.folder / f"{self.column}={value}").find("part-*")
+    def _files(self) -> set[str]:
+        return set(self.folder.find(f"{self.column}=*/part-*"))
 
     def _stored(self, root: Folder, values: Collection[str]) -> DataFrame:
         """The partitions with whatever columns their files have."""
@@ -111,13 +110,17 @@ class Partitions:
         return F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION)).isin(*values)
 
     def _values_in(self, root: Folder) -> set[str]:
-        return {name.partition("=")[2] for name in root.find(f"{self.column}=*")}
+        return set(map(_value_of, root.find(f"{self.column}=*")))
 
     def _affected(self) -> set[str]:
         note = f"{PREVIOUS}/{_AFFECTED}"
         return set(json.loads(self.folder.read_text(note))) if self.folder.exists(note) else set()
 
 
+def _value_of(path: str) -> str:
+    return path.partition("/")[0].partition("=")[2]
+
+
 def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace a table that has no partitions of its own, and return what it now holds."""
     table = Partitions(folder, _SNAPSHOT)
