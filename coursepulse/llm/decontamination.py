@@ -2,7 +2,8 @@
 
 A *seed* is an n-gram of an item that is too rare to occur by chance, judged by how often its words
 occur in the whole corpus. The n-gram's own count would not do, as a widely leaked item makes its
-n-grams common. The passage around the seeds that a document has is then aligned with the item.
+n-grams common. Nor is an n-gram rare that many items share: it belongs to their template and points
+to none of them. The passage around the seeds that a document has is then aligned with the item.
 
 The benchmark is broadcast in parts of bounded size, so the corpus is scanned and never shuffled.
 """
@@ -32,6 +33,7 @@ from coursepulse.llm.words import plain_words
 from coursepulse.sources.folders import checkpointed
 
 SEED_WORDS = range(3, 9)
+TEMPLATE_ITEMS = 32
 PART_BYTES = 8 * MEGABYTE
 
 # Frequencies are taken as if the corpus had so many more words, or all were common in a tiny one.
@@ -54,9 +56,10 @@ class SeedIndex:
     """For each position of each item, the shortest n-gram from there that is rare enough.
 
     The longest of `SEED_WORDS` always is. `word_bits` is the surprisal of every word of the items.
+    An n-gram of `template_items` or more items seeds only those that have no less widespread one.
     """
 
-    def __init__(self, items: Ragged, word_bits: np.ndarray, min_bits: float):
+    def __init__(self, items: Ragged, word_bits: np.ndarray, min_bits: float, template_items: int):
         self.items = items
         bits_before = np.append(0, np.cumsum(word_bits))
         ends = np.repeat(items.offsets[1:], items.lengths)
@@ -68,13 +71,14 @@ class SeedIndex:
             seeds.append((grams[open_starts[is_rare]], open_starts[is_rare]))
             open_starts = open_starts[~is_rare]
         hashes, starts = map(np.concatenate, zip(*seeds))
-        order = np.argsort(hashes)
+        order = np.lexsort((starts, hashes))
+        order = order[_is_telling(hashes[order], items.rows_at(starts[order]), template_items)]
         self._hashes, self._starts = hashes[order], starts[order]
 
         # A table of the seeds' first bits spares nearly all n-grams of the corpus a search.
-        bits = min(24, math.ceil(math.log2(len(hashes) + 1)) + 7)
+        bits = min(24, math.ceil(math.log2(len(order) + 1)) + 7)
         self._shift, self._may_be_seed = 64 - bits, np.zeros(1 << bits, bool)
-        self._may_be_seed[hashes >> self._shift] = True
+        self._may_be_seed[self._hashes >> self._shift] = True
 
     def passages(self, texts: Ragged) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Each text and item that share a seed, with the starts and ends of the passages to align.
@@ -107,6 +111,7 @@ def find_leaks(
     min_similarity: float = 0.5,
     min_score: int = 13 * MATCH,
     min_seed_bits: float = 28,
+    template_items: int = TEMPLATE_ITEMS,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Each `doc_id` and `item_id` whose texts align well, with their best alignment.
@@ -115,6 +120,10 @@ def find_leaks(
     lies in the document (`first_word` from 0, `n_words`). Either minimum suffices, so a long
     excerpt of a longer item counts too. Case and punctuation are ignored.
 
+    Wording that `template_items` or more items of a part share, such as an instruction, is no leak
+    by itself, but counts in the score of an item that is found by its own words. An item without
+    words of its own is found by its least widespread ones, so a whole copy is never missed.
+
     Null texts match nothing, nor do items that are too short or too ordinary to have a seed.
     Repeated rows give repeated results, and null ids are passed on.
     """
@@ -127,7 +136,7 @@ def find_leaks(
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         words = plain_words(own["text"])
-        index = SeedIndex(words, _surprisal(texts, words.values), min_seed_bits)
+        index = SeedIndex(words, _surprisal(texts, words.values), min_seed_bits, template_items)
         search = partial(_align_all, index, own["item_id"].to_pylist())
         alignments = texts.mapInArrow(search, spark_schema(_ALIGNMENTS))
         found.append(checkpointed(alignments.where(is_leak)))
@@ -167,6 +176,16 @@ def _grams(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield length, grams
 
 
+def _is_telling(hashes: np.ndarray, item: np.ndarray, template_items: int) -> np.ndarray:
+    """Which of the n-grams, sorted by hash and then by `item`, point to their item."""
+    grams = run_offsets(hashes)
+    distinct_items = np.diff(np.searchsorted(run_offsets(hashes, item), grams))
+    spread = np.repeat(distinct_items, np.diff(grams))
+    least_spread = np.full(item.max(initial=0) + 1, len(hashes))
+    np.minimum.at(least_spread, item, spread)
+    return (spread < template_items) | (spread == least_spread[item])
+
+
 def _surprisal(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     """The bits of each of the words, by its frequency in all texts."""
     vocabulary, number = np.unique(words, return_inverse=True)

@@ -78,6 +78,17 @@ def test_odd_rows_a_common_leak_and_a_common_phrase(spark):
     assert {row.doc_id for row in kept.select("doc_id").collect()} == {1, 2, 4, 5, None}
 
 
+def test_a_shared_instruction_is_no_leak_and_points_to_no_item(spark):
+    chance = random.Random(3)
+    instruction, repeated = (" ".join(words(chance, 20)) for _ in range(2))
+    items = [f"{instruction} {' '.join(words(chance, 15))}" for _ in range(200)] + [repeated] * 40
+    texts = [f"{instruction} {' '.join(words(chance, 15))}", items[7], repeated]
+    docs, table = documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))
+    leaks = find_leaks(docs, table).select("doc_id", "item_id", "similarity").collect()
+    assert sorted(map(tuple, leaks)) == [(1, 7, 1.0), *[(2, key, 1.0) for key in range(200, 240)]]
+    assert find_leaks(docs, table, template_items=201).where("doc_id = 0").count() == 200
+
+
 def test_empty_tables(spark):
     rows = [(1, "a text of more than eight words is always rare enough")]
     assert find_leaks(documents(spark, []), benchmark(spark, rows)).isEmpty()
