@@ -145,6 +145,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_manifest(pack_documents(docs, tokenizer_path("word_bpe_49k.json")))
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each conversation lies in sequences that limit tokens, segments and loss at once."""
+    turns = read_table(spark, data_dir, "conversations")
+    pieces = pack_conversations(turns, tokenizer_path("word_bpe_49k.json"))
+    checksums = {f"{name}_crc32": F.crc32(name) for name in ("ids", "loss_mask")}
+    return pieces.withColumns(checksums).drop("ids", "loss_mask")
+
+
 def place(
     borders: np.ndarray, loss_before: np.ndarray, limits: Limits, min_cut: int | None
 ) -> Iterator[Placement]:

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,6 +14,7 @@ from coursepulse.llm.packing import (
     Limits,
     pack_conversations,
     pack_documents,
+    packed_conversations,
     packed_documents,
     place,
 )
@@ -98,6 +100,28 @@ def test_conversations_stay_whole_and_only_answers_bear_loss(spark, path, ids_of
         assert joined([piece], "loss_mask", bool) == mask
 
 
+def test_sample_conversations_are_packed_whole_under_all_three_limits(spark, sample_dir, ids_of):
+    ids, masks = defaultdict(list), defaultdict(list)
+    for turn in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        own = ids_of(turn["text"])
+        ids[turn["conv_id"]] += own
+        masks[turn["conv_id"]] += [turn["role"] == "assistant"] * len(own)
+    pieces = packed_conversations(spark, sample_dir).collect()
+    for sequence in gapless(pieces, "sequence_id", "offset").values():
+        assert len(sequence) <= 32
+        assert sum(piece.length for piece in sequence) <= 2048
+        assert sum(piece.loss_tokens for piece in sequence) <= 1536
+    conversations = gapless(pieces, "conv_id", "start")
+    assert conversations.keys() == ids.keys()
+    for conv_id, own in conversations.items():
+        assert sum(piece.length for piece in own) == len(ids[conv_id])
+        assert len(own) == 1 or len(ids[conv_id]) > 2048 or sum(masks[conv_id]) > 1536
+        for piece in own:
+            part = slice(piece.start, piece.start + piece.length)
+            assert piece.ids_crc32 == zlib.crc32(np.array(ids[conv_id][part], "<u4"))
+            assert piece.loss_mask_crc32 == zlib.crc32(bytes(masks[conv_id][part]))
+
+
 def test_heuristic_pairs_examples_whose_demands_complement_each_other():
     masks = [[1, 1, 1, 1, 0]] * 2 + [[1, 0, 0, 0, 0]] * 2
     loss_before = offsets_of(np.concatenate(masks))
