@@ -3,9 +3,11 @@
 1. Exact copies are set aside; the first of them stands for all.
 2. Shingles are counted over the corpus. Two similar documents share one of the rarest fifth of
    their shingles (for a threshold of 0.8). Most documents have none that recurs, and are done.
-3. The others go to a *block* for each home of those shingles, usually one or two. A crowded block
-   is cut into chunks, and each pair of chunks is a *tile* that may go to another task.
-4. In a tile, R-trees of count vectors rule out pairs, and the rest are verified. Only a spanning
+3. *Twins*, such as the pages of one template, have the same size and differ only in shingles that
+   no other text has. They are the same point and have the same partners, so one stands for all.
+4. A point goes to a *block* for each home of its rarest shingles, usually one or two. A crowded
+   block is cut into chunks, and each pair of chunks is a *tile* that may go to another task.
+5. In a tile, R-trees of count vectors rule out pairs, and the rest are verified. Only a spanning
    forest and the number of each document's links leave the task, never the pairs.
 """
 
@@ -72,7 +74,7 @@ def jaccard_groups(
     Rows with the same id are one document, with one of their texts. Rows without an id are left
     out. `chunk_bytes` and `group_bytes` only size the tasks.
 
-    Counting the links of a group of different near copies takes quadratic work. Without
+    Counting the links of near copies that are no twins takes work quadratic in their group. Without
     `count_links` there is no `n_links`, and a densely linked group takes linear work.
     """
     if not 0 < threshold <= 1:
@@ -92,23 +94,12 @@ def jaccard_groups(
             _PROFILES,
         )
     )
-    links = _block_links(profiles, exact_threshold, chunk_bytes, count_links)
-    counted = links if count_links else links.limit(0)
+    twins = checkpointed(_twins(profiles, exact_threshold))
+    links = _block_links(_points(profiles, twins), exact_threshold, chunk_bytes, count_links)
 
-    originals = (
-        profiles.select("doc_id", "copies", "n_shingles")
-        .join(_components(links), "doc_id", "left")
-        .join(counted.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-    )
     later_copies = copies.where("doc_id != original").select("doc_id", "original")
     members = later_copies.union(profiles.select("doc_id", "doc_id"))
-    described = group_totals(
-        originals.withColumnRenamed("doc_id", "original"),
-        ["original"],
-        n_shingles=F.first("n_shingles"),
-        component=F.first(F.coalesce("component", "original")),
-        n_links=F.first(F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1),
-    )
+    described = _linked_texts(profiles, twins, links)
     has_words = F.col("n_shingles") > 0
     result = members.join(described, "original").select(
         "doc_id",
@@ -189,6 +180,66 @@ def _profiles(
     return pa.table(columns, schema=_PROFILES)
 
 
+def _twins(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `doc_id` that has twins, with the first of them as its `point`.
+
+    `weight` is their number with all exact copies, and `are_linked` whether they link with each
+    other. A mere pair is left to the trees, as folding it would save nothing.
+    """
+    shared = F.length("recurring").cast("long") / np.dtype(np.uint64).itemsize
+    size = F.col("n_shingles")
+    keyed = profiles.where(F.isnotnull("recurring")).select(
+        "doc_id",
+        "copies",
+        "n_shingles",
+        F.unhex(F.sha2("recurring", 256)).alias("digest"),
+        is_similar(shared.cast("long"), size, size, threshold).alias("are_linked"),
+    )
+    keyed, key = checkpointed(keyed), ["digest", "n_shingles"]
+    sets = group_totals(keyed, key, point=F.min("doc_id"), weight=F.sum("copies"), n=F.count("*"))
+    return keyed.join(sets.where("n > 2"), key).select("doc_id", "point", "weight", "are_linked")
+
+
+def _points(profiles: DataFrame, twins: DataFrame) -> DataFrame:
+    """The profiles to compare. The first of some twins counts them all among its `copies`."""
+    weights = twins.selectExpr("doc_id", "if(doc_id = point, weight, 0) as weight")
+    candidates = profiles.where(F.isnotnull("recurring"))
+    weighted = candidates.join(broadcast_if_few(weights, twins.count()), "doc_id", "left")
+    return weighted.withColumn("copies", F.coalesce("weight", "copies")).where("copies > 0")
+
+
+def _linked_texts(profiles: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct text (`original`) with its `n_shingles`, `component` and `n_links`."""
+    texts = (
+        profiles.select("doc_id", "copies", "n_shingles")
+        .join(twins, "doc_id", "left")
+        .withColumn("point", F.coalesce("point", "doc_id"))
+        .join(_linked_points(links), "point", "left")
+        .withColumnRenamed("doc_id", "original")
+    )
+    # Twins that do not link with each other still reach each other through any partner.
+    alone = F.when(F.col("are_linked"), F.col("point")).otherwise(F.col("original"))
+    alike = F.when(F.col("are_linked"), F.col("weight")).otherwise(F.col("copies"))
+    return group_totals(
+        texts,
+        ["original"],
+        n_shingles=F.first("n_shingles"),
+        component=F.first(F.coalesce("component", alone)),
+        n_links=F.first(F.coalesce("n_links", F.lit(0)) + alike - 1),
+    )
+
+
+def _linked_points(links: DataFrame) -> DataFrame:
+    """Each `point` that has a partner, with its `component` and its `n_links` to other points."""
+    facts = links.unionByName(_components(links), allowMissingColumns=True)
+    return group_totals(
+        facts.withColumnRenamed("doc_id", "point"),
+        ["point"],
+        component=F.min(F.coalesce("component", "point")),
+        n_links=F.sum("n_links"),
+    )
+
+
 def _block_links(
     profiles: DataFrame, threshold: Fraction, chunk_bytes: int, count_links: bool
 ) -> DataFrame:
@@ -226,7 +277,7 @@ def _block_links(
         F.when(in_core, others + _one_of(core)).otherwise(_one_of(others)),
         _first(F.when(in_core, others).otherwise(others + core)),
     )
-    return inner.union(_links(tiles, threshold))
+    return inner.union(checkpointed(_links(tiles, threshold)))
 
 
 def _one_of(chunks: Column) -> Column:

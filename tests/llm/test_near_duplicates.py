@@ -1,6 +1,6 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import numpy as np
 import pytest
@@ -65,17 +65,44 @@ def test_large_groups_chains_and_odd_texts_equal_brute_force(spark, width, perce
     assert rows_of(uncounted) == [row[:-1] for row in expected]
 
 
-def test_a_huge_linked_group_meets_few_tiles_if_links_are_not_counted(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each pass of a join has sent to tiles."""
+
     def counting(tiles, threshold, links=near_duplicates._links):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return links(tiles, threshold)
 
-    tile_rows, original = [], " ".join(words(random.Random(1), 100))
+    counts = []
     monkeypatch.setattr(near_duplicates, "_links", counting)
-    docs = documents(spark, [(number, f"{original} {number}") for number in range(2000)])
+    return counts
+
+
+def test_a_huge_linked_group_meets_few_tiles_if_links_are_not_counted(spark, tile_rows):
+    # Each text shares a word with just one other, so none of them is folded with its twins.
+    original = " ".join(words(random.Random(1), 100))
+    docs = documents(spark, [(key, f"{original} {key // 2} {key}") for key in range(2000)])
     groups = jaccard_groups(docs, chunk_bytes=30_000, count_links=False)
     assert groups.where("component_id = 0").count() == 2000
-    assert sum(tile_rows) <= 4 * 2000
+    assert 2000 <= sum(tile_rows) <= 4 * 2000
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_pages_of_a_template_are_compared_once(spark, tile_rows, count_links):
+    chance, values = random.Random(3), map(str, count())
+    linked, apart, bridged = (" ".join(words(chance, 100)) for _ in range(3))
+
+    def pages(template, fields):
+        return [" ".join([template, *islice(values, fields)]) for _ in range(200)]
+
+    # With 15 fields, pages link with their bare template but not with each other.
+    texts = [*pages(linked, 1), *pages(linked, 2), *pages(apart, 15), *pages(bridged, 15), bridged]
+    texts += texts[::7]
+    chance.shuffle(texts)
+    rows = list(enumerate(texts))
+    found = jaccard_groups(documents(spark, rows), chunk_bytes=30_000, count_links=count_links)
+    assert rows_of(found) == [row[: len(found.columns)] for row in brute_force(rows)]
+    assert sum(tile_rows) <= 20
 
 
 def test_tree_prunes_but_loses_no_similar_pair():
