@@ -6,7 +6,8 @@ features, gradients and scores are all DataFrame functions, and judging needs no
 
 import json
 import string
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,26 +67,43 @@ def judge_urls(
     A rule like "example.org/news/" names a host, with all its subdomains, and the start of a path.
     The longest rule that fits a `url` decides, of equally long ones the first in the alphabet.
     Without one, `rule` is null and a score above the threshold blocks. A null URL is judged as one
-    with an empty host and path.
+    with an empty host and path. The rules travel in the plan as hash sets, so a long list costs a
+    URL no more than a short one with as many different host depths and path lengths.
     """
     host, path = host_and_path(F.col("url"))
-    longest_first = sorted(rules, key=lambda rule: (-len(rule), rule))
-    nothing = F.lit(None).cast("string")
-    rule = F.coalesce(*[F.when(_fits(rule), rule) for rule in longest_first], nothing)
-    by_rule = [F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()]
+    by_verdict = _grouped(rules, rules.get)
+    by_rule = [F.when(F.col("rule").isin(own), verdict) for verdict, own in by_verdict.items()]
     by_model = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return (
         pages.withColumns({"host": host, "path": path})
-        .withColumns({"rule": rule, "block_score": _features()})
+        .withColumns({"rule": _longest_rule(rules), "block_score": _features()})
         .withColumn("block_score", _probability(F.col("block_score"), weights))
         .withColumn("verdict", F.coalesce(*by_rule, by_model))
     )
 
 
-def _fits(rule: str) -> Column:
-    host, slash, path = rule.partition("/")
-    is_within = (F.col("host") == host) | F.col("host").endswith(f".{host}")
-    return is_within & F.col("path").startswith(slash + path)
+def _longest_rule(rules: Iterable[str]) -> Column:
+    """Of the rules of one shape just one can fit, so each shape costs one lookup in a hash set."""
+    fitting = []
+    for (labels, path_length), own in _grouped(rules, _shape).items():
+        domain = F.substring_index("host", ".", -labels)
+        rule = F.concat(domain, F.substring("path", 1, path_length))
+        ranked = F.struct((-F.length(rule)).alias("rank"), rule.alias("rule"))
+        fitting.append(F.when(rule.isin(own), ranked))
+    return F.array_min(F.array(*fitting))["rule"] if fitting else F.lit(None).cast("string")
+
+
+def _shape(rule: str) -> tuple[int, int]:
+    """The number of labels in a rule's host, and of characters in its path."""
+    host = rule.partition("/")[0]
+    return host.count(".") + 1, len(rule) - len(host)
+
+
+def _grouped(rules: Iterable[str], key: Callable[[str], Hashable]) -> dict[Hashable, list[str]]:
+    groups = defaultdict(list)
+    for rule in rules:
+        groups[key(rule)].append(rule)
+    return groups
 
 
 def _features() -> Column:

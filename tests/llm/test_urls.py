@@ -58,6 +58,25 @@ def test_odd_urls(spark, weights):
     assert {row.verdict for row in judged} == {"allow", "block"}
 
 
+def test_thousands_of_rules_equal_trying_each_one(spark, weights):
+    def place(least_labels):
+        host = ".".join(chance.choices(["a", "b", "ab", "é"], k=chance.randint(least_labels, 6)))
+        return host, "/" + "".join(chance.choices("ab/.", k=chance.randrange(5)))
+
+    def longest(host, path):
+        own = [a + b for a, b in places if f".{host}".endswith(f".{a}") and path.startswith(b)]
+        return min(own, key=lambda rule: (-len(rule), rule), default=None)
+
+    chance = random.Random(3)
+    places = [place(3) for _ in range(3000)]
+    rules = {host + path: chance.choice(["allow", "block"]) for host, path in places}
+    pages = spark.createDataFrame([("x://" + "".join(place(1)),) for _ in range(500)], "url string")
+    judged = judge_urls(pages, weights, rules).collect()
+    assert [row.rule for row in judged] == [longest(row.host, row.path) for row in judged]
+    assert all(row.verdict == rules[row.rule] for row in judged if row.rule)
+    assert 100 < sum(row.rule is None for row in judged) < 400
+
+
 def test_empty_tables(spark, weights):
     nothing = labelled_urls(spark, 1).limit(0)
     assert judge_urls(nothing, weights, RULES).isEmpty()
