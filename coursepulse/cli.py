@@ -19,9 +19,11 @@ from coursepulse.plans.ingest.landing import LANDED_TOPICS, RECORDS_PER_FILE, La
 from coursepulse.plans.ingest.raw_load import RAW_TABLES, RawLoader
 from coursepulse.plans.ingest.snapshots import take_snapshot
 from coursepulse.plans.reports.institutions import institution_report
+from coursepulse.plans.warehouse.anonymising import erase_from_warehouse
 from coursepulse.plans.warehouse.daily import run_daily_load, update_marts, update_staging
 from coursepulse.plans.warehouse.marts import Marts
 from coursepulse.plans.warehouse.reloads import reload_database, restate
+from coursepulse.plans.warehouse.staging import Staging
 from coursepulse.schemas import EVENT_TIMES
 from coursepulse.session import build_session
 from coursepulse.sources.database import Database, JdbcDatabase, ParquetDatabase
@@ -183,7 +185,7 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Remove the personal data of deleted accounts from the lake's raw events."""
+    """Remove the personal data of deleted accounts from raw and staged events and both facts."""
     lake = _lake(spark, args)
     for topic, name in RAW_TABLES.items():
         if lake.raw.has_history(name):
@@ -191,6 +193,8 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
             RawLoader(lake, topic).copy_in()
     accounts = erased_accounts(lake.raw, _database(spark, args))
     _show_newest(erase_accounts(lake.raw, accounts), "date_key")
+    staging, marts = Staging(lake.raw, lake.staging), Marts(lake.marts)
+    _show_newest(erase_from_warehouse(staging, marts, accounts), "date_key")
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:

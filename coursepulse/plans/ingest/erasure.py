@@ -1,11 +1,12 @@
 """Removing the personal data of deleted accounts from the raw event tables.
 
-Every row stays, so counts and amounts do not change. The staging tables and the facts follow at
-their next full rebuild. The topics and the archive of landed files need a retention rule.
+Every row stays, so counts and amounts do not change. `warehouse.anonymising` does the same for the
+staged events and the facts. The topics and the archive of landed files need a retention rule.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,42 @@ PERSONAL_CHARGE_FIELDS = (
 Marker = Callable[[DataFrame, Column, str], DataFrame]
 
 
+class Mention(NamedTuple):
+    """A user id in a row, and the columns that go with that user, as far as a table has them."""
+
+    user: Column
+    columns: Sequence[str]
+
+
+def user_as_object() -> Mention:
+    """The account that a learning event is about, such as one whose profile was viewed."""
+    return Mention(F.when(F.col("objecttable") == USER_TABLE, F.col("objectid")), ["objectid"])
+
+
+def account_marker(accounts: DataFrame) -> Marker:
+    """Marks by the ids that the accounts have now, even if their source is replaced later."""
+    ids = checkpointed(accounts.toDF("account").distinct())
+    count = ids.count()
+
+    def mark(rows: DataFrame, user: Column, name: str) -> DataFrame:
+        erased = broadcast_if_few(ids.withColumn(name, F.lit(True)), count)
+        marked = with_lookup(rows.withColumn("account", user), erased, "account")
+        return marked.drop("account").fillna({name: False})
+
+    return mark
+
+
+def without_mentions(rows: DataFrame, mark: Marker, mentions: Sequence[Mention]) -> DataFrame:
+    """The rows with null wherever they mention an erased account, and whether they `changed`."""
+    marked, changed, values = rows, F.lit(False), {}
+    for number, (user, columns) in enumerate(mentions):
+        flag = f"erased_{number}"
+        marked, changed = mark(marked, user, flag), changed | F.col(flag)
+        own = set(columns).intersection(rows.columns)
+        values |= {name: F.when(~F.col(flag), F.col(name)) for name in own}
+    return marked.withColumns(values).select(*rows.columns, changed.alias("changed"))
+
+
 def erased_accounts(earlier: Database, current: Database) -> DataFrame:
     """The `id` of each account that is flagged as deleted now, or that has gone altogether."""
     before, now = (TypedDatabase(source).read("platform_users") for source in (earlier, current))
@@ -59,13 +96,7 @@ def erase_accounts(raw: Tables, accounts: DataFrame) -> DataFrame:
     for name in RAW_TABLES.values():
         if raw.has_history(name):
             raise ValueError(f"{name} begins with files outside this lake; copy them in first")
-    ids = checkpointed(accounts.toDF("account").distinct())
-    count = ids.count()
-
-    def mark(rows: DataFrame, user: Column, name: str) -> DataFrame:
-        erased = broadcast_if_few(ids.withColumn(name, F.lit(True)), count)
-        marked = with_lookup(rows.withColumn("account", user), erased, "account")
-        return marked.drop("account").fillna({name: False})
+    mark = account_marker(accounts)
 
     def clean(source: str, cleaned: Callable[[DataFrame, Marker], DataFrame]) -> DataFrame:
         name = RAW_TABLES[source]
@@ -116,17 +147,9 @@ def erase_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_events(events: DataFrame, mark: Marker) -> DataFrame:
-    about_user = F.when(F.col("objecttable") == USER_TABLE, F.col("objectid"))
-    roles = {
-        "by_erased": (F.col("userid"), ("userid", "other", "extra")),
-        "for_erased": (F.col("relateduserid"), ("relateduserid",)),
-        "about_erased": (about_user, ("objectid",)),
-    }
-    marked, values = events, {"changed": F.greatest(*roles)}
-    for role, (user, columns) in roles.items():
-        marked = mark(marked, user, role)
-        values |= {name: F.when(~F.col(role), F.col(name)) for name in columns}
-    return marked.withColumns(values).select(*events.columns, "changed")
+    actor = Mention(F.col("userid"), ["userid", "other", "extra"])
+    related = Mention(F.col("relateduserid"), ["relateduserid"])
+    return without_mentions(events, mark, [actor, related, user_as_object()])
 
 
 def _cleaned_charges(charges: DataFrame, mark: Marker) -> DataFrame:

@@ -1,7 +1,4 @@
-WITH erased AS (
-    SELECT id FROM later_platform_users WHERE deleted
-    UNION (SELECT id FROM platform_users EXCEPT SELECT id FROM later_platform_users)
-),
+WITH erased AS (${erased_accounts}),
 acts AS (
     SELECT 'learning' AS source, timecreated AS time, userid AS user_id, other.username AS name,
            relateduserid IN (FROM erased)

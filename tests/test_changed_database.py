@@ -11,10 +11,11 @@ from coursepulse.plans.ingest import erasure
 from coursepulse.plans.ingest.changes import log_changes, snapshot_change_log
 from coursepulse.plans.ingest.landing import Landing
 from coursepulse.plans.ingest.raw_load import RAW_TABLES, RawLoader
+from coursepulse.plans.warehouse.anonymising import erase_from_warehouse
 from coursepulse.plans.warehouse.daily import run_daily_load
 from coursepulse.plans.warehouse.marts import Marts
 from coursepulse.plans.warehouse.reloads import reload_database, restate
-from coursepulse.plans.warehouse.staging import Staging
+from coursepulse.plans.warehouse.staging import EVENT_TABLES, Staging
 from coursepulse.schemas import PLATFORM_TABLES
 from coursepulse.sources import partitions
 from coursepulse.sources.database import ParquetDatabase
@@ -131,3 +132,42 @@ def test_erasure_leaves_no_file_with_personal_data_and_survives_a_stop(site, fol
     assert data_files(lake.raw.folder) == files
     rebuilt = run_daily_load(Landing(site.topics, lake), database, in_full=True)
     assert rows_of(rebuilt.drop("users")) == totals
+
+
+def test_an_erased_warehouse_equals_a_rebuilt_one_but_keeps_ids_and_other_dates(site, folder):
+    def contents():
+        facts = [marts.learning.read().drop("event_id"), marts.payments.read()]
+        return [rows_of(table) for table in (*map(staging.read, EVENT_TABLES), *facts)]
+
+    # The people are made up for the test.
+    lake, database = Lake(folder), ParquetDatabase(site.tables)
+    staging, marts = Staging(lake.raw, lake.staging), Marts(lake.marts)
+    site.add("platform_users", {"id": 1, "deleted": 1}, {"id": 2, "deleted": 0})
+    about = event(LOGIN, 2, 0, objecttable="user", objectid=1)
+    site.add("learning_events", event(LOGIN, 1, 0), about, event(LOGIN, 2, DAY))
+    own = {"billing_details": {"name": "Quinlan"}, "customer": "Quinlan", "receipt_url": "Quinlan"}
+    other = charge("b", DAY, user="2", billing_details={"name": "Other"})
+    site.add("charge_events", charge("a", None, user=" +01", **own), other)
+    run_daily_load(Landing(site.topics, lake), database, site.tables)
+    ids = rows_of(marts.learning.read().select("event_id"))
+    untouched = {name for name in data_files(folder) if "2025-03-08" in name}
+
+    accounts = erasure.erased_accounts(database, database)
+    assert dict(rows_of(erase_from_warehouse(staging, marts, accounts).drop("date_key"))) == {
+        "stg_learning_events": 2,
+        "stg_charge_events": 1,
+        "fact_learning_events": 1,
+        "fact_payments": 1,
+    }
+    files, erased = data_files(folder), contents()
+    stored = str([pq.ParquetFile(local(folder) / name).read().to_pylist() for name in files])
+    assert "Other" in stored and "Quinlan" not in stored
+    assert rows_of(marts.learning.read().select("event_id")) == ids
+    assert erase_from_warehouse(staging, marts, accounts).isEmpty()
+    assert len(untouched) == 4 and untouched < files == data_files(folder)
+
+    for topic in RAW_TABLES:
+        RawLoader(lake, topic).copy_in()
+    erasure.erase_accounts(lake.raw, accounts)
+    run_daily_load(Landing(site.topics, lake), database, in_full=True)
+    assert contents() == erased

@@ -67,7 +67,7 @@ def test_from_webhook_posts_to_marts_dashboard_and_report(spark, site, tmp_path,
     member = {"id": 2, "deleted": 0, "institution": "Hue"}
     site.add("platform_users", {"id": 1, "deleted": 1}, member)
     assert "inserted" in run("changes --lake {work}/lake --database {site}")
-    assert "payments" in run("erase --lake {work}/lake --database {site}")
+    assert "fact_payments" in run("erase --lake {work}/lake --database {site}")
     run("reload --lake {work}/lake --database {site}")
     run("restate --lake {work}/lake")
     assert "Hue" in run("institutions --lake {work}/lake")
