@@ -23,7 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Without any label there is nothing to judge by, and all documents stay.
     """
     models = train_language_models(docs)
-    return keep_identified(docs, models) if models.trees else docs
+    return keep_identified(docs, models) if models.languages else docs
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

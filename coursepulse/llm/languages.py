@@ -1,8 +1,9 @@
 """Language identification: a text is in the language whose PPM model codes it most briefly."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,24 +13,30 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.arrays import from_binary
 from coursepulse.llm.ppm import MAX_ORDER, ContextTree, grams_of
+from coursepulse.llm.ppm_terms import Terms, model_terms
 from coursepulse.llm.tasks import MEGABYTE, read_table, spark_schema, text_function
-from coursepulse.operators.groups import with_group_totals
+from coursepulse.operators.groups import group_totals
 from coursepulse.sources.folders import checkpointed
 
 UNDETERMINED = "und"
 MAX_MODEL_GRAMS = 5_000_000
 
+_BITS, _DIGEST = "_language_bits", "_text_digest"
 _GRAM_COUNTS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 _VERDICT = pa.schema({"lang": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """One frozen context tree per language."""
+    """One frozen context tree per language, or one part of the terms of each."""
 
-    trees: dict[str, ContextTree]
+    trees: dict[str, ContextTree | Terms]
     order: int
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
@@ -43,49 +50,72 @@ class LanguageModels:
         return bits
 
 
+@dataclass(frozen=True)
+class SplitModels:
+    """Models that are too large to broadcast at once. Their terms stay on shared storage."""
+
+    languages: list[str]
+    terms: DataFrame
+    part_count: int
+    order: int
+
+    def parts(self) -> Iterator[LanguageModels]:
+        """Models of bounded size whose code lengths add up to those of the whole."""
+        part = F.pmod(F.xxhash64("key"), F.lit(self.part_count))
+        for number in range(self.part_count):
+            table, trees = self.terms.where(part == number).toArrow(), {}
+            for lang in self.languages:
+                own = table.filter(pc.equal(table["lang"], lang))
+                trees[lang] = Terms(own["key"].to_numpy(), own["bits"].to_numpy(), self.order)
+            yield LanguageModels(trees, self.order)
+
+
+Models = LanguageModels | SplitModels
+
+
 def train_language_models(
-    docs: DataFrame, order: int = 3, grams_per_language: int = 2_000_000
-) -> LanguageModels:
+    docs: DataFrame, order: int = 3, grams_at_once: int = MAX_MODEL_GRAMS
+) -> Models:
     """Count the contexts of up to `order` bytes in every `text` that has a `lang`.
 
-    A model keeps the grams that make up at least one in `grams_per_language` of its language's
-    bytes, so it has no more than that many. Rarer ones are coded through escapes.
+    Every gram is kept. Models with more than `grams_at_once` of them in all are applied in parts
+    of about that size, which takes a scan of the texts per part and gives the same results.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     labelled = docs.select("lang", "text").dropna()
     partial_counts = labelled.mapInArrow(partial(_count_grams, order), spark_schema(_GRAM_COUNTS))
     counts = checkpointed(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    shares = with_group_totals(counts, ["lang"], total=F.sum("count"))
-    kept = shares.where(F.col("count") >= F.col("total") / grams_per_language)
-    table = kept.select(*_GRAM_COUNTS.names).limit(MAX_MODEL_GRAMS + 1).toArrow()
-    if len(table) > MAX_MODEL_GRAMS:
-        raise ValueError("the models are too large to broadcast: lower grams_per_language")
+    if counts.count() > grams_at_once:
+        languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+        terms = checkpointed(model_terms(counts, order))
+        return SplitModels(languages, terms, math.ceil(terms.count() / grams_at_once), order)
 
-    trees = {}
+    table, trees = counts.toArrow(), {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], lang))
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
     return LanguageModels(trees, order)
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     """Add `lang_pred`, `score` and `bits_per_byte`, in place of any columns with those names.
 
     The score is the best language's share of the probability that all models give the text; ties
     go to the first in the alphabet. A text that is null or has no letter is `und` with score 0, as
     is every text if no language was learned.
     """
-    return docs.withColumns(_verdict_columns(models))
+    judged, verdict = _verdict_columns(docs, models)
+    return judged.withColumns(verdict).drop(_BITS)
 
 
 def keep_identified(
-    docs: DataFrame, models: LanguageModels, min_score: float = 0.9, max_bits_per_byte: float = 8
+    docs: DataFrame, models: Models, min_score: float = 0.9, max_bits_per_byte: float = 8
 ) -> DataFrame:
     """The rows that are clearly in one learned language, whose model also compresses them."""
-    verdict = _verdict_columns(models)
+    judged, verdict = _verdict_columns(docs, models)
     is_clear = verdict["score"] >= min_score
-    return docs.where(is_clear & (verdict["bits_per_byte"] <= max_bits_per_byte))
+    return judged.where(is_clear & (verdict["bits_per_byte"] <= max_bits_per_byte)).drop(_BITS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +136,48 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(columns, schema=_GRAM_COUNTS)
 
 
-def _verdict_columns(models: LanguageModels) -> dict[str, Column]:
+def _verdict_columns(docs: DataFrame, models: Models) -> tuple[DataFrame, dict[str, Column]]:
+    """The documents with what their verdicts are computed from, and the verdict's columns."""
     verdict = F.lit(None).cast(spark_schema(_VERDICT))
-    if models.trees:
-        judge = text_function(partial(_judge, models), _VERDICT, 4 * MEGABYTE)
-        verdict = F.when(F.col("text").rlike(r"\p{L}"), judge(F.col("text")))
-    return {
+    if isinstance(models, SplitModels):
+        docs, verdict = _with_summed_bits(docs, models), _judge_bits(models.languages)
+    elif models.trees:
+        verdict = text_function(partial(_judge, models), _VERDICT, 4 * MEGABYTE)(F.col("text"))
+    verdict = F.when(F.col("text").rlike(r"\p{L}"), verdict)
+    return docs, {
         "lang_pred": F.coalesce(verdict["lang"], F.lit(UNDETERMINED)),
         "score": F.coalesce(verdict["score"], F.lit(0.0)),
         "bits_per_byte": verdict["bits_per_byte"],
     }
 
 
+def _with_summed_bits(docs: DataFrame, models: SplitModels) -> DataFrame:
+    """Add each text's bits in every language. A task holds one part of the models at a time."""
+    schema = pa.schema({f"bits_{number}": pa.float64() for number in range(len(models.languages))})
+    keyed, shares = docs.withColumn(_DIGEST, F.unhex(F.sha2("text", 256))), []
+    for part in models.parts():
+        bits = text_function(partial(_bits_by_language, part), schema, 4 * MEGABYTE)
+        share = keyed.select(_DIGEST, bits(F.col("text")).alias("bits")).select(_DIGEST, "bits.*")
+        shares.append(checkpointed(share.dropDuplicates([_DIGEST])))
+    sums = {_BITS: F.array(*map(F.sum, schema.names))}
+    totals = group_totals(reduce(DataFrame.union, shares), [_DIGEST], **sums)
+    return keyed.join(totals, _DIGEST, "left").drop(_DIGEST)
+
+
+def _bits_by_language(models: LanguageModels, texts: pa.Array) -> list:
+    return list(models.code_lengths(texts).T)
+
+
+def _judge_bits(languages: list[str]) -> Column:
+    fewest = F.array_min(_BITS)
+    odds = F.aggregate(_BITS, F.lit(0.0), lambda total, bits: total + F.pow(2.0, fewest - bits))
+    return F.struct(
+        F.get(F.lit(languages), (F.array_position(_BITS, fewest) - 1).cast("int")).alias("lang"),
+        (1 / odds).alias("score"),
+        (fewest / F.greatest(F.octet_length("text"), F.lit(1))).alias("bits_per_byte"),
+    )
+
+
 def _judge(models: LanguageModels, texts: pa.Array) -> list:
     bits = models.code_lengths(texts)
     fewest = bits.min(axis=1)

@@ -96,10 +96,29 @@ def test_ties_go_to_the_first_language(spark):
     assert (row.lang_pred, row.score) == ("a", 0.5)
 
 
-def test_models_stay_within_their_bound(spark):
-    docs = spark.createDataFrame([("en", "aaaa " * 50 + "quick fox")], "lang string, text string")
-    pruned = train_language_models(docs, grams_per_language=10).code_lengths(pa.array(["quick"]))
-    assert pruned > train_language_models(docs).code_lengths(pa.array(["quick"]))
+def test_rare_grams_of_a_large_language_are_kept(spark):
+    training = ["the cat sat on the mat " * 92_000, "room 4071, quick fox"]
+    assert len(training[0]) > 2_000_000
+    rows = [*[("en", text) for text in training], ("de", "Raum 4072, der Fuchs")]
+    trained = train_language_models(spark.createDataFrame(rows, "lang string, text string"))
+    text = "quick fox 4071"
+    row = identify_languages(documents(spark, [(1, text)]), trained).first()
+    assert row.bits_per_byte * len(text) == pytest.approx(coded_byte_by_byte(training, text))
+    assert row.lang_pred == "en"
+
+
+@pytest.mark.parametrize(("order", "bound"), [(0, 25), (3, 80), (6, 110)])
+def test_models_stay_within_their_bound_and_lose_nothing(spark, order, bound):
+    training = spark.createDataFrame(TRAINING, "lang string, text string").coalesce(1)
+    whole, split = (train_language_models(training, order, size) for size in (10_000, bound))
+    assert split.part_count > 1 and split.terms.count() <= bound * split.part_count
+    texts = ["the dog", "the dog", "", None, "12", "t", "der Hund saß", "日本語 zzz", "\0the"]
+    docs = documents(spark, list(enumerate(texts))).withColumn("score", F.lit("mine")).coalesce(1)
+    for apply in (identify_languages, keep_identified):
+        found, expected = apply(docs, split), apply(docs, whole)
+        assert found.dtypes == expected.dtypes
+        for row, wanted in zip(sorted(found.collect()), sorted(expected.collect()), strict=True):
+            assert tuple(row) == pytest.approx(tuple(wanted))
 
 
 def test_empty_tables(spark, models):
