@@ -2,15 +2,16 @@
 
 A *seed* is an n-gram of an item that is too rare to occur by chance, judged by how often its words
 occur in the whole corpus. The n-gram's own count would not do, as a widely leaked item makes its
-n-grams common. Nor is an n-gram rare that many items share: it belongs to their template and points
-to none of them. The passage around the seeds that a document has is then aligned with the item.
+n-grams common. The passage around the seeds that a document has is then aligned with every item
+that has them. Only an item's *instruction* gives no seeds: short wording that many items share and
+that leaves a good share of the item to other words.
 
 The benchmark is broadcast in parts of bounded size, so the corpus is scanned and never shuffled.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.alignment import MATCH, align
-from coursepulse.llm.arrays import Ragged, chain, merge_intervals, ranges, run_offsets
+from coursepulse.llm.alignment import MATCH, Alignment, align
+from coursepulse.llm.arrays import Ragged, chain, find, merge_intervals, ranges, run_offsets
 from coursepulse.llm.tasks import (
     MEGABYTE,
     group_count,
@@ -30,16 +31,21 @@ from coursepulse.llm.tasks import (
     without_documents,
 )
 from coursepulse.llm.words import plain_words
+from coursepulse.operators.groups import with_group_totals
 from coursepulse.sources.folders import checkpointed
 
 SEED_WORDS = range(3, 9)
 TEMPLATE_ITEMS = 32
 PART_BYTES = 8 * MEGABYTE
 
+# From this share of an item on, or from so many words, shared wording is content and no instruction.
+CONTENT_SHARE, CONTENT_WORDS = 0.6, 50
+
 # Frequencies are taken as if the corpus had so many more words, or all were common in a tiny one.
 _PRIOR_WORDS = 100_000
 
 _WORD_COUNTS = pa.schema({"word": pa.int64(), "count": pa.int64()})
+_GRAM_COUNTS = pa.schema({"part": pa.int64(), "gram": pa.int64(), "items": pa.int64()})
 _ALIGNMENTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -56,10 +62,17 @@ class SeedIndex:
     """For each position of each item, the shortest n-gram from there that is rare enough.
 
     The longest of `SEED_WORDS` always is. `word_bits` is the surprisal of every word of the items.
-    An n-gram of `template_items` or more items seeds only those that have no less widespread one.
+    `spreads` has the number of items (`spread`) of each `gram` that is widespread in the benchmark.
     """
 
-    def __init__(self, items: Ragged, word_bits: np.ndarray, min_bits: float, template_items: int):
+    def __init__(
+        self,
+        items: Ragged,
+        word_bits: np.ndarray,
+        min_bits: float,
+        spreads: pa.Table,
+        template_items: int,
+    ):
         self.items = items
         bits_before = np.append(0, np.cumsum(word_bits))
         ends = np.repeat(items.offsets[1:], items.lengths)
@@ -68,12 +81,18 @@ class SeedIndex:
             open_starts = open_starts[open_starts + length <= ends[open_starts]]
             bits = bits_before[open_starts + length] - bits_before[open_starts]
             is_rare = (bits >= min_bits) | (length == SEED_WORDS[-1])
-            seeds.append((grams[open_starts[is_rare]], open_starts[is_rare]))
+            rare = open_starts[is_rare]
+            seeds.append((grams[rare], rare, np.full(len(rare), length)))
             open_starts = open_starts[~is_rare]
-        hashes, starts = map(np.concatenate, zip(*seeds))
+        hashes, starts, lengths = map(np.concatenate, zip(*seeds))
+        spread = spreads["spread"].take(pc.index_in(hashes.view(np.int64), spreads["gram"]))
+        is_instruction = _is_instruction(
+            items, starts, lengths, spread.fill_null(1).to_numpy(), template_items
+        )
         order = np.lexsort((starts, hashes))
-        order = order[_is_telling(hashes[order], items.rows_at(starts[order]), template_items)]
-        self._hashes, self._starts = hashes[order], starts[order]
+        order = order[~is_instruction[order]]
+        borders = run_offsets(hashes[order])
+        self._hashes, self._starts = hashes[order[borders[:-1]]], Ragged(starts[order], borders)
 
         # A table of the seeds' first bits spares nearly all n-grams of the corpus a search.
         bits = min(24, math.ceil(math.log2(len(order) + 1)) + 7)
@@ -85,23 +104,27 @@ class SeedIndex:
 
         A passage reaches twice as far from a seed as the item does, to allow for inserted words.
         """
-        position, seed_start = self._hits(texts.values)
-        text, item = texts.rows_at(position), self.items.rows_at(seed_start)
-        position = position - texts.offsets[text]
-        low = np.maximum(position - 2 * (seed_start - self.items.offsets[item]), 0)
-        high = position + 2 * (self.items.offsets[item + 1] - seed_start)
-        order = np.lexsort((item, text))
-        borders = run_offsets(text[order], item[order])
-        for hits in map(Ragged(order, borders).row, range(len(borders) - 1)):
-            yield text[hits[0]], item[hits[0]], *merge_intervals(low[hits], high[hits])
+        position, seed = self._hits(texts.values)
+        text_of_hit = texts.rows_at(position)
+        for text, hits in _groups(text_of_hit, seed):
+            places = Ragged(position[hits] - texts.offsets[text], run_offsets(seed[hits]))
+            starts = self._starts.take(seed[hits[places.offsets[:-1]]])
+            seed_of_start = starts.row_numbers()
+            # Places are paired with one item at a time, as a seed may have many of both.
+            for item, own in _groups(self.items.rows_at(starts.values), starts.values):
+                at = places.take(seed_of_start[own])
+                seed_start = np.repeat(starts.values[own], at.lengths)
+                low = np.maximum(at.values - 2 * (seed_start - self.items.offsets[item]), 0)
+                high = at.values + 2 * (self.items.offsets[item + 1] - seed_start)
+                yield text, item, *merge_intervals(low, high)
 
     def _hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions at which a seed stands, and the numbers of those seeds."""
         found = []
         for _, grams in _grams(words):
             positions = np.flatnonzero(self._may_be_seed[(grams >> self._shift).view(np.int64)])
-            first = np.searchsorted(self._hashes, grams[positions])
-            counts = np.searchsorted(self._hashes, grams[positions], side="right") - first
-            found.append((np.repeat(positions, counts), self._starts[ranges(first, counts)]))
+            is_seed, numbers = find(self._hashes, grams[positions])
+            found.append((positions[is_seed], numbers))
         return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -120,9 +143,10 @@ def find_leaks(
     lies in the document (`first_word` from 0, `n_words`). Either minimum suffices, so a long
     excerpt of a longer item counts too. Case and punctuation are ignored.
 
-    Wording that `template_items` or more items of a part share, such as an instruction, is no leak
-    by itself, but counts in the score of an item that is found by its own words. An item without
-    words of its own is found by its least widespread ones, so a whole copy is never missed.
+    Wording that `template_items` or more items of the whole benchmark share is an instruction of
+    those in which it takes fewer than `CONTENT_WORDS` words and less than `CONTENT_SHARE`. That is
+    no leak by itself, but counts in the score of an item that is found by its other words. All
+    other shared wording, such as a reading passage or the body of near copies, finds all its items.
 
     Null texts match nothing, nor do items that are too short or too ordinary to have a seed.
     Repeated rows give repeated results, and null ids are passed on.
@@ -130,13 +154,16 @@ def find_leaks(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     parts = group_count(items, F.octet_length("text"), part_bytes)
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    spreads = checkpointed(_spreads(items).where(2 * F.col("spread") >= template_items))
     is_leak = (F.col("similarity") >= min_similarity) | (F.col("score") >= min_score)
 
     found = []
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        own, shared = (rows.where(F.col("part") == part).toArrow() for rows in (items, spreads))
         words = plain_words(own["text"])
-        index = SeedIndex(words, _surprisal(texts, words.values), min_seed_bits, template_items)
+        word_bits = _surprisal(texts, words.values)
+        index = SeedIndex(words, word_bits, min_seed_bits, shared, template_items)
         search = partial(_align_all, index, own["item_id"].to_pylist())
         alignments = texts.mapInArrow(search, spark_schema(_ALIGNMENTS))
         found.append(checkpointed(alignments.where(is_leak)))
@@ -176,14 +203,49 @@ def _grams(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield length, grams
 
 
-def _is_telling(hashes: np.ndarray, item: np.ndarray, template_items: int) -> np.ndarray:
-    """Which of the n-grams, sorted by hash and then by `item`, point to their item."""
-    grams = run_offsets(hashes)
-    distinct_items = np.diff(np.searchsorted(run_offsets(hashes, item), grams))
-    spread = np.repeat(distinct_items, np.diff(grams))
-    least_spread = np.full(item.max(initial=0) + 1, len(hashes))
+def _groups(keys: np.ndarray, order_by: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key, with the positions that have it."""
+    order = np.lexsort((order_by, keys))
+    borders = run_offsets(keys[order])
+    return zip(keys[order[borders[:-1]]], np.split(order, borders[1:-1]))
+
+
+def _spreads(items: DataFrame) -> DataFrame:
+    """For each `part` and `gram` in it, the number of items in all parts that have the n-gram."""
+
+    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = plain_words(batch["text"])
+            item = words.row_numbers()
+            for length, grams in _grams(words.values):
+                inside = np.flatnonzero(item[: len(grams)] == item[length - 1 :])
+                columns = [batch["part"].take(item[inside]), grams[inside].view(np.int64)]
+                rows = pa.table([*columns, item[inside]], ["part", "gram", "item"])
+                counts = rows.group_by(["part", "gram"]).aggregate([("item", "count_distinct")])
+                yield from counts.rename_columns(_GRAM_COUNTS.names).to_batches()
+
+    partial_counts = items.mapInArrow(count_grams, spark_schema(_GRAM_COUNTS))
+    counts = checkpointed(partial_counts.groupBy("part", "gram").agg(F.sum("items").alias("items")))
+    return with_group_totals(counts, ["gram"], spread=F.sum("items")).drop("items")
+
+
+def _is_instruction(
+    items: Ragged, starts: np.ndarray, lengths: np.ndarray, spread: np.ndarray, template_items: int
+) -> np.ndarray:
+    """Which of the n-grams belong to an instruction. An item's least widespread ones never do.
+
+    An n-gram's wording is all of its item that is at least half as widespread. That keeps the body
+    of near copies together, and apart from an instruction that they share with many more items.
+    """
+    item, word_spread = items.rows_at(starts), np.zeros(len(items.values), np.int64)
+    np.maximum.at(word_spread, ranges(starts, lengths), np.repeat(spread, lengths))
+    step = spread.max(initial=0) + 1
+    ranked = np.sort(items.row_numbers() * step + word_spread)
+    shared = items.offsets[item + 1] - np.searchsorted(ranked, item * step + (spread + 1) // 2)
+    is_small = (shared < CONTENT_WORDS) & (shared < CONTENT_SHARE * items.lengths[item])
+    least_spread = np.full(len(items.lengths), step)
     np.minimum.at(least_spread, item, spread)
-    return (spread < template_items) | (spread == least_spread[item])
+    return is_small & (spread >= template_items) & (spread > least_spread[item])
 
 
 def _surprisal(texts: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -201,9 +263,23 @@ def _surprisal(texts: DataFrame, words: np.ndarray) -> np.ndarray:
 
     partial_counts = texts.select("text").mapInArrow(count_words, spark_schema(_WORD_COUNTS))
     totals = partial_counts.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.ones(len(vocabulary) + 1)
+    counts = np.zeros(len(vocabulary) + 1)
     counts[totals["word"].to_numpy()] += totals["count"].to_numpy()
-    return np.log2((counts.sum() + _PRIOR_WORDS) / counts[number])
+    return np.log2((counts.sum() + _PRIOR_WORDS) / (counts[number] + 1))
+
+
+def _align(item: np.ndarray, passage: np.ndarray) -> Alignment:
+    """Items that differ only in words that the passage lacks share one alignment."""
+    vocabulary, numbered = np.unique(passage, return_inverse=True)
+    known, numbers = find(vocabulary, item)
+    pattern = np.full(len(item), -1, np.intp)
+    pattern[known] = numbers
+    return _align_numbered(pattern.tobytes(), numbered.tobytes())
+
+
+@lru_cache(maxsize=32)
+def _align_numbered(item: bytes, passage: bytes) -> Alignment:
+    return align(np.frombuffer(item, np.intp), np.frombuffer(passage, np.intp))
 
 
 def _align_all(
@@ -215,7 +291,7 @@ def _align_all(
             texts = plain_words(part)
             for text, item, starts, ends in index.passages(texts):
                 wanted, words = index.items.row(item), texts.row(text)
-                found = [(align(wanted, words[low:high]), low) for low, high in zip(starts, ends)]
+                found = [(_align(wanted, words[low:high]), low) for low, high in zip(starts, ends)]
                 best, low = max(found, key=lambda pair: pair[0].score)
                 similarity = best.score / (MATCH * len(wanted))
                 place = low + best.start, best.end - best.start

@@ -89,6 +89,26 @@ def test_a_shared_instruction_is_no_leak_and_points_to_no_item(spark):
     assert find_leaks(docs, table, template_items=201).where("doc_id = 0").count() == 200
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 40_000])
+def test_shared_content_leaks_into_all_its_items_however_they_are_split(spark, part_bytes):
+    chance = random.Random(4)
+
+    def wording(count):
+        return " ".join(words(chance, count))
+
+    instruction, opening, ending, passage, note = map(wording, (20, 20, 19, 200, 20))
+    items = [f"{instruction} {opening} {number} {ending}" for number in range(32)]
+    items += [f"{passage} {wording(10 + 6 * number)}" for number in range(32)]
+    items += [f"{instruction} {wording(30)}" for _ in range(40)]
+    items += [f"{note} {wording(30)}" for _ in range(32)]
+    texts = [f"{opening} 999 {ending}", passage, instruction, note, items[7]]
+    docs, table = documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))
+    leaks = find_leaks(docs, table, part_bytes=part_bytes).select("doc_id", "item_id", "score")
+    expected = [(0, key, 77) for key in range(32)] + [(1, key, 400) for key in range(32, 64)]
+    expected += [(4, key, 120 if key == 7 else 117) for key in range(32)]
+    assert sorted(map(tuple, leaks.collect())) == expected
+
+
 def test_empty_tables(spark):
     rows = [(1, "a text of more than eight words is always rare enough")]
     assert find_leaks(documents(spark, []), benchmark(spark, rows)).isEmpty()
