@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm.arrays import Ragged, run_offsets
+from coursepulse.llm.sparse import Sparse
 from coursepulse.llm.tasks import read_table, text_function, valid_text
 from coursepulse.llm.words import plain_words, shingle_sets, words_and_stems
-from coursepulse.operators.groups import first_per_group, top_per_group
+from coursepulse.operators.groups import first_per_group
 from coursepulse.operators.joins import broadcast_if_few
 from coursepulse.sources.folders import checkpointed
 
@@ -83,15 +84,14 @@ def train_chain(
     labelled: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
-    words_per_category: int = 256,
     folds: int = 5,
     ridge: float = 0.1,
 ) -> Chain:
     """Learn the categories, in this order, from `text` and a 0/1 column for each.
 
     Learns from at most `max_rows` rows, chosen by hash, and counts copies of a text once. Rows with
-    a null label are left out. Spark picks each category's words; only their counts are collected.
-    A category without a positive row is predicted for no text.
+    a null label are left out. Spark finds all words that are significant for a category; only
+    their counts are collected. A category without a positive row is predicted for no text.
     """
     labels = F.array(*[F.col(name).cast("boolean").cast("int") for name in categories])
     rows = labelled.dropna(subset=list(categories))
@@ -101,12 +101,14 @@ def train_chain(
     chosen = distinct.select("family").orderBy(F.xxhash64("family")).limit(max_rows)
     sample = distinct.join(broadcast_if_few(checkpointed(chosen), max_rows), "family")
 
-    telling = _telling_words(sample, len(categories), words_per_category).toArrow()
+    significant = checkpointed(_telling_words(sample, len(categories)))
+    telling = significant.toArrow()
     vocabulary, column = np.unique(telling["word"].to_numpy(), return_inverse=True)
-    known = F.filter("terms", lambda term: term["word"].isin(vocabulary.tolist()))
-    table = sample.select("family", "labels", known.alias("terms")).toArrow().sort_by("family")
-    words, counts = (part.to_numpy() for part in pc.list_flatten(table["terms"]).flatten())
-    row = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
+    known = broadcast_if_few(significant.select("word"), len(telling))
+    terms = sample.select("family", F.inline("terms")).join(known, "word", "semi").toArrow()
+    table = sample.select("family", "labels").toArrow().sort_by("family")
+    families, words, counts = (terms[name].to_numpy() for name in ("family", "word", "count"))
+    row = np.searchsorted(table["family"].to_numpy(), families)
     features = _features(vocabulary, len(table), row, words, counts)
     targets = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
 
@@ -139,19 +141,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_toxic, "toxic_score", *kinds)
 
 
-def fit_logistic(inputs: np.ndarray, target: np.ndarray, ridge: float) -> np.ndarray:
+def fit_logistic(inputs: Sparse | np.ndarray, target: np.ndarray, ridge: float) -> np.ndarray:
     """Ridge-penalised logistic regression by Newton's method, halving steps that overshoot."""
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
         return (np.logaddexp(0, margins) - target * margins).sum() + ridge * weights @ weights / 2
 
-    weights = np.zeros(inputs.shape[1])
+    weights, squares = np.zeros(inputs.shape[1]), (inputs**2).T
     while True:
         predicted = _sigmoid(inputs @ weights)
         gradient = inputs.T @ (predicted - target) + ridge * weights
-        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(weights)), gradient)
+        variances = predicted * (1 - predicted)
+        step = _newton_step(inputs, variances, ridge, gradient, squares @ variances + ridge)
         if step @ gradient < 1e-4:
             return weights
         while loss(weights - step) > loss(weights):
@@ -160,7 +162,7 @@ def fit_logistic(inputs: np.ndarray, target: np.ndarray, ridge: float) -> np.nda
 
 
 def predict_out_of_fold(
-    inputs: np.ndarray, target: np.ndarray, fold: np.ndarray, ridge: float
+    inputs: Sparse | np.ndarray, target: np.ndarray, fold: np.ndarray, ridge: float
 ) -> np.ndarray:
     """Each row's probability by a model that was fitted to the other folds."""
     predicted = np.zeros(len(target))
@@ -170,6 +172,25 @@ def predict_out_of_fold(
     return predicted
 
 
+def _newton_step(
+    inputs: Sparse | np.ndarray,
+    variances: np.ndarray,
+    ridge: float,
+    gradient: np.ndarray,
+    diagonal: np.ndarray,
+) -> np.ndarray:
+    """Solve by preconditioned conjugate gradients, which need no matrix of all pairs of words."""
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient / diagonal
+    error = first_error = residual @ direction
+    while error > 1e-2 * first_error:
+        change = inputs.T @ (variances * (inputs @ direction)) + ridge * direction
+        length = error / (direction @ change)
+        step, residual = step + length * direction, residual - length * change
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return step
+
+
 def _bags(texts: pa.Array) -> list:
     """Each text's word counts, and a min-hash that its copies and near copies mostly share."""
     words, shingles = words_and_stems(texts, STEM_BYTES), shingle_sets(plain_words(texts), 8)
@@ -183,8 +204,8 @@ def _bags(texts: pa.Array) -> list:
     return [np.array(families, np.uint64).view(np.int64), lists]
 
 
-def _telling_words(sample: DataFrame, categories: int, count: int) -> DataFrame:
-    """For each `category` number, the words that a G-test finds most over-represented in it."""
+def _telling_words(sample: DataFrame, categories: int) -> DataFrame:
+    """For each `category` number, the words that a G-test finds over-represented in it."""
     positives = F.array(*[F.sum(F.col("labels")[number]) for number in range(categories)])
     total, all_positives = sample.agg(F.count("*"), positives).first()
     words = sample.select(F.explode("terms.word").alias("word"), "labels").groupBy("word")
@@ -205,23 +226,24 @@ def _telling_words(sample: DataFrame, categories: int, count: int) -> DataFrame:
         + cell(total - texts - positive + both, total - texts, total - positive)
     )
     tested = pairs.where(both * total > texts * positive).withColumn("statistic", statistic)
-    significant = tested.where(F.col("statistic") >= _SIGNIFICANT)
-    return top_per_group(significant, ["category"], [F.desc("statistic"), "word"], count)
+    return tested.where(F.col("statistic") >= _SIGNIFICANT).select("category", "word")
 
 
 def _features(
     vocabulary: np.ndarray, texts: int, row: np.ndarray, words: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
+) -> Sparse:
     """The damped count of each word of the vocabulary in each text."""
     column = pc.index_in(words.view(np.int64), pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = column >= 0
-    matrix = np.ones((texts, len(vocabulary)), np.float32)
-    np.add.at(matrix, (row[known], column[known]), counts[known])
-    return np.log2(matrix, out=matrix)
+    cells, cell = np.unique(row[known] * len(vocabulary) + column[known], return_inverse=True)
+    damped = np.log2(1 + np.bincount(cell, counts[known]))
+    return Sparse(*np.divmod(cells, len(vocabulary)), damped, (texts, len(vocabulary)))
 
 
-def _inputs(features: np.ndarray, columns: np.ndarray, earlier: list[np.ndarray]) -> np.ndarray:
-    return np.column_stack([features[:, columns], *earlier, np.ones(len(features))])
+def _inputs(features: Sparse, columns: np.ndarray, earlier: list[np.ndarray]) -> Sparse:
+    texts, words = features.shape
+    own = features.T[np.isin(np.arange(words), columns)].T
+    return own.beside(np.column_stack([*earlier, np.ones(texts)]))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -52,6 +52,19 @@ def test_every_document_gets_a_verdict(spark, sample_dir, sample_documents):
     assert 0.05 < result.toxic.mean() < 0.2
 
 
+def test_every_word_of_a_wide_abusive_vocabulary_counts(spark):
+    # The abusive words are made up for the test.
+    chance = random.Random(2)
+    abusive = [f"x{number:03}" for number in range(400)]
+    rows = [(" ".join([word, *words(chance, 3)]), True) for word in abusive for _ in range(6)]
+    rows += [(" ".join(words(chance, 4)), False) for _ in range(6000)]
+    trained = train_chain(spark.createDataFrame(rows, "text string, toxic boolean"), ["toxic"])
+    docs = documents(spark, list(enumerate([*abusive, *words(chance, 100)])))
+    flagged = score_toxicity(docs, trained).where("toxic_score > 0.5").collect()
+    assert len(flagged) == len(abusive)
+    assert sorted(row.text for row in flagged) == abusive
+
+
 def test_later_links_lean_on_earlier_categories(chain):
     *_, on_insult, on_threat, _ = chain.links["toxic"].weights
     assert on_insult > 1 and on_threat > 1
