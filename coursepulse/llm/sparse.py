@@ -1,5 +1,6 @@
 """Sparse matrices, with as much of an array's interface as a linear model needs."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,6 +21,17 @@ class Sparse:
     values: np.ndarray
     shape: tuple[int, int]
 
+    @classmethod
+    def stacked(cls, blocks: Iterable["Sparse"], shape: tuple[int, int]) -> "Sparse":
+        """The blocks one below the other, with positions in as few bytes as the shape allows."""
+        position = np.min_scalar_type(max(shape))
+        parts, top = [(np.empty(0, position), np.empty(0, position), np.empty(0))], 0
+        for block in blocks:
+            rows = block.rows.astype(position) + top
+            parts.append((rows, block.columns.astype(position), block.values))
+            top += block.shape[0]
+        return cls(*map(np.concatenate, zip(*parts)), shape)
+
     @cached_property
     def T(self) -> "Sparse":
         return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
@@ -47,7 +59,7 @@ class Sparse:
     def __getitem__(self, marked: np.ndarray) -> "Sparse":
         """The rows that a mask marks."""
         kept, shape = marked[self.rows], (int(marked.sum()), self.shape[1])
-        rows = (np.cumsum(marked) - 1)[self.rows[kept]]
+        rows = (np.cumsum(marked) - 1).astype(self.rows.dtype)[self.rows[kept]]
         return Sparse(rows, self.columns[kept], self.values[kept], shape)
 
     def beside(self, dense: np.ndarray) -> "Sparse":

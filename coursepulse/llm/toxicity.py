@@ -5,8 +5,9 @@ the categories before it. In training, those probabilities come from models that
 row, so that a later link learns how far an earlier one can really be trusted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.arrays import Ragged, run_offsets
+from coursepulse.llm.arrays import Ragged, from_binary, run_offsets
 from coursepulse.llm.sparse import Sparse
-from coursepulse.llm.tasks import read_table, text_function, valid_text
+from coursepulse.llm.tasks import read_table, spark_schema, text_function, valid_text
 from coursepulse.llm.words import plain_words, shingle_sets, words_and_stems
 from coursepulse.operators.groups import first_per_group
 from coursepulse.operators.joins import broadcast_if_few
+from coursepulse.session import in_parallel
 from coursepulse.sources.folders import checkpointed
 
 # Words that say which kind of toxicity a text has that is labelled only as toxic.
@@ -37,6 +39,7 @@ _SIGNIFICANT = 10.83
 
 _TERM = pa.struct({"word": pa.int64(), "count": pa.int32()})
 _BAG = pa.schema({"family": pa.int64(), "terms": pa.list_(_TERM)})
+_FEATURE_ROW = pa.schema({"family": pa.int64(), "columns": pa.binary(), "values": pa.binary()})
 
 
 class Link(NamedTuple):
@@ -90,8 +93,9 @@ def train_chain(
     """Learn the categories, in this order, from `text` and a 0/1 column for each.
 
     Learns from at most `max_rows` rows, chosen by hash, and counts copies of a text once. Rows with
-    a null label are left out. Spark finds all words that are significant for a category; only
-    their counts are collected. A category without a positive row is predicted for no text.
+    a null label are left out. Spark finds all words that are significant for a category. Their
+    counts stay on the executors, where a category's fits run side by side, each in a task that
+    holds the sample's counts. A category without a positive row is predicted for no text.
     """
     labels = F.array(*[F.col(name).cast("boolean").cast("int") for name in categories])
     rows = labelled.dropna(subset=list(categories))
@@ -101,25 +105,26 @@ def train_chain(
     chosen = distinct.select("family").orderBy(F.xxhash64("family")).limit(max_rows)
     sample = distinct.join(broadcast_if_few(checkpointed(chosen), max_rows), "family")
 
-    significant = checkpointed(_telling_words(sample, len(categories)))
-    telling = significant.toArrow()
+    telling = _telling_words(sample, len(categories)).toArrow()
     vocabulary, column = np.unique(telling["word"].to_numpy(), return_inverse=True)
-    known = broadcast_if_few(significant.select("word"), len(telling))
-    terms = sample.select("family", F.inline("terms")).join(known, "word", "semi").toArrow()
+    features = checkpointed(_feature_rows(sample, vocabulary))
     table = sample.select("family", "labels").toArrow().sort_by("family")
-    families, words, counts = (terms[name].to_numpy() for name in ("family", "word", "count"))
-    row = np.searchsorted(table["family"].to_numpy(), families)
-    features = _features(vocabulary, len(table), row, words, counts)
+    families = table["family"].to_numpy()
     targets = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
 
-    fold = table["family"].to_numpy() % folds
+    fold = families % folds
     links, out_of_fold = {}, []
     for number, (name, target) in enumerate(zip(categories, targets.T)):
         columns = np.sort(column[telling["category"].to_numpy() == number])
-        inputs = _inputs(features, columns, out_of_fold)
-        links[name] = Link(columns, fit_logistic(inputs, target, ridge))
+        inputs = partial(_stacked_inputs, families, len(vocabulary), columns, out_of_fold)
+        fits = [partial(fit_logistic, target=target, ridge=ridge)]
         if number < len(categories) - 1:
-            out_of_fold.append(predict_out_of_fold(inputs, target, fold, ridge))
+            predict = partial(predict_out_of_fold, target=target, fold=fold, ridge=ridge)
+            fits += [partial(predict, only=held_out) for held_out in np.unique(fold)]
+        jobs = [partial(_fit_in_task, features, inputs, fit) for fit in fits]
+        weights, *by_fold = in_parallel(labelled.sparkSession, jobs)
+        links[name] = Link(columns, weights)
+        out_of_fold = [*out_of_fold, sum(by_fold, np.zeros(len(families)))]
     return Chain(vocabulary, links)
 
 
@@ -162,11 +167,18 @@ def fit_logistic(inputs: Sparse | np.ndarray, target: np.ndarray, ridge: float)
 
 
 def predict_out_of_fold(
-    inputs: Sparse | np.ndarray, target: np.ndarray, fold: np.ndarray, ridge: float
+    inputs: Sparse | np.ndarray,
+    target: np.ndarray,
+    fold: np.ndarray,
+    ridge: float,
+    only: int | None = None,
 ) -> np.ndarray:
-    """Each row's probability by a model that was fitted to the other folds."""
+    """Each row's probability by a model that was fitted to the other folds.
+
+    If `only` names a fold, the rows of all others get 0.
+    """
     predicted = np.zeros(len(target))
-    for held_out in np.unique(fold)[:, None] == fold:
+    for held_out in np.unique(fold if only is None else only)[:, None] == fold:
         weights = fit_logistic(inputs[~held_out], target[~held_out], ridge)
         predicted[held_out] = _sigmoid(inputs[held_out] @ weights)
     return predicted
@@ -246,5 +258,53 @@ def _inputs(features: Sparse, columns: np.ndarray, earlier: list[np.ndarray]) ->
     return own.beside(np.column_stack([*earlier, np.ones(texts)]))
 
 
+def _feature_rows(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Each `family` with the packed `columns` and `values` of its text's features."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = pc.list_parent_indices(batch["terms"]).to_numpy()
+            words, counts = (field.to_numpy() for field in batch["terms"].flatten().flatten())
+            features = _features(vocabulary, len(batch), row, words, counts)
+            offsets = np.searchsorted(features.rows, np.arange(len(batch) + 1))
+            fields = (features.columns.astype(np.int32), features.values)
+            packed = [Ragged(field, offsets).to_binary() for field in fields]
+            yield pa.record_batch([batch["family"], *packed], schema=_FEATURE_ROW)
+
+    return sample.select("family", "terms").mapInArrow(pack, spark_schema(_FEATURE_ROW))
+
+
+def _stacked_inputs(
+    families: np.ndarray,
+    words: int,
+    columns: np.ndarray,
+    earlier: list[np.ndarray],
+    batches: Iterator[pa.RecordBatch],
+) -> Sparse:
+    """A link's inputs, from the feature rows of the sorted `families` in that order."""
+
+    def block(batch: pa.RecordBatch) -> Sparse:
+        at, values = from_binary(batch["columns"], np.int32), from_binary(batch["values"], float)
+        features = Sparse(at.row_numbers(), at.values, values.values, (len(batch), words))
+        rows = np.searchsorted(families, batch["family"].to_numpy())
+        return _inputs(features, columns, [predicted[rows] for predicted in earlier])
+
+    return Sparse.stacked(map(block, batches), (len(families), len(columns) + len(earlier) + 1))
+
+
+def _fit_in_task(
+    features: DataFrame,
+    inputs: Callable[[Iterator[pa.RecordBatch]], Sparse],
+    fit: Callable[[Sparse], np.ndarray],
+) -> np.ndarray:
+    """Run one fit on an executor. It passes over the bounded sample hundreds of times."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"value": fit(inputs(batches))})
+
+    fitted = features.coalesce(1).sortWithinPartitions("family").mapInArrow(run, "value double")
+    return fitted.toArrow()["value"].to_numpy()
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))

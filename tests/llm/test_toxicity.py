@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -65,6 +66,23 @@ def test_every_word_of_a_wide_abusive_vocabulary_counts(spark):
     assert sorted(row.text for row in flagged) == abusive
 
 
+def test_training_fetches_the_model_and_not_the_word_counts(spark):
+    # The abusive words are made up for the test.
+    chance = random.Random(3)
+    abusive = [f"x{number:03}" for number in range(1000)]
+    rows = [(" ".join(chance.sample(abusive, 800)), True, True) for _ in range(500)]
+    rows += [(" ".join(words(chance, 20)), False, False) for _ in range(500)]
+    labelled = spark.createDataFrame(rows, "text string, insult boolean, toxic boolean")
+    tracemalloc.start()
+    try:
+        trained = train_chain(labelled, ["insult", "toxic"])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [len(link.columns) for link in trained.links.values()] == [len(abusive)] * 2
+    assert peak_bytes < 500 * 800 * 12
+
+
 def test_later_links_lean_on_earlier_categories(chain):
     *_, on_insult, on_threat, _ = chain.links["toxic"].weights
     assert on_insult > 1 and on_threat > 1
