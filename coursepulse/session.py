@@ -46,7 +46,7 @@ _TASK_COUNTS = (
 )
 
 # On a local disk, Spark's usual manager of stream checkpoints starts several processes per file.
-_LOCAL_DEFAULTS = {
+LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -70,7 +70,7 @@ def is_local(spark: SparkSession) -> bool:
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session those of the library's settings that its owner has not set."""
     cores = spark.sparkContext.defaultParallelism
-    local = _LOCAL_DEFAULTS | dict.fromkeys(_TASK_COUNTS, cores) if is_local(spark) else {}
+    local = LOCAL_DISK_DEFAULTS | dict.fromkeys(_TASK_COUNTS, cores) if is_local(spark) else {}
     for key, value in (DEFAULTS | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

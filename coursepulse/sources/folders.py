@@ -52,8 +52,12 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted names, relative to this folder, that match a glob pattern."""
         matches = self._fs.globStatus(self._hadoop_path(f"{self.literal}/{pattern}"))
-        paths = [match.getPath().toString() for match in matches or ()]
-        return sorted(path.removeprefix(f"{self.path}/") for path in paths)
+        if not matches:
+            return []
+        # Fetched as one text, since every single match would take several calls to the JVM.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        text = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.removeprefix(f"{self.path}/") for path in text.split("\0"))
 
     @property
     def literal(self) -> str:

@@ -15,6 +15,7 @@ from coursepulse.session import cached
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables, read_log
 from coursepulse.sources.topics import Offsets, ParquetTopics, Topics
+from coursepulse.streaming import small
 from coursepulse.streaming.running import CATCH_UP, small_state, start_batches, wait_for
 from coursepulse.streaming.tables import BatchTable
 from coursepulse.streaming.watermarks import STREAM_TIME, real_window, with_watermark
@@ -86,7 +87,7 @@ class SlidingAlert:
         with cached(self._rule.alerts(counts)) as changed:
             alerts, message = changed.select(F.count("*"), alert_message(self.topic)).first()
             if alerts:
-                self.alerts.add(changed, batch_id)
+                self.alerts.add(small.gathered(changed), batch_id)
                 self._send(message, alerts, batch_id)
 
     def _send(self, message: str, alerts: int, batch_id: int) -> None:

@@ -14,6 +14,7 @@ from coursepulse.plans.ingest.parsing import with_event_time
 from coursepulse.session import cached, in_parallel
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.topics import Offsets, Topics
+from coursepulse.streaming import small
 from coursepulse.streaming.running import TRIGGER_INTERVAL, start_batches
 from coursepulse.streaming.tables import BatchTable
 
@@ -93,7 +94,7 @@ class Consumer:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             records, usable = batch.select(F.count("*"), F.count_if("usable")).first()
-            jobs = []
+            batch, jobs = small.gathered(batch), []
             if records:
                 jobs.append(partial(self._progress.add, self._progress_of(batch), batch_id))
             if usable < records:

@@ -19,6 +19,7 @@ from coursepulse.plans.lookups import course_names, discussion_titles, rankable
 from coursepulse.session import cached, in_parallel
 from coursepulse.sources.database import Database, TypedDatabase
 from coursepulse.sources.folders import Folder
+from coursepulse.streaming import small
 from coursepulse.streaming.presence import Presence
 from coursepulse.streaming.rolling import Grouping, RollingScores
 from coursepulse.streaming.tables import BatchTable, Clock, ServedTable
@@ -61,6 +62,7 @@ class Dashboard(ABC):
         """
         grouping, names = self._lookups()
         has_expired = self.served["totals"].has_expired(before=batch_id)
+        grouping = grouping._replace(groups=small.gathered(grouping.groups))
         with cached(grouping.groups):
             self._scores.update(self._sightings(batch), batch_id, grouping, forget=has_expired)
         scores = self._scores.read()
@@ -73,7 +75,8 @@ class Dashboard(ABC):
     def update_and_record(self, batch: DataFrame, batch_id: int) -> None:
         """Like `update`, and add the figures that are then served to the `history`."""
         self.update(batch, batch_id)
-        self.history.add(self._figures().selectExpr("*", f"{batch_id}L as batch_id"), batch_id)
+        figures = small.gathered(self._figures())
+        self.history.add(figures.selectExpr("*", f"{batch_id}L as batch_id"), batch_id)
 
     def metrics(self) -> DataFrame:
         """All served figures as `metric`, `item_id`, `score`, `label`; totals have item 0."""
@@ -88,14 +91,15 @@ class Dashboard(ABC):
 
     def _rankings_of(self, scores: DataFrame, names: dict[str, DataFrame]) -> DataFrame:
         tagged = [rows.withColumn("metric", F.lit(metric)) for metric, rows in names.items()]
-        shown = scores.join(reduce(DataFrame.union, tagged), ["metric", "item_id"])
+        shown = small.joined(scores, reduce(DataFrame.union, tagged), ["metric", "item_id"])
         label = ranking_label("name", "score", self._unit).alias("label")
         return shown.select("metric", "item_id", "score", label, "name")
 
     def _totals_of(self, scores: DataFrame) -> DataFrame:
         metrics = list(self._total_metrics)
         wanted = scores.sparkSession.tvf.explode(F.lit(metrics)).toDF("metric")
-        totals = wanted.join(scores.where(F.col("metric").isin(metrics)), "metric", "left")
+        counted = scores.where(F.col("metric").isin(metrics))
+        totals = small.joined(wanted, counted, ["metric"], "left")
         score = "if(item_id is null, 0L, score) as score"
         return totals.selectExpr("metric", score, "timestamp_seconds(last_second) as as_of")
 

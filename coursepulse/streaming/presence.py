@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from coursepulse.operators.joins import narrowed_to
 from coursepulse.plans.activity import latest_presence, presence_changes
 from coursepulse.plans.lookups import user_names
 from coursepulse.session import cached, in_parallel
 from coursepulse.sources.database import Database
 from coursepulse.sources.folders import Folder
 from coursepulse.sources.tables import Tables
+from coursepulse.streaming import small
 from coursepulse.streaming.running import TRIGGER_INTERVAL, TableStream, start_batches
 from coursepulse.streaming.tables import BatchTable, Clock, ServedTable, ServedView
 
@@ -44,7 +44,8 @@ class Presence:
             return
         has_expired = self._count.has_expired(before=batch_id)
         before = 0 if has_expired else batch_id
-        known = self._flags.read(before, only=partial(narrowed_to, others=changes, by=["user_id"]))
+        of_these_users = partial(small.narrowed_to, others=changes, by=["user_id"])
+        known = self._flags.read(before, only=of_these_users)
         now = latest_presence(changes.union(known))
         count = (
             self._count.last_published(before)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.numbers import WIDE_SUM
 from coursepulse.functions.times import DAY
-from coursepulse.operators.joins import not_among
 from coursepulse.session import cached, in_parallel
 from coursepulse.sources.folders import Folder
+from coursepulse.streaming import small
 from coursepulse.streaming.spans import spans_of, within
 from coursepulse.streaming.tables import BatchTable
 
@@ -74,7 +74,8 @@ class RollingScores:
         state = _with_group(scores, grouping).selectExpr(
             "max(last_second)", "count_if(not group_id <=> counted_in)"
         )
-        spans, (was_newest, moved) = in_parallel(spark, [partial(spans_of, sightings), state.first])
+        summary = (lambda: (None, 0)) if self._scores.last_batch(before) is None else state.first
+        spans, (was_newest, moved) = in_parallel(spark, [partial(spans_of, sightings), summary])
         if not (spans or moved or forget):
             return
 
@@ -85,11 +86,14 @@ class RollingScores:
             scores, log = scores.limit(0), log.limit(0)
         recent = _with_derived(sightings.where(second > cut), grouping)
         expired = log.where((second > F.lit(was_newest) - DAY) & (second <= cut))
-        with cached(not_among(recent, log.where(within(spans) & (second > cut)))) as unseen:
-            updated = (
+        with cached(small.not_among(recent, log.where(within(spans) & (second > cut)))) as unseen:
+            changes = (
                 scores.drop("counted_in")
                 .union(_score_changes(unseen, "+"))
                 .union(_score_changes(expired, "-"))
+            )
+            updated = (
+                (changes.coalesce(1) if small.is_small(scores, recent, log) else changes)
                 .groupBy("metric", "item_id")
                 .agg(F.max("last_second").alias("last_second"), F.sum("score").alias("score"))
                 .where(F.col("last_second") > cut)
@@ -105,7 +109,7 @@ def _with_group(rows: DataFrame, grouping: Grouping | None) -> DataFrame:
     if grouping is None:
         return rows.withColumn("group_id", F.lit(None).cast("bigint"))
     groups = grouping.groups.withColumn("metric", F.lit(grouping.base))
-    return rows.join(groups, ["metric", "item_id"], "left")
+    return small.joined(rows, groups, ["metric", "item_id"], "left")
 
 
 def _with_derived(sightings: DataFrame, grouping: Grouping | None) -> DataFrame:

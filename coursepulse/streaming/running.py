@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coursepulse.session import overridden
+from coursepulse.session import LOCAL_DISK_DEFAULTS, overridden
 from coursepulse.sources.folders import Folder, scratch_folder
 from coursepulse.sources.tables import Tables
 
@@ -29,7 +29,10 @@ def start_query(writer: DataStreamWriter, folder: Folder, interval: str) -> Stre
     """Start a query, or resume it from the position and state that it saved in the folder."""
     trigger = {"availableNow": True} if interval == CATCH_UP else {"processingTime": interval}
     checkpoint = folder / "checkpoint"
-    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    defaults = LOCAL_DISK_DEFAULTS if checkpoint.path.startswith("file:") else {}
+    settings = {key: folder.spark.conf.get(key, value) for key, value in defaults.items()}
+    with overridden(folder.spark, settings):
+        return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
 def start_batches(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.times import DAY
 from coursepulse.sources.folders import COMPLETE_MARKER, Folder, OwnFolders
 from coursepulse.sources.tables import read_parts
+from coursepulse.streaming import small
 
 # Returns the current time in epoch seconds.
 Clock = Callable[[], float]
@@ -113,7 +114,7 @@ class BatchTable:
         return parts
 
     def _rows_of(self, parts: list[_Part]) -> DataFrame:
-        return read_parts(self._folder, [part.name for part in parts], self._schema)
+        return small.gathered(read_parts(self._folder, [part.name for part in parts], self._schema))
 
     def _write(self, rows: DataFrame, part: _Part, kept: list[_Part]) -> None:
         rows.write.mode("overwrite").parquet(self._own.claim(part.name).path)

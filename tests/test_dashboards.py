@@ -6,9 +6,10 @@ import pytest
 from coursepulse.definitions import statement
 from coursepulse.domain import COURSE_VIEW, LOGIN, LOGOUT
 from coursepulse.functions.times import DAY
+from coursepulse.session import PARSING_TASKS, overridden
 from coursepulse.sources.database import ParquetDatabase
 from coursepulse.sources.tables import Tables
-from coursepulse.streaming import tables
+from coursepulse.streaming import small, tables
 from coursepulse.streaming.consumer import Consumer
 from coursepulse.streaming.dashboards import LearningDashboard, PaymentDashboard
 from coursepulse.streaming.live import start_live
@@ -74,6 +75,35 @@ def test_views_age_out_and_lookups_are_read_again_while_running(site, folder):
     assert len(folder.find("learning/*/checkpoint")) == 2
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_only_large_triggers_shuffle_and_all_serve_the_same(
+    spark, site, folder, monkeypatch, is_small
+):
+    if not is_small:
+        monkeypatch.setattr(small, "MAX_BYTES", 0)
+    site.add("courses", {"id": 5, "format": "topics", "fullname": "Algebra"})
+    dashboard, context = LearningDashboard(site.tables, folder), spark.sparkContext
+
+    def update(batch, batch_id):
+        context.setJobGroup(folder.path, "dashboard")
+        dashboard.update_and_record(batch, batch_id)
+
+    for time, change in ((1, LOGIN), (DAY, LOGOUT)):
+        views = [event_json(COURSE_VIEW, 1, second, 5) for second in (0, 1, time)]
+        site.send("learning", *views, event_json(change, 1, time), event_json(LOGIN, 2, time))
+        with overridden(spark, {PARSING_TASKS: 0}):
+            wait_for(Consumer("learning", folder, update).start(site.topics, {}, CATCH_UP))
+    assert scores(dashboard) == {
+        "course_views": 2,
+        "course_views_total": 2,
+        "events_total": 6,
+        "online_users": 1,
+    }
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(folder.path)]
+    assert ({len(job.stageIds) for job in jobs} == {1}) == is_small
+
+
 def test_a_replayed_batch_changes_no_total_and_an_idle_restart_writes_nothing(site, folder):
     dashboard = PaymentDashboard(site.tables, folder)
     site.send("payments", charge_json("read before", 0, 1), charge_json("a", 0, 20))
